@@ -1 +1,110 @@
-"""The learned models, each run on a source."""
+"""The learned models, each run on a source.
+
+A function that takes a `target` publishes its fitted model there and scores with the stored copy.
+Rows of the split 'test' were held out of training, so they show how good the model is.
+"""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hourmart.defaults import FIRST_DAY, REPORT_DATE
+from hourmart.functions.measures import as_doubles
+from hourmart.learning import anomalies, entries, forecast, overruns, rates, recommendations, segments
+from hourmart.learning.scorecard import Scorecard
+from hourmart.sources.readers import read_source, read_sources
+from hourmart.sources.schemas import STAR_SOURCES
+from hourmart.sources.staged import read_approved, read_billed
+from hourmart.storage.scratch import materialize
+from hourmart.storage.tables import Warehouse
+
+
+def forecast_project_hours(
+    spark: SparkSession,
+    source: str,
+    first_target: date = date(2025, 1, 1),
+    last_target: date = date(2025, 7, 1),
+) -> DataFrame:
+    """Each running project's hours in the coming month, with a backtest of the months before."""
+    projects = read_source(spark, source, "src_projects")
+    approved = read_approved(spark, source)
+    return as_doubles(forecast.forecast_hours(approved, projects, first_target, last_target))
+
+
+def impute_hourly_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Suggested rates for billable entries that lack one."""
+    src_entries, versions, projects = read_sources(spark, source, *STAR_SOURCES)
+    described = entries.describe_entries(src_entries.where("is_billable"), versions, projects)
+    needed = ("entry_id", "project_id", "employee_id", "role", "entry_date", "hourly_rate_usd")
+    rows = entries.split_by_id(materialize(described.select(*needed)), "hourly_rate_usd")
+    fitted = rates.fit_rate_table(rows.where("split = 'train'"))
+    model = Warehouse(spark, target).publish("rate_model", fitted)
+    return rates.predict_rates(rows.where("split != 'train'"), model).selectExpr(
+        "entry_id", "split", "double(hourly_rate_usd) AS actual_rate_usd", "predicted_rate_usd"
+    )
+
+
+def classify_billable_flag(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The probability that an entry without a billable flag is billable."""
+    rows = entries.split_by_id(_described_entries(spark, source), "is_billable")
+    scored = _fit_and_score(entries.BILLABLE_MODEL, rows, "probability", Warehouse(spark, target))
+    return scored.select("entry_id", "split", "is_billable", "probability")
+
+
+def predict_unapproved_entries(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    test_from: datetime = datetime(2025, 1, 1),
+    open_from: datetime = datetime(2025, 6, 1),
+) -> DataFrame:
+    """The risk that a recent entry will not be approved."""
+    rows = entries.split_by_creation(_described_entries(spark, source), test_from, open_from)
+    scored = _fit_and_score(entries.UNAPPROVED_MODEL, rows, "risk", Warehouse(spark, target))
+    return scored.select("entry_id", "split", "unapproved", "risk")
+
+
+def predict_budget_overrun(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = FIRST_DAY,
+    test_from: date = date(2024, 7, 1),
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """The risk that a project runs over its budget, from its plan and its first four weeks."""
+    projects = read_source(spark, source, "src_projects")
+    approved = read_approved(spark, source)
+    rows = materialize(overruns.describe_projects(approved, projects, first_day, test_from, report_date))
+    scored = _fit_and_score(overruns.OVERRUN_MODEL, rows, "risk", Warehouse(spark, target))
+    return scored.select("project_id", "split", "overran", "risk")
+
+
+def segment_work_patterns(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
+    """People in segments by how they book their time."""
+    return segments.assign_segments(segments.work_patterns(read_approved(spark, source)), count)
+
+
+def recommend_client_staffing(
+    spark: SparkSession, source: str, before: date = date(2025, 1, 1), count: int = 5
+) -> DataFrame:
+    """The clients that each person could be staffed on next, going by the work before a day."""
+    versions, projects = read_sources(spark, source, "src_employees", "src_projects")
+    history = recommendations.client_history(read_billed(spark, source), versions, projects, before)
+    return recommendations.recommend_clients(history, count)
+
+
+def unusual_timesheet_weeks(spark: SparkSession, source: str, threshold: float = 5.0) -> DataFrame:
+    """The weeks that most deserve an auditor's look, each with what is unusual about it."""
+    weeks = anomalies.weekly_patterns(*read_sources(spark, source, *STAR_SOURCES))
+    return anomalies.unusual_weeks(weeks, threshold)
+
+
+def _described_entries(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(entries.describe_entries(*read_sources(spark, source, *STAR_SOURCES)))
+
+
+def _fit_and_score(scorecard: Scorecard, rows: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+    fitted = scorecard.fit(rows.where("split = 'train'"))
+    model = warehouse.publish(f"{scorecard.outcome}_model", fitted)
+    return scorecard.score(rows.where("split != 'train'"), model, name)

@@ -5,7 +5,8 @@ import pytest
 
 from hourmart.session import build_session
 from hourmart.storage.tables import Warehouse
-from tests import messy_firm
+from tests import messy_firm, small_firm
+from tests.helpers import write_source
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,27 @@ def messy_source(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def small_source(tmp_path_factory):
+    """Writes the small firm, with any tables swapped or added, and returns its folder."""
+
+    def write(**changes) -> str:
+        return write_source(tmp_path_factory.mktemp("small"), **small_firm.tables(**changes))
+
+    return write
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key: str, value) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

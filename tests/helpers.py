@@ -49,10 +49,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
 
 
 def add_file(source: Path | str, table: str, rows: Iterable[Mapping]) -> None:
-    """Deliver one more file of a source table."""
+    """Deliver one more file of a source table, so that a running stream never sees half of it."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid4().hex}.parquet")
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(table, rows), draft)
+    draft.rename(folder / f"{uuid4().hex}.parquet")
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
