@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate a column's non-null values, of any type, into a HyperLogLog sketch."""
-    # Spark's sketches take few types and skip empty text, so they are fed hashes.
-    return F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})")
+def distinct_sketch(ids: str) -> Column:
+    """Aggregate a column's non-null integers into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(ids, SKETCH_BITS)
+
+
+def as_sketchable(column: str) -> Column:
+    """A value of any type as an integer, since sketches take few types and skip empty text."""
+    return F.expr(f"nvl2({column}, xxhash64({column}), NULL) AS {column}")

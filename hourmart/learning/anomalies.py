@@ -1,6 +1,6 @@
 """Finding the weeks in which someone booked very differently from their habit and their team's."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.dates import week_start
@@ -47,60 +47,57 @@ def weekly_patterns(src_entries: DataFrame, versions: DataFrame, projects: DataF
 def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
     """The weeks whose `score` reaches the threshold, with their `place` from the most unusual.
 
-    Each kind of hours is compared, in standard deviations, with the person's other weeks blended
-    with the team's. The score combines all kinds, and `reason` names the one that is furthest off,
-    with its `observed_hours` and `expected_hours`.
+    Each kind of hours is compared with the person's other weeks in the team, blended with their
+    colleagues'. `reason` names the kind that is furthest off, with its `observed_hours` and
+    `expected_hours`, and the score is that distance in standard deviations.
     """
-    person = Window.partitionBy("employee_id")
-    weeks = materialize(
-        weeks.select(
-            "*",
-            F.count("*").over(person).alias("own_weeks"),
-            *(F.avg(name).over(person).alias(f"{name}_own_mean") for name in HOUR_KINDS),
-            *(F.var_pop(name).over(person).alias(f"{name}_own_variance") for name in HOUR_KINDS),
-        )
-    )
-    teams = weeks.groupBy("team_code").agg(*map(_team_pattern, HOUR_KINDS))
-    compared = join_summary(weeks, teams, ["team_code"], match_nulls=True).select(
-        "employee_id", "week_start", "team_code", F.array(*map(_deviation, HOUR_KINDS)).alias("kinds")
-    )
+    week = ["employee_id", "week_start", "team_code"]
+    observed = materialize(weeks).unpivot(week, list(HOUR_KINDS), "kind", "hours")
+    compared = join_summary(observed, _habits(observed), ["employee_id", "team_code", "kind"], match_nulls=True)
+    expected, variance = _expectation()
     flagged = (
-        compared.withColumn("score", F.expr("sqrt(aggregate(kinds.squared, 0D, (a, b) -> a + b))"))
-        .where(F.col("score") >= threshold)
-        .withColumn("worst", F.array_max("kinds"))
-        .select(
-            *("employee_id", "week_start", "team_code", "score"),
-            *("worst.reason", "worst.observed_hours", "worst.expected_hours"),
+        compared.withColumn("expected", expected)
+        .withColumn("surprise", (F.col("hours") - F.col("expected")) ** 2 / variance)
+        .where(F.col("surprise") >= threshold**2)
+        .groupBy(*week)
+        .agg(F.max(F.struct("surprise", "kind", "hours", "expected")).alias("worst"))
+        .selectExpr(
+            *week,
+            "sqrt(worst.surprise) AS score",
+            "worst.kind AS reason",
+            "worst.hours AS observed_hours",
+            "worst.expected AS expected_hours",
         )
     )
     order = [F.desc("score"), F.asc("employee_id"), F.asc("week_start")]
     return rank_and_accumulate(flagged, [], order, "score").select("place", *flagged.columns)
 
 
-def _team_pattern(name: str) -> Column:
-    """A team's mean, how much a member's weeks vary, and how much members differ."""
-    return F.struct(
-        F.avg(name).alias("mean"),
-        F.avg(f"{name}_own_variance").alias("within"),
-        F.var_pop(f"{name}_own_mean").alias("between"),
-    ).alias(f"{name}_team")
+def _habits(observed: DataFrame) -> DataFrame:
+    """Per person, team and kind of hours: the person's mean and variance, and the team's.
 
+    A team has the variance `within` its members' weeks and the variance `between` its members.
+    """
+    people = materialize(
+        observed.groupBy("employee_id", "team_code", "kind").agg(
+            F.count("*").alias("weeks"), F.avg("hours").alias("mean"), F.var_pop("hours").alias("variance")
+        )
+    )
+    teams = people.groupBy("team_code", "kind").agg(
+        F.avg("mean").alias("team_mean"), F.avg("variance").alias("within"), F.var_pop("mean").alias("between")
+    )
+    return join_summary(people, teams, ["team_code", "kind"], match_nulls=True)
 
-def _deviation(name: str) -> Column:
-    hours, team, weeks = F.col(name), F.col(f"{name}_team"), F.col("own_weeks")
-    own_mean, own_variance = F.col(f"{name}_own_mean"), F.col(f"{name}_own_variance")
+
+def _expectation() -> tuple[Column, Column]:
+    """The mean and variance that a week's hours are judged by."""
+    hours, weeks, mean = F.col("hours"), F.col("weeks"), F.col("mean")
     # The week itself is taken out of the person's figures, so an extreme one can't hide in them.
-    other_hours = own_mean * weeks - hours
-    other_squares = weeks * (own_variance - (hours - own_mean) ** 2 / F.greatest(weeks - 1, F.lit(1)))
+    other_hours = mean * weeks - hours
+    other_squares = weeks * (F.col("variance") - (hours - mean) ** 2 / F.greatest(weeks - 1, F.lit(1)))
 
     evidence = weeks - 1 + TEAM_WEEKS
-    expected = (other_hours + team["mean"] * TEAM_WEEKS) / evidence
-    week_to_week = (other_squares + team["within"] * TEAM_WEEKS) / evidence
-    doubt_about_person = team["between"] * (TEAM_WEEKS / evidence) ** 2
-    variance = F.greatest(week_to_week, F.lit(0.0)) + doubt_about_person + NOISE_HOURS**2
-    return F.struct(
-        ((hours - expected) ** 2 / variance).alias("squared"),
-        F.lit(name).alias("reason"),
-        hours.alias("observed_hours"),
-        expected.alias("expected_hours"),
-    )
+    expected = (other_hours + F.col("team_mean") * TEAM_WEEKS) / evidence
+    week_to_week = F.greatest(other_squares + F.col("within") * TEAM_WEEKS, F.lit(0.0)) / evidence
+    doubt_about_person = F.col("between") * (TEAM_WEEKS / evidence) ** 2
+    return expected, week_to_week + doubt_about_person + NOISE_HOURS**2

@@ -40,7 +40,8 @@ UNAPPROVED_MODEL = Scorecard(
 
 def describe_entries(src_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """Each entry once, with its client, its project's manager and the role held that day."""
-    with_role = attach_governing_version(src_entries.drop("approved_at").distinct(), versions, "role")
+    entries = src_entries.drop("approved_at").dropDuplicates(["entry_id"])
+    with_role = attach_governing_version(entries, versions, "role")
     return join_projects(with_role, projects, "client_id", "project_manager_id", how="left")
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import wall_clock
 from hourmart.operators import dimensions, staging
+from hourmart.operators.joins import join_summary
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
 def tracked_entries(entries: DataFrame) -> DataFrame:
     """Distinct entries in the shape of `latest_entry_changes`, as yet untouched by any change."""
-    return entries.distinct().selectExpr(
+    return entries.dropDuplicates(["entry_id"]).selectExpr(
         *ENTRY_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted"
     )
 
@@ -29,17 +30,25 @@ def latest_entry_changes(changes: DataFrame) -> DataFrame:
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries after the log. Entries that it doesn't name pass through, repeats included."""
     changed = latest_entry_changes(changes).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-    return entries.join(changes.select("entry_id"), "entry_id", "left_anti").unionByName(changed)
+    named = changes.select("entry_id").distinct()
+    return join_summary(entries, named, ["entry_id"], "left_anti").unionByName(changed)
 
 
-def newer_changes(latest: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The `latest` changes that `tracked` entries haven't seen yet.
+def named_in(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` of the entries that `changes` name. A small log filters them without a shuffle."""
+    return join_summary(rows, changes.select("entry_id").distinct(), ["entry_id"], "left_semi")
+
+
+def newer_changes(changes: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each entry's last change, unless its `tracked` row has seen that change or a later one.
 
     Each carries the row that it supersedes as the struct `previous`, null for a new entry.
     """
     previous = tracked.select("entry_id", F.struct(*tracked.columns).alias("previous"))
-    return latest.join(previous, "entry_id", "left").where(
-        "previous.last_change_id IS NULL OR previous.last_change_id < last_change_id"
+    return (
+        latest_entry_changes(changes)
+        .join(previous, "entry_id", "left")
+        .where("previous.last_change_id IS NULL OR previous.last_change_id < last_change_id")
     )
 
 

@@ -13,14 +13,14 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_entries(entries: DataFrame, *columns: Column | str) -> DataFrame:
     """`entry_id` and the given columns, once per entry. Copies collapse before the shuffle."""
-    return entries.select("entry_id", *columns).distinct()
+    return entries.select("entry_id", *columns).dropDuplicates(["entry_id"])
 
 
 def join_projects(
     rows: DataFrame, projects: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Add project columns by `project_id`, counting a redelivered project once."""
-    return rows.join(projects.select("project_id", *columns).distinct(), "project_id", how)
+    return join_summary(rows, projects.select("project_id", *columns).distinct(), ["project_id"], how)
 
 
 def join_summary(

@@ -100,7 +100,7 @@ def values_at(
 
     `positions` maps each result column to a function from the group's size to a position, counted
     from 1 in ascending order. A histogram on a log scale finds the block that holds each position,
-    and only those blocks are put in order.
+    and only those blocks are put in order. The counts are read twice, so they are best stored.
     """
     number = F.col(value).cast("double")
     block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BLOCKS_PER_LOG_UNIT)

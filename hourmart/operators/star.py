@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import FACT_MEASURES, fact_sums, totals
 from hourmart.operators import dimensions, staging
+from hourmart.operators.joins import join_summary
 
 FACT_GRAIN = ("project_key", "employee_key", "report_month")
 PROJECT_GRAIN = ("project_key", "report_month")
@@ -106,7 +107,7 @@ class Star:
         for key, dimension in ("employee_key", self.dim_employee), ("project_key", self.dim_project):
             wanted = [name for name in attributes if name in dimension.columns]
             if wanted:
-                rows = rows.join(dimension.select(key, *wanted).distinct(), key, "left")
+                rows = join_summary(rows, dimension.select(key, *wanted).distinct(), [key], "left")
         return rows
 
 

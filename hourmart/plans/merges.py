@@ -21,8 +21,8 @@ def merge_into_entries(table: Table, entry_changes: DataFrame) -> None:
     A deleted entry stays behind as a marker, so that an older change can't revive it later.
     """
     positions = table.read().select("entry_id", "last_change_id", "report_month")
-    latest = changes.latest_entry_changes(entry_changes).select("*", report_month())
-    fresh = materialize(changes.newer_changes(latest, positions))
+    newer = changes.newer_changes(entry_changes, changes.named_in(entry_changes, positions))
+    fresh = materialize(newer.select("*", report_month()))
 
     left = fresh.where("previous IS NOT NULL").select("previous.report_month")
     months = partition_values(left.union(fresh.select("report_month")), "report_month")

@@ -21,7 +21,7 @@ def refresh_months(warehouse: Warehouse, src_entries: DataFrame, log: DataFrame)
     Every month that an entry passes through counts, as an earlier refresh may have left it there.
     The months are replaced together, so a stopped refresh is simply run again.
     """
-    originals = src_entries.join(log.select("entry_id").distinct(), "entry_id", "left_semi")
+    originals = changes.named_in(log, src_entries)
     states = staging.stage_approved_entries(originals.unionByName(log.select(*originals.columns)))
     months = partition_values(filled(states, "entry_date"), report_month())
     if months:

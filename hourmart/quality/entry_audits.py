@@ -7,35 +7,43 @@ from hourmart.functions.dates import report_month
 from hourmart.functions.measures import entry_revenue, or_zero
 from hourmart.operators.joins import distinct_entries, filled, join_projects, join_summary
 from hourmart.operators.ordering import count_values, top_rows, values_at
+from hourmart.storage.scratch import materialize
 
 # What an entry says, apart from its id and its approval.
 ENTRY_CONTENT = ("project_id", "employee_id", "entry_date", "hours", "is_billable", "hourly_rate_usd")
 
 
 def double_submissions(entries: DataFrame) -> DataFrame:
-    """Entries that repeat the content of one with a lower id, and so may be billed twice."""
-    distinct = distinct_entries(entries, *ENTRY_CONTENT)
-    repeated = (
-        distinct.groupBy(*ENTRY_CONTENT)
-        .agg(F.min("entry_id").alias("original_entry_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
+    """Entries that repeat the content of one with a lower id, and so may be billed twice.
+
+    Only a hash of each entry is shuffled to find the few suspects, which are then compared in full.
+    """
+    hashed = entries.withColumn("content_hash", F.xxhash64(*ENTRY_CONTENT))
+    shared_hashes = materialize(
+        hashed.groupBy("content_hash")
+        .agg(F.expr("min(entry_id) < max(entry_id) AS is_shared"))
+        .where("is_shared")
+    )
+    suspects = distinct_entries(hashed.join(shared_hashes, "content_hash"), *ENTRY_CONTENT)
+    groups = suspects.groupBy(*ENTRY_CONTENT).agg(
+        F.min("entry_id").alias("original_entry_id"), F.count("*").alias("group_size")
     )
     at_risk = or_zero(F.when(F.col("is_billable"), entry_revenue()))
     return (
-        join_summary(entries, repeated, ENTRY_CONTENT, match_nulls=True)
-        .where("entry_id > original_entry_id")
+        join_summary(suspects, groups, ENTRY_CONTENT, match_nulls=True)
+        .where("entry_id != original_entry_id")
         .select("entry_id", "original_entry_id", "group_size", at_risk.alias("revenue_at_risk_usd"))
-        .distinct()
     )
 
 
 def rate_outliers(entries: DataFrame, factor: int = 3) -> DataFrame:
     """Billed rates more than `factor` times above or below the person's median of that year."""
     billed = filled(entries.where("is_billable"), "employee_id", "entry_date", "hourly_rate_usd")
-    billed = billed.select("entry_id", "employee_id", "hourly_rate_usd", F.year("entry_date").alias("year"))
+    billed = billed.selectExpr("entry_id", "employee_id", "hourly_rate_usd", "year(entry_date) AS year")
     person_year = ["employee_id", "year"]
+    rates = count_values(billed.dropDuplicates(["entry_id"]), person_year, "hourly_rate_usd")
     middles = values_at(
-        count_values(billed.distinct(), person_year, "hourly_rate_usd"),
+        materialize(rates),
         person_year,
         "hourly_rate_usd",
         {"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1},
@@ -94,10 +102,13 @@ def stratified_sample(entries: DataFrame, projects: DataFrame, size: int, seed:
     billed = distinct_entries(
         filled(entries.where("is_billable"), "entry_date"), "project_id", report_month()
     )
-    population = join_projects(billed, projects, "office_id")
-    sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    sizes = (
+        join_projects(billed.groupBy("project_id", "report_month").count(), projects, "office_id")
+        .groupBy(*stratum)
+        .agg(F.sum("count").alias("stratum_size"))
+    )
     lottery = [F.xxhash64(F.lit(seed), "entry_id"), F.col("entry_id")]
-    drawn = top_rows(population, stratum, lottery, size)
+    drawn = top_rows(join_projects(billed, projects, "office_id"), stratum, lottery, size)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return join_summary(drawn, sizes, stratum, match_nulls=True).select(
         "entry_id", *stratum, "stratum_size", weight.alias("weight")

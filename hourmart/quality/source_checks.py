@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.functions.sketches import distinct_sketch
+from hourmart.functions.sketches import as_sketchable, distinct_sketch
 from hourmart.operators import history, staging
 from hourmart.operators.joins import filled, join_projects, join_summary
 from hourmart.operators.ordering import greatest_before
@@ -143,7 +143,8 @@ def profile_columns(rows: DataFrame, table: str) -> DataFrame:
         )
         for name in rows.columns
     ]
-    profiled = rows.agg(F.array(*profiles).alias("profiles"))
+    hashed = rows.select(*map(as_sketchable, rows.columns))
+    profiled = hashed.agg(F.array(*profiles).alias("profiles"))
     return profiled.select(F.lit(table).alias("table_name"), F.inline("profiles"))
 
 

@@ -9,6 +9,7 @@ from hourmart.functions import dates
 from hourmart.functions.measures import entry_totals, or_zero, ratio, sum_hours
 from hourmart.operators.joins import distinct_entries, filled, join_projects, join_summary
 from hourmart.operators.ordering import count_values, values_at
+from hourmart.storage.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -35,7 +36,7 @@ def approval_lag(entries: DataFrame, projects: DataFrame) -> DataFrame:
     manager = ["project_manager_id"]
     lag = F.expr("CAST(approved_at - created_at AS decimal(18,6)) AS seconds")
     waits = distinct_entries(entries.where("approved_at >= created_at"), "project_id", lag)
-    counts = count_values(join_projects(waits, projects, *manager), manager, "seconds")
+    counts = materialize(count_values(join_projects(waits, projects, *manager), manager, "seconds"))
 
     seconds, copies = F.col("seconds").cast("double"), F.col("copies")
     is_slow = F.col("seconds") > APPROVAL_DEADLINE_HOURS * SECONDS_PER_HOUR

@@ -94,23 +94,36 @@ def role_transitions(versions: DataFrame) -> DataFrame:
     )
 
 
-def staffing_stints(entries: DataFrame, break_days: int = STINT_BREAK_DAYS) -> DataFrame:
-    """Each person's spans of work on a project, split wherever they paused for too long."""
+def staffing_stints(entries: DataFrame) -> DataFrame:
+    """Each person's spans of work on a project, split wherever they paused for too long.
+
+    The days of one slot of the calendar are too close to be split, so entries are first reduced
+    to slots. A bit for each of a slot's days counts the distinct ones.
+    """
     engagement = ["employee_id", "project_id"]
-    in_time = Window.partitionBy(*engagement).orderBy("entry_date")
-    pause = F.datediff("entry_date", F.lag("entry_date").over(in_time))
-    return (
+    slot_days = STINT_BREAK_DAYS + 1
+    slot = F.floor(F.unix_date("entry_date") / slot_days).alias("slot")
+    day_bit = F.expr(f"shiftleft(1, pmod(unix_date(entry_date), {slot_days}))")
+    slots = (
         filled(entries, *engagement, "entry_date")
-        .groupBy(*engagement, "entry_date")
-        .agg(*entry_totals("total_hours"))
-        .withColumn("resumes", pause > break_days)
-        .withColumn("stint", F.count_if("resumes").over(in_time))
-        .groupBy(*engagement, "stint")
+        .groupBy(*engagement, slot)
         .agg(
             F.min("entry_date").alias("first_date"),
             F.max("entry_date").alias("last_date"),
-            F.count("*").alias("work_days"),
-            *totals("total_hours"),
+            F.bit_count(F.bit_or(day_bit)).alias("work_days"),
+            *entry_totals("total_hours"),
+        )
+    )
+    in_time = Window.partitionBy(*engagement).orderBy("slot")
+    pause = F.datediff("first_date", F.lag("last_date").over(in_time))
+    return (
+        slots.withColumn("resumes", pause > STINT_BREAK_DAYS)
+        .withColumn("stint", F.count_if("resumes").over(in_time))
+        .groupBy(*engagement, "stint")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *totals("work_days", "total_hours"),
         )
         .drop("stint")
     )

@@ -60,21 +60,24 @@ def maintain_fact(
 def maintain_project_totals(log: DataFrame, src_entries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the approved work per project and month current from the log of changes to entries.
 
-    For the entries that a batch names, their state before it is taken back and their state after
-    it is added. Both follow from all changes received, so an older change that comes late has no
-    effect.
+    A change that is newer than all received before takes back the entry's previous state and adds
+    its new one. An older change that comes late has no effect.
     """
     group = ("project_id", "report_month")
     table = sink.warehouse.table(PROJECT_TOTALS_TABLE)
     received = sink.warehouse.table(RECEIVED_CHANGES_TABLE)
 
     def contribution(batch: DataFrame) -> DataFrame:
-        named = batch.select("entry_id").distinct()
-        originals = join_summary(src_entries, named, ["entry_id"], "left_semi").distinct()
-        earlier = join_summary(received.read_or_empty(batch), named, ["entry_id"], "left_semi")
-        before = _project_totals(changes.apply_entry_changes(originals, earlier))
-        after = _project_totals(changes.apply_entry_changes(originals, earlier.union(batch)))
-        return after.union(before.select(*group, *(-F.col(name) for name in _PROJECT_MEASURES)))
+        changed = changes.latest_entry_changes(changes.named_in(batch, received.read_or_empty(batch)))
+        originals = changes.tracked_entries(changes.named_in(batch, src_entries))
+        known = originals.join(changed, "entry_id", "left_anti").unionByName(changed)
+        state = F.struct(*known.columns)
+        return _project_totals(
+            changes.newer_changes(batch, known)
+            .select(F.stack(F.lit(2), state, F.lit(1), "previous", F.lit(-1)).alias("state", "sign"))
+            .select("state.*", "sign")
+            .where("NOT is_deleted")
+        )
 
     def store(batch: DataFrame, run_id: str) -> None:
         # The totals go first: they are worked out from what was received before this batch.
@@ -87,7 +90,8 @@ def maintain_project_totals(log: DataFrame, src_entries: DataFrame, sink: Sink)
             received.append(batch, run_id)
 
     if not table.exists():
-        table.replace(_project_totals(src_entries.dropDuplicates(["entry_id"])), "report_month")
+        originals = src_entries.dropDuplicates(["entry_id"]).withColumn("sign", F.lit(1))
+        table.replace(_project_totals(originals), "report_month")
     return sink.start("project_totals", log, store, DataFrame.distinct)
 
 
@@ -123,11 +127,13 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
     return sink.start("submission_weeks", submitted.dropDuplicates(["entry_id"]), store, condense)
 
 
-def _project_totals(src_entries: DataFrame) -> DataFrame:
+def _project_totals(signed_entries: DataFrame) -> DataFrame:
+    """Totals of approved entries, each added or taken back according to its `sign`."""
     return (
-        staging.stage_approved_entries(src_entries)
+        staging.stage_approved_entries(signed_entries)
+        .withColumn("hours", F.expr("if(sign < 0, -hours, hours)"))
         .groupBy("project_id", report_month())
-        .agg(F.count("*").alias("entries"), *entry_totals("billable_hours", "total_hours", "revenue_usd"))
+        .agg(F.sum("sign").alias("entries"), *entry_totals("billable_hours", "total_hours", "revenue_usd"))
     )
 
 
