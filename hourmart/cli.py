@@ -69,7 +69,9 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Build and publish all models, checking each before those that depend on it."""
     sources = read_build_sources(spark, arguments.source, arguments.star_only)
     warehouse = Warehouse(spark, arguments.target)
-    outcomes = build(sources, warehouse, arguments.snapshot_month, arguments.severity, arguments.run_id)
+    outcomes = build(
+        sources, warehouse, arguments.snapshot_month, arguments.severity, arguments.run_id
+    )
     for outcome in outcomes:
         print(f"{outcome.status:8}{outcome.model.kind:6}{outcome.model.name}")
     all_passed = all(outcome.status == "passed" for outcome in outcomes)
@@ -78,7 +80,8 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run every declared check on the published models."""
-    report = quality_report(spark, arguments.source, arguments.target, arguments.star_only).collect()
+    checks = quality_report(spark, arguments.source, arguments.target, arguments.star_only)
+    report = checks.collect()
     failed = sorted(check for check in report if not check.passed)
     for check in failed:
         print(f"{check.model}.{check.column_name} fails {check.check_name}: {check.failures}")
@@ -133,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, option.name, option.annotation, option.default)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--output", help="write the whole result to this new folder instead")
-        command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
+        command.add_argument(
+            "--format", choices=("parquet", "orc", "csv", "json"), default="parquet"
+        )
     return parser
 
 
@@ -151,4 +156,6 @@ def _add_option(
     elif default is inspect.Parameter.empty:
         command.add_argument(flag, type=PARSERS[kind], required=True, help=text)
     else:
-        command.add_argument(flag, type=PARSERS[kind], default=default, help=text or f"default: {default}")
+        command.add_argument(
+            flag, type=PARSERS[kind], default=default, help=text or f"default: {default}"
+        )

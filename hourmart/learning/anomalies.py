@@ -29,16 +29,16 @@ NOISE_HOURS = 2
 
 def weekly_patterns(src_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """The `HOUR_KINDS` of each employee's weeks with entries, and their team at the week's end."""
-    booked = distinct_entries(
-        filled(src_entries, "employee_id", "entry_date"),
-        *("project_id", "employee_id", "entry_date", "hours", "is_billable", "created_at"),
-    )
+    booked = distinct_entries(filled(src_entries, "employee_id", "entry_date"))
     weeks = (
         join_projects(booked, projects, "start_date", "actual_end_date", how="left")
         .groupBy("employee_id", week_start())
         .agg(
             F.max("entry_date").alias("entry_date"),
-            *(or_zero(sum_hours(kind)).cast("double").alias(name) for name, kind in HOUR_KINDS.items()),
+            *(
+                or_zero(sum_hours(kind)).cast("double").alias(name)
+                for name, kind in HOUR_KINDS.items()
+            ),
         )
     )
     return attach_governing_version(weeks, versions, "team_code").drop("entry_date")
@@ -53,7 +53,9 @@ def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
     """
     week = ["employee_id", "week_start", "team_code"]
     observed = materialize(weeks).unpivot(week, list(HOUR_KINDS), "kind", "hours")
-    compared = join_summary(observed, _habits(observed), ["employee_id", "team_code", "kind"], match_nulls=True)
+    compared = join_summary(
+        observed, _habits(observed), ["employee_id", "team_code", "kind"], match_nulls=True
+    )
     expected, variance = _expectation()
     flagged = (
         compared.withColumn("expected", expected)
@@ -80,11 +82,15 @@ def _habits(observed: DataFrame) -> DataFrame:
     """
     people = materialize(
         observed.groupBy("employee_id", "team_code", "kind").agg(
-            F.count("*").alias("weeks"), F.avg("hours").alias("mean"), F.var_pop("hours").alias("variance")
+            F.count("*").alias("weeks"),
+            F.avg("hours").alias("mean"),
+            F.var_pop("hours").alias("variance"),
         )
     )
     teams = people.groupBy("team_code", "kind").agg(
-        F.avg("mean").alias("team_mean"), F.avg("variance").alias("within"), F.var_pop("mean").alias("between")
+        F.avg("mean").alias("team_mean"),
+        F.avg("variance").alias("within"),
+        F.var_pop("mean").alias("between"),
     )
     return join_summary(people, teams, ["team_code", "kind"], match_nulls=True)
 
@@ -94,7 +100,8 @@ def _expectation() -> tuple[Column, Column]:
     hours, weeks, mean = F.col("hours"), F.col("weeks"), F.col("mean")
     # The week itself is taken out of the person's figures, so an extreme one can't hide in them.
     other_hours = mean * weeks - hours
-    other_squares = weeks * (F.col("variance") - (hours - mean) ** 2 / F.greatest(weeks - 1, F.lit(1)))
+    own_part = (hours - mean) ** 2 / F.greatest(weeks - 1, F.lit(1))
+    other_squares = weeks * (F.col("variance") - own_part)
 
     evidence = weeks - 1 + TEAM_WEEKS
     expected = (other_hours + F.col("team_mean") * TEAM_WEEKS) / evidence

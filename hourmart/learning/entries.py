@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import wall_clock
 from hourmart.learning.scorecard import Scorecard
 from hourmart.operators.history import attach_governing_version
-from hourmart.operators.joins import join_projects
+from hourmart.operators.joins import distinct_entries, join_projects
 
 # One entry in this many is held out of training, to measure a model by.
 HOLD_OUT_EVERY = 5
@@ -40,8 +40,7 @@ UNAPPROVED_MODEL = Scorecard(
 
 def describe_entries(src_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """Each entry once, with its client, its project's manager and the role held that day."""
-    entries = src_entries.drop("approved_at").dropDuplicates(["entry_id"])
-    with_role = attach_governing_version(entries, versions, "role")
+    with_role = attach_governing_version(distinct_entries(src_entries), versions, "role")
     return join_projects(with_role, projects, "client_id", "project_manager_id", how="left")
 
 
@@ -62,7 +61,8 @@ def split_by_creation(entries: DataFrame, test_from: datetime, open_from: dateti
     """
     created = F.col("created_at")
     is_settled = created < wall_clock(open_from)
-    split = F.when(created < wall_clock(test_from), "train").when(is_settled, "test").otherwise("open")
+    is_training = created < wall_clock(test_from)
+    split = F.when(is_training, "train").when(is_settled, "test").otherwise("open")
     return entries.where("is_approved IS NOT NULL AND created_at IS NOT NULL").withColumns(
         {"split": split, "unapproved": F.when(is_settled, ~F.col("is_approved"))}
     )

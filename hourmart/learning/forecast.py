@@ -43,7 +43,11 @@ def forecast_hours(
     steps = _monthly_steps(entries.where(F.col("entry_date") < last_target), projects)
     factors = _learn_factors(steps, first_target, last_target)
     return join_summary(
-        steps.where(target >= first_target), factors, ["target_month", *_SITUATION], "left", match_nulls=True
+        steps.where(target >= first_target),
+        factors,
+        ["target_month", *_SITUATION],
+        "left",
+        match_nulls=True,
     ).select(
         "project_id",
         "target_month",
@@ -77,12 +81,12 @@ def _monthly_steps(entries: DataFrame, projects: DataFrame) -> DataFrame:
     monthly_pace = pace("month_hours", F.col("report_month"))
     recent_pace = pace("recent_hours", F.date_sub(target, RECENT_DAYS))
     workdays = dates.weekdays_between(target, F.last_day(target))
-    next_month = Window.partitionBy("project_id").orderBy(dates.month_number("report_month")).rangeBetween(1, 1)
+    in_time = Window.partitionBy("project_id").orderBy(dates.month_number("report_month"))
     return join_projects(months, projects, "start_date", "planned_end_date").select(
         "project_id",
         target.alias("target_month"),
         F.col("total_hours").alias("previous_hours"),
-        or_zero(F.max("total_hours").over(next_month)).alias("next_hours"),
+        or_zero(F.max("total_hours").over(in_time.rangeBetween(1, 1))).alias("next_hours"),
         ((monthly_pace + recent_pace) / 2 * workdays).alias("paced_hours"),
         _band(F.datediff("planned_end_date", target), DAYS_LEFT_BANDS).alias("days_left_band"),
         _band(F.datediff(month_end, "last_day"), IDLE_DAYS_BANDS).alias("idle_band"),
@@ -94,19 +98,24 @@ def _learn_factors(steps: DataFrame, first_target: date, last_target: date) -> D
 
     That is the median of actual over paced hours, weighted by paced hours.
     """
-    kept = F.least(F.greatest(F.col("next_hours") / F.col("paced_hours"), F.lit(0)), F.lit(MAX_FACTOR))
+    kept = F.expr(f"least(greatest(next_hours / paced_hours, 0), {MAX_FACTOR})")
+    factor = (F.rint(kept / FACTOR_STEP) * FACTOR_STEP).alias("factor")
     later_targets = dates.months_spanned(
         F.greatest(F.add_months("target_month", 1), F.lit(first_target)), F.lit(last_target)
     )
     group = Window.partitionBy("target_month", *_SITUATION)
+    share_so_far = F.sum("weight").over(group.orderBy("factor")) / F.sum("weight").over(group)
     return (
         steps.where("paced_hours > 0")
         .withColumn("target_month", F.explode(later_targets))
-        .groupBy("target_month", *_SITUATION, (F.rint(kept / FACTOR_STEP) * FACTOR_STEP).alias("factor"))
+        .groupBy("target_month", *_SITUATION, factor)
         .agg(F.sum("paced_hours").alias("weight"), F.count("*").alias("examples"))
-        .withColumn("share", F.sum("weight").over(group.orderBy("factor")) / F.sum("weight").over(group))
+        .withColumn("share", share_so_far)
         .groupBy("target_month", *_SITUATION)
-        .agg(F.expr("min(factor) FILTER (WHERE share >= 0.5) AS factor"), F.sum("examples").alias("examples"))
+        .agg(
+            F.expr("min(factor) FILTER (WHERE share >= 0.5) AS factor"),
+            F.sum("examples").alias("examples"),
+        )
         .where(F.col("examples") >= MIN_EXAMPLES)
     )
 

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.defaults import FIRST_DAY, REPORT_DATE
 from hourmart.functions.measures import as_doubles
-from hourmart.learning import anomalies, entries, forecast, overruns, rates, recommendations, segments
+from hourmart.learning import (
+    anomalies,
+    entries,
+    forecast,
+    overruns,
+    rates,
+    recommendations,
+    segments,
+)
 from hourmart.learning.scorecard import Scorecard
 from hourmart.sources.readers import read_source, read_sources
 from hourmart.sources.schemas import STAR_SOURCES
@@ -44,11 +52,12 @@ def impute_hourly_rates(spark: SparkSession, source: str, target: str | None = N
     )
 
 
-def classify_billable_flag(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def classify_billable_flag(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The probability that an entry without a billable flag is billable."""
     rows = entries.split_by_id(_described_entries(spark, source), "is_billable")
-    scored = _fit_and_score(entries.BILLABLE_MODEL, rows, "probability", Warehouse(spark, target))
-    return scored.select("entry_id", "split", "is_billable", "probability")
+    return _fit_and_score(entries.BILLABLE_MODEL, rows, "entry_id", "probability", target)
 
 
 def predict_unapproved_entries(
@@ -60,8 +69,7 @@ def predict_unapproved_entries(
 ) -> DataFrame:
     """The risk that a recent entry will not be approved."""
     rows = entries.split_by_creation(_described_entries(spark, source), test_from, open_from)
-    scored = _fit_and_score(entries.UNAPPROVED_MODEL, rows, "risk", Warehouse(spark, target))
-    return scored.select("entry_id", "split", "unapproved", "risk")
+    return _fit_and_score(entries.UNAPPROVED_MODEL, rows, "entry_id", "risk", target)
 
 
 def predict_budget_overrun(
@@ -75,9 +83,8 @@ def predict_budget_overrun(
     """The risk that a project runs over its budget, from its plan and its first four weeks."""
     projects = read_source(spark, source, "src_projects")
     approved = read_approved(spark, source)
-    rows = materialize(overruns.describe_projects(approved, projects, first_day, test_from, report_date))
-    scored = _fit_and_score(overruns.OVERRUN_MODEL, rows, "risk", Warehouse(spark, target))
-    return scored.select("project_id", "split", "overran", "risk")
+    rows = overruns.describe_projects(approved, projects, first_day, test_from, report_date)
+    return _fit_and_score(overruns.OVERRUN_MODEL, rows, "project_id", "risk", target)
 
 
 def segment_work_patterns(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
@@ -101,10 +108,14 @@ def unusual_timesheet_weeks(spark: SparkSession, source: str, threshold: float =
 
 
 def _described_entries(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(entries.describe_entries(*read_sources(spark, source, *STAR_SOURCES)))
+    return entries.describe_entries(*read_sources(spark, source, *STAR_SOURCES))
 
 
-def _fit_and_score(scorecard: Scorecard, rows: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
-    fitted = scorecard.fit(rows.where("split = 'train'"))
-    model = warehouse.publish(f"{scorecard.outcome}_model", fitted)
-    return scorecard.score(rows.where("split != 'train'"), model, name)
+def _fit_and_score(
+    scorecard: Scorecard, rows: DataFrame, key: str, name: str, target: str | None
+) -> DataFrame:
+    """`key`, `split`, the outcome and the probability `name` of all rows but the training ones."""
+    features = materialize(scorecard.features(rows, key, "split"))
+    fitted = scorecard.fit(features.where("split = 'train'"))
+    model = Warehouse(rows.sparkSession, target).publish(f"{scorecard.outcome}_model", fitted)
+    return scorecard.score(features.where("split != 'train'"), model, name)

@@ -30,7 +30,9 @@ def fit_rate_table(training: DataFrame) -> DataFrame:
         engagements.groupBy(*shared).agg(F.percentile_approx("rate", 0.5, 100).alias("rate"))
         for shared in SIMILARITY_LEVELS[1:]
     ]
-    levels = (rows.withColumn("level", F.lit(level)) for level, rows in enumerate([engagements, *wider]))
+    levels = (
+        rows.withColumn("level", F.lit(level)) for level, rows in enumerate([engagements, *wider])
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels)
 
 
@@ -41,9 +43,13 @@ def predict_rates(entries: DataFrame, rate_table: DataFrame) -> DataFrame:
     # The levels are looked up once per engagement rather than once per entry.
     engagements = _with_year(entries).select(*ENGAGEMENT).distinct()
     for level, shared in enumerate(keyed_levels):
-        rates = rate_table.where(F.col("level") == level).selectExpr(*shared, f"rate AS rate_{level}")
+        rates = rate_table.where(F.col("level") == level).selectExpr(
+            *shared, f"rate AS rate_{level}"
+        )
         engagements = join_summary(engagements, rates, shared, "left", match_nulls=level == 0)
-    closest = F.coalesce(*(f"rate_{level}" for level in range(len(keyed_levels))), F.lit(firm_wide or 0.0))
+    closest = F.coalesce(
+        *(f"rate_{level}" for level in range(len(keyed_levels))), F.lit(firm_wide or 0.0)
+    )
     predictions = engagements.select(*ENGAGEMENT, closest.alias("predicted_rate_usd"))
     return join_summary(_with_year(entries), predictions, ENGAGEMENT, match_nulls=True).drop("year")
 

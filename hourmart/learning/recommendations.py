@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.operators.joins import filled, join_projects, join_summary
+from hourmart.operators.joins import filled, found_in, join_projects, join_summary
 from hourmart.operators.ordering import rank_and_accumulate, top_rows
 from hourmart.storage.scratch import materialize
 
@@ -19,15 +19,19 @@ HALF_LIFE_DAYS = 120
 RECENCY_FLOOR = 0.2
 
 
-def client_history(entries: DataFrame, versions: DataFrame, projects: DataFrame, before: date) -> DataFrame:
+def client_history(
+    entries: DataFrame, versions: DataFrame, projects: DataFrame, before: date
+) -> DataFrame:
     """Who has billed which client before a day: on how many `projects`, and with what `recency`."""
     engagements = (
         entries.where(F.col("entry_date") < before)
         .groupBy("project_id", "employee_id")
         .agg(F.max("entry_date").alias("last_day"))
     )
-    known = join_summary(engagements, versions.select("employee_id").distinct(), ["employee_id"])
-    recency = RECENCY_FLOOR + F.pow(0.5, F.datediff(F.lit(before), F.max("last_day")) / HALF_LIFE_DAYS)
+    known = found_in(engagements, versions, "employee_id")
+    recency = RECENCY_FLOOR + F.pow(
+        0.5, F.datediff(F.lit(before), F.max("last_day")) / HALF_LIFE_DAYS
+    )
     return (
         join_projects(known, filled(projects, "client_id"), "client_id")
         .groupBy("employee_id", "client_id")
@@ -42,12 +46,18 @@ def find_circles(history: DataFrame) -> DataFrame:
     and people then follow their clients. A client that everyone serves says little about anyone.
     """
     staff = history.groupBy("client_id").agg(F.count("*").alias("staff"))
-    ties = join_summary(history, staff, ["client_id"]).withColumn("tie", F.expr("projects / sqrt(staff)"))
-    first_circles = _strongest_circle(ties.withColumn("circle", F.col("client_id")), "employee_id", "tie")
+    ties = join_summary(history, staff, ["client_id"]).withColumn(
+        "tie", F.expr("projects / sqrt(staff)")
+    )
+    first_circles = _strongest_circle(
+        ties.withColumn("circle", F.col("client_id")), "employee_id", "tie"
+    )
     client_circles = _strongest_circle(
         join_summary(history, first_circles, ["employee_id"]), "client_id", "projects"
     )
-    return _strongest_circle(join_summary(ties, client_circles, ["client_id"]), "employee_id", "tie")
+    return _strongest_circle(
+        join_summary(ties, client_circles, ["client_id"]), "employee_id", "tie"
+    )
 
 
 def recommend_clients(history: DataFrame, count: int) -> DataFrame:
@@ -62,7 +72,9 @@ def recommend_clients(history: DataFrame, count: int) -> DataFrame:
         .groupBy("circle", "client_id")
         .agg(F.round(F.sum("recency"), 6).alias("demand"))
     )
-    lists = rank_and_accumulate(demand, ["circle"], [F.desc("demand"), F.asc("client_id")], "demand")
+    lists = rank_and_accumulate(
+        demand, ["circle"], [F.desc("demand"), F.asc("client_id")], "demand"
+    )
 
     # Someone who knows n clients finds their best new ones among a list's first n + count.
     depths = history.groupBy("employee_id").agg((F.count("*") + count).alias("depth"))
@@ -74,11 +86,16 @@ def recommend_clients(history: DataFrame, count: int) -> DataFrame:
     offers = (
         join_summary(wanted, lists, ["circle", "place"], match_nulls=True)
         .groupBy("employee_id", "client_id")
-        .agg(F.expr("min(place) FILTER (WHERE circle IS NOT NULL) AS in_circle"), F.min("place").alias("best"))
+        .agg(
+            F.expr("min(place) FILTER (WHERE circle IS NOT NULL) AS in_circle"),
+            F.min("place").alias("best"),
+        )
         .join(history, ["employee_id", "client_id"], "left_anti")
     )
     order = [F.asc_nulls_last("in_circle"), F.asc("best")]
-    return top_rows(offers, ["employee_id"], order, count).select("employee_id", "place", "client_id")
+    return top_rows(offers, ["employee_id"], order, count).select(
+        "employee_id", "place", "client_id"
+    )
 
 
 def _strongest_circle(votes: DataFrame, voter: str, weight: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero
@@ -33,69 +33,68 @@ class Scorecard:
     signals: Mapping[str, str]
     groups: Mapping[str, str] = field(default_factory=dict)
 
+    def features(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The `kept` columns, the outcome and the features: what `fit` and `score` take."""
+        return rows.selectExpr(
+            *kept,
+            self.outcome,
+            *(f"coalesce(float({signal}), 0F) AS {name}" for name, signal in self.signals.items()),
+            *(f"{member} AS {name}" for name, member in self.groups.items()),
+        )
+
     def fit(self, training: DataFrame) -> DataFrame:
         """Fit the model on rows whose outcome is known."""
-        examples = training.select(
-            F.col(self.outcome).cast("int").alias("label"),
-            *(self._signal(name).alias(name) for name in self.signals),
-            *(F.expr(member).alias(f"{name}_member") for name, member in self.groups.items()),
-        )
+        spark = training.sparkSession
+        examples = training.withColumn("label", F.col(self.outcome).cast("int"))
         if not self.groups:
-            return self._regress(examples)
+            return _weight_table(spark, self._regress(examples))
 
         overall = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-        members = ", ".join(f"'{name}', {name}_member" for name in self.groups)
         records = materialize(
-            examples.selectExpr("label", f"stack({len(self.groups)}, {members}) AS (feature, member)")
+            examples.unpivot("label", list(self.groups), "feature", "member")
             .where("member IS NOT NULL")
             .groupBy("feature", "member")
             .agg(F.sum("label").alias("hits"), F.count("*").alias("rows"))
         )
         # An example is left out of its own members' records, as a row to be scored would be.
-        others = _lift(F.col("hits") - F.col("label"), F.col("rows") - 1, overall)
-        for name in self.groups:
-            examples = _join_members(examples, records, name)
-            examples = examples.withColumn(name, or_zero(others)).drop("hits", "rows")
+        lift_of_others = _lift(F.col("hits") - F.col("label"), F.col("rows") - 1, overall)
+        for group in self.groups:
+            examples = _join_members(examples, records, group)
+            examples = examples.withColumn(group, or_zero(lift_of_others)).drop("hits", "rows")
         weights = self._regress(examples)
 
-        member_weight = F.col("weight") * _lift(F.col("hits"), F.col("rows"), overall)
-        member_weights = records.join(weights.drop("member"), "feature").select(
-            "feature", "member", member_weight.alias("weight")
-        )
-        return weights.where(~F.col("feature").isin(*self.groups)).union(member_weights)
+        lift = _lift(F.col("hits"), F.col("rows"), overall)
+        by_group = [F.when(F.col("feature") == name, weights.pop(name)) for name in self.groups]
+        members = records.select("feature", "member", F.coalesce(*by_group) * lift)
+        return _weight_table(spark, weights).union(members)
 
     def score(self, rows: DataFrame, model: DataFrame, name: str) -> DataFrame:
-        """Add the probability as column `name`. Members that the model hasn't seen are average."""
+        """Replace the features by the probability `name`. Members that are new count as average."""
         weights = {row.feature: row.weight for row in model.where("member IS NULL").collect()}
-        log_odds = sum((self._signal(signal) * weights[signal] for signal in self.signals), F.lit(weights[INTERCEPT]))
-        scored = rows.withColumn(name, log_odds)
-        for group, member in self.groups.items():
-            scored = _join_members(scored.withColumn(f"{group}_member", F.expr(member)), model, group)
-            scored = scored.withColumn(name, F.col(name) + or_zero("weight")).drop("weight")
-        return scored.select(*rows.columns, (1 / (1 + F.exp(-F.col(name)))).alias(name))
-
-    def _signal(self, name: str) -> Column:
-        return F.expr(f"coalesce(double({self.signals[name]}), 0)")
-
-    def _regress(self, examples: DataFrame) -> DataFrame:
+        terms = [F.col(signal) * weights[signal] for signal in self.signals]
+        scored = rows
+        for group in self.groups:
+            scored = _join_members(scored, model.withColumnRenamed("weight", f"of_{group}"), group)
+            terms.append(or_zero(f"of_{group}"))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
+        kept = rows.drop(*self.signals, *self.groups).columns
+        return scored.select(*kept, probability.alias(name))
+
+    def _regress(self, examples: DataFrame) -> dict[str, float]:
         """Weights from a regression on examples counted by their features to one decimal.
 
         The solver's many passes then read a table that hardly grows with the data.
         """
-        spark = examples.sparkSession
         names = [*self.signals, *self.groups]
-        counted = examples.groupBy(
-            "label", *((F.rint(F.col(name) * 10) / 10).alias(name) for name in names)
-        ).count()
+        coarse = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in names]
         # One neutral example of each outcome keeps the fit defined when an outcome never occurs.
-        neutral = spark.range(2, numPartitions=1).selectExpr("int(id)", *("0D" for _ in names), "1L")
-        vectors = counted.union(neutral).withColumn("features", array_to_vector(F.array(*names)))
-        fitted = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4).fit(
-            materialize(vectors.select("label", "count", "features"))
-        )
-        weights = {INTERCEPT: fitted.intercept, **dict(zip(names, fitted.coefficients.toArray().tolist()))}
-        rows = [F.struct(F.lit(name), F.lit(None).cast("bigint"), F.lit(weight)) for name, weight in weights.items()]
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("feature", "member", "weight")
+        outcomes = examples.sparkSession.range(2, numPartitions=1)
+        neutral = outcomes.selectExpr("int(id)", *["0D"] * len(names), "1L")
+        counted = materialize(examples.groupBy("label", *coarse).count().union(neutral))
+
+        regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
+        fitted = regression.fit(counted.withColumn("features", array_to_vector(F.array(*names))))
+        return dict(zip([INTERCEPT, *names], [fitted.intercept, *map(float, fitted.coefficients)]))
 
 
 def _lift(hits: Column, rows: Column, overall: float) -> Column:
@@ -104,6 +103,12 @@ def _lift(hits: Column, rows: Column, overall: float) -> Column:
 
 
 def _join_members(rows: DataFrame, by_member: DataFrame, group: str) -> DataFrame:
-    key = f"{group}_member"
     members = by_member.where(F.col("feature") == group).drop("feature")
-    return join_summary(rows, members.withColumnRenamed("member", key), [key], "left")
+    return join_summary(rows, members.withColumnRenamed("member", group), [group], "left")
+
+
+def _weight_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+    no_member = F.lit(None).cast("bigint")
+    rows = [F.struct(F.lit(name), no_member, F.lit(weight)) for name, weight in weights.items()]
+    table = F.inline(F.array(*rows)).alias("feature", "member", "weight")
+    return spark.range(1, numPartitions=1).select(table)

@@ -18,17 +18,22 @@ SETTLED_SHIFT = 0.005
 
 
 def work_patterns(entries: DataFrame) -> DataFrame:
-    """Each person's shares of billable and weekend entries, and hours and entries per day worked."""
+    """Each person's shares of billable and weekend entries, and hours and entries per day."""
     day = ["employee_id", "entry_date"]
     entry_count, day_count = F.sum("entries"), F.count("*")
+    weekend_count = F.expr("sum(if(weekday(entry_date) >= 5, entries, 0))")
     return (
-        distinct_entries(filled(entries, *day), *day, "hours", "is_billable")
+        distinct_entries(filled(entries, *day))
         .groupBy(*day)
-        .agg(F.count("*").alias("entries"), F.count_if("is_billable").alias("billable"), *entry_totals("total_hours"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if("is_billable").alias("billable"),
+            *entry_totals("total_hours"),
+        )
         .groupBy("employee_id")
         .agg(
             ratio(F.sum("billable"), entry_count).alias("billable_share"),
-            ratio(F.expr("sum(if(weekday(entry_date) >= 5, entries, 0))"), entry_count).alias("weekend_share"),
+            ratio(weekend_count, entry_count).alias("weekend_share"),
             ratio(F.sum("total_hours"), day_count).alias("hours_per_day"),
             ratio(entry_count, day_count).alias("entries_per_day"),
         )
@@ -47,7 +52,9 @@ def assign_segments(patterns: DataFrame, segments: int) -> DataFrame:
 
     def cluster(seed: int) -> KMeansModel:
         # Only the row solver copes with fewer distinct people than segments.
-        means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT, solver="row")
+        means = KMeans(
+            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT, solver="row"
+        )
         return means.setPredictionCol("segment").fit(points)
 
     models = run_concurrently(patterns.sparkSession, cluster, range(STARTS))

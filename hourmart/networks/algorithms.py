@@ -40,7 +40,8 @@ def roll_up_tree(nodes: DataFrame) -> DataFrame:
     while climbing not in (0, climbing_before):
         above = state.selectExpr("node AS ancestor", "struct(ancestor, root, depth) AS above")
         below = state.groupBy(F.col("ancestor").alias("node")).agg(F.sum("total").alias("below"))
-        doubled = join_summary(state.join(below, "node", "left"), above, ["ancestor"], "left").select(
+        credited = state.join(below, "node", "left")
+        doubled = join_summary(credited, above, ["ancestor"], "left").select(
             "node",
             "amount",
             "above.ancestor",
@@ -84,7 +85,9 @@ def page_rank(links: DataFrame, node: Sequence[str], iterations: int, damping: f
     links = materialize(links)
     nodes, size = materialize_and_count(links.groupBy(*node).agg(F.sum("weight").alias("strength")))
     share = F.expr("double(weight) / double(strength) AS share")
-    shares = materialize(join_summary(links, nodes, node).select("*", share).drop("weight", "strength"))
+    shares = materialize(
+        join_summary(links, nodes, node).select("*", share).drop("weight", "strength")
+    )
 
     even_score = 1 / max(size, 1)
     next_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
@@ -92,7 +95,8 @@ def page_rank(links: DataFrame, node: Sequence[str], iterations: int, damping: f
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        scores = join_summary(shares, scores, node, match_nulls=True).groupBy(*targets).agg(next_score.alias("score"))
+        passed_on = join_summary(shares, scores, node, match_nulls=True)
+        scores = passed_on.groupBy(*targets).agg(next_score.alias("score"))
     return scores
 
 
@@ -139,7 +143,9 @@ def _contract(edges: DataFrame, merge: DataFrame, keys: Sequence[str]) -> DataFr
     return (
         join_summary(one_end, merge, [*keys, "node"], match_nulls=True)
         .where("component != other")
-        .selectExpr(*keys, "least(component, other) AS node", "greatest(component, other) AS neighbour")
+        .selectExpr(
+            *keys, "least(component, other) AS node", "greatest(component, other) AS neighbour"
+        )
         .distinct()
     )
 

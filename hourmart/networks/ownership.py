@@ -12,7 +12,9 @@ def group_revenue(entries: DataFrame, projects: DataFrame, clients: DataFrame) -
     """Each client's place in its corporate group, its own revenue and that of all below it."""
     by_project = entries.groupBy("project_id").agg(*entry_totals("revenue_usd"))
     by_client = (
-        join_projects(by_project, projects, "client_id").groupBy("client_id").agg(*totals("revenue_usd"))
+        join_projects(by_project, projects, "client_id")
+        .groupBy("client_id")
+        .agg(*totals("revenue_usd"))
     )
     nodes = clients.join(by_client, "client_id", "left").select(
         F.col("client_id").alias("node"),

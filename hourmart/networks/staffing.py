@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourmart.functions import dates
 from hourmart.functions.measures import sum_hours
 from hourmart.networks import algorithms
-from hourmart.operators.joins import distinct_entries, filled, join_summary
+from hourmart.operators.joins import distinct_entries, filled, found_in, join_summary
 from hourmart.storage.scratch import materialize
 
 RANK_ITERATIONS = 20
@@ -20,10 +20,7 @@ PROJECTS_PER_BLOCK = 128
 
 def known_work(entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """The rows whose project and employee both exist."""
-    on_known_projects = join_summary(
-        entries, projects.select("project_id").distinct(), ["project_id"]
-    )
-    return join_summary(on_known_projects, versions.select("employee_id").distinct(), ["employee_id"])
+    return found_in(found_in(entries, projects, "project_id"), versions, "employee_id")
 
 
 def project_overlap(entries: DataFrame, block_size: int = PROJECTS_PER_BLOCK) -> DataFrame:
@@ -34,10 +31,14 @@ def project_overlap(entries: DataFrame, block_size: int = PROJECTS_PER_BLOCK) ->
     """
     slot = ["employee_id", "report_month"]
     placed = filled(entries, "project_id", "employee_id", "entry_date")
-    staffing = materialize(placed.select("project_id", "employee_id", dates.report_month()).distinct())
+    staffing = materialize(
+        placed.select("project_id", "employee_id", dates.report_month()).distinct()
+    )
 
     widths = staffing.groupBy(*slot).count().where("count > 1")
-    shared = join_summary(staffing, widths, slot).withColumn("blocks", F.ceil(F.col("count") / block_size))
+    shared = join_summary(staffing, widths, slot).withColumn(
+        "blocks", F.ceil(F.col("count") / block_size)
+    )
     in_own_block = shared.selectExpr(
         *slot, "project_id AS project_a", "pmod(xxhash64(project_id), blocks) AS block"
     )
@@ -68,11 +69,15 @@ def project_overlap(entries: DataFrame, block_size: int = PROJECTS_PER_BLOCK) ->
 def staffing_clusters(entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """Each quarter's pools of people who are tied together by chains of shared projects."""
     team = ["quarter_start", "project_id"]
-    booked = filled(entries, "entry_date").select(dates.quarter_start(), "project_id", "employee_id")
+    booked = filled(entries, "entry_date").select(
+        dates.quarter_start(), "project_id", "employee_id"
+    )
     members = known_work(booked.distinct(), versions, projects)
     # Linking each member to one of the team connects it just as linking all pairs would.
     anchors = members.groupBy(*team).agg(F.min("employee_id").alias("neighbour"))
-    edges = join_summary(members, anchors, team).selectExpr("quarter_start", "employee_id AS node", "neighbour")
+    edges = join_summary(members, anchors, team, match_nulls=True).selectExpr(
+        "quarter_start", "employee_id AS node", "neighbour"
+    )
 
     people = materialize(algorithms.connected_components(edges.distinct(), ["quarter_start"]))
     cluster = ["quarter_start", "component"]
@@ -87,7 +92,7 @@ def staffing_clusters(entries: DataFrame, versions: DataFrame, projects: DataFra
 def centrality(entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """The PageRank of people and projects, linked by the hours that the one billed to the other."""
     worked = (
-        distinct_entries(entries, "project_id", "employee_id", "hours")
+        distinct_entries(entries)
         .groupBy("project_id", "employee_id")
         .agg(sum_hours().alias("weight"))
         .where("weight > 0")
@@ -107,7 +112,9 @@ def delay_exposure(
     """How few steps of shared staff part each project of the quarter from an overdue one."""
     today = F.lit(report_date)
     this_quarter = entries.where(F.col("entry_date").between(F.trunc(today, "quarter"), today))
-    booked = known_work(this_quarter.select("project_id", "employee_id").distinct(), versions, projects)
+    booked = known_work(
+        this_quarter.select("project_id", "employee_id").distinct(), versions, projects
+    )
     staffing = materialize(booked.selectExpr("project_id AS node", "employee_id AS group"))
 
     live = staffing.select("node").distinct()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import wall_clock
 from hourmart.operators import dimensions, staging
-from hourmart.operators.joins import join_summary
+from hourmart.operators.joins import absent_from, distinct_entries
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
 def tracked_entries(entries: DataFrame) -> DataFrame:
     """Distinct entries in the shape of `latest_entry_changes`, as yet untouched by any change."""
-    return entries.dropDuplicates(["entry_id"]).selectExpr(
+    return distinct_entries(entries).selectExpr(
         *ENTRY_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted"
     )
 
@@ -30,13 +30,7 @@ def latest_entry_changes(changes: DataFrame) -> DataFrame:
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries after the log. Entries that it doesn't name pass through, repeats included."""
     changed = latest_entry_changes(changes).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-    named = changes.select("entry_id").distinct()
-    return join_summary(entries, named, ["entry_id"], "left_anti").unionByName(changed)
-
-
-def named_in(changes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `rows` of the entries that `changes` name. A small log filters them without a shuffle."""
-    return join_summary(rows, changes.select("entry_id").distinct(), ["entry_id"], "left_semi")
+    return absent_from(entries, changes, "entry_id").unionByName(changed)
 
 
 def newer_changes(changes: DataFrame, tracked: DataFrame) -> DataFrame:

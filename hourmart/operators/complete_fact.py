@@ -31,9 +31,7 @@ def complete_fact(entries: DataFrame, versions: DataFrame, projects: DataFrame)
     Work without a valid employee version has a null `employee_key`, and work on an unknown
     project has a null client and office.
     """
-    placed = distinct_entries(
-        filled(entries, *PLACING_COLUMNS), *PLACING_COLUMNS, "hours", "is_billable", "hourly_rate_usd"
-    )
+    placed = distinct_entries(filled(entries, *PLACING_COLUMNS))
     monthly = (
         attach_governing_version(placed, versions, "employee_version_id")
         .groupBy("project_id", "employee_id", "employee_version_id", report_month())

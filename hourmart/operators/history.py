@@ -79,7 +79,7 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
     covering = _covering_versions(versions)
     timeline = Window.partitionBy("employee_id").orderBy("period_start")
     periods = (
-        covering.select("employee_id", F.explode(F.array("first_day", "end_day")).alias("period_start"))
+        covering.selectExpr("employee_id", "explode(array(first_day, end_day)) AS period_start")
         .distinct()
         .withColumn("period_end", F.lead("period_start").over(timeline))
     )

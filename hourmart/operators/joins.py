@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,16 +11,27 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def distinct_entries(entries: DataFrame, *columns: Column | str) -> DataFrame:
-    """`entry_id` and the given columns, once per entry. Copies collapse before the shuffle."""
-    return entries.select("entry_id", *columns).dropDuplicates(["entry_id"])
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Each entry once. Copies collapse before the shuffle, which carries only the columns used."""
+    return entries.dropDuplicates(["entry_id"])
 
 
 def join_projects(
     rows: DataFrame, projects: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Add project columns by `project_id`, counting a redelivered project once."""
-    return join_summary(rows, projects.select("project_id", *columns).distinct(), ["project_id"], how)
+    attributes = projects.select("project_id", *columns).distinct()
+    return join_summary(rows, attributes, ["project_id"], how)
+
+
+def found_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `other`. A null key occurs nowhere."""
+    return join_summary(rows, other.select(key).distinct(), [key], "left_semi")
+
+
+def absent_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows that `found_in` leaves out."""
+    return join_summary(rows, other.select(key).distinct(), [key], "left_anti")
 
 
 def join_summary(
@@ -36,8 +47,10 @@ def join_summary(
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle, and a
     plain equi-join would reuse the summary's partitioning instead. A null-safe join is hashed
-    differently, which gives the summary that shuffle. Null keys match only with `match_nulls`.
-    `where` is a further SQL condition for a match.
+    differently, which gives the summary that shuffle. `where` is a further SQL condition.
+
+    Null keys match only with `match_nulls`. It also leaves the summary unfiltered, so one that is
+    derived from `rows` themselves can share their earlier shuffles.
     """
     renamed = {key: f"summary_{key}" for key in keys}
     conditions = [f"{key} <=> {other}" for key, other in renamed.items()]

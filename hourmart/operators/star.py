@@ -48,7 +48,9 @@ def attach_project_keys(monthly: DataFrame, dim_project: DataFrame) -> DataFrame
 
     Unknown projects drop out, and a repeated project row repeats its totals.
     """
-    keys = dim_project.selectExpr("project_key", "client_id AS client_key", "office_id AS office_key")
+    keys = dim_project.selectExpr(
+        "project_key", "client_id AS client_key", "office_id AS office_key"
+    )
     grain = [column for column in monthly.columns if column not in FACT_MEASURES]
     return monthly.join(keys, "project_key").select(
         *grain, "client_key", "office_key", *FACT_MEASURES
@@ -104,7 +106,8 @@ class Star:
 
         The fact already counts a repeated dimension row, so here each member counts once.
         """
-        for key, dimension in ("employee_key", self.dim_employee), ("project_key", self.dim_project):
+        by_key = {"employee_key": self.dim_employee, "project_key": self.dim_project}
+        for key, dimension in by_key.items():
             wanted = [name for name in attributes if name in dimension.columns]
             if wanted:
                 rows = join_summary(rows, dimension.select(key, *wanted).distinct(), [key], "left")

@@ -141,7 +141,9 @@ def build(
     return outcomes
 
 
-def published_models(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+def published_models(
+    sources: Mapping[str, DataFrame], warehouse: Warehouse
+) -> dict[str, DataFrame]:
     """The models that `sources` feed, by name, with the tables as an earlier build left them."""
     models = dict(sources)
     for layer in _layers(warehouse.spark, snapshot.DEFAULT_SNAPSHOT_MONTH):
@@ -172,7 +174,7 @@ def build_all_models(
 
 
 def build_with_quality_gates(spark: SparkSession, source: str) -> DataFrame:
-    """Build into scratch space under severities 'error' and 'warn', to see what a gate holds back."""
+    """Try the build under severities 'error' and 'warn', to see what the gates hold back."""
     sources = read_build_sources(spark, source)
 
     def trial(severity: str) -> DataFrame:

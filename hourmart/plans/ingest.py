@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import as_doubles
-from hourmart.operators.joins import join_summary
+from hourmart.operators.joins import absent_from
 from hourmart.session import run_concurrently
 from hourmart.sources.entry_files import parse_entry_lines
 from hourmart.sources.readers import read_verified
@@ -29,8 +29,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
     def append_new_files(name: str) -> None:
         table, rows = warehouse.table(name), shares[name]
-        loaded = table.read_or_empty(rows).select("file_name").distinct()
-        table.append(join_summary(rows, loaded, ["file_name"], "left_anti"))
+        table.append(absent_from(rows, table.read_or_empty(rows), "file_name"))
 
     run_concurrently(warehouse.spark, append_new_files, shares)
 

@@ -114,8 +114,9 @@ def fact_with_unknown_members(
     fact = warehouse.table("fct_timesheet_complete")
     quarantine = warehouse.table("unplaceable_entries")
 
+    monthly = complete_fact.complete_fact(entries, versions, projects)
     with (
-        fact.replacing(complete_fact.complete_fact(entries, versions, projects), "report_month") as placed,
+        fact.replacing(monthly, "report_month") as placed,
         quarantine.replacing(complete_fact.unplaceable_entries(entries)) as set_aside,
     ):
         _confirm_entries_balance(entries, placed, set_aside)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourmart.functions.dates import report_month, timestamp_text
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import changes, dimensions, staging
+from hourmart.operators.joins import found_in
 from hourmart.sources.readers import read_verified
 from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Table, Warehouse, partition_values
@@ -21,7 +22,7 @@ def merge_into_entries(table: Table, entry_changes: DataFrame) -> None:
     A deleted entry stays behind as a marker, so that an older change can't revive it later.
     """
     positions = table.read().select("entry_id", "last_change_id", "report_month")
-    newer = changes.newer_changes(entry_changes, changes.named_in(entry_changes, positions))
+    newer = changes.newer_changes(entry_changes, found_in(positions, entry_changes, "entry_id"))
     fresh = materialize(newer.select("*", report_month()))
 
     left = fresh.where("previous IS NOT NULL").select("previous.report_month")
@@ -68,7 +69,9 @@ def upsert_dim_project(spark: SparkSession, source: str, target: str | None = No
     return as_doubles(table.read().drop("last_change_id"))
 
 
-def merge_employee_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_employee_versions(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Merge the source's employee versions into the stored dimension, which may start out empty."""
     (versions,) = read_verified(spark, source, "src_employees")
     table = Warehouse(spark, target).table("dim_employee")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import changes, dimensions, staging, star
-from hourmart.operators.joins import filled, join_summary
+from hourmart.operators.joins import absent_from, filled, found_in
 from hourmart.plans.build import build, read_build_sources
 from hourmart.plans.merges import upsert_into_projects
 from hourmart.session import run_concurrently
@@ -21,7 +21,7 @@ def refresh_months(warehouse: Warehouse, src_entries: DataFrame, log: DataFrame)
     Every month that an entry passes through counts, as an earlier refresh may have left it there.
     The months are replaced together, so a stopped refresh is simply run again.
     """
-    originals = changes.named_in(log, src_entries)
+    originals = found_in(src_entries, log, "entry_id")
     states = staging.stage_approved_entries(originals.unionByName(log.select(*originals.columns)))
     months = partition_values(filled(states, "entry_date"), report_month())
     if months:
@@ -52,10 +52,9 @@ def rekey_fact(warehouse: Warehouse, src_entries: DataFrame, feed: DataFrame) ->
     run_concurrently(warehouse.spark, add_members, ("client", "office"))
 
     fact = warehouse.read(FACT_TABLE)
-    held = fact.selectExpr("project_key AS project_id").distinct()
-    late_projects = feed.select("project_id").distinct().join(held, "project_id", "left_anti")
-    late_entries = join_summary(
-        staging.stage_approved_entries(src_entries), late_projects, ["project_id"], "left_semi"
+    late_projects = absent_from(feed, fact.selectExpr("project_key AS project_id"), "project_id")
+    late_entries = staging.stage_approved_entries(
+        found_in(src_entries, late_projects, "project_id")
     )
     late_work = star.monthly_version_hours(
         star.attach_employee_version(late_entries, warehouse.read("dim_employee"))
@@ -64,7 +63,9 @@ def rekey_fact(warehouse: Warehouse, src_entries: DataFrame, feed: DataFrame) ->
     warehouse.table(FACT_TABLE).replace(star.attach_project_keys(monthly, projects), "report_month")
 
 
-def refresh_changed_months(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def refresh_changed_months(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Apply the entry change log to the published star fact, building the star first if need be."""
     warehouse, src_entries = _star_to_update(spark, source, target)
     refresh_months(warehouse, src_entries, *read_verified(spark, source, "entry_changes"))

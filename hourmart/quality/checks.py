@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import sum_hours
-from hourmart.operators.joins import filled, join_summary
+from hourmart.operators.joins import absent_from, filled
 
 HOURS_PER_DAY = 24
 
@@ -28,13 +28,14 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null `column` is no `key` of the parent."""
-    keys = parent.select(F.col(key).alias(column)).distinct()
-    return join_summary(filled(child, column), keys, [column], "left_anti")
+    return absent_from(filled(child, column), parent.select(F.col(key).alias(column)), column)
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """`check_relationship` by value: each `missing_value` with its number of `child_rows`."""
-    usage = child.groupBy(F.col(column).alias("missing_value")).agg(F.count("*").alias("child_rows"))
+    usage = child.groupBy(F.col(column).alias("missing_value")).agg(
+        F.count("*").alias("child_rows")
+    )
     return check_relationship(usage, "missing_value", parent, key)
 
 

@@ -10,7 +10,14 @@ from hourmart.operators.ordering import count_values, top_rows, values_at
 from hourmart.storage.scratch import materialize
 
 # What an entry says, apart from its id and its approval.
-ENTRY_CONTENT = ("project_id", "employee_id", "entry_date", "hours", "is_billable", "hourly_rate_usd")
+ENTRY_CONTENT = (
+    "project_id",
+    "employee_id",
+    "entry_date",
+    "hours",
+    "is_billable",
+    "hourly_rate_usd",
+)
 
 
 def double_submissions(entries: DataFrame) -> DataFrame:
@@ -18,13 +25,14 @@ def double_submissions(entries: DataFrame) -> DataFrame:
 
     Only a hash of each entry is shuffled to find the few suspects, which are then compared in full.
     """
-    hashed = entries.withColumn("content_hash", F.xxhash64(*ENTRY_CONTENT))
+    content_hash = F.xxhash64(*ENTRY_CONTENT).alias("content_hash")
+    hashed = entries.select("entry_id", *ENTRY_CONTENT, content_hash)
     shared_hashes = materialize(
         hashed.groupBy("content_hash")
         .agg(F.expr("min(entry_id) < max(entry_id) AS is_shared"))
         .where("is_shared")
     )
-    suspects = distinct_entries(hashed.join(shared_hashes, "content_hash"), *ENTRY_CONTENT)
+    suspects = materialize(distinct_entries(hashed.join(shared_hashes, "content_hash")))
     groups = suspects.groupBy(*ENTRY_CONTENT).agg(
         F.min("entry_id").alias("original_entry_id"), F.count("*").alias("group_size")
     )
@@ -39,9 +47,11 @@ def double_submissions(entries: DataFrame) -> DataFrame:
 def rate_outliers(entries: DataFrame, factor: int = 3) -> DataFrame:
     """Billed rates more than `factor` times above or below the person's median of that year."""
     billed = filled(entries.where("is_billable"), "employee_id", "entry_date", "hourly_rate_usd")
-    billed = billed.selectExpr("entry_id", "employee_id", "hourly_rate_usd", "year(entry_date) AS year")
+    billed = billed.selectExpr(
+        "entry_id", "employee_id", "hourly_rate_usd", "year(entry_date) AS year"
+    )
     person_year = ["employee_id", "year"]
-    rates = count_values(billed.dropDuplicates(["entry_id"]), person_year, "hourly_rate_usd")
+    rates = count_values(distinct_entries(billed), person_year, "hourly_rate_usd")
     middles = values_at(
         materialize(rates),
         person_year,
@@ -63,7 +73,7 @@ def unpriced_revenue(entries: DataFrame) -> DataFrame:
     engagement = ["project_id", "employee_id"]
     day = [*engagement, "entry_date"]
     billed = filled(entries.where("is_billable"), *day)
-    unpriced = distinct_entries(billed.where("hourly_rate_usd IS NULL"), *day, "hours")
+    unpriced = distinct_entries(billed.where("hourly_rate_usd IS NULL"))
 
     priced_id = F.when(F.col("hourly_rate_usd").isNotNull(), F.col("entry_id"))
     so_far = Window.partitionBy(*engagement).orderBy("entry_date")
@@ -99,9 +109,8 @@ def stratified_sample(entries: DataFrame, projects: DataFrame, size: int, seed:
     if size < 1:
         raise ValueError(f"The sample size must be at least 1, not {size}")
     stratum = ["office_id", "report_month"]
-    billed = distinct_entries(
-        filled(entries.where("is_billable"), "entry_date"), "project_id", report_month()
-    )
+    dated = filled(entries.where("is_billable"), "entry_date")
+    billed = distinct_entries(dated.select("entry_id", "project_id", report_month()))
     sizes = (
         join_projects(billed.groupBy("project_id", "report_month").count(), projects, "office_id")
         .groupBy(*stratum)

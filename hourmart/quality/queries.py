@@ -32,6 +32,33 @@ def quality_report(
     return suite.run_checks(models, suite.checks_of(models))
 
 
+def check_unique(
+    spark: SparkSession, source: str, table: str = "projects", column: str = "projectcode"
+) -> DataFrame:
+    """The values that any one source column holds more than once."""
+    return as_doubles(checks.check_unique(read_source(spark, source, table), column))
+
+
+def check_not_null(
+    spark: SparkSession, source: str, table: str = "src_timesheet_entries", column: str = "hours"
+) -> DataFrame:
+    """The rows of any source table that lack a value in a column."""
+    return as_doubles(checks.check_not_null(read_source(spark, source, table), column))
+
+
+def check_relationship(
+    spark: SparkSession,
+    source: str,
+    table: str = "src_budget_allocations",
+    column: str = "project_id",
+    parent: str = "src_projects",
+    key: str = "project_id",
+) -> DataFrame:
+    """The rows of any source table whose foreign key has no parent."""
+    child_rows, parent_rows = read_sources(spark, source, table, parent)
+    return as_doubles(checks.check_relationship(child_rows, column, parent_rows, key))
+
+
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """Primary key values that the landed sources hold more than once."""
     return source_checks.repeated_keys(partial(read_source, spark, source))

@@ -63,10 +63,14 @@ def reconcile_hours(
     return months.where(F.assert_true(balances, complaint).isNull())
 
 
-def compare_snapshot_to_star(snapshot_rows: DataFrame, star: Star, snapshot_month: int) -> DataFrame:
-    """A month's billable hours and revenue per project and employee in both facts, with a verdict."""
+def compare_snapshot_to_star(
+    snapshot_rows: DataFrame, star: Star, snapshot_month: int
+) -> DataFrame:
+    """A month's billable hours and revenue per project and employee, as each fact has them."""
     month = star.fact.where(F.col("report_month") == dates.month_start(snapshot_month))
-    star_rows = star.with_attributes(month, "employee_id").withColumnRenamed("project_key", "project_id")
+    star_rows = star.with_attributes(month, "employee_id").withColumnRenamed(
+        "project_key", "project_id"
+    )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         hours = or_zero("billable_hours").alias(f"{name}_hours")
@@ -103,11 +107,14 @@ def diff_entry_sources(operational: DataFrame, src_entries: DataFrame) -> DataFr
         *(f"CASE {flag} WHEN 1 THEN true WHEN 0 THEN false END AS {flag}" for flag in flags),
         "true AS is_legacy",
     )
-    landed = distinct_entries(src_entries, *content).selectExpr(*content, "false AS is_legacy")
+    landed = distinct_entries(src_entries).selectExpr(*content, "false AS is_legacy")
     return (
         legacy.unionByName(landed)
         .groupBy(*content)
-        .agg(F.expr("count_if(is_legacy) AS legacy_rows"), F.expr("count_if(NOT is_legacy) AS star_rows"))
+        .agg(
+            F.expr("count_if(is_legacy) AS legacy_rows"),
+            F.expr("count_if(NOT is_legacy) AS star_rows"),
+        )
         .where("legacy_rows != star_rows")
     )
 
@@ -137,9 +144,8 @@ def change_adjustments(entries: DataFrame, log: DataFrame) -> DataFrame:
     """Project-months whose approved hours or revenue the change log restates."""
     values = ("project_id", "entry_date", "hours", "is_billable", "hourly_rate_usd")
     latest = changes.latest_entry_changes(log)
-    # De-duplicating by the id alone lets the join reuse that shuffle.
     originals = (
-        entries.dropDuplicates(["entry_id"])
+        distinct_entries(entries)
         .join(latest.select("entry_id", "last_change_id"), "entry_id", "left")
         .selectExpr(*values, "true AS was", "last_change_id IS NULL AS remains")
     )
@@ -168,7 +174,9 @@ def calendar_coverage(entries: DataFrame) -> DataFrame:
     span = booked.agg(F.min("report_month").alias("first"), F.max("report_month").alias("last"))
     months = F.explode(dates.months_spanned(F.col("first"), F.col("last"))).alias("report_month")
     in_calendar = F.col("report_month").between(dates.CALENDAR_START, dates.CALENDAR_END)
-    calendar = join_summary(describe_months(span.select(months)), booked, ["report_month"], "left")
+    calendar = join_summary(
+        describe_months(span.select(months)), booked, ["report_month"], "left", match_nulls=True
+    )
     return calendar.withColumns({"entries": or_zero("entries"), "in_calendar": in_calendar})
 
 

@@ -88,7 +88,9 @@ def faulty_version_ranges(versions: DataFrame) -> DataFrame:
         .distinct()
     )
     broken = ranges.where("first_day IS NULL OR end_day < first_day").selectExpr(
-        "employee_version_id", "employee_id", "if(first_day IS NULL, 'no_start', 'inverted') AS issue"
+        "employee_version_id",
+        "employee_id",
+        "if(first_day IS NULL, 'no_start', 'inverted') AS issue",
     )
     in_order = greatest_before(
         ranges.where("first_day < end_day"),

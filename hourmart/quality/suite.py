@@ -100,4 +100,6 @@ def _count_failures(models: Mapping[str, DataFrame], check: Check) -> DataFrame:
         failures = "coalesce(sum(child_rows), 0)"
     else:
         raise ValueError(f"Unknown kind of check: {check.name!r}")
-    return violations.selectExpr(f"'{check.model}'", f"'{check.name}'", f"'{check.column}'", failures)
+    return violations.selectExpr(
+        f"'{check.model}'", f"'{check.name}'", f"'{check.column}'", failures
+    )

@@ -27,15 +27,17 @@ def revenue_development(entries: DataFrame) -> DataFrame:
         .groupBy(dates.report_month(), F.greatest(delay, F.lit(0)).alias("months_late"))
         .agg(*entry_totals("revenue_usd"))
         .withColumn("cumulative_revenue_usd", known)
-        .withColumn("share_known", ratio("cumulative_revenue_usd", F.sum("revenue_usd").over(month)))
+        .withColumn(
+            "share_known", ratio("cumulative_revenue_usd", F.sum("revenue_usd").over(month))
+        )
     )
 
 
 def approval_lag(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """The mean, median and 90th percentile of the hours that approval took, per manager."""
     manager = ["project_manager_id"]
-    lag = F.expr("CAST(approved_at - created_at AS decimal(18,6)) AS seconds")
-    waits = distinct_entries(entries.where("approved_at >= created_at"), "project_id", lag)
+    lag = F.expr("CAST(approved_at - created_at AS decimal(18,6))")
+    waits = distinct_entries(entries.where("approved_at >= created_at").withColumn("seconds", lag))
     counts = materialize(count_values(join_projects(waits, projects, *manager), manager, "seconds"))
 
     seconds, copies = F.col("seconds").cast("double"), F.col("copies")
@@ -67,16 +69,16 @@ def daily_backlog(
     leaves_on = F.when(F.col("is_approved"), F.col("approved_at").cast("date"))
     waits = F.expr("is_approved IS NOT TRUE") | (leaves_on > joins_on)
     waiting = distinct_entries(
-        filled(src_entries, "created_at").where(waits),
-        "project_id",
-        "hours",
-        joins_on.alias("joins_on"),
-        leaves_on.alias("leaves_on"),
+        filled(src_entries, "created_at")
+        .where(waits)
+        .withColumns({"joins_on": joins_on, "leaves_on": leaves_on})
     )
     net_hours = or_zero(sum_hours("step > 0")) - or_zero(sum_hours("step < 0"))
     movements = (
         join_projects(waiting, projects, "office_id")
-        .selectExpr("office_id", "hours", "stack(2, joins_on, 1, leaves_on, -1) AS (backlog_date, step)")
+        .selectExpr(
+            "office_id", "hours", "stack(2, joins_on, 1, leaves_on, -1) AS (backlog_date, step)"
+        )
         .where(F.col("backlog_date") <= last_day)
         .groupBy("office_id", "backlog_date")
         .agg(F.sum("step").alias("entries"), net_hours.alias("hours"))
@@ -84,7 +86,8 @@ def daily_backlog(
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("backlog_date")
     office_days = projects.select("office_id").distinct().select("office_id", days)
     to_date = Window.partitionBy("office_id").orderBy("backlog_date")
-    return join_summary(office_days, movements, office_days.columns, "left", match_nulls=True).select(
+    every_day = join_summary(office_days, movements, office_days.columns, "left", match_nulls=True)
+    return every_day.select(
         "office_id",
         "backlog_date",
         or_zero(F.sum("entries").over(to_date)).alias("waiting_entries"),

@@ -20,7 +20,9 @@ def revenue_trend(fact: DataFrame) -> DataFrame:
         _client_revenue(in_calendar, month)
         .select("client_id", "revenue_usd", dates.months_spanned(month, idle_until).alias("span"))
         .selectExpr("client_id", "revenue_usd", "posexplode(span) AS (idle_months, report_month)")
-        .selectExpr("client_id", "report_month", "if(idle_months = 0, revenue_usd, 0) AS revenue_usd")
+        .selectExpr(
+            "client_id", "report_month", "if(idle_months = 0, revenue_usd, 0) AS revenue_usd"
+        )
     )
     return gap_free.withColumns(
         {
@@ -54,10 +56,13 @@ def cohort_retention(billable_fact: DataFrame) -> DataFrame:
         "cohort_start", F.min("quarter_start").over(Window.partitionBy("client_id"))
     )
     months_since = dates.month_number("quarter_start") - dates.month_number("cohort_start")
-    cohorts = active.groupBy("cohort_start", (months_since / 3).cast("int").alias("quarters_since")).agg(
+    quarters_since = (months_since / 3).cast("int").alias("quarters_since")
+    cohorts = active.groupBy("cohort_start", quarters_since).agg(
         F.count("*").alias("active_clients"), *totals("revenue_usd")
     )
-    size = F.first("active_clients").over(Window.partitionBy("cohort_start").orderBy("quarters_since"))
+    size = F.first("active_clients").over(
+        Window.partitionBy("cohort_start").orderBy("quarters_since")
+    )
     return cohorts.select(
         "cohort_start",
         "quarters_since",

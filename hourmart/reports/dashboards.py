@@ -75,7 +75,9 @@ def office_calendar(star: Star) -> DataFrame:
     """Every office in every month of the calendar, with its revenue to date in quarter and year."""
     calendar = dates.months_spanned(F.lit(dates.CALENDAR_START), F.lit(dates.CALENDAR_END))
     offices = filled(star.dim_project, "office_id").select("office_id").distinct()
-    worked = slice_star(star, "office_key", "report_month").withColumnRenamed("office_key", "office_id")
+    worked = slice_star(star, "office_key", "report_month").withColumnRenamed(
+        "office_key", "office_id"
+    )
     months = (
         offices.withColumn("report_month", F.explode(calendar))
         .join(worked, ["office_id", "report_month"], "left")
@@ -92,10 +94,14 @@ def office_calendar(star: Star) -> DataFrame:
     )
 
 
-def industry_revenue_by_quarter(fact: DataFrame, clients: DataFrame, offices: DataFrame) -> DataFrame:
+def industry_revenue_by_quarter(
+    fact: DataFrame, clients: DataFrame, offices: DataFrame
+) -> DataFrame:
     """Revenue per client industry, office region and year, with one column per quarter."""
     quarter = F.quarter("report_month")
-    amounts = {f"q{number}_usd": F.when(quarter == number, F.col("revenue_usd")) for number in (1, 2, 3, 4)}
+    amounts = {
+        f"q{number}_usd": F.when(quarter == number, F.col("revenue_usd")) for number in (1, 2, 3, 4)
+    }
     amounts["year_usd"] = F.col("revenue_usd")
     return (
         fact.groupBy("client_key", "office_key", F.year("report_month").alias("year"))
@@ -127,7 +133,9 @@ def office_extracts(star: Star) -> DataFrame:
     """Each project's monthly work under its office, code and name."""
     monthly = slice_star(star, "project_key", "report_month")
     named = star.with_attributes(monthly, "office_id", "project_id", "project_code", "project_name")
-    return named.select("office_id", "project_id", "report_month", "project_code", "project_name", *WORK)
+    return named.select(
+        "office_id", "project_id", "report_month", "project_code", "project_name", *WORK
+    )
 
 
 def _as_of_today(star: Star, attribute: str) -> DataFrame:

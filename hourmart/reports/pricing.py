@@ -40,7 +40,9 @@ def rate_volume_variance(priced: Star) -> DataFrame:
     last = F.lag(F.struct("quarter_start", "priced_hours", "revenue_usd")).over(in_time)
     comparable = "add_months(last.quarter_start, 3) = quarter_start AND last.priced_hours != 0"
     more_hours = F.col("priced_hours") - F.col("last.priced_hours")
-    volume_effect = divide_to_cents(more_hours * F.col("last.revenue_usd"), F.col("last.priced_hours"))
+    volume_effect = divide_to_cents(
+        more_hours * F.col("last.revenue_usd"), F.col("last.priced_hours")
+    )
     return (
         quarters.withColumn("last", last)
         .withColumn("last", F.when(F.expr(comparable), F.col("last")))

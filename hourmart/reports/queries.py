@@ -169,7 +169,9 @@ def project_lifecycle_summary(
 ) -> DataFrame:
     """Each project's life to date, with its schedule slip and whether it lies dormant."""
     projects = read_source(spark, source, "src_projects")
-    return as_doubles(budgets.lifecycle_summary(read_approved(spark, source), projects, report_date))
+    return as_doubles(
+        budgets.lifecycle_summary(read_approved(spark, source), projects, report_date)
+    )
 
 
 def revenue_development(spark: SparkSession, source: str) -> DataFrame:

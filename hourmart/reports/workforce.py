@@ -20,7 +20,9 @@ STINT_BREAK_DAYS = 14
 WEEKLY_HOURS_LIMIT = 60
 
 
-def utilization(entries: DataFrame, versions: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def utilization(
+    entries: DataFrame, versions: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each person's booked hours against their capacity, in every month with a workday for them."""
     month = F.col("report_month")
     workdays = dates.weekdays_between(
@@ -136,10 +138,8 @@ def missing_weeks(
     first_monday = F.next_day(F.date_sub("since", 1), "Monday")
     last_monday = F.least(F.date_sub("termination_date", 4), F.date_sub(F.lit(last_day), 6))
     mondays = F.sequence(first_monday, last_monday, F.expr("INTERVAL 7 DAYS"))
-    due = (
-        _employed_within(versions, first_day, last_day)
-        .select("employee_id", F.explode(F.when(first_monday <= last_monday, mondays)).alias("week_start"))
-    )
+    due_weeks = F.explode(F.when(first_monday <= last_monday, mondays)).alias("week_start")
+    due = _employed_within(versions, first_day, last_day).select("employee_id", due_weeks)
     booked = src_entries.select("employee_id", dates.week_start()).distinct()
     in_time = Window.partitionBy("employee_id").orderBy("week_start")
     continues = F.datediff("week_start", F.lag("week_start").over(in_time)).eqNullSafe(7)
@@ -147,7 +147,9 @@ def missing_weeks(
     return (
         due.join(booked, ["employee_id", "week_start"], "left_anti")
         .withColumn("silence_start", F.when(~continues, F.col("week_start")))
-        .select("employee_id", "week_start", (silent_days / 7 + 1).cast("int").alias("weeks_running"))
+        .select(
+            "employee_id", "week_start", (silent_days / 7 + 1).cast("int").alias("weeks_running")
+        )
     )
 
 
@@ -156,7 +158,7 @@ def rolling_overtime(entries: DataFrame, limit: int = WEEKLY_HOURS_LIMIT) -> Dat
     day = ["employee_id", "entry_date"]
     week = Window.partitionBy("employee_id").orderBy(F.unix_date("entry_date")).rangeBetween(-6, 0)
     return (
-        distinct_entries(filled(entries, *day), *day, "hours")
+        distinct_entries(filled(entries, *day))
         .groupBy(*day)
         .agg(*entry_totals("total_hours"))
         .select(

@@ -46,7 +46,8 @@ def stream_source(
 
     A backlog is worked off in batches, which by default grow with the number of cores.
     """
-    bytes_per_batch = bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if bytes_per_batch is None:
+        bytes_per_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the path a pattern, which a stream accepts for a single file too.
     return (
         spark.readStream.schema(schema_of(table))
@@ -64,7 +65,9 @@ def _as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def _schema_faults(spark: SparkSession, source: str, table: str) -> list[str]:
-    stored = {name.lower(): data_type for name, data_type in _as_stored(spark, source, table).dtypes}
+    stored = {
+        name.lower(): data_type for name, data_type in _as_stored(spark, source, table).dtypes
+    }
     return [
         f"{table}.{column} should be {declared} but is {stored.get(column, 'missing')}"
         for column, declared in SCHEMAS[table].items()

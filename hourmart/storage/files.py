@@ -15,8 +15,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's children, without hidden ones."""
-        children = self._fs.globStatus(self._hadoop_path(self.path, "[^._]*")) or []
-        return sorted(child.getPath().getName() for child in children)
+        return [child.getPath().getName() for child in self._children()]
+
+    def last_name(self) -> str | None:
+        """The last of `names`, without fetching the others."""
+        children = self._children()
+        return children[len(children) - 1].getPath().getName() if children else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self.path, name))
@@ -36,3 +40,6 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _children(self):
+        return self._fs.globStatus(self._hadoop_path(self.path, "[^._]*")) or []

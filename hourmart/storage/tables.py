@@ -116,6 +116,11 @@ class Table:
         """
         self._amend(rows, column, _partition_names(column, values), run_id)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small loads as one load of well-sized files."""
+        current = self._published()
+        self.replace(self._scan(current).hint("rebalance"), current.partition_by, current.run_id)
+
     def _stage(self, rows: DataFrame, partition_by: str | None, run_id: str | None) -> Manifest:
         number = self._current().number + 1
         folders = self._write(rows, partition_by)
@@ -160,8 +165,8 @@ class Table:
         ).select(*schema.names)
 
     def _current(self) -> Manifest:
-        names = self._manifests.names()
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        latest = self._manifests.last_name()
+        return Manifest(**json.loads(self._manifests.read_text(latest))) if latest else Manifest()
 
     def _published(self) -> Manifest:
         current = self._current()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import entry_totals, sum_hours
 from hourmart.operators import staging
-from hourmart.operators.joins import filled, join_projects
+from hourmart.operators.joins import distinct_entries, filled, join_projects
 from hourmart.quality.checks import HOURS_PER_DAY
 from hourmart.storage.tables import partition_values
 from hourmart.streaming.runner import Sink
@@ -32,7 +32,7 @@ def alert_on_daily_hours(entries: DataFrame, sink: Sink) -> StreamingQuery:
     sums = (
         filled(staging.stage_approved_entries(entries), *day)
         .select("entry_id", *day, "hours")
-        .dropDuplicates(["entry_id"])
+        .transform(distinct_entries)
         .groupBy(*day)
         .agg(sum_hours().alias("total_daily_hours"), F.count("*").alias("entries"))
         .select("*", report_month())
@@ -42,7 +42,8 @@ def alert_on_daily_hours(entries: DataFrame, sink: Sink) -> StreamingQuery:
         months = partition_values(changed, "report_month")
         alerts = changed.where(F.col("total_daily_hours") > HOURS_PER_DAY)
         if table.exists():
-            alerts = alerts.unionByName(table.read_partitions(months).join(changed, day, "left_anti"))
+            standing = table.read_partitions(months).join(changed, day, "left_anti")
+            alerts = alerts.unionByName(standing)
         table.replace_partitions(alerts, "report_month", months, run_id)
 
     return sink.start("daily_hours_alerts", sums, store)
@@ -54,7 +55,7 @@ def alert_on_budgets(entries: DataFrame, projects: DataFrame, sink: Sink) -> Str
     sums = (
         filled(staging.stage_approved_entries(entries).where("is_billable"), "project_id")
         .select("entry_id", "project_id", "is_billable", "hours", "hourly_rate_usd")
-        .dropDuplicates(["entry_id"])
+        .transform(distinct_entries)
         .groupBy("project_id")
         .agg(*entry_totals("revenue_usd"))
     )

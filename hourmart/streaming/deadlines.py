@@ -64,7 +64,9 @@ def match_approvals(events: DataFrame) -> DataFrame:
         "if(approves, changed_at, NULL) AS approval",
     )
     # Approvals sort last among events of one moment, so a submission at that moment sees them.
-    followed = least_after(timeline, ["entry_id"], ["hour", "changed_at", "approves"], "approval", "next")
+    followed = least_after(
+        timeline, ["entry_id"], ["hour", "changed_at", "approves"], "approval", "next"
+    )
     first = "coalesce(approval, next)"
     in_time = f"({first} <= changed_at + INTERVAL {APPROVAL_DEADLINE_HOURS} HOURS) IS TRUE"
     return followed.where("submits").selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.operators.complete_fact import is_unplaceable
+from hourmart.operators.joins import distinct_entries
 from hourmart.session import run_concurrently
 from hourmart.storage.tables import Warehouse
 from hourmart.streaming.runner import Sink
@@ -19,7 +20,7 @@ LANDING_TABLES = {
 
 
 def land_entries(entries: DataFrame, sink: Sink) -> StreamingQuery:
-    """Route unapproved entries to 'pending', incomplete ones to 'quarantine', the rest to 'staged'."""
+    """Land unapproved entries as 'pending', incomplete ones in 'quarantine', the rest 'staged'."""
     destination = (
         F.when(F.expr("is_approved IS NOT TRUE"), "pending")
         .when(is_unplaceable(), "quarantine")
@@ -34,7 +35,7 @@ def land_entries(entries: DataFrame, sink: Sink) -> StreamingQuery:
 
         run_concurrently(batch.sparkSession, append, LANDING_TABLES)
 
-    return sink.start("land_entries", entries.dropDuplicates(["entry_id"]), store)
+    return sink.start("land_entries", distinct_entries(entries), store)
 
 
 def landed_entries(warehouse: Warehouse) -> DataFrame:

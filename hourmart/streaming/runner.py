@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import Warehouse, empty_frame
 
-# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it is kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

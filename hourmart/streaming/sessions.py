@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.functions.measures import HOURS, entry_totals
-from hourmart.operators.joins import filled, join_summary
+from hourmart.operators.joins import distinct_entries, filled, join_summary
 from hourmart.storage.tables import partition_values
 from hourmart.streaming.runner import Sink
 
@@ -26,7 +26,7 @@ def track_sessions(entries: DataFrame, sink: Sink) -> StreamingQuery:
     submitted = (
         filled(entries, "employee_id", "created_at")
         .select("entry_id", "employee_id", "created_at", "entry_date", "hours")
-        .dropDuplicates(["entry_id"])
+        .transform(distinct_entries)
     )
 
     def store(pieces: DataFrame, run_id: str) -> None:
@@ -49,7 +49,7 @@ def session_pieces(entries: DataFrame) -> DataFrame:
     A slot's entries are always in one session, and an employee has few slots however many entries.
     """
     slot = F.expr(f"(hour(created_at) * 60 + minute(created_at)) div {PAUSE_MINUTES} AS slot")
-    pieces = entries.groupBy("employee_id", F.col("created_at").cast("date").alias("day"), slot).agg(
+    pieces = entries.groupBy("employee_id", F.expr("date(created_at) AS day"), slot).agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
         F.count("*").alias("entries"),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import FACT_MEASURES, HOURS, MONEY, entry_totals
 from hourmart.operators import changes, staging, star
-from hourmart.operators.joins import filled, join_projects, join_summary
+from hourmart.operators.joins import distinct_entries, filled, found_in, join_projects
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import partition_values
 from hourmart.streaming.runner import Sink
@@ -67,22 +67,11 @@ def maintain_project_totals(log: DataFrame, src_entries: DataFrame, sink: Sink)
     table = sink.warehouse.table(PROJECT_TOTALS_TABLE)
     received = sink.warehouse.table(RECEIVED_CHANGES_TABLE)
 
-    def contribution(batch: DataFrame) -> DataFrame:
-        changed = changes.latest_entry_changes(changes.named_in(batch, received.read_or_empty(batch)))
-        originals = changes.tracked_entries(changes.named_in(batch, src_entries))
-        known = originals.join(changed, "entry_id", "left_anti").unionByName(changed)
-        state = F.struct(*known.columns)
-        return _project_totals(
-            changes.newer_changes(batch, known)
-            .select(F.stack(F.lit(2), state, F.lit(1), "previous", F.lit(-1)).alias("state", "sign"))
-            .select("state.*", "sign")
-            .where("NOT is_deleted")
-        )
-
     def store(batch: DataFrame, run_id: str) -> None:
         # The totals go first: they are worked out from what was received before this batch.
         if table.last_run_id() != run_id:
-            with cached(contribution(batch)) as added:
+            corrections = _corrections(batch, received.read_or_empty(batch), src_entries)
+            with cached(_project_totals(corrections)) as added:
                 months = partition_values(added, "report_month")
                 rows = _add_up(table.read_partitions(months).union(added), group, _PROJECT_MEASURES)
                 table.replace_partitions(rows.where("entries > 0"), "report_month", months, run_id)
@@ -90,7 +79,7 @@ def maintain_project_totals(log: DataFrame, src_entries: DataFrame, sink: Sink)
             received.append(batch, run_id)
 
     if not table.exists():
-        originals = src_entries.dropDuplicates(["entry_id"]).withColumn("sign", F.lit(1))
+        originals = distinct_entries(src_entries).withColumn("sign", F.lit(1))
         table.replace(_project_totals(originals), "report_month")
     return sink.start("project_totals", log, store, DataFrame.distinct)
 
@@ -102,7 +91,11 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
     """
     table = sink.warehouse.table(SUBMISSION_COUNTS_TABLE)
     submitted = filled(entries, "created_at").select(
-        "entry_id", "project_id", "entry_date", "hours", F.col("created_at").cast("date").alias("day")
+        "entry_id",
+        "project_id",
+        "entry_date",
+        "hours",
+        F.col("created_at").cast("date").alias("day"),
     )
 
     def condense(batch: DataFrame) -> DataFrame:
@@ -122,9 +115,25 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
         periods = F.explode(F.sequence(F.date_sub("day", PERIOD_DAYS - 1), "day"))
         added = days.select("office_id", periods.alias("period_start"), *_SUBMISSION_MEASURES)
         rows = table.read_or_empty(added).union(added)
-        table.replace(_add_up(rows, ("office_id", "period_start"), _SUBMISSION_MEASURES), run_id=run_id)
+        table.replace(
+            _add_up(rows, ("office_id", "period_start"), _SUBMISSION_MEASURES), run_id=run_id
+        )
+
+    return sink.start("submission_weeks", distinct_entries(submitted), store, condense)
 
-    return sink.start("submission_weeks", submitted.dropDuplicates(["entry_id"]), store, condense)
+
+def _corrections(batch: DataFrame, received: DataFrame, src_entries: DataFrame) -> DataFrame:
+    """The entry states that a batch of changes adds (`sign` 1) and takes back (`sign` -1)."""
+    changed = changes.latest_entry_changes(found_in(received, batch, "entry_id"))
+    originals = changes.tracked_entries(found_in(src_entries, batch, "entry_id"))
+    known = originals.join(changed, "entry_id", "left_anti").unionByName(changed)
+    both_states = F.stack(F.lit(2), F.struct(*known.columns), F.lit(1), "previous", F.lit(-1))
+    return (
+        changes.newer_changes(batch, known)
+        .select(both_states.alias("state", "sign"))
+        .select("state.*", "sign")
+        .where("NOT is_deleted")
+    )
 
 
 def _project_totals(signed_entries: DataFrame) -> DataFrame:
@@ -133,7 +142,10 @@ def _project_totals(signed_entries: DataFrame) -> DataFrame:
         staging.stage_approved_entries(signed_entries)
         .withColumn("hours", F.expr("if(sign < 0, -hours, hours)"))
         .groupBy("project_id", report_month())
-        .agg(F.sum("sign").alias("entries"), *entry_totals("billable_hours", "total_hours", "revenue_usd"))
+        .agg(
+            F.sum("sign").alias("entries"),
+            *entry_totals("billable_hours", "total_hours", "revenue_usd"),
+        )
     )
 
 

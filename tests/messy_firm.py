@@ -4,7 +4,7 @@ Values come from small pools of boundary cases, so that ties, overlaps and repea
 odd text and the broken CSV lines are made up for the tests.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from pathlib import Path
 from random import Random
 
@@ -83,7 +83,9 @@ class MessyFirm:
 
     def keyed(self, table: str, keys) -> list[dict]:
         key, *others = SCHEMAS[table]
-        return [{key: value, **{name: self.value(table, name) for name in others}} for value in keys]
+        return [
+            {key: value, **{name: self.value(table, name) for name in others}} for value in keys
+        ]
 
     def redelivered(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)

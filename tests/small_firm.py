@@ -37,7 +37,9 @@ ENTRIES = records(
 )
 
 
-def tables(projects=PROJECTS, versions=VERSIONS, entries=ENTRIES, **others) -> dict[str, list[dict]]:
+def tables(
+    projects=PROJECTS, versions=VERSIONS, entries=ENTRIES, **others
+) -> dict[str, list[dict]]:
     """The landed tables with their operational counterparts, and any `others`."""
     return {
         "src_projects": projects,

@@ -36,10 +36,13 @@ def test_clean_sources_pass_every_gate_and_can_be_queried_by_name(spark, small_s
            JOIN dim_employee USING (employee_key) JOIN dim_date USING (report_month) GROUP BY ALL"""
     )
     assert_same_rows(
-        by_role, [("Analyst", "Oct", 8), ("Lead", "Oct", 6), ("Senior", "Nov", 24), ("Senior", "Oct", 25)]
+        by_role,
+        [("Analyst", "Oct", 8), ("Lead", "Oct", 6), ("Senior", "Nov", 24), ("Senior", "Oct", 25)],
     )
     assert spark.sql("SELECT budget_usd FROM stg_projects WHERE project_id = 2").first()[0] == 0
-    assert spark.sql("SELECT max(valid_to) FROM stg_src_employees").first()[0] == datetime(9999, 12, 31)
+    assert spark.sql("SELECT max(valid_to) FROM stg_src_employees").first()[0] == datetime(
+        9999, 12, 31
+    )
 
 
 def test_failed_check_holds_back_only_what_depends_on_it(spark, small_source, warehouse):
@@ -70,7 +73,9 @@ def test_stopped_build_resumes_without_repeating_finished_tables(spark, small_so
     finished = warehouse.table("dim_project").folders()
     build(sources, warehouse, run_id="nightly")
     assert warehouse.table("dim_project").folders() == finished
-    assert_same_rows(warehouse.read("fct_timesheet_monthly"), marts.publish_star_fact(spark, source))
+    assert_same_rows(
+        warehouse.read("fct_timesheet_monthly"), marts.publish_star_fact(spark, source)
+    )
 
 
 def test_star_alone_is_built_from_catalog_tables(spark, small_source):
@@ -86,7 +91,9 @@ def test_star_alone_is_built_from_catalog_tables(spark, small_source):
 
 def test_missing_and_mistyped_columns_are_refused(spark, small_source, warehouse):
     source = small_source()
-    projects = arrow_table("src_projects", small_firm.PROJECTS).drop_columns(["status", "office_id"])
+    projects = arrow_table("src_projects", small_firm.PROJECTS).drop_columns(
+        ["status", "office_id"]
+    )
     (file,) = Path(source, "src_projects.parquet").iterdir()
     pq.write_table(projects.append_column("office_id", pa.array(["x"] * 7)), file)
     with pytest.raises(SourceSchemaError, match="office_id should be bigint.*status .* is missing"):

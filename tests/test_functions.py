@@ -13,7 +13,9 @@ from hourmart.functions import dates, measures
 def test_integer_sums_equal_decimal_sums_over_the_whole_range(spark):
     random, largest = Random(1), 999_999_999
     cents = [(largest, largest)] * 50 + [(-largest, largest), (1, -1), (29, 57)]
-    cents += [(random.randint(-largest, largest), random.randint(-largest, largest)) for _ in range(500)]
+    cents += [
+        (random.randint(-largest, largest), random.randint(-largest, largest)) for _ in range(500)
+    ]
     rows = [(Decimal(hours) / 100, Decimal(rate) / 100) for hours, rate in cents]
     entries = spark.createDataFrame(rows, "hours decimal(9,2), hourly_rate_usd decimal(9,2)")
     assert entries.agg(measures.sum_hours(), measures.sum_revenue("true")).first() == (
@@ -37,7 +39,9 @@ def test_sum_is_null_only_if_every_term_is(spark, is_billable, expected):
 def test_division_rounds_once_with_halves_away_from_zero(spark):
     pairs = [("0.01", "2"), ("-0.01", "2"), ("0.01", "-2"), ("-1", "-3"), ("49999999.99", "1e10")]
     pairs = [(Decimal(amount), Decimal(divisor)) for amount, divisor in pairs]
-    rows = spark.createDataFrame([*pairs, (Decimal(1), Decimal(0))], "a decimal(38,6), d decimal(18,2)")
+    rows = spark.createDataFrame(
+        [*pairs, (Decimal(1), Decimal(0))], "a decimal(38,6), d decimal(18,2)"
+    )
     found = rows.select(measures.divide_to_cents(F.col("a"), F.col("d"))).collect()
     expected = [(a / d).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, d in pairs]
     assert [row[0] for row in found] == [*expected, None]
@@ -46,7 +50,9 @@ def test_division_rounds_once_with_halves_away_from_zero(spark):
 def test_weekdays_between_any_two_days(spark):
     days = [date(1969, 12, 20) + timedelta(offset) for offset in range(22)]
     spans = spark.createDataFrame([(a, b) for a in days for b in days], "a date, b date")
-    for first, last, found in spans.select("*", dates.weekdays_between(F.col("a"), F.col("b"))).collect():
+    for first, last, found in spans.select(
+        "*", dates.weekdays_between(F.col("a"), F.col("b"))
+    ).collect():
         assert found == sum(first <= day <= last and day.weekday() < 5 for day in days)
 
 

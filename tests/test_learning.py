@@ -27,8 +27,9 @@ SCORED_ROWS = {
             if(finished, budget_usd < (
                 SELECT coalesce(sum(hours * hourly_rate_usd), 0) FROM src_timesheet_entries e
                 WHERE e.project_id = p.project_id AND is_approved AND is_billable), NULL) AS overran
-        FROM (SELECT DISTINCT *, (status = 'Closed' AND actual_end_date IS NOT NULL) IS TRUE AS finished
-            FROM src_projects) p
+        FROM (SELECT DISTINCT *,
+                  (status = 'Closed' AND actual_end_date IS NOT NULL) IS TRUE AS finished
+              FROM src_projects) p
         WHERE budget_usd > 0 AND start_date BETWEEN '2023-01-01' AND '2025-06-02'
             AND NOT (finished AND actual_end_date < '2024-07-01')""",
     queries.forecast_project_hours: """
@@ -84,10 +85,18 @@ def test_every_odd_row_gets_a_finite_score(spark, messy_source, query):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.classify_billable_flag, queries.impute_hourly_rates, queries.segment_work_patterns], ids=by_name
+    "query",
+    [queries.classify_billable_flag, queries.impute_hourly_rates, queries.segment_work_patterns],
+    ids=by_name,
 )
 def test_a_single_entry_is_scored_without_training_data(spark, tmp_path, query):
-    entry = {"entry_id": 5, "employee_id": 1, "entry_date": "2024-01-01", "is_billable": True, "is_approved": True}
+    entry = {
+        "entry_id": 5,
+        "employee_id": 1,
+        "entry_date": "2024-01-01",
+        "is_billable": True,
+        "is_approved": True,
+    }
     (scored,) = query(spark, write_source(tmp_path, src_timesheet_entries=[entry])).collect()
     assert scored[-1] in (0, 0.5)
 
@@ -103,12 +112,16 @@ def hide_flag(entry: dict) -> dict:
 
 
 def hide_approval(entry: dict) -> dict:
-    held_out = entry["created_at"] and entry["created_at"].year >= 2025 and entry["is_approved"] is not None
+    held_out = entry["created_at"] and entry["created_at"].year >= 2025 and entry[
+        "is_approved"
+    ] is not None
     return {"is_approved": not entry["is_approved"], "approved_at": None} if held_out else {}
 
 
 def hide_future(entry: dict) -> dict:
-    return {"hours": 77, "project_id": 1} if entry["entry_date"] and entry["entry_date"].year >= 2025 else {}
+    return {"hours": 77, "project_id": 1} if entry["entry_date"] and entry[
+        "entry_date"
+    ].year >= 2025 else {}
 
 
 @pytest.mark.parametrize(
@@ -127,7 +140,9 @@ def test_held_out_values_do_not_move_predictions(spark, messy_source, tmp_path,
     other_source = write_source(tmp_path, **{**tables, "src_timesheet_entries": altered})
 
     def predictions(source: str) -> np.ndarray:
-        return np.array(sorted((row[0], row[-1]) for row in query(spark, source).where(where).collect()))
+        return np.array(
+            sorted((row[0], row[-1]) for row in query(spark, source).where(where).collect())
+        )
 
     original = predictions(messy_source)
     assert len(original) > 0
@@ -135,15 +150,26 @@ def test_held_out_values_do_not_move_predictions(spark, messy_source, tmp_path,
 
 
 def test_overrun_risk_ignores_late_work_and_status(spark, messy_source, tmp_path):
-    original = queries.predict_budget_overrun(spark, messy_source).toPandas().set_index("project_id")
+    original = queries.predict_budget_overrun(spark, messy_source).toPandas().set_index(
+        "project_id"
+    )
     tables = messy_firm.tables()
     tables["src_projects"] = [
-        {**row, "status": "Active", "actual_end_date": None} if row["project_id"] in original.index else row
+        {**row, "status": "Active", "actual_end_date": None}
+        if row["project_id"] in original.index
+        else row
         for row in tables["src_projects"]
     ]
-    late = {"entry_date": "2026-01-01", "hours": 999, "hourly_rate_usd": 999, "is_billable": True, "is_approved": True}
+    late = {
+        "entry_date": "2026-01-01",
+        "hours": 999,
+        "hourly_rate_usd": 999,
+        "is_billable": True,
+        "is_approved": True,
+    }
     tables["src_timesheet_entries"] += [
-        {**late, "entry_id": -1 - number, "project_id": project} for number, project in enumerate(original.index)
+        {**late, "entry_id": -1 - number, "project_id": project}
+        for number, project in enumerate(original.index)
     ]
     altered = queries.predict_budget_overrun(spark, write_source(tmp_path, **tables)).toPandas()
     np.testing.assert_allclose(altered.risk, original.risk[altered.project_id], rtol=1e-6)
@@ -165,12 +191,16 @@ def test_classifier_separates_held_out_rows(spark, large_source, query, least_ar
 def test_imputed_rates_beat_any_single_rate(spark, sample_source):
     held_out = queries.impute_hourly_rates(spark, sample_source).where("split = 'test'").toPandas()
     actual = held_out.actual_rate_usd
-    assert (held_out.predicted_rate_usd - actual).abs().mean() < 0.5 * (actual.median() - actual).abs().mean()
+    assert (held_out.predicted_rate_usd - actual).abs().mean() < 0.5 * (
+        actual.median() - actual
+    ).abs().mean()
 
 
 def test_forecast_beats_repeating_last_month(spark, sample_source):
     backtest = queries.forecast_project_hours(spark, sample_source).dropna().toPandas()
-    errors = backtest[["predicted_hours", "previous_hours"]].sub(backtest.actual_hours, axis=0).abs().mean()
+    errors = backtest[["predicted_hours", "previous_hours"]].sub(
+        backtest.actual_hours, axis=0
+    ).abs().mean()
     assert errors.predicted_hours < 0.95 * errors.previous_hours
 
 
@@ -220,7 +250,9 @@ def test_planted_weeks_are_the_unusual_ones(spark, small_source):
     random = np.random.default_rng(1)
     workdays = pd.bdate_range("2024-01-01", "2024-12-27").date
     saturdays = pd.date_range("2024-01-01", "2024-12-29", freq="W-SAT").date
-    bookings = [booking(person, day, random.integers(7, 10)) for person in (1, 2) for day in workdays]
+    bookings = [
+        booking(person, day, random.integers(7, 10)) for person in (1, 2) for day in workdays
+    ]
     # Saturdays are normal for the second person, but not for the first.
     bookings += [booking(2, day, 14) for day in saturdays]
     bookings += [booking(1, "2024-06-15", 14), booking(2, "2024-03-05", 80)]

@@ -104,7 +104,9 @@ def test_slicing_by_manager_is_not_multiplied_by_their_versions(spark, small_sou
     )
 
 
-def test_complete_fact_keeps_unknown_members_and_quarantines_the_rest(spark, small_source, warehouse):
+def test_complete_fact_keeps_unknown_members_and_quarantines_the_rest(
+    spark, small_source, warehouse
+):
     nowhere = {**small_firm.ENTRIES[0], "entry_id": 13, "project_id": None, "entry_date": None}
     source = small_source(entries=[*small_firm.ENTRIES, small_firm.ENTRIES[7], nowhere, nowhere])
     fact = marts.fact_with_unknown_members(spark, source, warehouse.root)
@@ -122,7 +124,9 @@ def test_complete_fact_keeps_unknown_members_and_quarantines_the_rest(spark, sma
     )
 
 
-def test_complete_fact_that_loses_entries_is_not_published(spark, small_source, warehouse, monkeypatch):
+def test_complete_fact_that_loses_entries_is_not_published(
+    spark, small_source, warehouse, monkeypatch
+):
     correct = complete_fact.complete_fact
     monkeypatch.setattr(
         complete_fact, "complete_fact", lambda *tables: correct(*tables).where("project_key != 99")

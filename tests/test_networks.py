@@ -122,7 +122,9 @@ def test_key_people_rank(spark, request, source_name):
     for _ in range(20):
         given = {node: scores[node] / sum(links[node].values()) for node in links}
         scores = {
-            node: 0.15 / len(links) + 0.85 * sum(given[other] * hours for other, hours in near.items())
+            node: 0.15 / len(links) + 0.85 * sum(
+                given[other] * hours for other, hours in near.items()
+            )
             for node, near in links.items()
         }
     assert sum(scores.values()) == pytest.approx(1)

@@ -33,7 +33,12 @@ def test_rank_and_accumulate(rows):
     ranked = group.orderBy(*order)
     assert_same_rows(
         ordering.rank_and_accumulate(rows, ["grp"], order, "amount"),
-        rows.select("*", F.row_number().over(ranked), F.sum("amount").over(ranked), F.sum("amount").over(group)),
+        rows.select(
+            "*",
+            F.row_number().over(ranked),
+            F.sum("amount").over(ranked),
+            F.sum("amount").over(group),
+        ),
     )
 
 
@@ -54,18 +59,25 @@ def test_greatest_before_and_least_after(rows):
     in_order = Window.partitionBy("grp").orderBy("day", "id")
     assert_same_rows(
         ordering.greatest_before(sparse, ["grp"], ["day", "id"], "amount", "found"),
-        sparse.select("*", F.max("amount").over(in_order.rowsBetween(Window.unboundedPreceding, -1))),
+        sparse.select(
+            "*", F.max("amount").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        ),
     )
     assert_same_rows(
         ordering.least_after(sparse, ["grp"], ["day", "id"], "amount", "found"),
-        sparse.select("*", F.min("amount").over(in_order.rowsBetween(1, Window.unboundedFollowing))),
+        sparse.select(
+            "*", F.min("amount").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+        ),
     )
 
 
 def test_values_at(rows, values):
     positions = {"first": lambda n: F.lit(1), "third": lambda n: F.ceil(n / 3), "last": lambda n: n}
-    found = ordering.values_at(ordering.count_values(rows, ["grp"], "amount"), ["grp"], "amount", positions)
+    found = ordering.values_at(
+        ordering.count_values(rows, ["grp"], "amount"), ["grp"], "amount", positions
+    )
     groups = {group: sorted(row[3] for row in values if row[0] == group) for group, *_ in values}
     assert_same_rows(
-        found, [(group, each[0], each[(len(each) - 1) // 3], each[-1]) for group, each in groups.items()]
+        found,
+        [(group, each[0], each[(len(each) - 1) // 3], each[-1]) for group, each in groups.items()],
     )

@@ -39,7 +39,9 @@ def test_checks_return_the_violating_rows(spark):
     assert_same_rows(orphans, projects.where("project_id IN (3, 7)"))
     assert_same_rows(checks.check_not_null(projects, "client_id"), projects.where("project_id = 4"))
     assert_same_rows(checks.check_unique(projects, "project_manager_id"), [(1, 2), (2, 2)])
-    assert_same_rows(checks.check_grain(projects, ["project_manager_id", "office_id"]), [(None, 200, 2)])
+    assert_same_rows(
+        checks.check_grain(projects, ["project_manager_id", "office_id"]), [(None, 200, 2)]
+    )
 
 
 def test_exactly_24_hours_pass(spark, small_source):
@@ -75,25 +77,28 @@ def test_sample_fills_every_stratum_without_bias(spark, request, source_name, si
             """CREATE TABLE population AS
                SELECT *, count(*) OVER stratum AS stratum_size,
                    row_number() OVER (stratum ORDER BY entry_id) AS position
-               FROM (SELECT DISTINCT entry_id, office_id, date_trunc('month', entry_date)::DATE AS month
+               FROM (SELECT DISTINCT entry_id, office_id,
+                         date_trunc('month', entry_date)::DATE AS month
                      FROM src_timesheet_entries JOIN src_projects USING (project_id)
                      WHERE is_approved AND is_billable AND entry_date IS NOT NULL)
                WINDOW stratum AS (PARTITION BY office_id, month)"""
         )
         assert_same_rows(
             db.sql(
-                """SELECT d.office_id, report_month, d.stratum_size, count(*), count(DISTINCT p.entry_id), min(weight)
+                """SELECT d.office_id, report_month, d.stratum_size, count(*),
+                       count(DISTINCT p.entry_id), min(weight)
                    FROM drawn d LEFT JOIN population p ON p.entry_id = d.entry_id
                        AND month = report_month AND p.office_id IS NOT DISTINCT FROM d.office_id
                    GROUP BY ALL"""
             ).fetchall(),
             db.sql(
-                f"""SELECT DISTINCT office_id, month, stratum_size, least(stratum_size, {size}) AS n, n,
-                        stratum_size / n
+                f"""SELECT DISTINCT office_id, month, stratum_size,
+                        least(stratum_size, {size}) AS n, n, stratum_size / n
                     FROM population"""
             ).fetchall(),
         )
-        positions = "SELECT avg((position - 0.5) / stratum_size) FROM population SEMI JOIN drawn USING (entry_id)"
+        positions = """SELECT avg((position - 0.5) / stratum_size)
+                       FROM population SEMI JOIN drawn USING (entry_id)"""
         assert 0.45 < db.sql(positions).fetchall()[0][0] < 0.55
 
 

@@ -1,4 +1,4 @@
-"""What the comparison with SQL can't show about reports: estimates, files and the published star."""
+"""What SQL can't show about reports: estimates, files, and reading the published star."""
 
 import csv
 import inspect
@@ -12,7 +12,9 @@ from hourmart.reports import queries, workforce
 from tests import small_firm
 from tests.helpers import assert_matches_sql, duckdb_over
 
-STAR_REPORTS = [name for name, query in QUERIES.items() if "star" in inspect.signature(query).parameters]
+STAR_REPORTS = [
+    name for name, query in QUERIES.items() if "star" in inspect.signature(query).parameters
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +27,14 @@ def published(spark, messy_source, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", STAR_REPORTS)
 def test_report_is_the_same_from_the_published_star(spark, messy_source, published, name):
     report = QUERIES[name]
-    assert_matches_sql(report(spark, messy_source, star=published), defining_sql(report), messy_source)
+    assert_matches_sql(
+        report(spark, messy_source, star=published), defining_sql(report), messy_source
+    )
 
 
-def test_extracts_are_plain_csv_and_a_new_export_has_no_stale_office(spark, small_source, warehouse):
+def test_extracts_are_plain_csv_and_a_new_export_has_no_stale_office(
+    spark, small_source, warehouse
+):
     def exported() -> dict[str, list[dict]]:
         offices = {}
         for folder in map(Path, warehouse.table("office_extracts").folders()):
@@ -45,7 +51,9 @@ def test_extracts_are_plain_csv_and_a_new_export_has_no_stale_office(spark, smal
     renamed = [{**small_firm.PROJECTS[2], "office_id": None, "project_name": name}]
     queries.export_office_extracts(spark, small_source(src_projects=renamed), warehouse.root)
     ((row,),) = exported().values()
-    assert (row["project_name"], row["report_month"], row["total_hours"]) == (name, "2024-10-01", "4.25")
+    assert (row["project_name"], row["report_month"], row["total_hours"]) == (
+        name, "2024-10-01", "4.25"
+    )
 
 
 @pytest.mark.parametrize("source_name", ["messy_source", "sample_source"])
@@ -66,12 +74,18 @@ def test_staff_estimates_are_close(spark, request, source_name):
 
 def test_staff_sketch_stays_small_and_close_for_a_large_office(spark):
     entries = spark.range(300_000).selectExpr(
-        "1L AS project_id", "id % 200000 AS employee_id", "make_date(2024, 1 + int(id / 150000), 1) AS entry_date"
+        "1L AS project_id",
+        "id % 200000 AS employee_id",
+        "make_date(2024, 1 + int(id / 150000), 1) AS entry_date",
+    )
+    sketches = workforce.staff_sketches(
+        entries, spark.sql("SELECT 1L AS project_id, 5L AS office_id")
     )
-    sketches = workforce.staff_sketches(entries, spark.sql("SELECT 1L AS project_id, 5L AS office_id"))
     assert all(len(row.staff) < 20_000 for row in sketches.collect())
     estimates = [row[2:] for row in sorted(workforce.distinct_staff(sketches).collect())]
-    assert estimates == [pytest.approx(each, rel=0.05) for each in [(150_000, 150_000), (150_000, 200_000)]]
+    assert estimates == [
+        pytest.approx(each, rel=0.05) for each in [(150_000, 150_000), (150_000, 200_000)]
+    ]
 
 
 @pytest.mark.parametrize("source_name", ["messy_source", "sample_source"])

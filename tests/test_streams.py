@@ -50,7 +50,9 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, warehouse,
     stream(spark, source, warehouse.root)
 
     add_file(source, streamed, rows[1::3])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped"
+    ):
         stop_after_next_publication(patch)
         stream(spark, source, warehouse.root)
 
@@ -110,10 +112,15 @@ def test_approval_may_arrive_before_its_submission(deliver):
     stream = queries.stream_approval_deadline
     submitted, deadline = datetime(2025, 7, 6, 23), datetime(2025, 7, 13, 23)
     too_late = deadline.replace(microsecond=1)
-    deliver(stream, change(3, "update", 1, changed_at=deadline), change(4, "update", 2, changed_at=too_late))
+    deliver(
+        stream,
+        change(3, "update", 1, changed_at=deadline),
+        change(4, "update", 2, changed_at=too_late),
+    )
     inserts = [change(n, "insert", n, changed_at=submitted, is_approved=False) for n in (1, 2)]
     assert_same_rows(
-        deliver(stream, *inserts), [(1, 1, submitted, deadline, True), (2, 2, submitted, None, False)]
+        deliver(stream, *inserts),
+        [(1, 1, submitted, deadline, True), (2, 2, submitted, None, False)],
     )
 
 

@@ -100,6 +100,15 @@ def test_appends_accumulate_and_record_their_run(warehouse, rows):
     assert table.last_run_id() == "second"
 
 
+def test_compaction_keeps_the_rows_and_the_last_run(spark, warehouse):
+    table = warehouse.table("log")
+    for run in range(12):
+        table.append(spark.range(run, run + 1, numPartitions=1), run_id=f"run-{run}")
+    table.compact()
+    assert (len(table.read().inputFiles()), table.last_run_id()) == (1, "run-11")
+    assert_same_rows(table.read(), spark.range(12))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored, even = materialize_and_count(spark.range(5), F.col("id") % 2 == 0)
     assert (stored.count(), even) == (5, 3)

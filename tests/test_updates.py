@@ -73,7 +73,9 @@ def test_employee_merge_closes_inserts_and_corrects(spark, small_source, warehou
     departed = {**lead, "employee_version_id": 31, "employee_id": 3}
     steady = {**lead, "employee_version_id": 41, "employee_id": 4}
     earlier = [{**analyst, "valid_to": None, "is_current": True}, {**lead, "role": None}]
-    marts.dim_employee(spark, small_source(versions=[*earlier, departed, steady, steady]), warehouse.root)
+    marts.dim_employee(
+        spark, small_source(versions=[*earlier, departed, steady, steady]), warehouse.root
+    )
 
     source = small_source(versions=[analyst, senior, senior, lead, steady])
     for _ in range(2):
@@ -110,15 +112,21 @@ def test_refresh_follows_an_entry_from_month_to_month(spark, small_source, wareh
 
 def test_rekeyed_fact_gains_late_projects_and_its_keys_resolve(spark, small_source, warehouse):
     feed = records("change_id project_id client_id office_id", (1, 3, 40, None), (2, 99, 50, 300))
-    source = small_source(project_changes=feed, projects=[*small_firm.PROJECTS, small_firm.PROJECTS[2]])
+    source = small_source(
+        project_changes=feed, projects=[*small_firm.PROJECTS, small_firm.PROJECTS[2]]
+    )
     for _ in range(2):
         fact = refresh.rekey_fact_projects(spark, source, warehouse.root)
         assert_same_rows(
-            fact.where("project_key IN (3, 99)").select("project_key", "client_key", "office_key", "total_hours"),
+            fact.where("project_key IN (3, 99)").select(
+                "project_key", "client_key", "office_key", "total_hours"
+            ),
             [(3, 40, None, 4.25), (99, 50, 300, 1)],
         )
     report = quality_report(spark, source, warehouse.root, star_only=True)
-    assert [row.passed for row in report.where("check_name = 'relationships'").collect()] == [True] * 4
+    assert [
+        row.passed for row in report.where("check_name = 'relationships'").collect()
+    ] == [True] * 4
 
 
 def test_extract_files_are_loaded_once_and_bad_lines_quarantined(spark, tmp_path, warehouse):
