@@ -1,7 +1,7 @@
 """The command line: `build`, `check`, `ingest`, and one command for every job and report.
 
-The exit status is 0 on success, 1 if data checks failed, and 2 if the arguments or the sources
-were refused.
+The exit status is 0 on success, 1 if the job or its data checks failed, and 2 if the arguments or
+the sources were refused.
 """
 
 import argparse
@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.catalog import QUERIES, Query
@@ -60,8 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(build_session(), arguments)
-    except (ValueError, FileNotFoundError) as refusal:
-        print(f"hourmart: {refusal}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
+        print("hourmart:", str(refusal).partition("\n")[0], file=sys.stderr)
         return REFUSED
 
 

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and a way to overlap independent jobs."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -26,7 +27,28 @@ RECOMMENDED_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("hourmart").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("hourmart").config(map=chosen).getOrCreate()
+    fill_in_settings(spark, single_machine_settings(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine, where Spark's 200 are mostly overhead."""
+    if not is_single_machine(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those `settings` that the session doesn't have yet, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def run_concurrently(

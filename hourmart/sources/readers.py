@@ -19,6 +19,8 @@ class SourceSchemaError(ValueError):
 
 def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan a source table with its declared schema."""
+    if table not in SCHEMAS:
+        raise ValueError(f"{table!r} is none of the source tables: {', '.join(SCHEMAS)}")
     if source.startswith(CATALOG_PREFIX):
         return _as_stored(spark, source, table).select(*SCHEMAS[table])
     return spark.read.schema(schema_of(table)).parquet(f"{source}/{table}.parquet")

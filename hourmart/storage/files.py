@@ -1,10 +1,16 @@
 """Small-file access on whichever file system a path names (local, HDFS, object store)."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """Spark's readers take paths as patterns; this is the pattern that matches only `path`."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
@@ -42,4 +48,4 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _children(self):
-        return self._fs.globStatus(self._hadoop_path(self.path, "[^._]*")) or []
+        return self._fs.globStatus(self._hadoop_path(escape_pattern(self.path), "[^._]*")) or []

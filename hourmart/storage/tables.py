@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmart.storage.files import Folder
+from hourmart.storage.files import Folder, escape_pattern
 from hourmart.storage.scratch import scratch_path
 
 # The folder name that Spark gives to the partition of null values.
@@ -159,7 +159,7 @@ class Table:
         schema = StructType.fromJson(state.schema)
         if not state.folders:
             return empty_frame(self.spark, schema)
-        paths = [f"{self._data}/{folder}" for folder in state.folders]
+        paths = [escape_pattern(f"{self._data}/{folder}") for folder in state.folders]
         return self.spark.read.load(
             paths, self._format.name, schema, basePath=self._data, **self._format.options
         ).select(*schema.names)

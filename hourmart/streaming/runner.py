@@ -1,12 +1,12 @@
 """Starting a stream whose batches update published tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hourmart.session import fill_in_settings, single_machine_settings
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import Warehouse, empty_frame
 
@@ -54,7 +54,9 @@ class Sink:
                 store(condensed, f"{name}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, STATE_SETTINGS):
+        # A starting stream copies the session's settings, so the session needn't keep these.
+        lent = fill_in_settings(spark, STATE_SETTINGS | single_machine_settings(spark))
+        try:
             return (
                 rows.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
@@ -62,16 +64,6 @@ class Sink:
                 .foreachBatch(on_batch)
                 .start()
             )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks for a moment. A starting stream copies them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -34,6 +34,18 @@ def test_invalid_month_is_refused(small_source, warehouse, capsys):
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        (["slice_work", "--by", "office"], "`office` cannot be resolved"),
+        (["check_unique", "--table", "nope"], "none of the source tables"),
+    ],
+)
+def test_wrong_name_is_refused_in_one_line(small_source, capsys, command, complaint):
+    assert main([*command, "--source", small_source()]) == 2
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_query_takes_its_parameters_and_writes_its_result(spark, small_source, tmp_path):
     output = str(tmp_path / "result")
     options = ["--source", small_source(), "--months", "202401,202411-202502", "--output", output]

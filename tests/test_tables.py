@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hourmart.storage.scratch import materialize_and_count, shared_folder
-from hourmart.storage.tables import partition_values
+from hourmart.storage.tables import Warehouse, partition_values
 from tests.helpers import assert_same_rows
 
 ROWS = [(1, 202401), (2, 202402), (3, None)]
@@ -86,6 +86,11 @@ def test_rows_of_another_shape_are_refused(table, rows):
         table.replace_partitions(rows((4, 202401)).withColumn("id", F.lit("x")), "month", [202401])
 
 
+def test_path_is_never_taken_for_a_pattern(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path / "marts [1] {a,b} 5%*"))
+    assert_same_rows(warehouse.publish("work", rows(*ROWS), "month"), ROWS)
+
+
 def test_empty_table_keeps_its_columns(table, rows):
     table.replace(rows(), "month")
     assert table.read().dtypes == [("id", "int"), ("month", "int")]
