@@ -1,4 +1,4 @@
-"""The command line: `build`, `check`, `ingest`, and one command for every job and report.
+"""The command line: `build`, `check`, `ingest`, `folders`, and a command for every job and report.
 
 The exit status is 0 on success, 1 if the job or its data checks failed, and 2 if the arguments or
 the sources were refused.
@@ -98,6 +98,13 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _folders(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the folders that hold a published table's rows, or those that no longer do."""
+    table = Warehouse(spark, arguments.target).table(arguments.table)
+    print(*(table.unused_folders() if arguments.unused else table.folders()), sep="\n")
+    return 0
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     given = {option.name: getattr(arguments, option.name) for option in _options(arguments.query)}
     result: DataFrame = arguments.query(spark, **given)
@@ -131,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_option(ingesting, "folder", str)
     _add_option(ingesting, "target", str)
 
+    listing = add_command("folders", _folders, command=_folders)
+    _add_option(listing, "target", str)
+    _add_option(listing, "table", str)
+    _add_option(listing, "unused", bool)
+
     for name, query in QUERIES.items():
         command = add_command(name, query, command=_run_query, query=query)
         for option in _options(query):

@@ -96,7 +96,7 @@ def _habits(observed: DataFrame) -> DataFrame:
 
 
 def _expectation() -> tuple[Column, Column]:
-    """The mean and variance that a week's hours are judged by."""
+    """The mean and variance that a week's hours are compared with."""
     hours, weeks, mean = F.col("hours"), F.col("weeks"), F.col("mean")
     # The week itself is taken out of the person's figures, so an extreme one can't hide in them.
     other_hours = mean * weeks - hours

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero, sum_revenue
 from hourmart.learning.scorecard import Scorecard
-from hourmart.operators.joins import join_projects
+from hourmart.operators.joins import join_projects, salted_join
 
 OPENING_DAYS = 28
 
@@ -41,7 +41,7 @@ def describe_projects(
     )
     in_opening = f"datediff(entry_date, start_date) < {OPENING_DAYS}"
     revenue = (
-        join_projects(entries.where("is_billable"), budgeted, "start_date")
+        join_projects(entries.where("is_billable"), budgeted, "start_date", join=salted_join)
         .groupBy("project_id")
         .agg(sum_revenue().alias("revenue_usd"), sum_revenue(in_opening).alias("opening_usd"))
     )

@@ -9,6 +9,7 @@ from hourmart.functions import dates
 from hourmart.functions.measures import sum_hours
 from hourmart.networks import algorithms
 from hourmart.operators.joins import distinct_entries, filled, found_in, join_summary
+from hourmart.session import shuffle_partitions
 from hourmart.storage.scratch import materialize
 
 RANK_ITERATIONS = 20
@@ -46,7 +47,7 @@ def project_overlap(entries: DataFrame, block_size: int = PROJECTS_PER_BLOCK) ->
         *slot, "project_id AS project_b", "explode(sequence(0, blocks - 1)) AS block"
     )
     # A fixed number of partitions keeps Spark from merging blocks whose input is small.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(entries.sparkSession)
     pairs = (
         in_own_block.repartition(tasks, *slot, "block")
         .join(in_every_block, [*slot, "block"])

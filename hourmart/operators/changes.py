@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import wall_clock
 from hourmart.operators import dimensions, staging
-from hourmart.operators.joins import absent_from, distinct_entries
+from hourmart.operators.joins import absent_from, distinct_entries, salted_join
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
@@ -30,7 +30,7 @@ def latest_entry_changes(changes: DataFrame) -> DataFrame:
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries after the log. Entries that it doesn't name pass through, repeats included."""
     changed = latest_entry_changes(changes).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-    return absent_from(entries, changes, "entry_id").unionByName(changed)
+    return absent_from(entries, changes, "entry_id", salted_join).unionByName(changed)
 
 
 def newer_changes(changes: DataFrame, tracked: DataFrame) -> DataFrame:

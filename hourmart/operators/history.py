@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmart.operators.joins import filled, join_summary
+from hourmart.operators.joins import Join, filled, join_summary
 from hourmart.operators.staging import OPEN_ENDED
 
 ASSIGNMENT = ("department", "role", "team_code")
@@ -51,7 +51,9 @@ def employment(versions: DataFrame) -> DataFrame:
     )
 
 
-def attach_version_count(entries: DataFrame, versions: DataFrame) -> DataFrame:
+def attach_version_count(
+    entries: DataFrame, versions: DataFrame, join: Join = join_summary
+) -> DataFrame:
     """Add `version_rows`, the number of version rows valid on each entry's day."""
     steps = F.expr("stack(2, first_day, 1, end_day, -1) AS (period_start, step)")
     timeline = Window.partitionBy("employee_id").orderBy("period_start")
@@ -67,7 +69,7 @@ def attach_version_count(entries: DataFrame, versions: DataFrame) -> DataFrame:
             F.sum("step").over(timeline).alias("version_rows"),
         )
     )
-    return _attach_period(entries, periods).fillna({"version_rows": 0})
+    return _attach_period(entries, periods, join).fillna({"version_rows": 0})
 
 
 def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
@@ -87,7 +89,7 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
         "first_day <= period_start AND period_start < end_day"
     )
     governed = latest_per(candidates, ["employee_id", "period_start", "period_end"], *columns)
-    return _attach_period(entries, governed)
+    return _attach_period(entries, governed, join_summary)
 
 
 def spells(versions: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -144,6 +146,6 @@ def _covering_versions(versions: DataFrame) -> DataFrame:
     return with_valid_days(versions).where("employee_id IS NOT NULL AND first_day < end_day")
 
 
-def _attach_period(entries: DataFrame, periods: DataFrame) -> DataFrame:
-    joined = join_summary(entries, periods, ["employee_id"], "left", where=_IN_PERIOD)
+def _attach_period(entries: DataFrame, periods: DataFrame, join: Join) -> DataFrame:
+    joined = join(entries, periods, ["employee_id"], "left", where=_IN_PERIOD)
     return joined.drop("period_start", "period_end")

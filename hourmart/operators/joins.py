@@ -1,10 +1,24 @@
-"""Filters, de-duplication and joins that hold up when one key has a large share of the rows."""
+"""Filters, de-duplication and joins that hold up when one key has a large share of the rows.
 
-from collections.abc import Sequence
+Use `join_summary` once the rows are aggregated or de-duplicated, and `salted_join` for rows as
+they come from a source.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourmart.session import shuffle_partitions
+
+Join = Callable[..., DataFrame]
+
+# Hot keys are looked for in this share of the rows, where they must show up this often. Only so
+# many are salted; any others are left to adaptive execution.
+SAMPLED_SHARE = 0.001
+MIN_SIGHTINGS = 10
+MAX_SALTED_KEYS = 100
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the scan."""
@@ -16,24 +30,6 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     return entries.dropDuplicates(["entry_id"])
 
 
-def join_projects(
-    rows: DataFrame, projects: DataFrame, *columns: str, how: str = "inner"
-) -> DataFrame:
-    """Add project columns by `project_id`, counting a redelivered project once."""
-    attributes = projects.select("project_id", *columns).distinct()
-    return join_summary(rows, attributes, ["project_id"], how)
-
-
-def found_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `other`. A null key occurs nowhere."""
-    return join_summary(rows, other.select(key).distinct(), [key], "left_semi")
-
-
-def absent_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows that `found_in` leaves out."""
-    return join_summary(rows, other.select(key).distinct(), [key], "left_anti")
-
-
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -60,3 +56,70 @@ def join_summary(
         summary = filled(summary, *keys)
     joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    where: str | None = None,
+) -> DataFrame:
+    """`join_summary` for source rows, among which one row may be repeated any number of times.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. Unless
+    `lookup` is small enough to be broadcast, hot keys are therefore found in a sample and spread
+    over lanes, each with its own copy of their lookup rows. The sample never affects the result.
+    """
+    hot_keys = [] if _fits_a_broadcast(lookup) else _hot_key_hashes(rows, keys)
+    if not hot_keys:
+        return join_summary(rows, lookup, keys, how, where=where)
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    lanes = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random number, a task's id is the same when the task has to be run again.
+    in_one_lane = rows.withColumn("lane", F.spark_partition_id() % lanes)
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    in_all_lanes = lookup.withColumns(same_types).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    )
+    return join_summary(in_one_lane, in_all_lanes, [*keys, "lane"], how, where=where).drop("lane")
+
+
+def join_projects(
+    rows: DataFrame,
+    projects: DataFrame,
+    *columns: str,
+    how: str = "inner",
+    join: Join = join_summary,
+) -> DataFrame:
+    """Add project columns by `project_id`, counting a redelivered project once."""
+    return join(rows, projects.select("project_id", *columns).distinct(), ["project_id"], how)
+
+
+def found_in(rows: DataFrame, other: DataFrame, key: str, join: Join = join_summary) -> DataFrame:
+    """The rows whose `key` occurs in `other`. A null key occurs nowhere."""
+    return join(rows, other.select(key).distinct(), [key], "left_semi")
+
+
+def absent_from(
+    rows: DataFrame, other: DataFrame, key: str, join: Join = join_summary
+) -> DataFrame:
+    """The rows that `found_in` leaves out."""
+    return join(rows, other.select(key).distinct(), [key], "left_anti")
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within its limit for broadcasting."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The keys that alone hold more rows than an average shuffle partition."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    # The rollup's total, under the null key, sorts first.
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    (_, total), *heaviest = counts.take(MAX_SALTED_KEYS + 1) or [(None, 0)]
+    threshold = max(total / shuffle_partitions(rows.sparkSession), MIN_SIGHTINGS)
+    return [key for key, sightings in heaviest if sightings > threshold]

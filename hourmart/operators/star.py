@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import FACT_MEASURES, fact_sums, totals
 from hourmart.operators import dimensions, staging
-from hourmart.operators.joins import join_summary
+from hourmart.operators.joins import join_summary, salted_join
 
 FACT_GRAIN = ("project_key", "employee_key", "report_month")
 PROJECT_GRAIN = ("project_key", "report_month")
@@ -30,11 +30,9 @@ def attach_employee_version(
         F.col("valid_from").cast("date").alias("first_day"),
         F.col("valid_to").cast("date").alias("end_day"),
     )
-    return (
-        entries.join(versions, "employee_id")
-        .where("first_day <= entry_date AND entry_date < end_day")
-        .drop("first_day", "end_day")
-    )
+    is_valid = "first_day <= entry_date AND entry_date < end_day"
+    paired = salted_join(entries, versions, ["employee_id"], where=is_valid)
+    return paired.drop("first_day", "end_day")
 
 
 def monthly_version_hours(credited: DataFrame, grain: Sequence[str] = FACT_GRAIN) -> DataFrame:

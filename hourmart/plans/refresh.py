@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import changes, dimensions, staging, star
-from hourmart.operators.joins import absent_from, filled, found_in
+from hourmart.operators.joins import absent_from, filled, found_in, salted_join
 from hourmart.plans.build import build, read_build_sources
 from hourmart.plans.merges import upsert_into_projects
 from hourmart.session import run_concurrently
@@ -21,7 +21,7 @@ def refresh_months(warehouse: Warehouse, src_entries: DataFrame, log: DataFrame)
     Every month that an entry passes through counts, as an earlier refresh may have left it there.
     The months are replaced together, so a stopped refresh is simply run again.
     """
-    originals = found_in(src_entries, log, "entry_id")
+    originals = found_in(src_entries, log, "entry_id", salted_join)
     states = staging.stage_approved_entries(originals.unionByName(log.select(*originals.columns)))
     months = partition_values(filled(states, "entry_date"), report_month())
     if months:
@@ -54,7 +54,7 @@ def rekey_fact(warehouse: Warehouse, src_entries: DataFrame, feed: DataFrame) ->
     fact = warehouse.read(FACT_TABLE)
     late_projects = absent_from(feed, fact.selectExpr("project_key AS project_id"), "project_id")
     late_entries = staging.stage_approved_entries(
-        found_in(src_entries, late_projects, "project_id")
+        found_in(src_entries, late_projects, "project_id", salted_join)
     )
     late_work = star.monthly_version_hours(
         star.attach_employee_version(late_entries, warehouse.read("dim_employee"))

@@ -1,5 +1,4 @@
-SELECT e.employee_id, e.* EXCLUDE (employee_id)
-    REPLACE (hours::DOUBLE AS hours, hourly_rate_usd::DOUBLE AS hourly_rate_usd),
+SELECT e.* REPLACE (hours::DOUBLE AS hours, hourly_rate_usd::DOUBLE AS hourly_rate_usd),
     v.employee_version_id AS employee_key
 FROM src_timesheet_entries e
 JOIN src_employees v ON v.employee_id = e.employee_id

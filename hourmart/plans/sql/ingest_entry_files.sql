@@ -4,7 +4,7 @@ WITH split AS (
             FOR field IN string_split(line_text, ',')] AS f
     FROM entry_file_lines
     WHERE line_text <> '' AND NOT starts_with(line_text, 'entry_id,')
-), judged AS (
+), assessed AS (
     SELECT *, CASE
         WHEN len(f) <> 10 THEN 'field_count'
         WHEN list_contains(flatten([
@@ -23,4 +23,4 @@ SELECT line_id, file_name, verdict, v[1]::BIGINT AS entry_id, v[2]::BIGINT AS pr
     v[3]::BIGINT AS employee_id, v[4]::DATE AS entry_date, v[5]::DOUBLE AS hours,
     v[6]::BOOLEAN AS is_billable, v[7]::DOUBLE AS hourly_rate_usd, v[8]::BOOLEAN AS is_approved,
     v[9]::TIMESTAMP AS approved_at, v[10]::TIMESTAMP AS created_at
-FROM (SELECT *, [if(verdict = 'ok', x, NULL) FOR x IN f] AS v FROM judged)
+FROM (SELECT *, [if(verdict = 'ok', x, NULL) FOR x IN f] AS v FROM assessed)

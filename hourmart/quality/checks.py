@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import sum_hours
-from hourmart.operators.joins import absent_from, filled
+from hourmart.operators.joins import absent_from, filled, salted_join
 
 HOURS_PER_DAY = 24
 
@@ -28,15 +28,15 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null `column` is no `key` of the parent."""
-    return absent_from(filled(child, column), parent.select(F.col(key).alias(column)), column)
+    keys = parent.select(F.col(key).alias(column))
+    return absent_from(filled(child, column), keys, column, salted_join)
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """`check_relationship` by value: each `missing_value` with its number of `child_rows`."""
-    usage = child.groupBy(F.col(column).alias("missing_value")).agg(
-        F.count("*").alias("child_rows")
-    )
-    return check_relationship(usage, "missing_value", parent, key)
+    usage = filled(child, column).groupBy(column).count().toDF("missing_value", "child_rows")
+    keys = parent.select(F.col(key).alias("missing_value")).distinct()
+    return usage.join(keys, "missing_value", "left_anti")
 
 
 def check_daily_hours(entries: DataFrame, limit: int = HOURS_PER_DAY) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import entry_revenue, or_zero
-from hourmart.operators.joins import distinct_entries, filled, join_projects, join_summary
+from hourmart.operators.joins import (
+    distinct_entries,
+    filled,
+    join_projects,
+    join_summary,
+    salted_join,
+)
 from hourmart.operators.ordering import count_values, top_rows, values_at
 from hourmart.storage.scratch import materialize
 
@@ -32,7 +38,7 @@ def double_submissions(entries: DataFrame) -> DataFrame:
         .agg(F.expr("min(entry_id) < max(entry_id) AS is_shared"))
         .where("is_shared")
     )
-    suspects = materialize(distinct_entries(hashed.join(shared_hashes, "content_hash")))
+    suspects = materialize(distinct_entries(salted_join(hashed, shared_hashes, ["content_hash"])))
     groups = suspects.groupBy(*ENTRY_CONTENT).agg(
         F.min("entry_id").alias("original_entry_id"), F.count("*").alias("group_size")
     )
@@ -61,7 +67,7 @@ def rate_outliers(entries: DataFrame, factor: int = 3) -> DataFrame:
     medians = middles.selectExpr(*person_year, "(lower + upper) * 0.5 AS median_rate_usd")
     rate, median = F.col("hourly_rate_usd"), F.col("median_rate_usd")
     return (
-        join_summary(billed, medians.where(median > 0), person_year)
+        salted_join(billed, materialize(medians.where(median > 0)), person_year)
         .where((rate > median * factor) | (rate * factor < median))
         .drop("year")
         .distinct()

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.defaults import EXAMINED_RUN_TIME, REPORTED_MONTHS
+from hourmart.functions.dates import month_start, report_month
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import history, snapshot
 from hourmart.operators.star import FACT_GRAIN, Star
@@ -157,8 +158,10 @@ def compare_snapshot_to_star(
     """Where the snapshot and the star fact disagree about a month."""
     staged = (read_staged(spark, source, table) for table in SNAPSHOT_SOURCES)
     snapshot_rows = snapshot.fct_project_monthly(*staged, snapshot_month)
-    star = Star.derive(*read_sources(spark, source, *STAR_SOURCES))
-    return as_doubles(reconciliation.compare_snapshot_to_star(snapshot_rows, star, snapshot_month))
+    entries, versions, projects = read_sources(spark, source, *STAR_SOURCES)
+    in_month = entries.where(report_month() == month_start(snapshot_month))
+    star = Star.derive(in_month, versions, projects)
+    return as_doubles(reconciliation.compare_snapshot_to_star(snapshot_rows, star))
 
 
 def diff_entry_sources(spark: SparkSession, source: str) -> DataFrame:

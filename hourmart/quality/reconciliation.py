@@ -10,7 +10,7 @@ from hourmart.functions import dates
 from hourmart.functions.measures import or_zero, sum_hours, sum_revenue, totals
 from hourmart.operators import changes, history, snapshot
 from hourmart.operators.dimensions import describe_months
-from hourmart.operators.joins import distinct_entries, join_summary
+from hourmart.operators.joins import distinct_entries, join_summary, salted_join
 from hourmart.operators.star import Star
 
 
@@ -38,7 +38,7 @@ def reconcile_hours(
     Reading the result fails if a month doesn't balance, as when the fact is out of date.
     """
     pooled = (
-        history.attach_version_count(src_entries, versions)
+        history.attach_version_count(src_entries, versions, salted_join)
         .groupBy(dates.report_month(), "project_id", "is_approved", "version_rows")
         .agg(sum_hours().alias("hours"))
     )
@@ -63,12 +63,9 @@ def reconcile_hours(
     return months.where(F.assert_true(balances, complaint).isNull())
 
 
-def compare_snapshot_to_star(
-    snapshot_rows: DataFrame, star: Star, snapshot_month: int
-) -> DataFrame:
-    """A month's billable hours and revenue per project and employee, as each fact has them."""
-    month = star.fact.where(F.col("report_month") == dates.month_start(snapshot_month))
-    star_rows = star.with_attributes(month, "employee_id").withColumnRenamed(
+def compare_snapshot_to_star(snapshot_rows: DataFrame, star: Star) -> DataFrame:
+    """Billable hours and revenue per project and employee in a snapshot and a star of its month."""
+    star_rows = star.with_attributes(star.fact, "employee_id").withColumnRenamed(
         "project_key", "project_id"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.sketches import as_sketchable, distinct_sketch
 from hourmart.operators import history, staging
-from hourmart.operators.joins import filled, join_projects, join_summary
+from hourmart.operators.joins import filled, salted_join
 from hourmart.operators.ordering import greatest_before
 from hourmart.quality.checks import check_unique, missing_parents
 
@@ -113,25 +113,25 @@ def entries_outside_lifecycle(
     entries: DataFrame, versions: DataFrame, projects: DataFrame
 ) -> DataFrame:
     """Entries dated outside their project's life or their employee's employment."""
-    rules = {
-        "before_project": "entry_date < start_date",
-        "after_project": "entry_date > actual_end_date",
-        "before_hire": "entry_date < hire_date",
-        "after_termination": "entry_date > termination_date",
-    }
-    dated = join_projects(entries, projects, "start_date", "actual_end_date", how="left")
-    return (
-        join_summary(dated, history.employment(versions), ["employee_id"], "left")
-        .where(" OR ".join(rules.values()))
-        .selectExpr(
-            "entry_id",
-            "project_id",
-            "employee_id",
-            "entry_date",
-            *(f"({rule}) IS TRUE AS {flag}" for flag, rule in rules.items()),
-        )
-        .distinct()
+    shown = ("entry_id", "project_id", "employee_id", "entry_date")
+
+    def outside(spans: DataFrame, key: str, before: str, after: str) -> DataFrame:
+        spans = spans.toDF(key, "first_day", "last_day")
+        early, late = "entry_date < first_day", "entry_date > last_day"
+        strays = salted_join(entries, spans, [key], where=f"{early} OR {late}")
+        return strays.selectExpr(*shown, f"{early} AS {before}", f"{late} AS {after}")
+
+    lives = projects.select("project_id", "start_date", "actual_end_date").distinct()
+    findings = _union(
+        [
+            outside(lives, "project_id", "before_project", "after_project"),
+            outside(
+                history.employment(versions), "employee_id", "before_hire", "after_termination"
+            ),
+        ]
     )
+    flags = findings.drop(*shown).columns
+    return findings.groupBy(*shown).agg(*((F.count_if(flag) > 0).alias(flag) for flag in flags))
 
 
 def profile_columns(rows: DataFrame, table: str) -> DataFrame:

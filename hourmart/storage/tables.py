@@ -71,8 +71,19 @@ class Table:
         return self._current().run_id
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All other data folders are superseded."""
-        return [f"{self._data}/{folder}" for folder in self._current().folders]
+        """The folders that hold the current rows."""
+        return [f"{self._data}/{folder}" for folder in self._published().folders]
+
+    def unused_folders(self) -> list[str]:
+        """Data folders without current rows: superseded, stopped or still being written."""
+        used = {folder: _partition_of(folder) for folder in self._current().folders}
+        partly_used = {folder.partition("/")[0] for folder, partition in used.items() if partition}
+        candidates = [
+            name for name in Folder(self.spark, self._data).names() if name not in partly_used
+        ]
+        for load in partly_used:
+            candidates += self._partition_folders(load)
+        return sorted(f"{self._data}/{folder}" for folder in candidates if folder not in used)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned DataFrame."""
@@ -153,7 +164,10 @@ class Table:
         rows.hint("rebalance", partition_by).write.save(
             path, self._format.name, partitionBy=partition_by, **self._format.options
         )
-        return [f"{load}/{name}" for name in Folder(self.spark, path).names()]
+        return self._partition_folders(load)
+
+    def _partition_folders(self, load: str) -> list[str]:
+        return [f"{load}/{name}" for name in Folder(self.spark, f"{self._data}/{load}").names()]
 
     def _scan(self, state: Manifest) -> DataFrame:
         schema = StructType.fromJson(state.schema)

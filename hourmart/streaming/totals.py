@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import FACT_MEASURES, HOURS, MONEY, entry_totals
 from hourmart.operators import changes, staging, star
-from hourmart.operators.joins import distinct_entries, filled, found_in, join_projects
+from hourmart.operators.joins import distinct_entries, filled, found_in, join_projects, salted_join
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import partition_values
 from hourmart.streaming.runner import Sink
@@ -125,7 +125,7 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
 def _corrections(batch: DataFrame, received: DataFrame, src_entries: DataFrame) -> DataFrame:
     """The entry states that a batch of changes adds (`sign` 1) and takes back (`sign` -1)."""
     changed = changes.latest_entry_changes(found_in(received, batch, "entry_id"))
-    originals = changes.tracked_entries(found_in(src_entries, batch, "entry_id"))
+    originals = changes.tracked_entries(found_in(src_entries, batch, "entry_id", salted_join))
     known = originals.join(changed, "entry_id", "left_anti").unionByName(changed)
     both_states = F.stack(F.lit(2), F.struct(*known.columns), F.lit(1), "previous", F.lit(-1))
     return (

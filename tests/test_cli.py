@@ -27,6 +27,16 @@ def test_clean_star_builds_and_checks(small_source, warehouse):
     assert main(["check", *options]) == 0
 
 
+def test_folders_of_the_current_export_are_listed(small_source, warehouse, capsys):
+    assert main(
+        ["export_office_extracts", "--source", small_source(), "--target", warehouse.root]
+    ) == 0
+    capsys.readouterr()
+    assert main(["folders", "--target", warehouse.root, "--table", "office_extracts"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert [Path(folder).name for folder in listed] == ["office_id=100", "office_id=200"]
+
+
 def test_invalid_month_is_refused(small_source, warehouse, capsys):
     places = ["--source", small_source(), "--target", warehouse.root]
     assert main(["load_project_month", *places, "--snapshot-month", "202413"]) == 2

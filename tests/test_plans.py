@@ -1,18 +1,20 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourmart.catalog import QUERIES
 from hourmart.operators import joins
-from hourmart.operators.star import Star
+from hourmart.operators.star import Star, attach_employee_version
 from hourmart.plans import marts, steps
 from hourmart.quality import queries as quality
 from hourmart.reports import queries as reports
 from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import STAR_SOURCES
+from tests.helpers import assert_same_rows
 
 READ_ONLY_MODULES = {module.__name__ for module in (steps, quality, reports)}
 
@@ -21,6 +23,12 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows) -> float:
+    """The share of all rows that the busiest task of the last stage produces."""
+    tasks = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -29,7 +37,9 @@ def nothing_fits_a_broadcast(setting):
 
 @pytest.fixture
 def small_partitions(nothing_fits_a_broadcast, setting):
+    """Scales down the sizes at which Spark merges and splits partitions to those of test data."""
     setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -90,6 +100,20 @@ def test_star_fact_splits_a_hot_employee_and_a_hot_project(spark):
     projects = spark.range(5003).selectExpr(
         "id AS project_id", "id AS client_id", "id AS office_id", "0 AS budget_usd"
     )
-    fact = Star.derive(entries, versions, projects).fact
-    fact.collect()
-    assert plan_of(fact).count("skew=true") == 2
+    star = Star.derive(entries, versions, projects)
+    assert largest_task_share(attach_employee_version(entries, star.dim_employee)) < 0.15
+    assert largest_task_share(star.fact) < 0.15
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_result(spark, setting, how):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 1000 END AS key"
+    )
+    lookup = spark.range(1000).selectExpr("int(nullif(id % 500, 7)) AS key", "id AS value")
+    salted = joins.salted_join(rows, lookup, ["key"], how)
+    assert_same_rows(salted, rows.join(lookup, "key", how))
+    assert largest_task_share(salted) < 0.2

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hourmart.catalog import QUERIES, defining_sql
@@ -8,8 +10,24 @@ from tests.helpers import assert_matches_sql
 STATED = sorted(name for name, query in QUERIES.items() if defining_sql(query))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_source, sample_source):
+    """The selected cases, run a few at a time because one small query leaves most cores idle."""
+    sources = {"messy": messy_source, "sample": sample_source}
+
+    def compare(firm: str, name: str) -> None:
+        query, source = QUERIES[name], sources[firm]
+        assert_matches_sql(query(spark, source), defining_sql(query), source)
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["firm"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("firm", ["messy", "sample"])
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("source_name", ["messy_source", "sample_source"])
-def test_query_matches_its_sql(spark, request, source_name, name):
-    source, query = request.getfixturevalue(source_name), QUERIES[name]
-    assert_matches_sql(query(spark, source), defining_sql(query), source)
+def test_query_matches_its_sql(comparisons, firm, name):
+    comparisons[firm, name].result()

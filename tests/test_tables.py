@@ -70,6 +70,17 @@ def test_partitions_are_replaced_cleared_or_left_untouched(table, rows):
     assert set(untouched) < set(table.folders())
 
 
+def test_unused_folders_hold_exactly_the_files_that_are_not_read(table, rows):
+    table.replace(rows(*ROWS), "month")
+    table.replace_partitions(rows((4, 202402)), "month", [202402])
+    files = set(Path(table.path).rglob("*.parquet"))
+    unused = {file for folder in table.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    assert len(unused) == 4
+    assert {file.name for file in files - unused} == {
+        Path(uri).name for uri in table.read().inputFiles()
+    }
+
+
 def test_partition_values_name_the_stored_partitions(table):
     values = partition_values(table.read().where("id > 1"), "month")
     assert_same_rows(table.read_partitions(values), ROWS[1:])
