@@ -23,7 +23,7 @@ _TRAITS = {
 
 BILLABLE_MODEL = Scorecard(
     outcome="is_billable",
-    signals={**_TRAITS, "is_rejected": "NOT is_approved"},
+    signals=_TRAITS,
     groups={"project": "project_id", "employee": "employee_id"},
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.measures import entry_totals, ratio
 from hourmart.operators.joins import distinct_entries, filled
 from hourmart.session import run_concurrently
-from hourmart.storage.scratch import materialize_and_count
+from hourmart.storage.scratch import materialize
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
@@ -42,8 +42,8 @@ def work_patterns(entries: DataFrame) -> DataFrame:
 
 def assign_segments(patterns: DataFrame, segments: int) -> DataFrame:
     """Add each person's `segment`, from k-means over their standardized `work_patterns`."""
-    patterns, people = materialize_and_count(patterns)
-    if not people:
+    patterns = materialize(patterns)
+    if patterns.isEmpty():
         return patterns.withColumn("segment", F.lit(0))
     traits = [name for name in patterns.columns if name != "employee_id"]
     vectors = patterns.withColumn("traits", array_to_vector(F.array(*traits)))

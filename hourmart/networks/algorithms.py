@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero
 from hourmart.operators.joins import join_summary
-from hourmart.storage.scratch import materialize, materialize_and_count
+from hourmart.storage.scratch import materialize
 
 # PageRank's scores are stored after this many iterations. Those in between share one edge shuffle.
 ITERATIONS_PER_PLAN = 5
@@ -34,10 +34,9 @@ def roll_up_tree(nodes: DataFrame) -> DataFrame:
         "node", "amount", "ancestor", "node AS root", "0 AS depth", "amount AS total"
     )
     is_climbing = F.col("ancestor").isNotNull()
-    state, climbing = materialize_and_count(start, is_climbing)
-    distance, climbing_before = 1, None
+    state, distance, climbing_before = materialize(start), 1, None
     # Once a pass brings no node to its root, only cycles are left.
-    while climbing not in (0, climbing_before):
+    while (climbing := state.where(is_climbing).count()) not in (0, climbing_before):
         above = state.selectExpr("node AS ancestor", "struct(ancestor, root, depth) AS above")
         below = state.groupBy(F.col("ancestor").alias("node")).agg(F.sum("total").alias("below"))
         credited = state.join(below, "node", "left")
@@ -49,8 +48,7 @@ def roll_up_tree(nodes: DataFrame) -> DataFrame:
             F.coalesce(F.col("above.depth") + distance, "depth").alias("depth"),
             (F.col("total") + or_zero("below")).cast(amount_type).alias("total"),
         )
-        distance, climbing_before = distance * 2, climbing
-        state, climbing = materialize_and_count(doubled, is_climbing)
+        state, distance, climbing_before = materialize(doubled), distance * 2, climbing
     rooted = [F.when(~is_climbing, F.col(name)).alias(name) for name in ("root", "depth", "total")]
     return state.select("node", "amount", *rooted)
 
@@ -64,15 +62,11 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour of lowest hash, which shrinks any graph, long chains too, by a constant factor a pass.
     """
-    merges = []
-    edges, remaining = materialize_and_count(edges, F.col("node") != F.col("neighbour"))
-    while True:
-        merge = _merge_into_lowest_hash(edges, keys, seed=len(merges))
-        merges.append(merge)
-        if remaining:
-            edges, remaining = materialize_and_count(_contract(edges, merge, keys))
-        if not remaining:
-            return reduce(lambda later, earlier: _follow(earlier, later, keys), reversed(merges))
+    edges, merges = materialize(edges), []
+    while not merges or not edges.isEmpty():
+        merges.append(_merge_into_lowest_hash(edges, keys, seed=len(merges)))
+        edges = materialize(_contract(edges, merges[-1], keys))
+    return reduce(lambda later, earlier: _follow(earlier, later, keys), reversed(merges))
 
 
 def page_rank(links: DataFrame, node: Sequence[str], iterations: int, damping: float) -> DataFrame:
@@ -83,13 +77,13 @@ def page_rank(links: DataFrame, node: Sequence[str], iterations: int, damping: f
     """
     targets = [F.col(f"to_{name}").alias(name) for name in node]
     links = materialize(links)
-    nodes, size = materialize_and_count(links.groupBy(*node).agg(F.sum("weight").alias("strength")))
+    nodes = materialize(links.groupBy(*node).agg(F.sum("weight").alias("strength")))
     share = F.expr("double(weight) / double(strength) AS share")
     shares = materialize(
         join_summary(links, nodes, node).select("*", share).drop("weight", "strength")
     )
 
-    even_score = 1 / max(size, 1)
+    even_score = 1 / max(nodes.count(), 1)
     next_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select(*node, F.lit(even_score).alias("score"))
     for done in range(iterations):
@@ -106,17 +100,13 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     `memberships` has (`node`, `group`) and `seeds` has `node`. Every node that can be reached gets
     its `hops` from the nearest seeds and the lowest of them as `seed`.
     """
-    frontier, size = materialize_and_count(seeds.selectExpr("node", "0 AS hops", "node AS seed"))
-    levels = [frontier]
-    while size:
-        groups = _pass_on_seed(memberships, frontier, "node", "group")
+    levels = [materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed"))]
+    while not levels[-1].isEmpty():
+        groups = _pass_on_seed(memberships, levels[-1], "node", "group")
         reached = _pass_on_seed(memberships, groups, "group", "node")
         # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
         fresh = reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        frontier, size = materialize_and_count(
-            fresh.select("node", F.lit(len(levels)).alias("hops"), "seed")
-        )
-        levels.append(frontier)
+        levels.append(materialize(fresh.select("node", F.lit(len(levels)).alias("hops"), "seed")))
     return reduce(DataFrame.union, levels)
 
 

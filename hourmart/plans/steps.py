@@ -107,6 +107,13 @@ def monthly_version_hours(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(star.monthly_version_hours(_credited_entries(spark, source)))
 
 
+def attach_project_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The star fact as a build would publish it, without publishing it."""
+    monthly = star.monthly_version_hours(_credited_entries(spark, source))
+    projects = dimensions.dim_project(read_staged(spark, source, "src_projects"))
+    return as_doubles(star.attach_project_keys(monthly, projects))
+
+
 def _counted_entries(spark: SparkSession, source: str, snapshot_month: int) -> DataFrame:
     entries = read_staged(spark, source, "timesheet_entries")
     return snapshot.entries_in_months(entries, [snapshot_month])

@@ -40,6 +40,16 @@ def check_unique(
     return as_doubles(checks.check_unique(read_source(spark, source, table), column))
 
 
+def check_grain(
+    spark: SparkSession,
+    source: str,
+    table: str = "src_budget_allocations",
+    by: Sequence[str] = ("project_id", "budget_month"),
+) -> DataFrame:
+    """The combinations of several columns that any source table holds more than once."""
+    return as_doubles(checks.check_grain(read_source(spark, source, table), by))
+
+
 def check_not_null(
     spark: SparkSession, source: str, table: str = "src_timesheet_entries", column: str = "hours"
 ) -> DataFrame:

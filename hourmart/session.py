@@ -1,6 +1,5 @@
 """The Spark session that the command line uses, and a way to overlap independent jobs."""
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -37,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    return spark.sparkContext.master.startswith("local")
 
 
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:

@@ -67,9 +67,10 @@ def _as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def _schema_faults(spark: SparkSession, source: str, table: str) -> list[str]:
-    stored = {
-        name.lower(): data_type for name, data_type in _as_stored(spark, source, table).dtypes
-    }
+    stored = {name.lower(): kind for name, kind in _as_stored(spark, source, table).dtypes}
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
+        # Such a session reports every timestamp as having a time zone.
+        stored |= {name: "timestamp_ntz" for name, kind in stored.items() if kind == "timestamp"}
     return [
         f"{table}.{column} should be {declared} but is {stored.get(column, 'missing')}"
         for column, declared in SCHEMAS[table].items()

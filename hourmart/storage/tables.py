@@ -51,7 +51,7 @@ class Manifest:
 
 
 class Table:
-    """A published table.
+    """A published table, optionally partitioned by a date or integer column with few values.
 
     A write may carry a `run_id`, which is published together with the rows. A restarted job
     compares it with `last_run_id` to skip work that is already done.
@@ -76,14 +76,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders without current rows: superseded, stopped or still being written."""
-        used = {folder: _partition_of(folder) for folder in self._current().folders}
-        partly_used = {folder.partition("/")[0] for folder, partition in used.items() if partition}
-        candidates = [
-            name for name in Folder(self.spark, self._data).names() if name not in partly_used
-        ]
-        for load in partly_used:
-            candidates += self._partition_folders(load)
-        return sorted(f"{self._data}/{folder}" for folder in candidates if folder not in used)
+        used = set(self._current().folders)
+        partitioned_loads = {folder.partition("/")[0] for folder in used if _partition_of(folder)}
+        folders = set(Folder(self.spark, self._data).names()) - partitioned_loads
+        folders.update(*map(self._partition_folders, partitioned_loads))
+        return sorted(f"{self._data}/{folder}" for folder in folders - used)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned DataFrame."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hourmart.storage.scratch import materialize_and_count, shared_folder
+from hourmart.storage.scratch import materialize, shared_folder
 from hourmart.storage.tables import Warehouse, partition_values
 from tests.helpers import assert_same_rows
 
@@ -126,8 +126,8 @@ def test_compaction_keeps_the_rows_and_the_last_run(spark, warehouse):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored, even = materialize_and_count(spark.range(5), F.col("id") % 2 == 0)
-    assert (stored.count(), even) == (5, 3)
+    stored = materialize(spark.range(5))
+    assert_same_rows(stored, spark.range(5))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
@@ -139,13 +139,14 @@ def unconfigured_session(master: str) -> SimpleNamespace:
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
 def test_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(unconfigured_session(master))
 
 
-def test_single_machine_gets_one_folder_of_its_own():
-    session = unconfigured_session("local[4]")
+@pytest.mark.parametrize("master", ["local", "local[4]", "local-cluster[2,1,1024]"])
+def test_single_machine_gets_one_folder_of_its_own(master):
+    session = unconfigured_session(master)
     assert Path(shared_folder(session)).is_dir()
     assert shared_folder(session) == shared_folder(session)
