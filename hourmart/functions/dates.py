@@ -10,10 +10,15 @@ CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 1)
 
 
-def month_start(month: int) -> date:
-    """The first day of a month given as YYYYMM. Anything else raises ValueError."""
+def check_month(month: int) -> None:
+    """Raise ValueError unless `month` is a real month given as YYYYMM."""
     if not isinstance(month, int) or not (1000 <= month // 100 <= 9999 and 1 <= month % 100 <= 12):
         raise ValueError(f"A month must be an integer of the form YYYYMM, not {month!r}")
+
+
+def month_start(month: int) -> date:
+    """The first day of a month given as YYYYMM."""
+    check_month(month)
     return date(month // 100, month % 100, 1)
 
 

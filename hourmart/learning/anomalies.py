@@ -45,7 +45,7 @@ def weekly_patterns(src_entries: DataFrame, versions: DataFrame, projects: DataF
 
 
 def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
-    """The weeks whose `score` reaches the threshold, with their `place` from the most unusual.
+    """The weeks whose `score` reaches the threshold, with their `place` in their year's audit.
 
     Each kind of hours is compared with the person's other weeks in the team, blended with their
     colleagues'. `reason` names the kind that is furthest off, with its `observed_hours` and
@@ -64,6 +64,7 @@ def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
         .groupBy(*week)
         .agg(F.max(F.struct("surprise", "kind", "hours", "expected")).alias("worst"))
         .selectExpr(
+            "year(week_start) AS year",
             *week,
             "sqrt(worst.surprise) AS score",
             "worst.kind AS reason",
@@ -72,7 +73,7 @@ def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
         )
     )
     order = [F.desc("score"), F.asc("employee_id"), F.asc("week_start")]
-    return rank_and_accumulate(flagged, [], order, "score").select("place", *flagged.columns)
+    return rank_and_accumulate(flagged, ["year"], order, "score").select("place", *flagged.columns)
 
 
 def _habits(observed: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The whole build: six staging views and seven tables, each checked once it is built."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmart.functions.dates import month_start
+from hourmart.functions.dates import check_month
 from hourmart.functions.measures import or_zero
 from hourmart.operators import dimensions, snapshot, staging, star
 from hourmart.quality.suite import checks_of, run_checks
@@ -47,7 +47,7 @@ class Model:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a build did with a model. A skipped model has neither rows nor failed checks."""
+    """What a build did with a model: its rows unless skipped, and failed checks if any ran."""
 
     model: Model
     rows: DataFrame | None = None
@@ -57,12 +57,16 @@ class Outcome:
     def status(self) -> str:
         if self.rows is None:
             return "skipped"
+        if self.failed_checks is None:
+            return "built"
         return "failed" if self.failed_checks else "passed"
 
 
-def _layers(spark: SparkSession, snapshot_month: int) -> list[tuple[Model, ...]]:
+def _layers(
+    spark: SparkSession, sources: Collection[str], snapshot_month: int
+) -> list[Sequence[Model]]:
     """Views, dimensions and facts. A layer needs only those before it, for its checks too."""
-    views = tuple(Model(f"stg_{table}", stage, (table,)) for table, stage in staging.STAGES.items())
+    views = [Model(f"stg_{table}", staging.STAGES[table], (table,)) for table in sources]
     projects = ("stg_src_projects",)
     dimension_tables = (
         Model("dim_project", dimensions.dim_project, projects),
@@ -71,20 +75,19 @@ def _layers(spark: SparkSession, snapshot_month: int) -> list[tuple[Model, ...]]
         Model("dim_office", dimensions.dim_office, projects),
         Model("dim_date", partial(dimensions.dim_date, spark)),
     )
-    fact_tables = (
-        Model(
-            "fct_timesheet_monthly",
-            star.fct_timesheet_monthly,
-            ("stg_src_timesheet_entries", "dim_employee", "dim_project"),
-            partition_by="report_month",
-        ),
-        Model(
-            "fct_project_monthly",
-            partial(snapshot.fct_project_monthly, snapshot_month=snapshot_month),
-            ("stg_projects", "stg_timesheet_entries", "stg_employees"),
-        ),
+    star_fact = Model(
+        "fct_timesheet_monthly",
+        star.fct_timesheet_monthly,
+        ("stg_src_timesheet_entries", "dim_employee", "dim_project"),
+        partition_by="report_month",
     )
-    return [views, dimension_tables, fact_tables]
+    snapshot_fact = Model(
+        "fct_project_monthly",
+        partial(snapshot.fct_project_monthly, snapshot_month=snapshot_month),
+        ("stg_projects", "stg_timesheet_entries", "stg_employees"),
+    )
+    has_snapshot = all(table in sources for table in SNAPSHOT_SOURCES)
+    return [views, dimension_tables, [star_fact, snapshot_fact] if has_snapshot else [star_fact]]
 
 
 def read_build_sources(
@@ -102,13 +105,13 @@ def build(
     severity: str = "off",
     run_id: str | None = None,
 ) -> list[Outcome]:
-    """Build every model that `sources` can feed, and tell what became of each.
+    """Build the star, and the snapshot if its sources are given; tell what became of each model.
 
     Under severity 'error' a model is skipped, and keeps its earlier copy, if one of its inputs
     failed a check or was skipped. A stopped build is simply run again; with the same `run_id` it
     doesn't repeat the tables that it had published. Every model is exposed to SQL by its name.
     """
-    month_start(snapshot_month)
+    check_month(snapshot_month)
     if severity not in SEVERITIES:
         raise ValueError(f"The severity must be one of {SEVERITIES}, not {severity!r}")
     built = dict(sources)
@@ -125,14 +128,13 @@ def build(
             rows = table.read()
         publish_view(model.name, rows)
         if severity == "off":
-            return Outcome(model, rows, 0)
+            return Outcome(model, rows)
         report = run_checks({**built, model.name: rows}, checks_of([model.name]))
         return Outcome(model, rows, sum(not check.passed for check in report.collect()))
 
     outcomes: list[Outcome] = []
-    for layer in _layers(warehouse.spark, snapshot_month):
-        fed = [model for model in layer if held_back.union(built).issuperset(model.inputs)]
-        for outcome in run_concurrently(warehouse.spark, build_model, fed):
+    for layer in _layers(warehouse.spark, sources, snapshot_month):
+        for outcome in run_concurrently(warehouse.spark, build_model, layer):
             outcomes.append(outcome)
             if outcome.rows is not None:
                 built[outcome.model.name] = outcome.rows
@@ -145,14 +147,9 @@ def published_models(
     sources: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> dict[str, DataFrame]:
     """The models that `sources` feed, by name, with the tables as an earlier build left them."""
-    models = dict(sources)
-    for layer in _layers(warehouse.spark, snapshot.DEFAULT_SNAPSHOT_MONTH):
-        for model in (model for model in layer if models.keys() >= set(model.inputs)):
-            if model.kind == "table":
-                models[model.name] = warehouse.read(model.name)
-            else:
-                models[model.name] = model.define(*(models[name] for name in model.inputs))
-    return {name: rows for name, rows in models.items() if name not in sources}
+    views, *tables = _layers(warehouse.spark, sources, snapshot.DEFAULT_SNAPSHOT_MONTH)
+    staged = {view.name: view.define(*map(sources.get, view.inputs)) for view in views}
+    return staged | {table.name: warehouse.read(table.name) for layer in tables for table in layer}
 
 
 def published_star(warehouse: Warehouse) -> star.Star:

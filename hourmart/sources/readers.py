@@ -33,7 +33,7 @@ def read_sources(spark: SparkSession, source: str, *tables: str) -> list[DataFra
 def read_verified(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
     """Scan several tables, once each is known to have its declared columns.
 
-    Parquet reads a missing column as nulls, so every job that publishes starts here.
+    Parquet reads a missing column as nulls, so builds, loads and merges start here.
     """
     faults = run_concurrently(spark, lambda table: _schema_faults(spark, source, table), tables)
     if any(faults):
@@ -48,6 +48,8 @@ def stream_source(
 
     A backlog is worked off in batches, which by default grow with the number of cores.
     """
+    if source.startswith(CATALOG_PREFIX):
+        raise ValueError("A stream needs a source folder for files to arrive in")
     if bytes_per_batch is None:
         bytes_per_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the path a pattern, which a stream accepts for a single file too.

@@ -1,9 +1,11 @@
 """Starting a stream whose batches update published tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.session import fill_in_settings, single_machine_settings
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -54,16 +58,24 @@ class Sink:
                 store(condensed, f"{name}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A starting stream copies the session's settings, so the session needn't keep these.
-        lent = fill_in_settings(spark, STATE_SETTINGS | single_machine_settings(spark))
-        try:
+        with _lent_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
             return (
-                rows.writeStream.outputMode("update")
+                rows.writeStream.queryName(f"{name} into {self.warehouse.root}")
+                .outputMode("update")
                 .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
                 .trigger(**trigger)
                 .foreachBatch(on_batch)
                 .start()
             )
+
+
+@contextmanager
+def _lent_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings just long enough for a starting stream to copy them."""
+    with _STARTING:
+        lent = fill_in_settings(spark, settings)
+        try:
+            yield
         finally:
             for key in lent:
                 spark.conf.unset(key)
