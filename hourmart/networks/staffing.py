@@ -73,10 +73,10 @@ def staffing_clusters(entries: DataFrame, versions: DataFrame, projects: DataFra
     booked = filled(entries, "entry_date").select(
         dates.quarter_start(), "project_id", "employee_id"
     )
-    members = known_work(booked.distinct(), versions, projects)
+    members = materialize(known_work(booked.distinct(), versions, projects))
     # Linking each member to one of the team connects it just as linking all pairs would.
     anchors = members.groupBy(*team).agg(F.min("employee_id").alias("neighbour"))
-    edges = join_summary(members, anchors, team, match_nulls=True).selectExpr(
+    edges = join_summary(members, anchors, team).selectExpr(
         "quarter_start", "employee_id AS node", "neighbour"
     )
 

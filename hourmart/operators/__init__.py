@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no source and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They read no source and publish no table."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hourmart.operators.joins import Join, filled, join_summary
 from hourmart.operators.staging import OPEN_ENDED
+from hourmart.storage.scratch import materialize
 
 ASSIGNMENT = ("department", "role", "team_code")
 
@@ -89,7 +90,8 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
         "first_day <= period_start AND period_start < end_day"
     )
     governed = latest_per(candidates, ["employee_id", "period_start", "period_end"], *columns)
-    return _attach_period(entries, governed, join_summary)
+    # Stored periods have a known size, which spares the entries a shuffle when they are few.
+    return _attach_period(entries, materialize(governed), join_summary)
 
 
 def spells(versions: DataFrame, attributes: Sequence[str]) -> DataFrame:

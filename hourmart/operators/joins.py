@@ -63,8 +63,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    *,
-    where: str | None = None,
+    **options,
 ) -> DataFrame:
     """`join_summary` for source rows, among which one row may be repeated any number of times.
 
@@ -74,7 +73,7 @@ def salted_join(
     """
     hot_keys = [] if _fits_a_broadcast(lookup) else _hot_key_hashes(rows, keys)
     if not hot_keys:
-        return join_summary(rows, lookup, keys, how, where=where)
+        return join_summary(rows, lookup, keys, how, **options)
     is_hot = F.xxhash64(*keys).isin(hot_keys)
     lanes = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # Unlike a random number, a task's id is the same when the task has to be run again.
@@ -83,7 +82,7 @@ def salted_join(
     in_all_lanes = lookup.withColumns(same_types).withColumn(
         "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )
-    return join_summary(in_one_lane, in_all_lanes, [*keys, "lane"], how, where=where).drop("lane")
+    return join_summary(in_one_lane, in_all_lanes, [*keys, "lane"], how, **options).drop("lane")
 
 
 def join_projects(

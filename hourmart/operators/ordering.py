@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero
-from hourmart.operators.joins import join_summary
+from hourmart.operators.joins import join_summary, salted_join
 from hourmart.storage.scratch import materialize
 
 # Values within about 3% of each other share a block when a position is searched for.
@@ -91,20 +91,21 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def values_at(
-    value_counts: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     value: str,
     positions: Mapping[str, Callable[[Column], Column]],
 ) -> DataFrame:
-    """Exact order statistics per group, from `count_values` of a non-null number.
+    """Exact order statistics per group of a non-null number, whose rows each stand for `copies`.
 
     `positions` maps each result column to a function from the group's size to a position, counted
     from 1 in ascending order. A histogram on a log scale finds the block that holds each position,
-    and only those blocks are put in order. The counts are read twice, so they are best stored.
+    and only the distinct values of those blocks are put in order. The rows are read twice, so they
+    should be stored.
     """
     number = F.col(value).cast("double")
     block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BLOCKS_PER_LOG_UNIT)
-    counts = value_counts.withColumn("block", block)
+    counts = rows.withColumn("block", block)
 
     def holds(position: Callable[[Column], Column], last: Column, size: str) -> Column:
         wanted = position(F.col("group_size"))
@@ -122,7 +123,7 @@ def values_at(
         )
     )
     needed = [holds(position, F.col("block_end"), "block_size") for position in positions.values()]
-    chosen = histogram.where(F.array_contains(F.array(*needed), True))
+    chosen = materialize(histogram.where(F.array_contains(F.array(*needed), True)))
 
     inside = Window.partitionBy(*keys, "block").orderBy(value)
     last_copy = F.col("block_end") - F.col("block_size") + F.sum("copies").over(inside)
@@ -131,7 +132,9 @@ def values_at(
         for name, position in positions.items()
     ]
     return (
-        join_summary(counts, chosen, [*keys, "block"], match_nulls=True)
+        salted_join(counts, chosen, [*keys, "block"], match_nulls=True)
+        .groupBy(*chosen.columns, value)
+        .agg(F.sum("copies").alias("copies"))
         .withColumn("last_copy", last_copy)
         .groupBy(*keys)
         .agg(*found)

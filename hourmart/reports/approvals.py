@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourmart.functions import dates
 from hourmart.functions.measures import entry_totals, or_zero, ratio, sum_hours
 from hourmart.operators.joins import distinct_entries, filled, join_projects, join_summary
-from hourmart.operators.ordering import count_values, values_at
+from hourmart.operators.ordering import values_at
 from hourmart.storage.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
@@ -38,17 +38,16 @@ def approval_lag(entries: DataFrame, projects: DataFrame) -> DataFrame:
     manager = ["project_manager_id"]
     lag = F.expr("CAST(approved_at - created_at AS decimal(18,6))")
     waits = distinct_entries(entries.where("approved_at >= created_at").withColumn("seconds", lag))
-    counts = materialize(count_values(join_projects(waits, projects, *manager), manager, "seconds"))
+    lags = materialize(join_projects(waits, projects, *manager).select(*manager, "seconds"))
 
-    seconds, copies = F.col("seconds").cast("double"), F.col("copies")
     is_slow = F.col("seconds") > APPROVAL_DEADLINE_HOURS * SECONDS_PER_HOUR
-    summary = counts.groupBy(*manager).agg(
-        F.sum(copies).alias("entries"),
-        (F.sum(seconds * copies) / F.sum(copies)).alias("mean"),
-        F.sum(F.when(is_slow, copies).otherwise(0)).alias("slow_entries"),
+    summary = lags.groupBy(*manager).agg(
+        F.count("*").alias("entries"),
+        F.avg(F.col("seconds").cast("double")).alias("mean"),
+        F.count_if(is_slow).alias("slow_entries"),
     )
     positions = {"median": lambda size: F.ceil(size / 2), "p90": lambda size: F.ceil(size * 9 / 10)}
-    quantiles = values_at(counts, manager, "seconds", positions)
+    quantiles = values_at(lags.withColumn("copies", F.lit(1)), manager, "seconds", positions)
     in_hours = [
         ratio(name, F.lit(SECONDS_PER_HOUR)).alias(f"{name}_lag_hours")
         for name in ("mean", *positions)

@@ -40,10 +40,16 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core on a single machine, where Spark's 200 are mostly overhead."""
+    """What suits a session without a cluster better than Spark's defaults; else nothing."""
     if not is_single_machine(spark):
         return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Keeps all cores busy on shuffles of a few megabytes.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Listing a table's month folders takes less time than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
 
 
 def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
