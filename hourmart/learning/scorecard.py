@@ -90,10 +90,11 @@ class Scorecard:
         # One neutral example of each outcome keeps the fit defined when an outcome never occurs.
         outcomes = examples.sparkSession.range(2, numPartitions=1)
         neutral = outcomes.selectExpr("int(id)", *["0D"] * len(names), "1L")
-        counted = materialize(examples.groupBy("label", *coarse).count().union(neutral))
+        counted = examples.groupBy("label", *coarse).count().union(neutral)
+        points = materialize(counted.hint("rebalance"))
 
         regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
-        fitted = regression.fit(counted.withColumn("features", array_to_vector(F.array(*names))))
+        fitted = regression.fit(points.withColumn("features", array_to_vector(F.array(*names))))
         return dict(zip([INTERCEPT, *names], [fitted.intercept, *map(float, fitted.coefficients)]))
 
 
