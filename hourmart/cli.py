@@ -6,6 +6,7 @@ the sources were refused.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -13,12 +14,12 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hourmart.catalog import QUERIES, Query
 from hourmart.functions.dates import month_range
 from hourmart.operators.snapshot import DEFAULT_SNAPSHOT_MONTH
 from hourmart.plans import ingest
 from hourmart.plans.build import SEVERITIES, build, read_build_sources
 from hourmart.quality.queries import quality_report
+from hourmart.registry import QUERIES, Query
 from hourmart.session import build_session
 from hourmart.sources.entry_files import read_entry_files
 from hourmart.storage.tables import Warehouse
@@ -59,6 +60,8 @@ PARSERS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hourmart").setLevel(logging.INFO)
     try:
         return arguments.command(build_session(), arguments)
     except (ValueError, FileNotFoundError, AnalysisException) as refusal:

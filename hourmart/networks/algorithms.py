@@ -59,12 +59,12 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each value of `keys` is a graph of its own, and a label is one of the component's nodes. An
     edge from a node to itself brings in a node that has no others.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
-    neighbour of lowest hash, which shrinks any graph, long chains too, by a constant factor a pass.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    nearby node of lowest hash, so each pass shrinks any graph, a chain too, by a constant factor.
     """
     edges, merges = materialize(edges), []
     while not merges or not edges.isEmpty():
-        merges.append(_merge_into_lowest_hash(edges, keys, seed=len(merges)))
+        merges.append(materialize(_merge_into_lowest_hash(edges, keys, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1], keys))
     return reduce(lambda later, earlier: _follow(earlier, later, keys), reversed(merges))
 
@@ -115,15 +115,15 @@ def _pass_on_seed(memberships: DataFrame, reached: DataFrame, via: str, to: str)
 
 
 def _merge_into_lowest_hash(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    def lot(node: str) -> str:
-        return f"xxhash64({seed}, {node})"
-
-    winner = f"if({lot('node')} < {lot('neighbour')}, node, neighbour) AS winner"
-    return (
-        edges.selectExpr(*keys, winner, "explode(array(node, neighbour)) AS node")
-        .groupBy(*keys, "node")
-        .agg(F.expr(f"min_by(winner, {lot('winner')}) AS component"))
+    """Each node with, as its `component`, the node of lowest hash at most two steps away."""
+    lowest = F.expr(f"min_by(component, xxhash64({seed}, component)) AS component")
+    ends = edges.select(*keys, F.array("node", "neighbour").alias("ends"))
+    near = ends.withColumn("node", F.explode("ends")).withColumn("via", F.explode("ends"))
+    one_step = near.withColumnRenamed("via", "component").groupBy(*keys, "node").agg(lowest)
+    offers = join_summary(
+        near, one_step.withColumnRenamed("node", "via"), [*keys, "via"], match_nulls=True
     )
+    return offers.groupBy(*keys, "node").agg(lowest)
 
 
 def _contract(edges: DataFrame, merge: DataFrame, keys: Sequence[str]) -> DataFrame:

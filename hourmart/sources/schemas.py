@@ -113,7 +113,6 @@ SNAPSHOT_SOURCES = ("projects", "timesheet_entries", "employees")
 STAR_SOURCES = ("src_timesheet_entries", "src_employees", "src_projects")
 
 ENTRY_COLUMNS = tuple(_ENTRY)
-PROJECT_COLUMNS = tuple(_PROJECT)
 
 
 def schema_of(table: str) -> str:

@@ -11,6 +11,7 @@ reader keeps the files it started with. Each table must have one writer at a tim
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from hourmart.storage.files import Folder, escape_pattern
 from hourmart.storage.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -187,6 +190,7 @@ class Table:
 
     def _publish(self, state: Manifest) -> None:
         self._manifests.create_text(f"{state.number:010}.json", json.dumps(asdict(state)))
+        logger.info("Published version %d of %s", state.number, self.path)
 
 
 class Warehouse:
@@ -209,10 +213,9 @@ class Warehouse:
         return table.read()
 
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
+def publish_view(name: str, rows: DataFrame) -> None:
     """Expose `rows` to the session's SQL under `name`, without storing them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from hourmart.catalog import defining_sql
 from hourmart.networks import algorithms, queries, staffing
+from hourmart.registry import defining_sql
 from hourmart.sources.staged import read_billed
 from tests.helpers import assert_matches_sql, assert_same_rows, duckdb_over
 

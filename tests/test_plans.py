@@ -6,11 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hourmart.catalog import QUERIES
 from hourmart.operators import joins
 from hourmart.operators.star import Star, attach_employee_version
 from hourmart.plans import marts, steps
 from hourmart.quality import queries as quality
+from hourmart.registry import QUERIES
 from hourmart.reports import queries as reports
 from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import STAR_SOURCES

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from hourmart.catalog import QUERIES, defining_sql
 from hourmart.plans.build import build_all_models
+from hourmart.registry import QUERIES, defining_sql
 from hourmart.reports import queries, workforce
 from tests import small_firm
 from tests.helpers import assert_matches_sql, duckdb_over

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hourmart.catalog import QUERIES, defining_sql
+from hourmart.registry import QUERIES, defining_sql
 from tests.helpers import assert_matches_sql
 
 STATED = sorted(name for name, query in QUERIES.items() if defining_sql(query))

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hourmart.catalog import defining_sql
+from hourmart.registry import defining_sql
 from hourmart.sources.readers import stream_source
 from hourmart.storage.files import Folder
 from hourmart.streaming import landing, queries

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hourmart.catalog import defining_sql
 from hourmart.functions.measures import as_doubles
 from hourmart.plans import ingest, marts, merges, refresh
 from hourmart.quality.queries import quality_report
+from hourmart.registry import defining_sql
 from hourmart.sources.entry_files import read_entry_files
 from hourmart.sources.readers import read_source
 from tests import messy_firm, small_firm
