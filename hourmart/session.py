@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and a way to overlap independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,12 +24,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LENDING = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("hourmart").config(map=chosen).getOrCreate()
-    fill_in_settings(spark, single_machine_settings(spark))
+    _fill_in_settings(spark, single_machine_settings(spark))
     return spark
 
 
@@ -52,12 +56,16 @@ def single_machine_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those `settings` that the session doesn't have yet, and return their keys."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give a session the `settings` that it lacks, for one brief call that reads them."""
+    with _LENDING:
+        lent = _fill_in_settings(spark, settings)
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 def run_concurrently(
@@ -70,3 +78,11 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those `settings` that the session doesn't have yet, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -7,10 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourmart.session import is_single_machine
+from hourmart.session import is_single_machine, lent_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this a cached result keeps every shuffle partition, however few rows it has.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -32,7 +35,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
+    with lent_settings(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -31,7 +31,8 @@ def land_entries(entries: DataFrame, sink: Sink) -> StreamingQuery:
         def append(name: str) -> None:
             table = sink.warehouse.table(LANDING_TABLES[name])
             if table.last_run_id() != run_id:
-                table.append(batch.where(destination == name), run_id)
+                # Rebalancing avoids one small file per partition of the stream's state.
+                table.append(batch.where(destination == name).hint("rebalance"), run_id)
 
         run_concurrently(batch.sparkSession, append, LANDING_TABLES)
 

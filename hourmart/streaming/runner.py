@@ -1,14 +1,12 @@
 """Starting a stream whose batches update published tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hourmart.session import fill_in_settings, single_machine_settings
+from hourmart.session import lent_settings, single_machine_settings
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import Warehouse, empty_frame
 
@@ -21,8 +19,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Sink:
@@ -58,7 +54,8 @@ class Sink:
                 store(condensed, f"{name}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _lent_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
+        # A starting stream copies the session's settings, so the session needn't keep these.
+        with lent_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
             return (
                 rows.writeStream.queryName(f"{name} into {self.warehouse.root}")
                 .outputMode("update")
@@ -67,15 +64,3 @@ class Sink:
                 .foreachBatch(on_batch)
                 .start()
             )
-
-
-@contextmanager
-def _lent_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings just long enough for a starting stream to copy them."""
-    with _STARTING:
-        lent = fill_in_settings(spark, settings)
-        try:
-            yield
-        finally:
-            for key in lent:
-                spark.conf.unset(key)
