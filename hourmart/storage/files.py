@@ -36,12 +36,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with all of its content at once. Never overwrites."""
         draft = self._hadoop_path(self.path, f"_draft-{uuid4().hex}")
         final = self._hadoop_path(self.path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
