@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 from hourmart.llm.compression_quality import fit_quality, score_quality
 from hourmart.llm.credentials import RULES, find_secrets
+from hourmart.llm.embedding_duplicates import group_similar_embeddings
 from hourmart.llm.labelled import is_held_out
 from hourmart.llm.main_text import extract_main_text
 from hourmart.llm.mixing import Marginal, topic_of, weigh_documents, word_count
+from hourmart.llm.near_duplicates import MinHash, group_near_duplicates
+from hourmart.llm.neighbours import nearest_neighbours
 from hourmart.llm.packing import Vocabulary, pack_documents
 from hourmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from hourmart.storage.scratch import materialize
+from hourmart.llm.warc.pages import archive_pages, list_archived_pages
+from hourmart.storage.scratch import materialize, scratch_path
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 MIXED_SHARE = 0.6
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -122,6 +128,32 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive the pages in `target`, by default a scratch folder, and list what it then holds."""
+    target = target or scratch_path(spark, "archive")
+    archive_pages(read_table(spark, source, "pages"), target)
+    return list_archived_pages(spark, target)
+
+
+def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
+    groups = group_near_duplicates(read_table(spark, source, "documents"), MinHash(words=4))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links and group of near copies within its label, and whether it is kept."""
+    groups = group_similar_embeddings(read_table(spark, source, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The nearest of all embeddings to each one whose id is divisible by `QUERY_EVERY`."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
