@@ -61,10 +61,13 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     revisit, that of the response whose page it `refers_to`.
     """
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id")
+
+    def records(kind: str, *columns: str) -> DataFrame:
+        is_of_kind = F.col("record_type") == kind
+        return read_warc(spark, path, "record_type", "headers", *columns, where=is_of_kind)
+
     responses = materialize(
-        read_warc(spark, path, "record_type", "record_id", "headers", "payload")
-        .where("record_type = 'response'")
-        .select(
+        records("response", "record_id", "payload").select(
             page_id,
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
@@ -72,10 +75,8 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
             "record_id",
         )
     )
-    revisits = (
-        read_warc(spark, path, "record_type", "refers_to", "headers")
-        .where("record_type = 'revisit'")
-        .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
+    revisits = records("revisit", "refers_to").select(
+        page_id, "record_type", F.col("refers_to").alias("record_id")
     )
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_summary(revisits, originals, ["record_id"], "left")

@@ -12,7 +12,8 @@ from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -47,16 +48,22 @@ BUFFER_BYTES = 1 << 18
 DRAFT_PREFIX = "_draft-"
 
 
-def read_warc(spark: SparkSession, path: str, *columns: str, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, *columns: str, where: Column | str = "true", **options
+) -> DataFrame:
     """The records of an archive, or of all archives below a folder, with `columns` or all.
 
     Spark doesn't tell a Python source which columns a query uses, so leave out `payload` and
-    `http_head` here to have no block decoded. The option `maxPartitionBytes` sizes the partitions.
-    Missing fields are null, and a damaged archive fails the job with its name.
+    `http_head` here to have no block decoded. What `where` says about header columns is pushed into
+    the scan. The option `maxPartitionBytes` sizes the partitions. Missing fields are null, and a
+    damaged archive fails the job with its name.
     """
     _register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns or COLUMNS)
-    return spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
+    scan = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(path)
+    # Spark 4.1 keeps the filters last pushed into a Python source for all later queries on the same
+    # DataFrame, which would lose rows. No filter passes one that it takes to be non-deterministic.
+    return scan.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, path: str, **options) -> None:
