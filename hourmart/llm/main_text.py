@@ -31,12 +31,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """A page's article, one block per line, with references decoded and white space collapsed.
 
     Each line's ratio of characters to tags is smoothed by a Gaussian of `sigma` lines, and the
-    smoothed ratios are clustered into sparse and dense. Text that the markup declares as a menu,
-    advert, comment or the like doesn't count. The elements around the dense lines are the content
-    regions; they are kept whole, so that headings and short paragraphs survive.
+    smoothed ratios are clustered into sparse and dense. Links don't count as characters, nor does
+    what the markup declares as a menu, advert, comment or the like. The elements around the dense
+    lines are the content regions; they are kept whole, so headings and short paragraphs survive.
     """
     lines = read_lines(html)
-    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
+    own_chars = np.array([len(line.text) - line.link_chars for line in lines]).clip(0)
+    ratios = own_chars / [max(line.tags, 1) for line in lines]
     if not ratios.any():
         return ""
     # The logarithm keeps one very long paragraph from forming the dense cluster by itself.
