@@ -30,9 +30,9 @@ ECHO_SHARE = 0.6
 
 
 class LabelledSentences(NamedTuple):
-    """Toxic sentences, each with its likeliest insult first, and the terms of the clean ones."""
+    """The likeliest insult of each toxic sentence, and the terms of the clean ones, with counts."""
 
-    toxic: list[Sentence]
+    witnesses: Counter[str]
     clean_terms: Counter[str]
 
 
@@ -67,29 +67,35 @@ def label_sentences(sample: Sample) -> LabelledSentences:
 
     Every sentence of a clean text is clean. A toxic text is mostly harmless too, so only its most
     suspect sentence is labelled toxic, along with any that chance cannot explain. A term is
-    suspect if a fragment of it is common in toxic texts and rare in clean ones.
+    suspect if it or a fragment of it is common in toxic texts and rare in clean ones.
     """
     toxic = _sentences_by_text(sample.subset(sample.labels).texts)
     clean = _sentences_by_text(sample.subset(~sample.labels).texts)
     clean_terms = Counter(term for text in clean for term in dict.fromkeys(chain(*text)))
     if not toxic or not clean:
-        return LabelledSentences([], clean_terms)
+        return LabelledSentences(Counter(), clean_terms)
     originals = list(_without_echoes(toxic))
-    in_toxic, in_clean = _fragment_counts(originals), _fragment_counts(clean)
+    toxic_terms, in_toxic = Counter(), Counter()
+    for terms in (set(chain(*text)) for text in originals):
+        toxic_terms.update(terms)
+        in_toxic.update(set(chain.from_iterable(map(_fragments, terms))))
+    in_clean = Counter(chain.from_iterable(map(_fragments, clean_terms)))
     clean_weight = max(1, len(originals) / len(clean))
-    beyond_chance = math.log(len(in_toxic) + 1) / math.log(1 + len(clean) / len(originals))
+    beyond_chance = math.log(len(in_toxic) + len(toxic_terms)) / math.log1p(len(clean) / len(originals))
+    odds = {each: count / (1 + clean_weight * in_clean[each]) for each, count in in_toxic.items()}
 
     @cache
     def suspicion(term: str) -> float:
-        odds = max(in_toxic[each] / (1 + clean_weight * in_clean[each]) for each in _fragments(term))
-        return odds / (1 + clean_terms[term])
+        by_fragment = max(odds.get(fragment, 0) for fragment in _fragments(term))
+        evidence = max(toxic_terms[term], (toxic_terms[term] + by_fragment) / 2)
+        return evidence / (1 + clean_weight * clean_terms[term])
 
-    labelled = []
-    for text in toxic:
-        ranked = [sorted(dict.fromkeys(each), key=suspicion, reverse=True) for each in text]
-        worst, *others = sorted(ranked, key=lambda terms: suspicion(terms[0]), reverse=True)
-        labelled += [worst, *(terms for terms in others if suspicion(terms[0]) >= beyond_chance)]
-    return LabelledSentences(labelled, clean_terms)
+    witnesses = Counter()
+    for text in originals:
+        suspects = (max(sentence, key=suspicion) for sentence in text)
+        worst, *others = sorted(suspects, key=suspicion, reverse=True)
+        witnesses.update([worst, *(term for term in others if suspicion(term) >= beyond_chance)])
+    return LabelledSentences(witnesses, clean_terms)
 
 
 def _sentences_by_text(texts: Sequence[str]) -> list[list[Sentence]]:
@@ -116,14 +122,6 @@ def _without_echoes(texts: list[list[Sentence]]) -> Iterator[list[Sentence]]:
             yield text
 
 
-def _fragment_counts(texts: list[list[Sentence]]) -> Counter[str]:
-    """The number of texts that hold each fragment."""
-    counts = Counter()
-    for text in texts:
-        counts.update({fragment for term in set(chain(*text)) for fragment in _fragments(term)})
-    return counts
-
-
 def _fragments(term: str) -> list[str]:
     marked = f" {term} "
     return [marked[at : at + FRAGMENT] for at in range(max(len(marked) - FRAGMENT, 0) + 1)]

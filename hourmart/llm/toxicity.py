@@ -1,8 +1,9 @@
 """Toxicity by a support vector machine over the subsequence string kernel.
 
 A sentence is as toxic as its worst term, and a document as its worst sentences, so an insult counts
-the same in a line and in a book. The machine is trained on labelled sentences as a multiple-instance
-SVM (Andrews et al., 2002) in the space of Nyström landmarks.
+the same in a line and in a book. The machine learns from labelled sentences in the space of Nyström
+landmarks: all terms of a clean sentence must fall on the clean side, and the most suspect term of a
+toxic one, its witness, on the other.
 """
 
 import random
@@ -21,14 +22,16 @@ from hourmart.llm.string_kernel import KernelExpansion, NystromMap
 from hourmart.llm.tasks import text_function
 from hourmart.llm.words import WordMemo, segment_maxima
 
-CALIBRATION_FOLDS = 3
 TRAINING_PASSES = 3
 # Each pass adds this many of the clean terms that the machine finds most toxic to its examples.
 HARD_TERMS_PER_PASS = 1500
-DISGUISES_PER_INSULT = 6
+DISGUISES_PER_INSULT = 4
+DISGUISE_WEIGHT = 0.001
 MAX_NEWTON_STEPS = 50
 # The margin of text that is plainly clean, and of no text at all.
 CLEAN_MARGIN = -1.0
+# A second insult is evidence too, while a second near miss is rare.
+NEXT_WORST_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class TermMachine:
 class ToxicityModel:
     """Maps texts to the probability that they are toxic. Without a machine that is always 0."""
 
-    def __init__(self, machine: TermMachine | None, calibration: Calibration):
+    def __init__(self, machine: TermMachine | None, calibration: Calibration | None):
         self._margins = machine and WordMemo(machine)
         self._calibration = calibration
 
@@ -63,9 +66,9 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_rows: int = 1500,
-    max_chars: int = 2_500_000,
+    max_chars: int = 4_000_000,
     landmarks: int = 512,
-    decay: float = 0.7,
+    decay: float = 0.5,
     cost: float = 10.0,
 ) -> ToxicityModel:
     """Learn from `documents` (`doc_id`, `text`) and `labels` (`doc_id`, `label`; 1 is toxic).
@@ -76,17 +79,13 @@ def fit_toxicity(
     labels have an example with words, the model finds nothing toxic.
     """
     sample = draw_sample(documents, labels, max_rows, max_chars)
-
-    def train(examples: Sample) -> TermMachine | None:
-        return train_machine(label_sentences(examples), landmarks, decay, cost)
-
-    machine = train(sample)
+    # Clean texts that the machine hasn't seen show the calibration how false alarms look.
+    set_aside = ~sample.labels & (sample.folds(2) == 0)
+    machine = train_machine(label_sentences(sample.subset(~set_aside)), landmarks, decay, cost)
     if machine is None:
-        return ToxicityModel(None, Calibration(np.zeros(1), 0.0))
-    # Margins on the training texts are too good to be true, so a second machine calibrates.
-    unseen = sample.folds(CALIBRATION_FOLDS) == 1
-    witness, judged = train(sample.subset(~unseen)) or machine, sample.subset(unseen)
-    evidence = _worst_margins(pa.array(judged.texts, pa.large_string()), WordMemo(witness))
+        return ToxicityModel(None, None)
+    judged = sample.subset(sample.labels | set_aside) if set_aside.any() else sample
+    evidence = _worst_margins(pa.array(judged.texts, pa.large_string()), WordMemo(machine))
     return ToxicityModel(machine, calibrate(evidence, judged))
 
 
@@ -109,43 +108,39 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def train_machine(
     sentences: LabelledSentences, landmarks: int, decay: float, cost: float
 ) -> TermMachine | None:
-    """Separate one term of every toxic sentence from all terms of the clean ones.
+    """Separate the witness of every toxic sentence from all terms of the clean ones.
 
-    Each pass refits the machine, lets it pick the worst term of each toxic sentence anew, and adds
-    the clean terms that it gets most wrong. Half the landmarks are insults, the rest such terms.
+    Each pass adds the clean terms that the machine gets most wrong, and refits it. Up to half the
+    landmarks are insults, and the rest are such terms.
     """
-    if not sentences.toxic or not sentences.clean_terms:
+    if not sentences.witnesses or not sentences.clean_terms:
         return None
     clean = list(sentences.clean_terms)
-    insults = Counter(sentence[0] for sentence in sentences.toxic)
+    insults = [term for term, _ in sentences.witnesses.most_common(landmarks // 2)]
+    toxic = _disguises(insults, sentences.witnesses) | dict(sentences.witnesses)
     hardest = random.Random(0).sample(clean, min(len(clean), HARD_TERMS_PER_PASS))
-    harmless = {}
-    for passes_left in reversed(range(TRAINING_PASSES)):
+    machine, harmless = None, {}
+    for _ in range(TRAINING_PASSES):
+        if machine:
+            ranking = np.argsort(-machine.expansion(clean), kind="stable")
+            hardest = [clean[at] for at in ranking[:HARD_TERMS_PER_PASS]]
         harmless |= {term: sentences.clean_terms[term] for term in hardest}
-        chosen = [term for term, _ in insults.most_common(landmarks // 2)]
-        space = NystromMap([*chosen, *hardest][:landmarks], decay)
-        toxic = _disguises(chosen) | dict(insults)
+        space = NystromMap([*insults, *hardest][:landmarks], decay)
         signs = np.repeat([1.0, -1.0], [len(toxic), len(harmless)])
         costs = cost * np.sqrt([*toxic.values(), *harmless.values()])
         direction, bias = _fit_svm(space.features([*toxic, *harmless]), signs, costs)
         machine = TermMachine(space.expansion(direction), bias)
-        if passes_left:
-            ranking = np.argsort(-machine.expansion(clean), kind="stable")
-            hardest = [clean[at] for at in ranking[:HARD_TERMS_PER_PASS]]
-            terms = sorted({term for sentence in sentences.toxic for term in sentence})
-            margins = dict(zip(terms, machine(terms)))
-            insults = Counter(max(sentence, key=margins.get) for sentence in sentences.toxic)
     return machine
 
 
-def _disguises(insults: Sequence[str]) -> dict[str, float]:
+def _disguises(insults: Sequence[str], counts: Counter[str]) -> dict[str, float]:
     """Lightly weighted examples of each insult with a letter doubled or inserted."""
     chance, disguised = random.Random(0), {}
     for insult in insults:
         for _ in range(DISGUISES_PER_INSULT):
             at = chance.randrange(len(insult))
             extra = chance.choice([insult[at], chance.choice(ascii_lowercase)])
-            disguised[insult[:at] + extra + insult[at:]] = 1 / DISGUISES_PER_INSULT
+            disguised[insult[:at] + extra + insult[at:]] = DISGUISE_WEIGHT * counts[insult]
     return disguised
 
 
@@ -174,4 +169,4 @@ def _worst_margins(texts: pa.Array, margins_of: WordMemo[float]) -> np.ndarray:
     peaks = np.flatnonzero(margins == np.repeat(worst, counts))
     margins[peaks[np.searchsorted(peaks, terms.offsets[:-1][counts > 0])]] = CLEAN_MARGIN
     next_worst = segment_maxima(margins, terms.offsets, CLEAN_MARGIN)
-    return (0.8 * worst + 0.2 * next_worst).astype(float)[:, None]
+    return (worst + NEXT_WORST_WEIGHT * next_worst).astype(float)[:, None]
