@@ -6,18 +6,17 @@ they come from a source.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.session import shuffle_partitions
 
 Join = Callable[..., DataFrame]
 
-# Hot keys are looked for in this share of the rows, where they must show up this often. Only so
-# many are salted; any others are left to adaptive execution.
-SAMPLED_SHARE = 0.001
-MIN_SIGHTINGS = 10
-MAX_SALTED_KEYS = 100
+# Keys are counted by slot of their hash, which bounds the counts however many keys there are.
+KEY_SLOTS = 1 << 16
+# A hot slot gets this many lanes for each average shuffle partition that its rows would fill.
+LANES_PER_PARTITION = 4
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -53,7 +52,7 @@ def join_summary(
     if where:
         conditions.append(f"({where})")
     if not match_nulls:
-        summary = filled(summary, *keys)
+        rows, summary = _without_unmatchable(rows, keys, how), filled(summary, *keys)
     joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
 
@@ -63,26 +62,30 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    **options,
+    *,
+    match_nulls: bool = False,
+    where: str | None = None,
 ) -> DataFrame:
     """`join_summary` for source rows, among which one row may be repeated any number of times.
 
-    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. Unless
-    `lookup` is small enough to be broadcast, hot keys are therefore found in a sample and spread
-    over lanes, each with its own copy of their lookup rows. The sample never affects the result.
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. Every hot
+    key is therefore spread over lanes, each with its own copy of the key's lookup rows. The plan
+    finds those keys itself, by a subquery over the key columns.
     """
-    hot_keys = [] if _fits_a_broadcast(lookup) else _hot_key_hashes(rows, keys)
-    if not hot_keys:
-        return join_summary(rows, lookup, keys, how, **options)
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
-    lanes = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    if not match_nulls:
+        rows = _without_unmatchable(rows, keys, how)
+    lanes = _lanes(rows, keys)
     # Unlike a random number, a task's id is the same when the task has to be run again.
     in_one_lane = rows.withColumn("lane", F.spark_partition_id() % lanes)
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    in_all_lanes = lookup.withColumns(same_types).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    in_all_lanes = (
+        lookup.withColumns(same_types)
+        .withColumn("lane", lanes)
+        .withColumn("lane", F.expr("explode(sequence(0, lane - 1))"))
     )
-    return join_summary(in_one_lane, in_all_lanes, [*keys, "lane"], how, **options).drop("lane")
+    return join_summary(
+        in_one_lane, in_all_lanes, [*keys, "lane"], how, match_nulls=match_nulls, where=where
+    ).drop("lane")
 
 
 def join_projects(
@@ -108,17 +111,21 @@ def absent_from(
     return join(rows, other.select(key).distinct(), [key], "left_anti")
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within its limit for broadcasting."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _without_unmatchable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Drop at the scan the rows with null keys that the join would drop after the shuffle."""
+    return filled(rows, *keys) if how in ("inner", "left_semi") else rows
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys that alone hold more rows than an average shuffle partition."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
-    # The rollup's total, under the null key, sorts first.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    (_, total), *heaviest = counts.take(MAX_SALTED_KEYS + 1) or [(None, 0)]
-    threshold = max(total / shuffle_partitions(rows.sparkSession), MIN_SIGHTINGS)
-    return [key for key, sightings in heaviest if sightings > threshold]
+def _lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A key's number of lanes: one, unless its slot has more rows than an average partition."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    slot = F.expr(f"pmod(xxhash64({', '.join(keys)}), {KEY_SLOTS})")
+    census = (
+        rows.groupBy(slot.alias("slot"))
+        .count()
+        .selectExpr("collect_list(struct(slot, count)) AS slots", "sum(count) AS total")
+    )
+    hot = f"filter(slots, s -> s.count * {partitions} > total)"
+    needed = f"least(ceil({LANES_PER_PARTITION * partitions} * s.count / total), s.count)"
+    by_slot = census.selectExpr(f"map_from_entries(transform({hot}, s -> (s.slot, {needed})))")
+    return F.coalesce(F.try_element_at(by_slot.scalar(), slot), F.lit(1))
