@@ -11,63 +11,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmart.functions import dates
-from hourmart.functions.measures import entry_totals, or_zero
+from hourmart.functions.measures import entry_totals, or_zero, ratio, sum_hours
 from hourmart.operators.joins import filled, join_projects, join_summary
+from hourmart.storage.scratch import materialize
 
 RECENT_DAYS = 14
 
-# Larger entries are typing errors as a rule, and count only this much towards the pace.
-MAX_PLAUSIBLE_HOURS = 12
-
 # Edges of the bands of days until the planned end, and of days since the last work.
 DAYS_LEFT_BANDS = (-90, -30, 0, 10, 20, 30, 45, 90)
 IDLE_DAYS_BANDS = (4, 8, 15)
 
-# The kept share of the pace is learned in these steps, up to this size, from this many examples.
-FACTOR_STEP = 0.02
-MAX_FACTOR = 4
-MIN_EXAMPLES = 5
+# The kept share of the pace is learned in steps of this size on a logarithmic scale.
+FACTOR_STEP = 0.01
 
 _SITUATION = ("days_left_band", "idle_band")
 
 
 def forecast_hours(
-    entries: DataFrame, projects: DataFrame, first_target: date, last_target: date
+    entries: DataFrame,
+    projects: DataFrame,
+    first_target: date,
+    last_target: date,
+    prior_examples: float = 2.0,
 ) -> DataFrame:
     """For each target month, predict the hours of every project that had work the month before.
 
     Each prediction uses only entries from before its month. All months but the last are a
-    backtest and show their `actual_hours`.
+    backtest and show their `actual_hours`. A situation's factor is drawn towards that of all
+    situations, and that one towards 1, as if by so many `prior_examples`.
     """
+
+    def shrunk(learned: str, prior: Column) -> Column:
+        examples = or_zero(f"{learned}.examples")
+        evidence = examples * or_zero(f"{learned}.factor")
+        return (evidence + prior_examples * prior) / (examples + prior_examples)
+
     target = F.col("target_month")
-    steps = _monthly_steps(entries.where(F.col("entry_date") < last_target), projects)
-    factors = _learn_factors(steps, first_target, last_target)
-    return join_summary(
-        steps.where(target >= first_target),
-        factors,
-        ["target_month", *_SITUATION],
-        "left",
-        match_nulls=True,
-    ).select(
+    steps = materialize(_monthly_steps(entries.where(F.col("entry_date") < last_target), projects))
+    forecasts = steps.where(target >= first_target)
+    for name, situation in ("own", _SITUATION), ("overall", ()):
+        keys = ["target_month", *situation]
+        factors = _learn_factors(steps, keys, first_target, last_target)
+        learned = factors.select(*keys, F.struct("factor", "examples").alias(name))
+        forecasts = join_summary(forecasts, learned, keys, "left", match_nulls=True)
+    factor = shrunk("own", shrunk("overall", F.lit(1.0)))
+    return forecasts.select(
         "project_id",
         "target_month",
         "previous_hours",
         F.when(target < last_target, F.col("next_hours")).alias("actual_hours"),
-        (F.col("paced_hours") * F.coalesce("factor", F.lit(1.0))).alias("predicted_hours"),
+        F.greatest(F.col("paced_hours") * factor, F.lit(0.0)).alias("predicted_hours"),
     )
 
 
 def _monthly_steps(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """Each project's situation at the end of every month with work, and the hours that followed."""
-    plausible = F.expr(f"least(greatest(double(hours), 0), {MAX_PLAUSIBLE_HOURS})")
-    is_recent = F.datediff(F.last_day("entry_date"), "entry_date") < RECENT_DAYS
+    is_recent = f"datediff(last_day(entry_date), entry_date) < {RECENT_DAYS}"
     months = (
         filled(entries, "project_id")
         .groupBy("project_id", dates.report_month())
         .agg(
             *entry_totals("total_hours"),
-            F.sum(plausible).alias("month_hours"),
-            F.sum(F.when(is_recent, plausible).otherwise(0)).alias("recent_hours"),
+            or_zero(sum_hours(is_recent)).alias("recent_hours"),
             F.min("entry_date").alias("first_day"),
             F.max("entry_date").alias("last_day"),
         )
@@ -76,9 +81,9 @@ def _monthly_steps(entries: DataFrame, projects: DataFrame) -> DataFrame:
 
     def pace(hours: str, since: Column) -> Column:
         running_since = F.greatest(since, F.least("start_date", "first_day"))
-        return F.col(hours) / F.greatest(dates.weekdays_between(running_since, month_end), F.lit(1))
+        return ratio(hours, F.greatest(dates.weekdays_between(running_since, month_end), F.lit(1)))
 
-    monthly_pace = pace("month_hours", F.col("report_month"))
+    monthly_pace = pace("total_hours", F.col("report_month"))
     recent_pace = pace("recent_hours", F.date_sub(target, RECENT_DAYS))
     workdays = dates.weekdays_between(target, F.last_day(target))
     in_time = Window.partitionBy("project_id").orderBy(dates.month_number("report_month"))
@@ -93,30 +98,31 @@ def _monthly_steps(entries: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def _learn_factors(steps: DataFrame, first_target: date, last_target: date) -> DataFrame:
-    """Per target month and situation, the `factor` with the least absolute error in earlier months.
+def _learn_factors(
+    steps: DataFrame, keys: list[str], first_target: date, last_target: date
+) -> DataFrame:
+    """Per value of `keys`, the `factor` with the least absolute error in earlier months.
 
     That is the median of actual over paced hours, weighted by paced hours.
     """
-    kept = F.expr(f"least(greatest(next_hours / paced_hours, 0), {MAX_FACTOR})")
-    factor = (F.rint(kept / FACTOR_STEP) * FACTOR_STEP).alias("factor")
+    kept = ratio("next_hours", "paced_hours")
+    factor = F.sinh(F.rint(F.asinh(kept) / FACTOR_STEP) * FACTOR_STEP).alias("factor")
     later_targets = dates.months_spanned(
         F.greatest(F.add_months("target_month", 1), F.lit(first_target)), F.lit(last_target)
     )
-    group = Window.partitionBy("target_month", *_SITUATION)
+    group = Window.partitionBy(*keys)
     share_so_far = F.sum("weight").over(group.orderBy("factor")) / F.sum("weight").over(group)
     return (
         steps.where("paced_hours > 0")
         .withColumn("target_month", F.explode(later_targets))
-        .groupBy("target_month", *_SITUATION, factor)
+        .groupBy(*keys, factor)
         .agg(F.sum("paced_hours").alias("weight"), F.count("*").alias("examples"))
         .withColumn("share", share_so_far)
-        .groupBy("target_month", *_SITUATION)
+        .groupBy(*keys)
         .agg(
             F.expr("min(factor) FILTER (WHERE share >= 0.5) AS factor"),
             F.sum("examples").alias("examples"),
         )
-        .where(F.col("examples") >= MIN_EXAMPLES)
     )
 
 
