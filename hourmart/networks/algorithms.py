@@ -7,13 +7,14 @@ survive lost executors.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero
-from hourmart.operators.joins import join_summary
-from hourmart.storage.scratch import materialize
+from hourmart.operators.joins import filled, join_summary
+from hourmart.storage.scratch import materialize, scratch_path
 
 # PageRank's scores are stored after this many iterations. Those in between share one edge shuffle.
 ITERATIONS_PER_PLAN = 5
@@ -99,15 +100,23 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     `memberships` has (`node`, `group`) and `seeds` has `node`. Every node that can be reached gets
     its `hops` from the nearest seeds and the lowest of them as `seed`.
+
+    A group is crossed once and then dropped, so each hop reads fewer memberships than the last.
     """
-    levels = [materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed"))]
-    while not levels[-1].isEmpty():
-        groups = _pass_on_seed(memberships, levels[-1], "node", "group")
-        reached = _pass_on_seed(memberships, groups, "group", "node")
-        # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        fresh = reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        levels.append(materialize(fresh.select("node", F.lit(len(levels)).alias("hops"), "seed")))
-    return reduce(DataFrame.union, levels)
+    spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession, "levels")
+    level = seeds.selectExpr("node", "0 AS hops", "node AS seed")
+    reader = spark.read.schema(level.schema).option("recursiveFileLookup", True)
+    for hops in count():
+        level.write.parquet(f"{folder}/{hops}")
+        level = reader.parquet(f"{folder}/{hops}")
+        if level.isEmpty():
+            return reader.parquet(folder)
+        groups = _pass_on_seed(memberships, level, "node", "group")
+        marked = materialize(join_summary(memberships, groups, ["group"], "left"))
+        memberships = marked.where("seed IS NULL").drop("seed")
+        reached = filled(marked, "seed").groupBy("node").agg(F.min("seed").alias("seed"))
+        fresh = reached.join(level, "node", "left_anti")
+        level = fresh.select("node", F.lit(hops + 1).alias("hops"), "seed")
 
 
 def _pass_on_seed(memberships: DataFrame, reached: DataFrame, via: str, to: str) -> DataFrame:

@@ -15,6 +15,9 @@ from hourmart.storage.scratch import materialize
 
 ASSIGNMENT = ("department", "role", "team_code")
 
+# Blocks of 1, 2, 4, ... days, up to a size that spans the whole calendar.
+_LEVELS = "explode(sequence(0, 22)) AS level"
+
 _IN_PERIOD = "period_start <= entry_date AND entry_date < period_end"
 
 
@@ -77,7 +80,9 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
     """Add `columns` of the one version that governs each entry's day, or nulls without one.
 
     Among overlapping versions the latest governs. Overlaps are resolved on the history's side, so
-    entries are neither repeated nor regrouped.
+    entries are neither repeated nor regrouped. Each version claims a few aligned blocks of days
+    that make up its validity, and each period looks up the blocks around it. So versions are never
+    paired with periods, and even one employee's work is spread over all tasks.
     """
     covering = _covering_versions(versions)
     timeline = Window.partitionBy("employee_id").orderBy("period_start")
@@ -86,9 +91,17 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
         .distinct()
         .withColumn("period_end", F.lead("period_start").over(timeline))
     )
-    candidates = periods.join(covering, "employee_id").where(
-        "first_day <= period_start AND period_start < end_day"
+    block = ["employee_id", "level", "block"]
+    first = "-shiftright(-unix_date(first_day), level)"
+    last = "shiftright(unix_date(end_day), level) - 1"
+    claims = covering.selectExpr("*", _LEVELS).selectExpr(
+        "*", f"explode(if({first} <= {last}, array({first}, {last}), NULL)) AS block"
+    )
+    winners = latest_per(claims, block, *{*columns, "valid_from", "employee_version_id"})
+    around = periods.selectExpr("*", _LEVELS).selectExpr(
+        "*", "shiftright(unix_date(period_start), level) AS block"
     )
+    candidates = join_summary(around, winners, block)
     governed = latest_per(candidates, ["employee_id", "period_start", "period_end"], *columns)
     # Stored periods have a known size, which spares the entries a shuffle when they are few.
     return _attach_period(entries, materialize(governed), join_summary)
