@@ -1,4 +1,3 @@
-SELECT DISTINCT employee_id, entry_date,
-    (sum(hours) OVER (PARTITION BY employee_id, entry_date))::DOUBLE AS total_daily_hours
+SELECT employee_id, entry_date, sum(hours)::DOUBLE AS total_daily_hours
 FROM src_timesheet_entries WHERE is_approved
-QUALIFY total_daily_hours > 24
+GROUP BY ALL HAVING sum(hours) > 24

@@ -1,12 +1,14 @@
 """The checks that the build's models must pass."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourmart.quality.checks import check_daily_hours, check_unique, missing_parents
+from hourmart.operators.joins import filled
+from hourmart.quality.checks import check_daily_hours
 
 # Columns that must be both unique and filled.
 PRIMARY_KEYS = {
@@ -72,34 +74,59 @@ def checks_of(models: Collection[str]) -> list[Check]:
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check with its number of `failures` and whether it `passed`.
 
-    All checks form one plan, in which a model's 'not_null' checks share a single scan.
+    All checks form one plan. A model's 'not_null' checks share the scan of its key's 'unique'
+    check, and its relationships share another.
     """
-    counts = [_count_failures(models, check) for check in checks if check.name != "not_null"]
+    counts = []
     for model in dict.fromkeys(check.model for check in checks):
-        required = [c.column for c in checks if (c.model, c.name) == (model, "not_null")]
-        if required:
-            counts.append(_count_nulls(models[model], model, required))
+        own = [check for check in checks if check.model == model]
+        for failures in _count_failures(models, models[model], own):
+            counts.append(failures.selectExpr(f"'{model}'", "*"))
     report = reduce(DataFrame.union, counts).toDF("model", "check_name", "column_name", "failures")
     return report.selectExpr("*", "failures = 0 AS passed")
 
 
-def _count_nulls(rows: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
-    nulls = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in columns)
-    counted = rows.selectExpr(f"map({nulls}) AS nulls")
-    return counted.selectExpr(f"'{model}'", "'not_null'", "explode(nulls)")
-
-
-def _count_failures(models: Mapping[str, DataFrame], check: Check) -> DataFrame:
-    rows, failures = models[check.model], "count(*)"
-    if check.name == "unique":
-        violations = check_unique(rows, check.column)
-    elif check.name == "daily_hours":
-        violations = check_daily_hours(rows)
-    elif check.name == "relationships":
-        violations = missing_parents(rows, check.column, models[check.parent], check.column)
-        failures = "coalesce(sum(child_rows), 0)"
-    else:
-        raise ValueError(f"Unknown kind of check: {check.name!r}")
-    return violations.selectExpr(
-        f"'{check.model}'", f"'{check.name}'", f"'{check.column}'", failures
+def _count_failures(
+    models: Mapping[str, DataFrame], rows: DataFrame, checks: Sequence[Check]
+) -> Iterator[DataFrame]:
+    """The kind, column and failures of each of one model's checks."""
+    by_kind = {kind: [] for kind in ("unique", "not_null", "relationships", "daily_hours")}
+    for check in checks:
+        if check.name not in by_kind:
+            raise ValueError(f"Unknown kind of check: {check.name!r}")
+        by_kind[check.name].append(check)
+
+    nulls = {check: f"count_if({check.column} IS NULL)" for check in by_kind["not_null"]}
+    for key in by_kind["unique"]:
+        per_value = [F.expr(f"{count} AS null_{check.column}") for check, count in nulls.items()]
+        values = rows.groupBy(key.column).agg(F.count("*").alias("occurrences"), *per_value)
+        repeats = {key: f"count_if({key.column} IS NOT NULL AND occurrences > 1)"}
+        yield _totals(values, repeats | {check: f"sum(null_{check.column})" for check in nulls})
+        nulls = {}
+    if nulls:
+        yield _totals(rows, nulls)
+    if by_kind["relationships"]:
+        yield _count_orphans(models, rows, by_kind["relationships"])
+    for check in by_kind["daily_hours"]:
+        yield _totals(check_daily_hours(rows), {check: "count(*)"})
+
+
+def _count_orphans(
+    models: Mapping[str, DataFrame], rows: DataFrame, checks: Sequence[Check]
+) -> DataFrame:
+    """Group the uses of all foreign keys together with their parents' keys, in one shuffle."""
+    pairs = ", ".join(f"{place}, {check.column}" for place, check in enumerate(checks))
+    mentions = [rows.selectExpr(f"stack({len(checks)}, {pairs}) AS (place, value)", "1 AS uses")]
+    for place, check in enumerate(checks):
+        mentions.append(models[check.parent].selectExpr(str(place), check.column, "0"))
+    values = filled(reduce(DataFrame.union, mentions), "value").groupBy("place", "value")
+    return _totals(
+        values.agg(F.expr("sum(uses) * min(uses) AS orphans")),
+        {check: f"sum(orphans) FILTER (WHERE place = {at})" for at, check in enumerate(checks)},
     )
+
+
+def _totals(rows: DataFrame, failures: Mapping[Check, str]) -> DataFrame:
+    """One row per check, from the SQL aggregate over `rows` that counts its failures."""
+    each = [f"('{c.name}', '{c.column}', coalesce({total}, 0))" for c, total in failures.items()]
+    return rows.selectExpr(f"array({', '.join(each)}) AS counts").selectExpr("inline(counts)")
