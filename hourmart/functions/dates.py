@@ -1,5 +1,6 @@
 """Month codes and calendar arithmetic. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -48,6 +49,12 @@ def report_month(day: Column | str = "entry_date") -> Column:
     return F.trunc(day, "month").alias("report_month")
 
 
+def in_months(starts: Iterable[date | str], day: str = "entry_date") -> Column:
+    """Whether the day lies in a month with one of these `starts`, as ranges that reach the scan."""
+    ranges = [f"{day} BETWEEN DATE '{start}' AND last_day(DATE '{start}')" for start in starts]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def quarter_start(day: Column | str = "entry_date") -> Column:
     return F.trunc(day, "quarter").alias("quarter_start")
 

@@ -101,7 +101,10 @@ def as_doubles(rows: DataFrame) -> DataFrame:
 
 
 def _hundredths(column: str) -> str:
-    return f"bigint(rint(double({column}) * 100))"
+    """Refuses a type with more decimals. Spark settles that test when it plans the query."""
+    is_exact = f"typeof({column}) RLIKE 'int$|,[012][)]$'"
+    refusal = f"raise_error('{column} must be an exact number with at most two decimals')"
+    return f"if({is_exact}, bigint(rint(double({column}) * 100)), {refusal})"
 
 
 def _column(value: Column | str) -> Column:

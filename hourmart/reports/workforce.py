@@ -34,7 +34,10 @@ def utilization(
         .withColumn("capacity_hours", (workdays * HOURS_PER_WORKDAY).cast("double"))
         .where("capacity_hours > 0")
     )
-    booked = entries.groupBy("employee_id", dates.report_month()).agg(
+    period_start, period_end = first_day.replace(day=1), F.last_day(F.lit(last_day))
+    whole_months = F.col("entry_date").between(period_start, period_end)
+    in_period = entries.where(whole_months)
+    booked = in_period.groupBy("employee_id", dates.report_month()).agg(
         *entry_totals("total_hours", "billable_hours")
     )
     return capacity.join(booked, ["employee_id", "report_month"], "left").select(
@@ -140,7 +143,8 @@ def missing_weeks(
     mondays = F.sequence(first_monday, last_monday, F.expr("INTERVAL 7 DAYS"))
     due_weeks = F.explode(F.when(first_monday <= last_monday, mondays)).alias("week_start")
     due = _employed_within(versions, first_day, last_day).select("employee_id", due_weeks)
-    booked = src_entries.select("employee_id", dates.week_start()).distinct()
+    in_period = src_entries.where(F.col("entry_date").between(first_day, last_day))
+    booked = in_period.select("employee_id", dates.week_start()).distinct()
     in_time = Window.partitionBy("employee_id").orderBy("week_start")
     continues = F.datediff("week_start", F.lag("week_start").over(in_time)).eqNullSafe(7)
     silent_days = F.datediff("week_start", F.max("silence_start").over(in_time))

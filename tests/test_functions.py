@@ -5,6 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hourmart.functions import dates, measures
@@ -65,3 +66,9 @@ def test_month_range_crosses_years():
     assert dates.month_range(202311, 202402) == [202311, 202312, 202401, 202402]
     with pytest.raises(ValueError, match="after"):
         dates.month_range(202402, 202311)
+
+
+@pytest.mark.parametrize("hours", ["0.125", "double(1)"])
+def test_sums_refuse_hours_that_they_would_round(spark, hours):
+    with pytest.raises(PySparkException, match="at most two decimals"):
+        spark.range(8).selectExpr(f"{hours} AS hours").agg(measures.sum_hours()).first()
