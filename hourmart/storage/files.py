@@ -19,14 +19,19 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's path in a form that means the same in every session."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's children, without hidden ones."""
         return [child.getPath().getName() for child in self._children()]
 
-    def last_name(self) -> str | None:
-        """The last of `names`, without fetching the others."""
-        children = self._children()
-        return children[len(children) - 1].getPath().getName() if children else None
+    def file_sizes(self) -> list[int]:
+        return [child.getLen() for child in self._children()]
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self.path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self.path, name))

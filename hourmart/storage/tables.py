@@ -12,7 +12,9 @@ reader keeps the files it started with. Each table must have one writer at a tim
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -22,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourmart.storage.catalog import NULL_PARTITION, point_view
 from hourmart.storage.files import Folder, escape_pattern
 from hourmart.storage.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
-# The folder name that Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_BYTES = 128 << 20
+LOADS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,8 @@ class Manifest:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     run_id: str | None = None
+    view: str | None = None
+    published_at: str = ""
 
 
 class Table:
@@ -66,6 +71,7 @@ class Table:
         self._format = file_format
         self._data = f"{path}/data"
         self._manifests = Folder(spark, f"{path}/manifests")
+        self._last_seen = Manifest()
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -73,6 +79,10 @@ class Table:
     def last_run_id(self) -> str | None:
         return self._current().run_id
 
+    def published_at(self) -> str:
+        """The time of the last publication in ISO form, which is empty before the first."""
+        return self._current().published_at
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [f"{self._data}/{folder}" for folder in self._published().folders]
@@ -114,9 +124,11 @@ class Table:
         yield self._scan(state)
         self._publish(state)
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Add rows to a table without partitions."""
-        self._amend(rows, None, set(), run_id)
+    def append(
+        self, rows: DataFrame, run_id: str | None = None, partition_by: str | None = None
+    ) -> None:
+        """Add rows, leaving all others untouched."""
+        self._amend(rows, partition_by, None, run_id)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Iterable, run_id: str | None = None
@@ -127,10 +139,49 @@ class Table:
         """
         self._amend(rows, column, _partition_names(column, values), run_id)
 
-    def compact(self) -> None:
-        """Rewrite the rows of many small loads as one load of well-sized files."""
+    def expose(self, view: str) -> None:
+        """Show the rows under a lasting catalog name, which later publications keep current."""
+        self._publish(replace(self._successor(), view=view))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions that have more files than their size needs, and no others."""
+        if file_bytes < 1:
+            raise ValueError("The file size must be positive")
+        state, mark = self._successor(), f"compacted{file_bytes}"
+        needed, crowded = {}, []
+        for partition, folders in _grouped(state.folders, _partition_of).items():
+            # Rows shrink when merged, which must not count as a reason to merge them again.
+            if list(map(_mark_of, folders)) == [mark]:
+                continue
+            sizes = [size for folder in folders for size in self._folder(folder).file_sizes()]
+            if len(sizes) > (files := math.ceil(sum(sizes) / file_bytes)):
+                needed[partition.partition("=")[2]] = files
+                crowded += folders
+        if crowded:
+            rows = self._scan(replace(state, folders=crowded))
+            self._rewrite(state, crowded, _deal_to_files(rows, state.partition_by, needed), mark)
+
+    def merge_loads(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep a table that is appended to for ever from piling up folders.
+
+        Once a partition has `LOADS_PER_MERGE` loads that were merged equally often, `combine` turns
+        their rows into one load. A row is thus rewritten only a logarithmic number of times.
+        """
+        state = self._successor()
+        for mark, peers in _grouped(state.folders, _mark_of).items():
+            piles = _grouped(peers, _partition_of).values()
+            if crowded := [each for pile in piles if len(pile) >= LOADS_PER_MERGE for each in pile]:
+                rows = combine(self._scan(replace(state, folders=crowded)))
+                self._rewrite(state, crowded, rows, f"{mark}m")
+                return self.merge_loads(combine)
+
+    def _rewrite(self, state: Manifest, folders: list[str], rows: DataFrame, mark: str) -> None:
+        kept = sorted(set(state.folders) - set(folders))
+        self._publish(replace(state, folders=kept + self._save(rows, state.partition_by, mark)))
+
+    def _successor(self) -> Manifest:
         current = self._published()
-        self.replace(self._scan(current).hint("rebalance"), current.partition_by, current.run_id)
+        return replace(current, number=current.number + 1)
 
     def _stage(self, rows: DataFrame, partition_by: str | None, run_id: str | None) -> Manifest:
         number = self._current().number + 1
@@ -138,7 +189,11 @@ class Table:
         return Manifest(number, rows.schema.jsonValue(), partition_by, folders, run_id)
 
     def _amend(
-        self, rows: DataFrame, partition_by: str | None, replaced: set[str], run_id: str | None
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        replaced: set[str] | None,
+        run_id: str | None,
     ) -> None:
         current = self._current()
         if current.number:
@@ -146,28 +201,31 @@ class Table:
             offered = (rows.schema.simpleString(), partition_by)
             if offered != stored:
                 raise ValueError(f"{self.path} is laid out as {stored}, not as {offered}")
-        written = self._write(rows, partition_by)
-        strays = {_partition_of(folder) for folder in written} - replaced
-        if partition_by and strays:
-            raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
+        written, kept = self._write(rows, partition_by), current.folders
+        if replaced is not None:
+            if strays := {_partition_of(folder) for folder in written} - replaced:
+                raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
+            kept = [folder for folder in kept if _partition_of(folder) not in replaced]
         schema = rows.schema.jsonValue()
         self._publish(Manifest(current.number + 1, schema, partition_by, kept + written, run_id))
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        load = f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        path = f"{self._data}/{load}"
-        if not partition_by:
-            rows.write.save(path, self._format.name, **self._format.options)
-            return [load]
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        rows.hint("rebalance", partition_by).write.save(
-            path, self._format.name, partitionBy=partition_by, **self._format.options
-        )
-        return self._partition_folders(load)
+        balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+        return self._save(balanced, partition_by)
+
+    def _save(self, rows: DataFrame, partition_by: str | None, mark: str = "") -> list[str]:
+        load = f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        load += f"_{mark}" if mark else ""
+        writer = rows.write.format(self._format.name).options(**self._format.options)
+        writer.save(f"{self._data}/{load}", partitionBy=partition_by)
+        return self._partition_folders(load) if partition_by else [load]
 
     def _partition_folders(self, load: str) -> list[str]:
-        return [f"{load}/{name}" for name in Folder(self.spark, f"{self._data}/{load}").names()]
+        return [f"{load}/{name}" for name in self._folder(load).names()]
+
+    def _folder(self, folder: str) -> Folder:
+        return Folder(self.spark, f"{self._data}/{folder}")
 
     def _scan(self, state: Manifest) -> DataFrame:
         schema = StructType.fromJson(state.schema)
@@ -179,8 +237,17 @@ class Table:
         ).select(*schema.names)
 
     def _current(self) -> Manifest:
-        latest = self._manifests.last_name()
-        return Manifest(**json.loads(self._manifests.read_text(latest))) if latest else Manifest()
+        """Manifests are numbered without gaps, so the last is found without listing them."""
+        last, step = self._last_seen.number, 1
+        while self._manifests.has(_manifest_name(last + step)):
+            last, step = last + step, step * 2
+        while step := step // 2:
+            if self._manifests.has(_manifest_name(last + step)):
+                last += step
+        if last != self._last_seen.number:
+            stored = json.loads(self._manifests.read_text(_manifest_name(last)))
+            self._last_seen = Manifest(**stored)
+        return self._last_seen
 
     def _published(self) -> Manifest:
         current = self._current()
@@ -189,7 +256,13 @@ class Table:
         return current
 
     def _publish(self, state: Manifest) -> None:
-        self._manifests.create_text(f"{state.number:010}.json", json.dumps(asdict(state)))
+        now = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+        state = replace(state, view=state.view or self._last_seen.view, published_at=now)
+        self._manifests.create_text(_manifest_name(state.number), json.dumps(asdict(state)))
+        self._last_seen = state
+        if state.view:
+            schema = StructType.fromJson(state.schema)
+            point_view(self.spark, state.view, schema, self._data, state.folders)
         logger.info("Published version %d of %s", state.number, self.path)
 
 
@@ -235,3 +308,32 @@ def _partition_names(column: str, values: Iterable) -> set[str]:
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _mark_of(folder: str) -> str:
+    """What the name of a folder's load tells about the merges that it came from."""
+    return folder.partition("/")[0].partition("_")[2]
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _grouped(folders: list[str], key: Callable[[str], str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[key(folder)].append(folder)
+    return groups
+
+
+def _deal_to_files(rows: DataFrame, partition_by: str | None, files: dict[str, int]) -> DataFrame:
+    """Spread the rows of each partition value over at most its number of `files`."""
+    if not partition_by:
+        return rows.repartition(sum(files.values()))
+    by_value = ", ".join(f"'{value}', {count}" for value, count in files.items())
+    own_files = f"map({by_value})[coalesce(string({partition_by}), '{NULL_PARTITION}')]"
+    # The task's id keeps the copies of one row from filling one file.
+    file = F.expr(f"pmod(xxhash64(*, spark_partition_id()), {own_files})")
+    dealt = rows.select(F.struct("*").alias("row"), file.alias("file"))
+    dealt = dealt.repartitionByRange(sum(files.values()), f"row.{partition_by}", "file")
+    return dealt.select("row.*")

@@ -1,5 +1,6 @@
 """Published tables: what readers see while loads succeed, fail and repeat."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hourmart.storage.files import Folder
 from hourmart.storage.scratch import materialize, shared_folder
-from hourmart.storage.tables import Warehouse, partition_values
+from hourmart.storage.tables import Table, Warehouse, partition_values
 from tests.helpers import assert_same_rows
 
 ROWS = [(1, 202401), (2, 202402), (3, None)]
@@ -125,6 +127,49 @@ def test_compaction_keeps_the_rows_and_the_last_run(spark, warehouse):
     assert_same_rows(table.read(), spark.range(12))
 
 
+def test_compaction_rewrites_only_crowded_months_and_only_once(table, rows):
+    for number in range(3):
+        table.append(rows((number, 202402), (number, None)), partition_by="month")
+    before, (january,) = table.read().collect(), [f for f in table.folders() if "=202401" in f]
+    table.compact()
+    compacted = table.folders()
+    assert_same_rows(table.read(), before)
+    assert len(table.read().inputFiles()) == 3 and january in compacted
+    table.compact()
+    assert table.folders() == compacted
+
+
+def test_a_large_month_is_compacted_into_files_of_the_wanted_size(spark, warehouse):
+    table = warehouse.table("large")
+    for load in range(6):
+        noise = spark.range(0, 20_000, 1, 1).selectExpr(f"xxhash64(id, {load}) AS id", "1 AS month")
+        table.append(noise, partition_by="month")
+    table.compact(file_bytes=400_000)
+    assert (len(table.read().inputFiles()), table.read().count()) == (3, 120_000)
+
+
+def test_catalog_name_follows_every_publication(spark, warehouse, table, rows):
+    table.expose("marts.work")
+    reader = spark.newSession()
+    assert_same_rows(reader.table("marts.work"), ROWS)
+    reopened = Table(spark, table.path)
+    reopened.replace_partitions(rows((4, 202402)), "month", [202402, 202401])
+    assert_same_rows(reader.table("marts.work"), reopened.read())
+    reopened.replace(rows(), "month")
+    assert reader.table("marts.work").dtypes == reopened.read().dtypes
+    assert reader.table("marts.work").isEmpty()
+
+
+def test_the_last_of_many_manifests_is_found_without_listing_them(spark, table, monkeypatch):
+    manifests = Path(table.path, "manifests")
+    state = json.loads(next(manifests.glob("*.json")).read_text())
+    for number in range(2, 1001):
+        later = {**state, "number": number, "run_id": str(number)}
+        (manifests / f"{number:010}.json").write_text(json.dumps(later))
+    monkeypatch.delattr(Folder, "_children")
+    assert Table(spark, table.path).last_run_id() == table.last_run_id() == "1000"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     assert_same_rows(stored, spark.range(5))
