@@ -1,4 +1,4 @@
-"""The command line: `build`, `check`, `ingest`, `folders`, and a command for every job and report.
+"""The command line: `build`, `check`, `ingest`, `compact`, `folders`, and one per job and report.
 
 The exit status is 0 on success, 1 if the job or its data checks failed, and 2 if the arguments or
 the sources were refused.
@@ -8,8 +8,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from hourmart.functions.dates import month_range
 from hourmart.operators.snapshot import DEFAULT_SNAPSHOT_MONTH
 from hourmart.plans import ingest
 from hourmart.plans.build import SEVERITIES, build, read_build_sources
+from hourmart.quality.own_checks import read_own_checks
 from hourmart.quality.queries import quality_report
 from hourmart.registry import QUERIES, Query
 from hourmart.session import build_session
 from hourmart.sources.entry_files import read_entry_files
-from hourmart.storage.tables import Warehouse
+from hourmart.storage.tables import FILE_BYTES, Warehouse
 
 CHECKS_FAILED = 1
 REFUSED = 2
@@ -36,6 +38,9 @@ OPTION_HELP = {
     "months": "months and ranges of months, such as 202301-202312,202406",
     "as_of": "run time to look back from, such as 2025-01-15T12:00",
     "by": "columns to group by, separated by commas",
+    "checks_file": "JSON file of your own checks",
+    "database": "also publish each table under its name in this catalog database",
+    "file_bytes": "size that files should have",
     "interval": "keep running and look for new files this often, such as '1 minute'",
 }
 
@@ -59,7 +64,17 @@ PARSERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+    return _run(_parser().parse_args(argv))
+
+
+def run_jobs(program: str, jobs: Iterable[Query], argv: Sequence[str] | None = None) -> int:
+    """A command line with one command for each of the `jobs`, and nothing else."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_jobs(parser.add_subparsers(required=True, metavar="command"), jobs)
+    return _run(parser.parse_args(argv))
+
+
+def _run(arguments: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hourmart").setLevel(logging.INFO)
     try:
@@ -74,12 +89,19 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     sources = read_build_sources(spark, arguments.source, arguments.star_only)
     warehouse = Warehouse(spark, arguments.target)
     outcomes = build(
-        sources, warehouse, arguments.snapshot_month, arguments.severity, arguments.run_id
+        sources,
+        warehouse,
+        arguments.snapshot_month,
+        arguments.severity,
+        arguments.run_id,
+        checks=read_own_checks(arguments.checks_file) if arguments.checks_file else (),
+        database=arguments.database,
     )
     for outcome in outcomes:
         print(f"{outcome.status:8}{outcome.model.kind:6}{outcome.model.name}")
-    all_passed = all(outcome.status == "passed" for outcome in outcomes)
-    return 0 if all_passed or arguments.severity != "error" else CHECKS_FAILED
+        for check, failures in outcome.own_failures.items():
+            print(f"  {check.name} {check.status(failures)}: {failures}")
+    return CHECKS_FAILED if any(outcome.blocks(arguments.severity) for outcome in outcomes) else 0
 
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -101,6 +123,12 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Merge the small files of a published table, in the months that have too many."""
+    Warehouse(spark, arguments.target).table(arguments.table).compact(arguments.file_bytes)
+    return 0
+
+
 def _folders(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """List the folders that hold a published table's rows, or those that no longer do."""
     table = Warehouse(spark, arguments.target).table(arguments.table)
@@ -121,12 +149,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add_command(name: str, described_by, **defaults) -> argparse.ArgumentParser:
-        text = inspect.getdoc(described_by)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(**defaults)
-        return command
+    add_command = partial(_add_command, commands)
 
     building = add_command("build", _build, command=_build)
     for command in building, add_command("check", _check, command=_check):
@@ -136,18 +159,35 @@ def _parser() -> argparse.ArgumentParser:
     _add_option(building, "snapshot_month", int, DEFAULT_SNAPSHOT_MONTH)
     building.add_argument("--severity", choices=SEVERITIES, default="error")
     building.add_argument("--run-id", help="give it again to resume a build that was stopped")
+    _add_option(building, "checks_file", str, None)
+    _add_option(building, "database", str, None)
 
     ingesting = add_command("ingest", _ingest, command=_ingest)
     _add_option(ingesting, "folder", str)
     _add_option(ingesting, "target", str)
 
     listing = add_command("folders", _folders, command=_folders)
-    _add_option(listing, "target", str)
-    _add_option(listing, "table", str)
+    compacting = add_command("compact", _compact, command=_compact)
+    for command in listing, compacting:
+        _add_option(command, "target", str)
+        _add_option(command, "table", str)
     _add_option(listing, "unused", bool)
+    _add_option(compacting, "file_bytes", int, FILE_BYTES)
+
+    _add_jobs(commands, QUERIES.values())
+    return parser
+
 
-    for name, query in QUERIES.items():
-        command = add_command(name, query, command=_run_query, query=query)
+def _add_command(commands, name: str, described_by, **defaults) -> argparse.ArgumentParser:
+    text = inspect.getdoc(described_by)
+    command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    command.set_defaults(**defaults)
+    return command
+
+
+def _add_jobs(commands, jobs: Iterable[Query]) -> None:
+    for query in jobs:
+        command = _add_command(commands, query.__name__, query, command=_run_query, query=query)
         for option in _options(query):
             _add_option(command, option.name, option.annotation, option.default)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -155,7 +195,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--format", choices=("parquet", "orc", "csv", "json"), default="parquet"
         )
-    return parser
 
 
 def _options(query: Query) -> list[inspect.Parameter]:

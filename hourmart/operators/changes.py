@@ -1,11 +1,13 @@
 """Applying change feeds. Each result is the same in any order of arrival, and under repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.dates import wall_clock
 from hourmart.operators import dimensions, staging
-from hourmart.operators.joins import absent_from, distinct_entries, salted_join
+from hourmart.operators.joins import distinct_entries
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
@@ -27,10 +29,11 @@ def latest_entry_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entries after the log. Entries that it doesn't name pass through, repeats included."""
-    changed = latest_entry_changes(changes).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-    return absent_from(entries, changes, "entry_id", salted_join).unionByName(changed)
+def latest_states(tracked: DataFrame) -> DataFrame:
+    """Of each entry's rows in the shape of `latest_entry_changes`, the one changed last."""
+    order = "coalesce(last_change_id, -9223372036854775808)"
+    values = [f"max_by({name}, {order}) AS {name}" for name in tracked.drop("entry_id").columns]
+    return tracked.groupBy("entry_id").agg(*map(F.expr, values))
 
 
 def newer_changes(changes: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -51,10 +54,13 @@ def upsert_projects(dim_project: DataFrame, changes: DataFrame) -> DataFrame:
 
     On equal `updated_at` a change beats the original row, and the later change the earlier. The
     result remembers `last_change_id`, and as `action` whether the feed 'inserted' the project,
-    'updated' it or has 'kept' it as it was, so it can take further changes in turn.
+    'updated' it or has 'kept' it as it was, so it can take further changes in turn. `was_repeated`
+    marks the projects that the dimension once held several times.
     """
     if "action" not in dim_project.columns:
         dim_project = dim_project.withColumn("action", F.lit("kept"))
+    if "was_repeated" not in dim_project.columns:
+        dim_project = dim_project.withColumn("was_repeated", F.lit(False))
     offered = dimensions.dim_project(staging.stage_star_projects(changes))
     candidates = dim_project.unionByName(
         offered.withColumnRenamed("change_id", "last_change_id"), allowMissingColumns=True
@@ -69,8 +75,12 @@ def upsert_projects(dim_project: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         candidates.groupBy("project_key")
-        .agg(winner.alias("winner"), is_original.alias("is_original"))
-        .select("project_key", "winner.*", action.alias("action"))
+        .agg(
+            winner.alias("winner"),
+            is_original.alias("is_original"),
+            F.expr("count(action) > 1 OR count_if(was_repeated) > 0 AS was_repeated"),
+        )
+        .select("project_key", "winner.*", action.alias("action"), "was_repeated")
     )
 
 
@@ -101,3 +111,9 @@ def merge_versions(dim_employee: DataFrame, src_employees: DataFrame) -> DataFra
         .select("employee_key", F.coalesce("new", "old").alias("kept"), action.alias("action"))
         .select("employee_key", "kept.*", "action")
     )
+
+
+def differences(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of `columns` that the two tables don't hold equally often."""
+    signed = old.selectExpr(*columns, "-1 AS sign").union(new.selectExpr(*columns, "1"))
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("gain")).where("gain != 0").drop("gain")

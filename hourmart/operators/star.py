@@ -1,6 +1,6 @@
 """The star fact, which credits approved work to the employee version valid on the day of work."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,16 +41,19 @@ def monthly_version_hours(credited: DataFrame, grain: Sequence[str] = FACT_GRAIN
     return keyed.groupBy(*grain).agg(*(total.alias(name) for name, total in fact_sums().items()))
 
 
+def project_keys(dim_project: DataFrame) -> DataFrame:
+    return dim_project.selectExpr(
+        "project_key", "client_id AS client_key", "office_id AS office_key"
+    )
+
+
 def attach_project_keys(monthly: DataFrame, dim_project: DataFrame) -> DataFrame:
     """Copy the project's client and office onto the totals, so dashboards need no join for them.
 
     Unknown projects drop out, and a repeated project row repeats its totals.
     """
-    keys = dim_project.selectExpr(
-        "project_key", "client_id AS client_key", "office_id AS office_key"
-    )
     grain = [column for column in monthly.columns if column not in FACT_MEASURES]
-    return monthly.join(keys, "project_key").select(
+    return monthly.join(project_keys(dim_project), "project_key").select(
         *grain, "client_key", "office_key", *FACT_MEASURES
     )
 
@@ -76,11 +79,16 @@ def fct_timesheet_monthly(
 
 @dataclass(frozen=True)
 class Star:
-    """The fact with the two dimensions that carry attributes, either published or derived."""
+    """The fact and its dimensions, either published or derived.
+
+    Few reports need the date, client and office dimensions, so these are fetched on demand: by name
+    with `read_dimension`, or without it derived from the projects.
+    """
 
     fact: DataFrame
     dim_employee: DataFrame
     dim_project: DataFrame
+    read_dimension: Callable[[str], DataFrame] | None = None
 
     @classmethod
     def derive(
@@ -104,15 +112,29 @@ class Star:
 
         The fact already counts a repeated dimension row, so here each member counts once.
         """
-        by_key = {"employee_key": self.dim_employee, "project_key": self.dim_project}
-        for key, dimension in by_key.items():
-            wanted = [name for name in attributes if name in dimension.columns]
-            if wanted:
+        missing = list(attributes)
+        for key, dimension in self._dimensions():
+            if wanted := [name for name in missing if name in dimension.columns]:
                 rows = join_summary(rows, dimension.select(key, *wanted).distinct(), [key], "left")
+            if not (missing := [name for name in missing if name not in wanted]):
+                break
         return rows
 
+    def _dimensions(self) -> Iterator[tuple[str, DataFrame]]:
+        yield "employee_key", self.dim_employee
+        yield "project_key", self.dim_project
+        read = self.read_dimension or self._derive_dimension
+        yield "report_month", read("dim_date")
+        yield "client_key", read("dim_client")
+        yield "office_key", read("dim_office")
+
+    def _derive_dimension(self, name: str) -> DataFrame:
+        if name == "dim_date":
+            return dimensions.dim_date(self.fact.sparkSession)
+        return dimensions.stub_dimension(self.dim_project, name.removeprefix("dim_"))
+
 
 def slice_star(star: Star, *by: str) -> DataFrame:
-    """Hours and revenue by any columns of the fact, its project or its employee version."""
+    """Hours and revenue by any columns of the fact or of its five dimensions."""
     attributes = [name for name in by if name not in star.fact.columns]
     return star.with_attributes(star.fact, *attributes).groupBy(*by).agg(*totals(*FACT_MEASURES))

@@ -1,7 +1,7 @@
 """The whole build: six staging views and seven tables, each checked once it is built."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import check_month
 from hourmart.functions.measures import or_zero
 from hourmart.operators import dimensions, snapshot, staging, star
+from hourmart.quality.own_checks import HOUSE_RULES, OwnCheck, read_own_checks
 from hourmart.quality.suite import checks_of, run_checks
 from hourmart.session import run_concurrently
-from hourmart.sources.readers import read_verified
+from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import SNAPSHOT_SOURCES, STAR_SOURCES
 from hourmart.storage.tables import Warehouse, publish_view
+from hourmart.streaming.totals import fact_ledger, streamed_fact
+
+FACT_TABLE = "fct_timesheet_monthly"
 
 # What a failed check does: hold back everything downstream, only get reported, or not run at all.
 SEVERITIES = ("error", "warn", "off")
@@ -47,19 +51,31 @@ class Model:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a build did with a model: its rows unless skipped, and failed checks if any ran."""
+    """What a build did with a model.
+
+    It has the model's `rows` unless that was skipped, the number of declared checks that failed if
+    they ran, and the failures of each of the caller's own checks that ran.
+    """
 
     model: Model
     rows: DataFrame | None = None
     failed_checks: int | None = None
+    own_failures: Mapping[OwnCheck, int] = field(default_factory=dict)
 
     @property
     def status(self) -> str:
         if self.rows is None:
             return "skipped"
-        if self.failed_checks is None:
-            return "built"
-        return "failed" if self.failed_checks else "passed"
+        if self.blocks("error"):
+            return "failed"
+        return "built" if self.failed_checks is None else "passed"
+
+    def blocks(self, severity: str) -> bool:
+        """Whether dependent models are held back, if the declared checks have this severity."""
+        errors = [count for check, count in self.own_failures.items() if check.severity == "error"]
+        if severity == "error":
+            errors.append(self.failed_checks)
+        return self.rows is None or any(errors)
 
 
 def _layers(
@@ -95,7 +111,7 @@ def read_build_sources(
 ) -> dict[str, DataFrame]:
     """The verified sources of the whole build, or of the star alone, by name."""
     names = STAR_SOURCES if star_only else SNAPSHOT_SOURCES + STAR_SOURCES
-    return dict(zip(names, read_verified(spark, source, *names)))
+    return dict(zip(names, read_sources(spark, source, *names)))
 
 
 def build(
@@ -104,16 +120,26 @@ def build(
     snapshot_month: int = snapshot.DEFAULT_SNAPSHOT_MONTH,
     severity: str = "off",
     run_id: str | None = None,
+    *,
+    checks: Sequence[OwnCheck] = (),
+    database: str | None = None,
+    is_trial: bool = False,
 ) -> list[Outcome]:
     """Build the star, and the snapshot if its sources are given; tell what became of each model.
 
     Under severity 'error' a model is skipped, and keeps its earlier copy, if one of its inputs
     failed a check or was skipped. A stopped build is simply run again; with the same `run_id` it
-    doesn't repeat the tables that it had published. Every model is exposed to SQL by its name.
+    doesn't repeat the tables that it had published. The caller's own `checks` gate the build in the
+    same way, each by its own severity.
+
+    Unless the build `is_trial`, every model is exposed to the session's SQL by its name. With a
+    `database`, each table also gets a lasting name in that catalog database.
     """
     check_month(snapshot_month)
     if severity not in SEVERITIES:
         raise ValueError(f"The severity must be one of {SEVERITIES}, not {severity!r}")
+    layers = _layers(warehouse.spark, sources, snapshot_month)
+    _refuse_misplaced(checks, layers)
     built = dict(sources)
     held_back: set[str] = set()
 
@@ -125,36 +151,52 @@ def build(
             table = warehouse.table(model.name)
             if run_id is None or table.last_run_id() != run_id:
                 table.replace(rows, model.partition_by, run_id)
+            if database:
+                table.expose(f"{database}.{model.name}")
             rows = table.read()
-        publish_view(model.name, rows)
+        if not is_trial:
+            publish_view(model.name, rows)
         if severity == "off":
             return Outcome(model, rows)
         report = run_checks({**built, model.name: rows}, checks_of([model.name]))
         return Outcome(model, rows, sum(not check.passed for check in report.collect()))
 
+    def run_own_checks(outcome: Outcome) -> Outcome:
+        own = (check for check in checks if check.model == outcome.model.name)
+        failures = {check: check.count(built) for check in own if check.needs <= built.keys()}
+        return replace(outcome, own_failures=failures)
+
     outcomes: list[Outcome] = []
-    for layer in _layers(warehouse.spark, sources, snapshot_month):
-        for outcome in run_concurrently(warehouse.spark, build_model, layer):
-            outcomes.append(outcome)
-            if outcome.rows is not None:
-                built[outcome.model.name] = outcome.rows
-            if severity == "error" and outcome.status != "passed":
-                held_back.add(outcome.model.name)
+    for layer in layers:
+        done = run_concurrently(warehouse.spark, build_model, layer)
+        built |= {each.model.name: each.rows for each in done if each.rows is not None}
+        outcomes += run_concurrently(warehouse.spark, run_own_checks, done) if checks else done
+        held_back.update(each.model.name for each in outcomes if each.blocks(severity))
     return outcomes
 
 
 def published_models(
     sources: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> dict[str, DataFrame]:
-    """The models that `sources` feed, by name, with the tables as an earlier build left them."""
-    views, *tables = _layers(warehouse.spark, sources, snapshot.DEFAULT_SNAPSHOT_MONTH)
+    """The models that `sources` feed, by name, with the tables as they now stand."""
+    views, *layers = _layers(warehouse.spark, sources, snapshot.DEFAULT_SNAPSHOT_MONTH)
     staged = {view.name: view.define(*map(sources.get, view.inputs)) for view in views}
-    return staged | {table.name: warehouse.read(table.name) for layer in tables for table in layer}
+    tables = {table.name: warehouse.read(table.name) for layer in layers for table in layer}
+    return staged | tables | {FACT_TABLE: published_fact(warehouse)}
+
+
+def published_fact(warehouse: Warehouse) -> DataFrame:
+    """The star fact as batch jobs or its stream last published it. Either holds all entries."""
+    built = warehouse.table(FACT_TABLE)
+    if fact_ledger(warehouse).table.published_at() > built.published_at():
+        return streamed_fact(warehouse)
+    return built.read()
 
 
 def published_star(warehouse: Warehouse) -> star.Star:
-    """The star as a build left it, for reports that needn't read the entries again."""
-    return star.Star(*map(warehouse.read, ("fct_timesheet_monthly", "dim_employee", "dim_project")))
+    """The star as it now stands, for reports that needn't read the entries again."""
+    attributes = map(warehouse.read, ("dim_employee", "dim_project"))
+    return star.Star(published_fact(warehouse), *attributes, warehouse.read)
 
 
 def build_all_models(
@@ -163,10 +205,11 @@ def build_all_models(
     target: str | None = None,
     snapshot_month: int = snapshot.DEFAULT_SNAPSHOT_MONTH,
     star_only: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the build, and read each model back for its row count and control total."""
     sources = read_build_sources(spark, source, star_only)
-    outcomes = build(sources, Warehouse(spark, target), snapshot_month)
+    outcomes = build(sources, Warehouse(spark, target), snapshot_month, database=database)
     return reduce(DataFrame.union, map(_control_figures, outcomes))
 
 
@@ -175,13 +218,38 @@ def build_with_quality_gates(spark: SparkSession, source: str) -> DataFrame:
     sources = read_build_sources(spark, source)
 
     def trial(severity: str) -> DataFrame:
-        outcomes = build(sources, Warehouse(spark), severity=severity)
+        outcomes = build(sources, Warehouse(spark), severity=severity, is_trial=True)
         return reduce(DataFrame.union, (_gate_row(spark, severity, each) for each in outcomes))
 
     gated, ungated = run_concurrently(spark, trial, ("error", "warn"))
     return gated.union(ungated)
 
 
+def build_with_own_checks(
+    spark: SparkSession, source: str, target: str | None = None, checks_file: str | None = None
+) -> DataFrame:
+    """Build with the checks in `checks_file`, or the house rules, as gates, and report on each.
+
+    The declared checks run too, but only warn. Without a target the build is a trial.
+    """
+    checks = read_own_checks(checks_file) if checks_file else HOUSE_RULES
+    sources, warehouse = read_build_sources(spark, source), Warehouse(spark, target)
+    outcomes = build(sources, warehouse, severity="warn", checks=checks, is_trial=not target)
+    counts = {check: count for each in outcomes for check, count in each.own_failures.items()}
+    return spark.createDataFrame(
+        [(c.name, c.model, c.severity, counts.get(c), c.status(counts.get(c))) for c in checks],
+        "check_name string, model string, severity string, failures bigint, status string",
+    )
+
+
+def _refuse_misplaced(checks: Sequence[OwnCheck], layers: list[Sequence[Model]]) -> None:
+    depths = {model.name: depth for depth, layer in enumerate(layers) for model in layer}
+    for check in checks:
+        for name in check.needs:
+            if name not in depths or depths[name] > depths.get(check.model, len(layers)):
+                raise ValueError(f"The check {check.name} needs {name}, which isn't built by then")
+
+
 def _control_figures(outcome: Outcome) -> DataFrame:
     column = CONTROL_COLUMNS.get(outcome.model.name)
     control_total = or_zero(F.sum(column)) if column else F.lit(None)

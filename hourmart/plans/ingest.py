@@ -7,21 +7,30 @@ from hourmart.functions.measures import as_doubles
 from hourmart.operators.joins import absent_from
 from hourmart.session import run_concurrently
 from hourmart.sources.entry_files import parse_entry_lines
-from hourmart.sources.readers import read_verified
+from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import ENTRY_COLUMNS
+from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Warehouse
 
 ENTRY_TABLE = "ingested_entries"
 QUARANTINE_TABLE = "quarantined_lines"
+FILE_TABLE = "ingested_files"
+
+
+class ChangedFileError(ValueError):
+    """A file has the name of one that was loaded before, but other content."""
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add the lines of whole files to the entry table or the quarantine.
 
     Each table skips the files that it already holds. Loading a file again therefore adds nothing,
-    and a load that stopped between the two tables is completed by running it again.
+    and a load that stopped between the two tables is completed by running it again. A known file
+    whose content has changed is left out, and reported by an error once all others are loaded.
     """
-    parsed = parse_entry_lines(lines)
+    changed = _register_files(warehouse, lines)
+    refused = changed.first()
+    parsed = parse_entry_lines(absent_from(lines, changed, "file_name") if refused else lines)
     shares = {
         ENTRY_TABLE: parsed.where("verdict = 'ok'").select(*ENTRY_COLUMNS, "file_name", "line_id"),
         QUARANTINE_TABLE: parsed.where("verdict != 'ok'").select(*lines.columns, "verdict"),
@@ -32,6 +41,20 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         table.append(absent_from(rows, table.read_or_empty(rows), "file_name"))
 
     run_concurrently(warehouse.spark, append_new_files, shares)
+    if refused:
+        raise ChangedFileError(
+            f"{changed.count()} files changed after they were loaded, such as {refused.file_name}"
+        )
+
+
+def _register_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Record the content of files with new names, and return the files that differ from theirs."""
+    table = warehouse.table(FILE_TABLE)
+    offered = materialize(
+        lines.groupBy("file_name").agg(F.expr("bit_xor(xxhash64(line_id, line_text)) AS digest"))
+    )
+    table.append(offered.join(table.read_or_empty(offered), "file_name", "left_anti"))
+    return offered.join(table.read(), ["file_name", "digest"], "left_anti")
 
 
 def loaded_lines(warehouse: Warehouse) -> DataFrame:
@@ -44,5 +67,5 @@ def loaded_lines(warehouse: Warehouse) -> DataFrame:
 def ingest_entry_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the source's extract lines, and list each with its verdict and values."""
     warehouse = Warehouse(spark, target)
-    load_lines(warehouse, *read_verified(spark, source, "entry_file_lines"))
+    load_lines(warehouse, *read_sources(spark, source, "entry_file_lines"))
     return as_doubles(loaded_lines(warehouse))

@@ -7,7 +7,7 @@ from hourmart.functions.measures import as_doubles, totals
 from hourmart.operators import complete_fact, dimensions, snapshot, staging
 from hourmart.operators.star import Star
 from hourmart.session import run_concurrently
-from hourmart.sources.readers import read_verified
+from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import SNAPSHOT_SOURCES, STAR_SOURCES
 from hourmart.storage.tables import Warehouse
 
@@ -18,7 +18,7 @@ class UnbalancedLoadError(RuntimeError):
 
 def staged_snapshot_sources(spark: SparkSession, source: str) -> tuple[DataFrame, ...]:
     """The operational projects, entries and employees, verified and staged."""
-    projects, entries, employees = read_verified(spark, source, *SNAPSHOT_SOURCES)
+    projects, entries, employees = read_sources(spark, source, *SNAPSHOT_SOURCES)
     return (
         staging.stage_projects(projects),
         staging.stage_entries(entries),
@@ -28,7 +28,7 @@ def staged_snapshot_sources(spark: SparkSession, source: str) -> tuple[DataFrame
 
 def publish_star_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the star fact, stored by month, and return it with its exact decimals."""
-    fact = Star.derive(*read_verified(spark, source, *STAR_SOURCES)).fact
+    fact = Star.derive(*read_sources(spark, source, *STAR_SOURCES)).fact
     return Warehouse(spark, target).publish("fct_timesheet_monthly", fact, "report_month")
 
 
@@ -59,7 +59,7 @@ def dim_employee(spark: SparkSession, source: str, target: str | None = None) ->
 
     `valid_to` is stored as a timestamp but returned as text, as pandas can't hold the year 9999.
     """
-    (versions,) = read_verified(spark, source, "src_employees")
+    (versions,) = read_sources(spark, source, "src_employees")
     rows = dimensions.dim_employee(staging.stage_employee_versions(versions))
     stored = Warehouse(spark, target).publish("dim_employee", rows)
     return stored.withColumn("valid_to", timestamp_text("valid_to"))
@@ -79,7 +79,7 @@ def dim_office(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def fill_stub_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the client and office dimensions with names from master data, and list both."""
-    projects, clients, offices = read_verified(
+    projects, clients, offices = read_sources(
         spark, source, "src_projects", "src_clients", "src_offices"
     )
     warehouse = Warehouse(spark, target)
@@ -108,7 +108,7 @@ def fact_with_unknown_members(
 
     Both tables are written first, and published only if together they hold every entry.
     """
-    src_entries, versions, projects = read_verified(spark, source, *STAR_SOURCES)
+    src_entries, versions, projects = read_sources(spark, source, *STAR_SOURCES)
     entries = staging.stage_approved_entries(src_entries)
     warehouse = Warehouse(spark, target)
     fact = warehouse.table("fct_timesheet_complete")
@@ -135,4 +135,4 @@ def _confirm_entries_balance(entries: DataFrame, fact: DataFrame, quarantine: Da
 
 
 def _staged_projects(spark: SparkSession, source: str) -> DataFrame:
-    return staging.stage_star_projects(*read_verified(spark, source, "src_projects"))
+    return staging.stage_star_projects(*read_sources(spark, source, "src_projects"))

@@ -1,4 +1,4 @@
-"""Jobs that merge change feeds into stored tables. Each can be repeated without effect."""
+"""Jobs that add deliveries and change feeds to stored tables. A repeated merge has no effect."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +6,19 @@ from hourmart.functions.dates import report_month, timestamp_text
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import changes, dimensions, staging
 from hourmart.operators.joins import found_in
-from hourmart.sources.readers import read_verified
+from hourmart.sources.readers import read_sources
 from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Table, Warehouse, partition_values
 
 
+def append_entries(table: Table, src_entries: DataFrame) -> None:
+    """Add a delivery of entries, unchanged, to a table stored by month of work.
+
+    Each delivery leaves a file in every month that it touches, until `Table.compact` merges them.
+    """
+    table.append(src_entries.select("*", report_month()), partition_by="report_month")
+
+
 def store_entries(table: Table, src_entries: DataFrame) -> None:
     """Start an entry table from a full copy, stored by month of work."""
     table.replace(changes.tracked_entries(src_entries).select("*", report_month()), "report_month")
@@ -51,7 +59,7 @@ def merge_into_employees(table: Table, src_employees: DataFrame) -> None:
 
 def merge_entry_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the entry change log into the stored entries, storing them first if need be."""
-    src_entries, log = read_verified(spark, source, "src_timesheet_entries", "entry_changes")
+    src_entries, log = read_sources(spark, source, "src_timesheet_entries", "entry_changes")
     table = Warehouse(spark, target).table("entries")
     if not table.exists():
         store_entries(table, src_entries)
@@ -61,19 +69,19 @@ def merge_entry_changes(spark: SparkSession, source: str, target: str | None = N
 
 def upsert_dim_project(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the project feed into the stored project dimension, storing it first if need be."""
-    src_projects, feed = read_verified(spark, source, "src_projects", "project_changes")
+    src_projects, feed = read_sources(spark, source, "src_projects", "project_changes")
     table = Warehouse(spark, target).table("dim_project")
     if not table.exists():
         table.replace(dimensions.dim_project(staging.stage_star_projects(src_projects)))
     upsert_into_projects(table, feed)
-    return as_doubles(table.read().drop("last_change_id"))
+    return as_doubles(table.read().drop("last_change_id", "was_repeated"))
 
 
 def merge_employee_versions(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Merge the source's employee versions into the stored dimension, which may start out empty."""
-    (versions,) = read_verified(spark, source, "src_employees")
+    (versions,) = read_sources(spark, source, "src_employees")
     table = Warehouse(spark, target).table("dim_employee")
     merge_into_employees(table, versions)
     return table.read().withColumn("valid_to", timestamp_text("valid_to"))

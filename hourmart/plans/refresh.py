@@ -1,89 +1,54 @@
-"""Jobs that bring a published star up to date without rebuilding it."""
+"""Jobs that bring a published star up to date without rebuilding it.
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hourmart.functions.dates import report_month
-from hourmart.functions.measures import as_doubles
-from hourmart.operators import changes, dimensions, staging, star
-from hourmart.operators.joins import absent_from, filled, found_in, salted_join
-from hourmart.plans.build import build, read_build_sources
-from hourmart.plans.merges import upsert_into_projects
-from hourmart.session import run_concurrently
-from hourmart.sources.readers import read_verified
-from hourmart.storage.tables import Warehouse, partition_values
-
-FACT_TABLE = "fct_timesheet_monthly"
+They can run in any order and any number of times on one target; each builds the star if need be.
+"""
 
+from collections.abc import Mapping
 
-def refresh_months(warehouse: Warehouse, src_entries: DataFrame, log: DataFrame) -> list[str]:
-    """Rebuild the fact's months that the log of changes since `src_entries` touches; list them.
-
-    Every month that an entry passes through counts, as an earlier refresh may have left it there.
-    The months are replaced together, so a stopped refresh is simply run again.
-    """
-    originals = found_in(src_entries, log, "entry_id", salted_join)
-    states = staging.stage_approved_entries(originals.unionByName(log.select(*originals.columns)))
-    months = partition_values(filled(states, "entry_date"), report_month())
-    if months:
-        entries = staging.stage_approved_entries(changes.apply_entry_changes(src_entries, log))
-        rows = star.fct_timesheet_monthly(
-            entries.where(report_month().isin(months)),
-            warehouse.read("dim_employee"),
-            warehouse.read("dim_project"),
-        )
-        warehouse.table(FACT_TABLE).replace_partitions(rows, "report_month", months)
-    return sorted(months)
-
+from pyspark.sql import DataFrame, SparkSession
 
-def rekey_fact(warehouse: Warehouse, src_entries: DataFrame, feed: DataFrame) -> None:
-    """Carry the project feed into the dimensions, and then into the fact's client and office keys.
+from hourmart.functions.measures import as_doubles
+from hourmart.plans.build import FACT_TABLE, build, read_build_sources
+from hourmart.plans.star_updates import StoredStar
+from hourmart.sources.readers import read_source, read_sources
+from hourmart.storage.tables import Warehouse
 
-    Stored totals are reused; entries are totalled only for projects that the fact doesn't hold
-    yet. Dimensions only gain members, so the keys of the old and the new fact always resolve.
-    """
-    upsert_into_projects(warehouse.table("dim_project"), feed)
-    projects = warehouse.read("dim_project")
 
-    def add_members(member: str) -> None:
-        stored = warehouse.read(f"dim_{member}")
-        new = dimensions.stub_dimension(projects, member).join(stored, f"{member}_key", "left_anti")
-        warehouse.table(f"dim_{member}").replace(stored.unionByName(new, allowMissingColumns=True))
+def star_to_update(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> StoredStar:
+    """The star of `sources`, which is built unless the warehouse holds it."""
+    if not warehouse.table(FACT_TABLE).exists():
+        # Session views would keep showing the star from before the update.
+        build(sources, warehouse, is_trial=True)
+    return StoredStar(warehouse, sources["src_timesheet_entries"])
 
-    run_concurrently(warehouse.spark, add_members, ("client", "office"))
 
-    fact = warehouse.read(FACT_TABLE)
-    late_projects = absent_from(feed, fact.selectExpr("project_key AS project_id"), "project_id")
-    late_entries = staging.stage_approved_entries(
-        found_in(src_entries, late_projects, "project_id", salted_join)
-    )
-    late_work = star.monthly_version_hours(
-        star.attach_employee_version(late_entries, warehouse.read("dim_employee"))
-    )
-    monthly = star.detach_project_keys(fact).unionByName(late_work)
-    warehouse.table(FACT_TABLE).replace(star.attach_project_keys(monthly, projects), "report_month")
+def distinct_star_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The star's sources, with rows that were delivered again counted once."""
+    sources = read_build_sources(spark, source, star_only=True)
+    return {name: rows.distinct() for name, rows in sources.items()}
 
 
 def refresh_changed_months(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Apply the entry change log to the published star fact, building the star first if need be."""
-    warehouse, src_entries = _star_to_update(spark, source, target)
-    refresh_months(warehouse, src_entries, *read_verified(spark, source, "entry_changes"))
+    """Apply the entry change log to the published star fact, in only the months it touches."""
+    warehouse, log = Warehouse(spark, target), read_source(spark, source, "entry_changes")
+    sources = read_build_sources(spark, source, star_only=True)
+    star_to_update(sources, warehouse).update(entry_changes=log)
     return as_doubles(warehouse.read(FACT_TABLE))
 
 
 def rekey_fact_projects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the project feed to the published star, building the star first if need be."""
-    warehouse, src_entries = _star_to_update(spark, source, target)
-    rekey_fact(warehouse, src_entries, *read_verified(spark, source, "project_changes"))
+    """Apply the project feed to the published star, adding the work of projects that came late."""
+    warehouse, feed = Warehouse(spark, target), read_source(spark, source, "project_changes")
+    sources = read_build_sources(spark, source, star_only=True)
+    star_to_update(sources, warehouse).update(project_changes=feed)
     return as_doubles(warehouse.read(FACT_TABLE))
 
 
-def _star_to_update(
-    spark: SparkSession, source: str, target: str | None
-) -> tuple[Warehouse, DataFrame]:
-    sources = read_build_sources(spark, source, star_only=True)
-    warehouse = Warehouse(spark, target)
-    if not warehouse.table(FACT_TABLE).exists():
-        build(sources, warehouse)
-    return warehouse, sources["src_timesheet_entries"]
+def nightly_star_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply what is new in both feeds and the employee history to a star without repeated rows."""
+    feeds = read_sources(spark, source, "entry_changes", "project_changes")
+    warehouse, sources = Warehouse(spark, target), distinct_star_sources(spark, source)
+    star_to_update(sources, warehouse).update(*feeds, sources["src_employees"])
+    return as_doubles(warehouse.read(FACT_TABLE))

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.defaults import EXAMINED_RUN_TIME, REPORTED_MONTHS
-from hourmart.functions.dates import month_start, report_month
+from hourmart.functions.dates import in_months, month_start
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import history, snapshot
 from hourmart.operators.star import FACT_GRAIN, Star
-from hourmart.plans.build import build, published_models, read_build_sources
+from hourmart.plans.build import build, published_fact, published_models, read_build_sources
 from hourmart.plans.marts import publish_star_fact
 from hourmart.quality import checks, entry_audits, reconciliation, source_checks, suite
 from hourmart.sources.readers import read_source, read_sources
@@ -29,7 +29,8 @@ def quality_report(
     if target:
         models = published_models(sources, warehouse)
     else:
-        models = {outcome.model.name: outcome.rows for outcome in build(sources, warehouse)}
+        outcomes = build(sources, warehouse, is_trial=True)
+        models = {outcome.model.name: outcome.rows for outcome in outcomes}
     return suite.run_checks(models, suite.checks_of(models))
 
 
@@ -169,7 +170,7 @@ def compare_snapshot_to_star(
     staged = (read_staged(spark, source, table) for table in SNAPSHOT_SOURCES)
     snapshot_rows = snapshot.fct_project_monthly(*staged, snapshot_month)
     entries, versions, projects = read_sources(spark, source, *STAR_SOURCES)
-    in_month = entries.where(report_month() == month_start(snapshot_month))
+    in_month = entries.where(in_months([month_start(snapshot_month)]))
     star = Star.derive(in_month, versions, projects)
     return as_doubles(reconciliation.compare_snapshot_to_star(snapshot_rows, star))
 
@@ -201,5 +202,5 @@ def change_feed_adjustments(spark: SparkSession, source: str) -> DataFrame:
 
 def _published_fact(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     if target:
-        return Warehouse(spark, target).read("fct_timesheet_monthly")
+        return published_fact(Warehouse(spark, target))
     return publish_star_fact(spark, source)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hourmart.learning import queries as learning
 from hourmart.networks import queries as networks
-from hourmart.plans import build, ingest, marts, merges, month_loads, refresh, steps
+from hourmart.plans import build, capture, ingest, marts, merges, month_loads, refresh, steps
 from hourmart.quality import queries as quality
 from hourmart.reports import queries as reports
 from hourmart.streaming import queries as streaming
@@ -18,6 +18,7 @@ Query = Callable[..., DataFrame]
 _JOBS = (
     build.build_all_models,
     build.build_with_quality_gates,
+    build.build_with_own_checks,
     marts.fct_project_monthly,
     marts.fct_timesheet_monthly,
     marts.dim_project,
@@ -34,6 +35,8 @@ _JOBS = (
     merges.merge_employee_versions,
     refresh.refresh_changed_months,
     refresh.rekey_fact_projects,
+    refresh.nightly_star_update,
+    capture.capture_employee_versions,
 )
 
 # Modules whose public functions are all queries.

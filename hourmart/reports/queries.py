@@ -12,13 +12,16 @@ from hourmart.defaults import FIRST_DAY, REPORT_DATE, REPORTED_MONTHS
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import dimensions
 from hourmart.operators.star import FACT_GRAIN, PROJECT_GRAIN, Star, slice_star
-from hourmart.plans.build import published_star
+from hourmart.plans.build import FACT_TABLE, build, published_star, read_build_sources
+from hourmart.plans.marts import fill_stub_dimensions
 from hourmart.reports import approvals, budgets, clients, dashboards, pricing, workforce
 from hourmart.sources.readers import read_source, read_sources
 from hourmart.sources.schemas import STAR_SOURCES
 from hourmart.sources.staged import read_approved, read_staged
 from hourmart.storage.tables import FileFormat, Warehouse
 
+NAMED_QUARTERS = ("year", "quarter_name", "client_key", "client_name", "office_key", "office_name")
+
 # CSV as RFC 4180 quotes it, keeping padding and line breaks within text.
 EXTRACT_FORMAT = FileFormat(
     "csv",
@@ -41,10 +44,24 @@ def slice_work(
     by: Sequence[str] = ("project_manager_id", "role", "report_month"),
     star: str | None = None,
 ) -> DataFrame:
-    """Hours and revenue by any columns of the star fact, its projects or its employee versions."""
+    """Hours and revenue by any columns of the star fact or of its five dimensions."""
     return as_doubles(slice_star(_star(spark, source, star), *by))
 
 
+def slice_named_dimensions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    by: Sequence[str] = NAMED_QUARTERS,
+) -> DataFrame:
+    """Fill in the names of clients and offices and slice the star, building it first if need be."""
+    warehouse = Warehouse(spark, target)
+    if not warehouse.table(FACT_TABLE).exists():
+        build(read_build_sources(spark, source, star_only=True), warehouse, is_trial=not target)
+    fill_stub_dimensions(spark, source, warehouse.root)
+    return as_doubles(slice_star(published_star(warehouse), *by))
+
+
 def dashboard_cube(
     spark: SparkSession, source: str, target: str | None = None, star: str | None = None
 ) -> DataFrame:
@@ -96,11 +113,13 @@ def export_office_extracts(
     """Publish a folder of CSV files per office with its projects' monthly hours and revenue.
 
     Each export gets folders of its own, so no file of an earlier one can end up among its files.
+    They are named `office=<id>`, and `office=none` for projects without an office.
     """
     extracts = dashboards.office_extracts(_star(spark, source, star, PROJECT_GRAIN))
     table = Warehouse(spark, target).table("office_extracts", EXTRACT_FORMAT)
-    table.replace(extracts, partition_by="office_id")
-    return as_doubles(table.read())
+    folder = "coalesce(string(office_id), 'none') AS office"
+    table.replace(extracts.selectExpr("*", folder), partition_by="office")
+    return as_doubles(table.read().drop("office"))
 
 
 def client_revenue_trend(spark: SparkSession, source: str, star: str | None = None) -> DataFrame:

@@ -29,12 +29,18 @@ FIELD_FORMS = {
 def read_entry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the extracts in a folder, in the shape of the `entry_file_lines` source.
 
-    A `line_id` is unique within one read of the folder.
+    A file is named by its full path, and a `line_id` is a 64-bit hash of that and the line's
+    number, so both stay the same from load to load. Each extract must fit a task's memory.
     """
-    return spark.read.text(folder).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+    lines = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode(F.split("value", r"\r\n?|\n")).alias("number", "line_text"),
+    )
+    without_byte_order_mark = F.regexp_replace("line_text", "^\ufeff", "")
+    return lines.select(
+        F.xxhash64("file_name", "number").alias("line_id"),
+        "file_name",
+        without_byte_order_mark.alias("line_text"),
     )
 
 

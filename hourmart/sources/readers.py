@@ -4,6 +4,9 @@ A `source` is either a folder that holds `<table>.parquet` (a file or a folder o
 table, or `catalog:<database>` for tables that the session's catalog knows.
 """
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.session import run_concurrently
@@ -19,26 +22,20 @@ class SourceSchemaError(ValueError):
 
 def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan a source table with its declared schema."""
-    if table not in SCHEMAS:
-        raise ValueError(f"{table!r} is none of the source tables: {', '.join(SCHEMAS)}")
-    if source.startswith(CATALOG_PREFIX):
-        return _as_stored(spark, source, table).select(*SCHEMAS[table])
-    return spark.read.schema(schema_of(table)).parquet(f"{source}/{table}.parquet")
+    return read_sources(spark, source, table)[0]
 
 
 def read_sources(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
-    return [read_source(spark, source, table) for table in tables]
-
-
-def read_verified(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
     """Scan several tables, once each is known to have its declared columns.
 
-    Parquet reads a missing column as nulls, so builds, loads and merges start here.
+    Parquet would read a missing column as nulls, on which a check passes and a report is empty.
     """
-    faults = run_concurrently(spark, lambda table: _schema_faults(spark, source, table), tables)
-    if any(faults):
-        raise SourceSchemaError("; ".join(fault for found in faults for fault in found))
-    return read_sources(spark, source, *tables)
+    _verify(spark, source, tables)
+    if source.startswith(CATALOG_PREFIX):
+        return [_as_stored(spark, source, table).select(*SCHEMAS[table]) for table in tables]
+    return [
+        spark.read.schema(schema_of(table)).parquet(f"{source}/{table}.parquet") for table in tables
+    ]
 
 
 def stream_source(
@@ -50,6 +47,7 @@ def stream_source(
     """
     if source.startswith(CATALOG_PREFIX):
         raise ValueError("A stream needs a source folder for files to arrive in")
+    _verify(spark, source, [table])
     if bytes_per_batch is None:
         bytes_per_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the path a pattern, which a stream accepts for a single file too.
@@ -68,8 +66,23 @@ def _as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def _verify(spark: SparkSession, source: str, tables: Sequence[str]) -> None:
+    for table in tables:
+        if table not in SCHEMAS:
+            raise ValueError(f"{table!r} is none of the source tables: {', '.join(SCHEMAS)}")
+    faults = run_concurrently(spark, lambda table: _schema_faults(spark, source, table), tables)
+    if any(faults):
+        raise SourceSchemaError("; ".join(fault for found in faults for fault in found))
+
+
 def _schema_faults(spark: SparkSession, source: str, table: str) -> list[str]:
-    stored = {name.lower(): kind for name, kind in _as_stored(spark, source, table).dtypes}
+    try:
+        stored = {name.lower(): kind for name, kind in _as_stored(spark, source, table).dtypes}
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if has_no_files_yet:
+            return []
+        raise
     if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
         # Such a session reports every timestamp as having a time zone.
         stored |= {name: "timestamp_ntz" for name, kind in stored.items() if kind == "timestamp"}

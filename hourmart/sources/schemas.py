@@ -107,6 +107,17 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "project_changes": {"change_id": "bigint", **_PROJECT},
     "entry_file_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    # Whole copies of `employees`, one a day. Within a copy, a greater copy_row_id was read later.
+    "employee_copies": {
+        "copy_row_id": "bigint",
+        "copy_date": "date",
+        "employeeid": "bigint",
+        "employeename": "string",
+        "department": "string",
+        "role": "string",
+        "teamcode": "string",
+        "isactive": "int",
+    },
 }
 
 SNAPSHOT_SOURCES = ("projects", "timesheet_entries", "employees")

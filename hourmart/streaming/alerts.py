@@ -1,7 +1,7 @@
 """Alerts that are raised, updated and withdrawn as entries arrive.
 
-The stream's state holds the running sums and emits those that a batch changed. Their alerts are
-then stated anew, which has the same result however often it is done.
+Each batch is added to a ledger of running sums. The alerts of the sums that it changed are then
+stated anew, which has the same result however often it is done.
 """
 
 from decimal import Decimal
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.functions.dates import report_month
-from hourmart.functions.measures import entry_totals, sum_hours
+from hourmart.functions.measures import HOURS, MONEY, entry_totals, sum_hours
 from hourmart.operators import staging
-from hourmart.operators.joins import distinct_entries, filled, join_projects
+from hourmart.operators.joins import filled, join_projects
 from hourmart.quality.checks import HOURS_PER_DAY
 from hourmart.storage.tables import partition_values
+from hourmart.streaming.ledger import Ledger
 from hourmart.streaming.runner import Sink
 
 DAILY_HOURS_TABLE = "daily_hours_alerts"
@@ -29,40 +30,40 @@ def alert_on_daily_hours(entries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep an alert for every employee-day whose approved hours are above 24."""
     day = ["employee_id", "entry_date"]
     table = sink.warehouse.table(DAILY_HOURS_TABLE)
-    sums = (
-        filled(staging.stage_approved_entries(entries), *day)
-        .select("entry_id", *day, "hours")
-        .transform(distinct_entries)
-        .groupBy(*day)
-        .agg(sum_hours().alias("total_daily_hours"), F.count("*").alias("entries"))
-        .select("*", report_month())
-    )
+    measures = {"total_daily_hours": HOURS, "entries": "bigint"}
+    month = "report_month"
+    sums = Ledger(sink.warehouse.table("daily_hours"), [*day, month], measures, month)
+    worked = filled(staging.stage_approved_entries(entries), *day).select("entry_id", *day, "hours")
 
-    def store(changed: DataFrame, run_id: str) -> None:
-        months = partition_values(changed, "report_month")
+    def store(batch: DataFrame, run_id: str) -> None:
+        added = batch.groupBy(*day, report_month()).agg(
+            sum_hours().alias("total_daily_hours"), F.count("*").alias("entries")
+        )
+        sums.add(added, run_id)
+        months = partition_values(batch, report_month())
+        changed = sums.add_up(sums.table.read_partitions(months).join(added, day, "left_semi"))
         alerts = changed.where(F.col("total_daily_hours") > HOURS_PER_DAY)
         if table.exists():
             standing = table.read_partitions(months).join(changed, day, "left_anti")
             alerts = alerts.unionByName(standing)
         table.replace_partitions(alerts, "report_month", months, run_id)
 
-    return sink.start("daily_hours_alerts", sums, store)
+    return sink.start_distinct("daily_hours_alerts", worked, store)
 
 
 def alert_on_budgets(entries: DataFrame, projects: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep an alert for every project whose approved revenue is 'near' or 'over' its budget."""
     table = sink.warehouse.table(BUDGET_TABLE)
-    sums = (
-        filled(staging.stage_approved_entries(entries).where("is_billable"), "project_id")
-        .select("entry_id", "project_id", "is_billable", "hours", "hourly_rate_usd")
-        .transform(distinct_entries)
-        .groupBy("project_id")
-        .agg(*entry_totals("revenue_usd"))
-    )
+    sums = Ledger(sink.warehouse.table("project_revenue"), ["project_id"], {"revenue_usd": MONEY})
+    billed = filled(staging.stage_approved_entries(entries).where("is_billable"), "project_id")
+    billed = billed.select("entry_id", "project_id", "is_billable", "hours", "hourly_rate_usd")
     revenue, budget = F.col("revenue_usd"), F.col("budget_usd")
     alert = F.when(revenue > budget, "over").otherwise("near").alias("alert")
 
-    def store(changed: DataFrame, run_id: str) -> None:
+    def store(batch: DataFrame, run_id: str) -> None:
+        added = batch.groupBy("project_id").agg(*entry_totals("revenue_usd"))
+        sums.add(added, run_id)
+        changed = sums.add_up(sums.table.read().join(added, "project_id", "left_semi"))
         alerts = (
             join_projects(changed, projects, "project_manager_id", "budget_usd")
             .where((budget > 0) & (revenue >= budget * F.lit(NEAR_BUDGET_SHARE)))
@@ -71,4 +72,4 @@ def alert_on_budgets(entries: DataFrame, projects: DataFrame, sink: Sink) -> Str
         standing = table.read_or_empty(alerts).join(changed, "project_id", "left_anti")
         table.replace(alerts.unionByName(standing), run_id=run_id)
 
-    return sink.start("budget_alerts", sums, store)
+    return sink.start_distinct("budget_alerts", billed, store)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.operators.complete_fact import is_unplaceable
-from hourmart.operators.joins import distinct_entries
 from hourmart.session import run_concurrently
 from hourmart.storage.tables import Warehouse
-from hourmart.streaming.runner import Sink
+from hourmart.streaming.runner import Sink, append_by_id
 
 LANDING_TABLES = {
     "staged": "entries_staged",
@@ -30,13 +29,11 @@ def land_entries(entries: DataFrame, sink: Sink) -> StreamingQuery:
     def store(batch: DataFrame, run_id: str) -> None:
         def append(name: str) -> None:
             table = sink.warehouse.table(LANDING_TABLES[name])
-            if table.last_run_id() != run_id:
-                # Rebalancing avoids one small file per partition of the stream's state.
-                table.append(batch.where(destination == name).hint("rebalance"), run_id)
+            append_by_id(table, batch.where(destination == name), run_id)
 
         run_concurrently(batch.sparkSession, append, LANDING_TABLES)
 
-    return sink.start("land_entries", distinct_entries(entries), store)
+    return sink.start_distinct("land_entries", entries, store)
 
 
 def landed_entries(warehouse: Warehouse) -> DataFrame:

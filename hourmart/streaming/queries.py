@@ -4,6 +4,8 @@ Each function works through the files that have arrived since it last ran on the
 returns the tables as they then stand. With an `interval` it keeps running until it is stopped.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions.measures import as_doubles
@@ -31,8 +33,10 @@ def stream_fct_timesheet_monthly(
     sink = Sink(Warehouse(spark, target), interval)
     employees = dimensions.dim_employee(read_staged(spark, source, "src_employees"))
     projects = dimensions.dim_project(read_staged(spark, source, "src_projects"))
-    totals.maintain_fact(_entries(spark, source), employees, projects, sink).awaitTermination()
-    return as_doubles(sink.warehouse.read(totals.LIVE_FACT_TABLE))
+    # Each batch takes all files that have arrived, so reports never see part of a backlog.
+    entries = stream_source(spark, source, "src_timesheet_entries", bytes_per_batch=sys.maxsize)
+    totals.maintain_fact(entries, employees, projects, sink).awaitTermination()
+    return as_doubles(totals.streamed_fact(sink.warehouse))
 
 
 def stream_entry_changes(
@@ -43,7 +47,7 @@ def stream_entry_changes(
     log = stream_source(spark, source, "entry_changes")
     src_entries = read_source(spark, source, "src_timesheet_entries")
     totals.maintain_project_totals(log, src_entries, sink).awaitTermination()
-    return as_doubles(sink.warehouse.read(totals.PROJECT_TOTALS_TABLE))
+    return as_doubles(totals.project_totals(sink.warehouse))
 
 
 def stream_daily_hours_alerts(
@@ -81,7 +85,7 @@ def stream_late_submissions(
     sink = Sink(Warehouse(spark, target), interval)
     projects = read_source(spark, source, "src_projects")
     totals.monitor_submissions(_entries(spark, source), projects, sink).awaitTermination()
-    return as_doubles(sink.warehouse.read(totals.SUBMISSION_COUNTS_TABLE))
+    return as_doubles(totals.submission_ledger(sink.warehouse).read())
 
 
 def stream_approval_deadline(

@@ -6,18 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hourmart.session import lent_settings, single_machine_settings
+from hourmart.operators.id_ranges import near_ids
+from hourmart.operators.joins import distinct_entries
 from hourmart.storage.scratch import cached
-from hourmart.storage.tables import Warehouse, empty_frame
+from hourmart.storage.tables import Table, Warehouse, empty_frame
 
-# State without a watermark outgrows the heap, so by default it is kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+Store = Callable[[DataFrame, str], None]
+
+
+def append_by_id(table: Table, rows: DataFrame, run_id: str) -> None:
+    """Append a batch's rows once, in order of `entry_id`, so that lookups can skip most files."""
+
+    def in_order(entries: DataFrame) -> DataFrame:
+        return entries.orderBy("entry_id")
+
+    if table.last_run_id() != run_id:
+        table.append(in_order(rows), run_id)
+    table.merge_loads(in_order)
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class Sink:
         self,
         name: str,
         rows: DataFrame,
-        store: Callable[[DataFrame, str], None],
+        store: Store,
         condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Start or resume the stream `name`, calling `store(batch, run_id)` for every batch.
@@ -49,18 +54,35 @@ class Sink:
             # hot keys. A union that starts from the caller's session moves the batch into it.
             adopted = empty_frame(spark, batch.schema).union(batch)
             with cached(condense(adopted)) as condensed:
-                # State is saved only when all of a batch is read, even if `store` skips it.
-                condensed.count()
                 store(condensed, f"{name}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A starting stream copies the session's settings, so the session needn't keep these.
-        with lent_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
-            return (
-                rows.writeStream.queryName(f"{name} into {self.warehouse.root}")
-                .outputMode("update")
-                .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
-                .trigger(**trigger)
-                .foreachBatch(on_batch)
-                .start()
-            )
+        return (
+            rows.writeStream.queryName(f"{name} into {self.warehouse.root}")
+            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
+            .trigger(**trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )
+
+    def start_distinct(self, name: str, entries: DataFrame, store: Store) -> StreamingQuery:
+        """As `start`, but `store` gets each entry only in the batch in which it first arrives.
+
+        Copies collapse before the shuffle, and the ids seen so far are a table, of which a batch
+        reads only the ranges that it touches. No state grows on the executors.
+        """
+        seen = self.warehouse.table(f"{name}_seen_ids")
+
+        def unseen(batch: DataFrame) -> DataFrame:
+            if not seen.exists():
+                return distinct_entries(batch)
+            earlier = seen.read().where(near_ids(batch))
+            return distinct_entries(batch).join(earlier, "entry_id", "left_anti")
+
+        def store_and_remember(batch: DataFrame, run_id: str) -> None:
+            # The ids go last, so a batch that stopped half-way finds the same entries again.
+            if seen.last_run_id() != run_id:
+                store(batch, run_id)
+                append_by_id(seen, batch.select("entry_id"), run_id)
+
+        return self.start(name, entries, store_and_remember, unseen)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.functions.measures import HOURS, entry_totals
-from hourmart.operators.joins import distinct_entries, filled, join_summary
+from hourmart.operators.joins import filled, join_summary
+from hourmart.storage.scratch import cached
 from hourmart.storage.tables import partition_values
 from hourmart.streaming.runner import Sink
 
@@ -23,15 +24,16 @@ _PAUSE = f"INTERVAL {PAUSE_MINUTES} MINUTES"
 def track_sessions(entries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep every employee's sessions current. They are stored by the month in which they end."""
     table = sink.warehouse.table(SESSIONS_TABLE)
-    submitted = (
-        filled(entries, "employee_id", "created_at")
-        .select("entry_id", "employee_id", "created_at", "entry_date", "hours")
-        .transform(distinct_entries)
+    submitted = filled(entries, "employee_id", "created_at").select(
+        "entry_id", "employee_id", "created_at", "entry_date", "hours"
     )
 
-    def store(pieces: DataFrame, run_id: str) -> None:
-        if table.last_run_id() == run_id:
-            return
+    def store(batch: DataFrame, run_id: str) -> None:
+        if table.last_run_id() != run_id:
+            with cached(session_pieces(batch)) as pieces:
+                add_pieces(pieces, run_id)
+
+    def add_pieces(pieces: DataFrame, run_id: str) -> None:
         months = set(partition_values(pieces, "end_month"))
         if months and table.exists():
             # No session that ends before this month is within a pause of any piece.
@@ -40,7 +42,7 @@ def track_sessions(entries: DataFrame, sink: Sink) -> StreamingQuery:
             pieces = pieces.unionByName(table.read_partitions(months))
         table.replace_partitions(unite_sessions(pieces), "end_month", months, run_id)
 
-    return sink.start("submission_sessions", submitted, store, session_pieces)
+    return sink.start_distinct("submission_sessions", submitted, store)
 
 
 def session_pieces(entries: DataFrame) -> DataFrame:

@@ -1,9 +1,4 @@
-"""Running totals. Each batch is reduced to its contribution, which is added to the stored rows.
-
-A table is published together with the batch's run id, so a batch that comes again adds nothing.
-"""
-
-from collections.abc import Mapping, Sequence
+"""Running totals. Each batch is reduced to its contribution, which is appended to a ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,84 +7,92 @@ from pyspark.sql.streaming import StreamingQuery
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import FACT_MEASURES, HOURS, MONEY, entry_totals
 from hourmart.operators import changes, staging, star
-from hourmart.operators.joins import distinct_entries, filled, found_in, join_projects, salted_join
-from hourmart.storage.scratch import cached
-from hourmart.storage.tables import partition_values
-from hourmart.streaming.runner import Sink
+from hourmart.operators.id_ranges import near_ids
+from hourmart.operators.joins import (
+    distinct_entries,
+    filled,
+    found_in,
+    join_projects,
+    join_summary,
+    salted_join,
+)
+from hourmart.storage.tables import Warehouse
+from hourmart.streaming.ledger import Ledger
+from hourmart.streaming.runner import Sink, append_by_id
 
-LIVE_FACT_TABLE = "fct_timesheet_monthly_live"
-PROJECT_TOTALS_TABLE = "project_month_totals"
 RECEIVED_CHANGES_TABLE = "received_entry_changes"
-SUBMISSION_COUNTS_TABLE = "office_submission_weeks"
 
 PERIOD_DAYS = 7
 LATE_AFTER_DAYS = 7
 
-_PROJECT_MEASURES = {
-    "entries": "bigint",
-    "billable_hours": HOURS,
-    "total_hours": HOURS,
-    "revenue_usd": MONEY,
-}
-_SUBMISSION_MEASURES = {"entries": "bigint", "late_entries": "bigint", "total_hours": HOURS}
+
+def fact_ledger(warehouse: Warehouse) -> Ledger:
+    keys = [*star.FACT_GRAIN, "client_key", "office_key", "project_rows"]
+    return Ledger(warehouse.table("fct_timesheet_ledger"), keys, FACT_MEASURES, "report_month")
+
+
+def streamed_fact(warehouse: Warehouse) -> DataFrame:
+    """The star fact as its stream has it. As in a build, a repeated project repeats its totals."""
+    totals = fact_ledger(warehouse).read()
+    repeated = totals.withColumn("project_rows", F.expr("explode(sequence(1, project_rows))"))
+    return repeated.drop("project_rows")
+
+
+def project_totals(warehouse: Warehouse) -> DataFrame:
+    return _project_ledger(warehouse).read().where("entries > 0")
+
+
+def submission_ledger(warehouse: Warehouse) -> Ledger:
+    measures = {"entries": "bigint", "late_entries": "bigint", "total_hours": HOURS}
+    table = warehouse.table("office_submission_weeks")
+    return Ledger(table, ["office_id", "period_start"], measures)
 
 
 def maintain_fact(
     entries: DataFrame, dim_employee: DataFrame, dim_project: DataFrame, sink: Sink
 ) -> StreamingQuery:
-    """Keep a copy of the star fact current, rewriting only the months that a batch touches."""
-    table = sink.warehouse.table(LIVE_FACT_TABLE)
+    """Keep the star fact current. Reports and checks on the target read it until the next build."""
+    ledger = fact_ledger(sink.warehouse)
+    keys = star.project_keys(dim_project)
+    projects = keys.groupBy(*keys.columns).agg(F.count("*").alias("project_rows"))
 
     def condense(batch: DataFrame) -> DataFrame:
-        return star.monthly_version_hours(star.attach_employee_version(batch, dim_employee))
-
-    def store(added: DataFrame, run_id: str) -> None:
-        if table.last_run_id() == run_id:
-            return
-        months = partition_values(added, "report_month")
-        if table.exists():
-            stored = star.detach_project_keys(table.read_partitions(months))
-            added = _add_up(stored.unionByName(added), star.FACT_GRAIN, FACT_MEASURES)
-        rows = star.attach_project_keys(added, dim_project)
-        table.replace_partitions(rows, "report_month", months, run_id)
+        monthly = star.monthly_version_hours(star.attach_employee_version(batch, dim_employee))
+        return join_summary(monthly, projects, ["project_key"])
 
     approved = staging.stage_approved_entries(entries).drop("entry_id", "approved_at", "created_at")
-    return sink.start("live_fact", approved, store, condense)
+    return sink.start("live_fact", approved, ledger.add, condense)
 
 
 def maintain_project_totals(log: DataFrame, src_entries: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the approved work per project and month current from the log of changes to entries.
 
     A change that is newer than all received before takes back the entry's previous state and adds
-    its new one. An older change that comes late has no effect.
+    its new one. An older change that comes late has no effect. Of the entries and of the earlier
+    changes, a batch reads only the ranges of ids that it touches.
     """
-    group = ("project_id", "report_month")
-    table = sink.warehouse.table(PROJECT_TOTALS_TABLE)
-    received = sink.warehouse.table(RECEIVED_CHANGES_TABLE)
+    ledger, received = _project_ledger(sink.warehouse), sink.warehouse.table(RECEIVED_CHANGES_TABLE)
 
     def store(batch: DataFrame, run_id: str) -> None:
         # The totals go first: they are worked out from what was received before this batch.
-        if table.last_run_id() != run_id:
-            corrections = _corrections(batch, received.read_or_empty(batch), src_entries)
-            with cached(_project_totals(corrections)) as added:
-                months = partition_values(added, "report_month")
-                rows = _add_up(table.read_partitions(months).union(added), group, _PROJECT_MEASURES)
-                table.replace_partitions(rows.where("entries > 0"), "report_month", months, run_id)
-        if received.last_run_id() != run_id:
-            received.append(batch, run_id)
-
-    if not table.exists():
+        nearby = near_ids(batch)
+        earlier, originals = received.read_or_empty(batch).where(nearby), src_entries.where(nearby)
+        ledger.add(_project_totals(_corrections(batch, earlier, originals)), run_id)
+        append_by_id(received, batch, run_id)
+
+    def last_changes(batch: DataFrame) -> DataFrame:
+        last = batch.groupBy("entry_id").agg(F.max_by(F.struct("*"), "change_id").alias("change"))
+        return last.select("change.*")
+
+    if not ledger.table.exists():
         originals = distinct_entries(src_entries).withColumn("sign", F.lit(1))
-        table.replace(_project_totals(originals), "report_month")
-    return sink.start("project_totals", log, store, DataFrame.distinct)
+        ledger.add(_project_totals(originals), "originals")
+    return sink.start("project_totals", log, store, last_changes)
 
 
 def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) -> StreamingQuery:
-    """Count each office's submissions, and the late ones, in a week that slides by the day.
-
-    The table has one row per office and day, so it is small enough to rewrite whole.
-    """
-    table = sink.warehouse.table(SUBMISSION_COUNTS_TABLE)
+    """Count each office's submissions, and the late ones, in a week that slides by the day."""
+    ledger = submission_ledger(sink.warehouse)
     submitted = filled(entries, "created_at").select(
         "entry_id",
         "project_id",
@@ -98,8 +101,8 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
         F.col("created_at").cast("date").alias("day"),
     )
 
-    def condense(batch: DataFrame) -> DataFrame:
-        return (
+    def store(batch: DataFrame, run_id: str) -> None:
+        days = (
             join_projects(batch, projects, "office_id", how="left")
             .groupBy("office_id", "day")
             .agg(
@@ -108,18 +111,17 @@ def monitor_submissions(entries: DataFrame, projects: DataFrame, sink: Sink) ->
                 *entry_totals("total_hours"),
             )
         )
-
-    def store(days: DataFrame, run_id: str) -> None:
-        if table.last_run_id() == run_id:
-            return
         periods = F.explode(F.sequence(F.date_sub("day", PERIOD_DAYS - 1), "day"))
-        added = days.select("office_id", periods.alias("period_start"), *_SUBMISSION_MEASURES)
-        rows = table.read_or_empty(added).union(added)
-        table.replace(
-            _add_up(rows, ("office_id", "period_start"), _SUBMISSION_MEASURES), run_id=run_id
-        )
+        ledger.add(ledger.add_up(days.withColumn("period_start", periods)), run_id)
+
+    return sink.start_distinct("submission_weeks", submitted, store)
+
 
-    return sink.start("submission_weeks", distinct_entries(submitted), store, condense)
+def _project_ledger(warehouse: Warehouse) -> Ledger:
+    hours = dict.fromkeys(("billable_hours", "total_hours"), HOURS)
+    measures = {"entries": "bigint", **hours, "revenue_usd": MONEY}
+    table = warehouse.table("project_month_totals")
+    return Ledger(table, ["project_id", "report_month"], measures, "report_month")
 
 
 def _corrections(batch: DataFrame, received: DataFrame, src_entries: DataFrame) -> DataFrame:
@@ -147,9 +149,3 @@ def _project_totals(signed_entries: DataFrame) -> DataFrame:
             *entry_totals("billable_hours", "total_hours", "revenue_usd"),
         )
     )
-
-
-def _add_up(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """Sum `measures` per key, keeping their stored types."""
-    sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in measures.items())
-    return rows.groupBy(*keys).agg(*sums)

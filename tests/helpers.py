@@ -71,11 +71,10 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
 
 def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(source) / f"{table}.parquet"
+    for path in Path(source).glob("*.parquet"):
         connection.read_parquet(
             str(path / "*.parquet" if path.is_dir() else path)
-        ).create_view(table)
+        ).create_view(path.stem)
     return connection
 
 

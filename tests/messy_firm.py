@@ -79,6 +79,7 @@ class MessyFirm:
             "entry_changes": self.redelivered(self.keyed("entry_changes", range(600))),
             "project_changes": self.redelivered(self.keyed("project_changes", range(60))),
             "entry_file_lines": [self.file_line(number) for number in range(1500)],
+            "employee_copies": self.redelivered([self.copy_row(number) for number in range(900)]),
         }
 
     def keyed(self, table: str, keys) -> list[dict]:
@@ -139,6 +140,15 @@ class MessyFirm:
             "isapproved": flag(entry["is_approved"]),
         }
 
+    def copy_row(self, number: int) -> dict:
+        return {
+            "copy_row_id": number,
+            "copy_date": self.random.choice(DAYS),
+            "employeeid": self.random.choice(EMPLOYEE_IDS),
+            "role": self.random.choice(["Lead"] * 9 + ["lead", "", None]),
+            "isactive": self.random.choice([1] * 9 + [0, None]),
+        }
+
     def file_line(self, number: int) -> dict:
         fields = f"{number},7,8,2024-10-01,7.5,t,120,1,2024-10-02 09:00:00,".split(",")
         fields[self.random.randrange(10)] = self.random.choice(FIELD_SPELLINGS)

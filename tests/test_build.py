@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hourmart.plans import marts, month_loads
 from hourmart.plans.build import build, build_all_models, read_build_sources
+from hourmart.quality.own_checks import OwnCheck, not_null, relationship, rows_where, unique
+from hourmart.registry import QUERIES
 from hourmart.sources.readers import SourceSchemaError, read_source
 from hourmart.sources.schemas import STAR_SOURCES
 from tests import small_firm
@@ -101,6 +103,49 @@ def test_missing_and_mistyped_columns_are_refused(spark, small_source, warehouse
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize("name", ["check_daily_hours", "rolling_overtime", "stream_land_entries"])
+def test_checks_reports_and_streams_refuse_a_broken_source(spark, small_source, name):
+    source = small_source()
+    (file,) = Path(source, "src_timesheet_entries.parquet").iterdir()
+    pq.write_table(pq.read_table(file).rename_columns({"is_approved": "approved"}), file)
+    with pytest.raises(SourceSchemaError, match="is_approved should be boolean but is missing"):
+        QUERIES[name](spark, source)
+
+
+def test_marts_keep_their_names_and_trials_leave_views_alone(spark, small_source, warehouse):
+    def months(session, name: str) -> list[int]:
+        return [row[0] for row in session.table(name).select("snapshot_month").distinct().collect()]
+
+    source, reader = small_source(), spark.newSession()
+    for month in 202410, 202411:
+        build_all_models(spark, source, warehouse.root, month, database="firm")
+        assert months(reader, "firm.fct_project_monthly") == [month]
+    fact = "fct_timesheet_monthly"
+    assert_same_rows(reader.table(f"firm.{fact}"), warehouse.read(fact))
+    QUERIES["quality_report"](spark, source)
+    assert months(spark, "fct_project_monthly") == [202411]
+
+
+def test_own_checks_gate_a_build_by_their_own_severity(spark, small_source, warehouse):
+    employees = "dim_employee", "employee_key"
+    checks = [
+        OwnCheck("one_per_client", "dim_project", unique("client_id"), "warn"),
+        OwnCheck("manager", "dim_project", relationship("project_manager_id", *employees)),
+        OwnCheck("has_role", "fct_project_monthly", not_null("role"), "warn"),
+        OwnCheck("blocked", "fct_timesheet_monthly", rows_where("true")),
+    ]
+    sources = read_build_sources(spark, small_source())
+    outcomes = build(sources, warehouse, checks=checks)
+    failures = {check.name: n for each in outcomes for check, n in each.own_failures.items()}
+    assert failures == {"one_per_client": 3, "manager": 4, "has_role": 2}
+    assert statuses(outcomes)["dim_project"] == "failed"
+    assert not warehouse.table("fct_timesheet_monthly").exists()
+
+    too_early = OwnCheck("early", "stg_projects", "SELECT * FROM {dim_date}")
+    with pytest.raises(ValueError, match="needs dim_date"):
+        build(sources, warehouse, checks=[too_early])
+
+
 @pytest.mark.parametrize("month", [202413, 202400, 999999, 0, -202410, 2410, "202410"])
 def test_invalid_month_is_refused_before_any_write(spark, small_source, warehouse, month):
     source = small_source()

@@ -1,5 +1,6 @@
 """The command line's arguments, output and exit status."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,17 @@ def test_clean_star_builds_and_checks(small_source, warehouse):
     assert main(["check", *options]) == 0
 
 
+@pytest.mark.parametrize(("severity", "status"), [("warn", 0), ("error", 1)])
+def test_only_an_own_check_of_severity_error_fails_a_build(
+    small_source, warehouse, tmp_path, severity, status
+):
+    check = {"name": "client", "model": "stg_src_projects", "rule": ["not_null", "client_id"]}
+    (tmp_path / "checks.json").write_text(json.dumps([{**check, "severity": severity}]))
+    where = ["--source", small_source(), "--target", warehouse.root, "--star-only"]
+    checks = ["--severity", "off", "--checks-file", str(tmp_path / "checks.json")]
+    assert main(["build", *where, *checks]) == status
+
+
 def test_folders_of_the_current_export_are_listed(small_source, warehouse, capsys):
     assert main(
         ["export_office_extracts", "--source", small_source(), "--target", warehouse.root]
@@ -34,7 +46,7 @@ def test_folders_of_the_current_export_are_listed(small_source, warehouse, capsy
     capsys.readouterr()
     assert main(["folders", "--target", warehouse.root, "--table", "office_extracts"]) == 0
     listed = capsys.readouterr().out.splitlines()
-    assert [Path(folder).name for folder in listed] == ["office_id=100", "office_id=200"]
+    assert [Path(folder).name for folder in listed] == ["office=100", "office=200"]
 
 
 def test_invalid_month_is_refused(small_source, warehouse, capsys):

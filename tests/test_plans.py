@@ -6,15 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hourmart.operators import joins
+from hourmart.operators import history, joins
 from hourmart.operators.star import Star, attach_employee_version
 from hourmart.plans import marts, steps
 from hourmart.quality import queries as quality
-from hourmart.registry import QUERIES
+from hourmart.registry import QUERIES, defining_sql
 from hourmart.reports import queries as reports
 from hourmart.sources.readers import read_sources
 from hourmart.sources.schemas import STAR_SOURCES
-from tests.helpers import assert_same_rows
+from hourmart.storage.tables import Table
+from tests import small_firm
+from tests.helpers import assert_matches_sql, assert_same_rows, write_source
 
 READ_ONLY_MODULES = {module.__name__ for module in (steps, quality, reports)}
 
@@ -57,7 +59,7 @@ def test_no_plan_needs_a_broadcast_a_cross_join_or_python(spark, messy_source, n
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_star_fact_reads_only_what_it_needs(spark, messy_source):
     plan = plan_of(Star.derive(*read_sources(spark, messy_source, *STAR_SOURCES)).fact)
-    assert "EqualTo(is_approved,true)" in plan
+    assert re.search(r"EqualTo\(is_approved,true\)[^]]*IsNotNull\(employee_id\)", plan)
     assert not re.search("created_at|entry_id|full_name|project_name", plan)
 
 
@@ -117,3 +119,71 @@ def test_salting_spreads_copies_and_changes_no_result(spark, setting, how):
     salted = joins.salted_join(rows, lookup, ["key"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
     assert largest_task_share(salted) < 0.2
+
+
+def test_deriving_the_star_starts_no_job(spark, messy_source):
+    sources, context = read_sources(spark, messy_source, *STAR_SOURCES), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "deriving")
+    try:
+        Star.derive(*sources)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("deriving")
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_star_is_right_when_150_employees_are_hot(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", 200)
+    people = [{"employee_id": n, "employee_version_id": n} for n in range(150)]
+    entries = [{**small_firm.ENTRIES[4], "employee_id": n} for n in [*range(150), None]]
+    for _ in range(3):
+        source = write_source(tmp_path, src_timesheet_entries=entries * 5)
+    versions = [{**small_firm.VERSIONS[2], **person} for person in people]
+    write_source(tmp_path, src_employees=versions, src_projects=small_firm.PROJECTS)
+    fact = marts.fct_timesheet_monthly(spark, source)
+    assert_same_rows(fact.select("employee_key", "total_hours"), [(n, 360) for n in range(150)])
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize(
+    "name", ["fct_timesheet_monthly", "refresh_changed_months", "rate_outliers"]
+)
+def test_salted_queries_are_right_without_broadcasts(spark, messy_source, name):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, messy_source), defining_sql(query), messy_source)
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize(
+    "name", ["compare_snapshot_to_star", "employee_utilization", "missing_timesheet_weeks"]
+)
+def test_period_reaches_the_entry_scan(spark, messy_source, name):
+    plan = plan_of(QUERIES[name](spark, messy_source))
+    assert re.search(r"GreaterThanOrEqual\(entry_date,[^]]*LessThanOrEqual\(entry_date,", plan)
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_refreshed_months_reach_the_entry_scan(spark, small_source, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace_partitions", lambda *given: plans.append(plan_of(given[1])))
+    moved = small_firm.change(1, "update", 5, entry_date="2025-02-03")
+    QUERIES["refresh_changed_months"](spark, small_source(entry_changes=[moved]))
+    for first, last in ("2024-11-01", "2024-11-30"), ("2025-02-01", "2025-02-28"):
+        bounds = f"GreaterThanOrEqual(entry_date,{first}),LessThanOrEqual(entry_date,{last})"
+        assert bounds in plans[0]
+
+
+def test_20000_overlapping_versions_of_one_employee(spark):
+    versions = spark.range(40_000).selectExpr(
+        "id % 20000 AS employee_version_id",
+        "1L AS employee_id",
+        "CAST(DATE '1960-01-01' + int(id % 20000) AS timestamp_ntz) AS valid_from",
+        "if(id % 2 = 0, NULL, valid_from + INTERVAL 1 DAY) AS valid_to",
+    )
+    days = spark.createDataFrame([(-1,), (0,), (777,), (19_999,), (20_000,)], "day int")
+    entries = days.selectExpr("day", "1L AS employee_id", "DATE '1960-01-01' + day AS entry_date")
+    governed = history.attach_governing_version(entries, versions, "employee_version_id")
+    assert_same_rows(
+        governed.select("day", "employee_version_id"),
+        [(-1, None), (0, 0), (777, 777), (19_999, 19_999), (20_000, 19_998)],
+    )

@@ -7,11 +7,16 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hourmart.operators.id_ranges import near_ids
+from hourmart.plans.build import build_all_models
 from hourmart.registry import defining_sql
+from hourmart.reports.queries import slice_work
 from hourmart.sources.readers import stream_source
+from hourmart.storage import tables as storage
 from hourmart.storage.files import Folder
 from hourmart.streaming import landing, queries
-from hourmart.streaming.runner import STATE_SETTINGS, Sink
+from hourmart.streaming.ledger import Ledger
+from hourmart.streaming.runner import Sink, append_by_id
 from tests import messy_firm, small_firm
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, write_source
 from tests.small_firm import change
@@ -138,4 +143,49 @@ def test_running_stream_picks_up_files_batch_by_batch(spark, small_source, wareh
         [("pending", 1), ("quarantine", 1), ("staged", 11)],
     )
     assert warehouse.table("entries_staged").last_run_id() == "land_entries-1"
-    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+    assert not running.lastProgress.stateOperators
+
+
+def test_reports_read_the_fact_that_was_published_last(spark, small_source, warehouse):
+    def reported_hours() -> float:
+        return slice_work(spark, source, by=(), star=warehouse.root).first().total_hours
+
+    source = small_source()
+    build_all_models(spark, source, warehouse.root, star_only=True)
+    add_file(source, ENTRIES, [entry(13, hours=10)])
+    queries.stream_fct_timesheet_monthly(spark, source, warehouse.root)
+    assert reported_hours() == 77.25
+    add_file(source, ENTRIES, [entry(14, hours=1)])
+    build_all_models(spark, source, warehouse.root, star_only=True)
+    assert reported_hours() == 78.25
+
+
+def test_a_change_writes_only_its_own_corrections(deliver, warehouse):
+    deliver(queries.stream_entry_changes)
+    table = warehouse.table("project_month_totals")
+    folders, rows = table.folders(), table.read().count()
+    deliver(queries.stream_entry_changes, change(1, "update", 1, hours=7))
+    assert set(folders) < set(table.folders()) and table.read().count() == rows + 1
+
+
+def test_a_lookup_reads_no_more_of_ten_times_the_history(spark, warehouse):
+    def rows_read(history: int) -> int:
+        table = warehouse.table(f"history_{history}")
+        append_by_id(table, spark.range(history).toDF("entry_id"), "load")
+        batch = spark.range(200).selectExpr(f"if(id < 100, id, {history} - id) AS entry_id")
+        found = table.read().where(near_ids(batch))
+        assert len(found.collect()) == 200
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(4_000_000) < 60_000 and rows_read(400_000) < 60_000
+
+
+def test_a_ledger_folds_its_loads_and_ignores_a_repeated_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_MERGE", 2)
+    ledger = Ledger(warehouse.table("sums"), ["month"], {"hours": "bigint"}, "month")
+    for batch in 1, 2, 2, 3, 4:
+        rows = spark.range(2).selectExpr("int(id) AS month", f"{batch} AS hours")
+        ledger.add(rows, f"run-{batch}")
+    assert_same_rows(ledger.read(), [(0, 10), (1, 10)])
+    assert len(ledger.table.folders()) == ledger.table.read().count() == 2

@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import as_doubles
-from hourmart.plans import ingest, marts, merges, refresh
+from hourmart.plans import capture, ingest, marts, merges, refresh
+from hourmart.plans.build import build_all_models
 from hourmart.quality.queries import quality_report
 from hourmart.registry import defining_sql
 from hourmart.sources.entry_files import read_entry_files
 from hourmart.sources.readers import read_source
+from hourmart.storage.tables import Table
 from tests import messy_firm, small_firm
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, frame, records
 from tests.small_firm import change
@@ -64,7 +66,7 @@ def test_project_feed_upserts_alike_in_any_batches(spark, messy_source, warehous
     table = warehouse.table("dim_project")
     for batch in shuffled_batches(spark, "project_changes"):
         merges.upsert_into_projects(table, batch)
-    upserted = as_doubles(table.read().drop("last_change_id"))
+    upserted = as_doubles(table.read().drop("last_change_id", "was_repeated"))
     assert_matches_sql(upserted, defining_sql(merges.upsert_dim_project), messy_source)
 
 
@@ -148,9 +150,100 @@ def test_extract_files_are_loaded_once_and_bad_lines_quarantined(spark, tmp_path
 
     assert_same_rows(
         warehouse.read(ingest.ENTRY_TABLE).select("file_name", "entry_id", "hours", "is_billable"),
-        [("monday.csv", 1, 7.5, True), ("tuesday.csv", 1, 7.5, True)],
+        [(f"file:{inbox}/{day}.csv", 1, 7.5, True) for day in ("monday", "tuesday")],
     )
     assert_same_rows(
         warehouse.read(ingest.QUARANTINE_TABLE).select("line_text", "verdict"),
         zip(lines[3:], ["bad_value", "field_count", "missing_value"]),
     )
+
+
+def test_files_of_one_name_both_load_and_a_changed_file_is_refused(spark, tmp_path, warehouse):
+    def load(folder: str, **entry_ids: int) -> None:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name, entry_id in entry_ids.items():
+            (tmp_path / folder / f"{name}.csv").write_text(f"{entry_id},7,8,2024-02-29,7.5,t,,0,,")
+        ingest.load_lines(warehouse, read_entry_files(spark, str(tmp_path / folder)))
+
+    load("first", entries=1)
+    load("second", entries=2)
+    with pytest.raises(ingest.ChangedFileError, match="first/entries.csv"):
+        load("first", entries=9, other=3)
+    loaded = ingest.loaded_lines(warehouse).collect()
+    assert sorted(row.entry_id for row in loaded) == [1, 2, 3]
+    assert len({row.line_id for row in loaded}) == 3
+
+
+@pytest.fixture
+def late_project_source(small_source) -> str:
+    """Project 99 arrives late. Its one entry is deleted, and another is moved to it."""
+    return small_source(
+        project_changes=records("change_id project_id client_id office_id", (1, 99, 50, 300)),
+        entry_changes=[change(1, "delete", 11), change(2, "update", 9, project_id=99)],
+    )
+
+
+LATE_WORK = [(99, 21, date(2024, 10, 1), 50, 300, 6, 0, 6, 480)]
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["refresh first", "rekey first"])
+def test_refresh_and_rekey_agree_and_rewrite_only_what_changed(
+    spark, late_project_source, warehouse, order
+):
+    build_all_models(spark, late_project_source, warehouse.root, star_only=True)
+    fact, projects = warehouse.table("fct_timesheet_monthly"), warehouse.table("dim_project")
+    november, written = fact.folders()[1], []
+    for _ in range(2):
+        for job in [refresh.refresh_changed_months, refresh.rekey_fact_projects][::order]:
+            rows = job(spark, late_project_source, warehouse.root)
+        assert_same_rows(rows.where("project_key IN (4, 99)"), LATE_WORK)
+        written.append(fact.folders() + projects.folders())
+    assert written[0] == written[1] and november in written[0]
+
+
+def test_stopped_update_is_completed_and_a_rebuild_is_updated_again(
+    spark, late_project_source, warehouse
+):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "replace_partitions", stop)
+        refresh.nightly_star_update(spark, late_project_source, warehouse.root)
+    completed = refresh.nightly_star_update(spark, late_project_source, warehouse.root)
+    assert_same_rows(completed.where("project_key IN (4, 99)"), LATE_WORK)
+
+    build_all_models(spark, late_project_source, warehouse.root, star_only=True)
+    refreshed = refresh.refresh_changed_months(spark, late_project_source, warehouse.root)
+    assert refreshed.where("project_key IN (4, 99)").isEmpty()
+
+
+def test_three_feeds_in_shuffled_parts_equal_one_rebuild(spark, messy_source, warehouse):
+    sources = refresh.distinct_star_sources(spark, messy_source)
+    early = sources["src_employees"].where("employee_version_id % 2 = 0")
+    stored = refresh.star_to_update({**sources, "src_employees": early}, warehouse)
+    feeds = "entry_changes", "project_changes", "src_employees"
+    for parts in zip(*(shuffled_batches(spark, feed) for feed in feeds)):
+        replaced_months = stored.update(*parts)
+    assert replaced_months == []
+    fact = as_doubles(warehouse.read("fct_timesheet_monthly"))
+    assert_matches_sql(fact, defining_sql(refresh.nightly_star_update), messy_source)
+
+
+def test_copies_become_versions_that_keep_their_ids(spark, warehouse):
+    roles = {1: ["a", "a"], 2: ["a", None], 5: ["b", "a"], 6: ["a", "a"]}
+    copies = [
+        dict(copy_row_id=10 * day + who, copy_date=date(2025, 1, day), employeeid=who, role=role)
+        for day, held in roles.items()
+        for who, role in enumerate(held)
+        if role
+    ]
+    copies.append({**copies[2], "copy_row_id": 19, "role": "read earlier that day"})
+    table = warehouse.table("history")
+    for days in (1, 2), (2, 5), (6,), (1, 6):
+        batch = [row for row in copies if row["copy_date"].day in days]
+        capture.add_copies(table, frame(spark, "employee_copies", batch))
+    assert_same_rows(
+        table.read().selectExpr("employee_version_id", "role", "day(valid_from)", "day(valid_to)"),
+        [(10, "a", 1, 5), (50, "b", 5, 6), (60, "a", 6, None), (11, "a", 1, 2), (51, "a", 5, None)],
+    )
