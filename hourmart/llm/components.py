@@ -17,7 +17,7 @@ LINKS_PER_POOL = 500_000
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the groups of positions `left[i]` and `right[i]`. A label is its group's first position."""
+    """Join the groups of positions `left[i]` and `right[i]`, each labelled by its first."""
     labels = labels.copy()
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]

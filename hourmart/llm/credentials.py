@@ -236,7 +236,8 @@ def _masked(text: Column, covered: Column, mask: str) -> Column:
 
     def join_stretches(wide: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            content = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            first_byte, size = (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")
+            content = F.substring(wide, first_byte, size)
             return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), content), "UTF-32")
 
         def up_to(span: Column, nth: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Equal vectors collapse first. The others are compared in tiles of two bounded blocks, which return
 only each vector's number of links and one link to its group, never the pairs. To keep the number of
-tiles from growing with the square of a label, the label is divided into cells by random hyperplanes,
+tiles from growing with the square of a label's size, it is cut into cells by random hyperplanes,
 in enough independent tables that a linked pair shares a cell in one of them. Each label gets the
 number of hyperplanes that copies its vectors least; for a small one that is none.
 """
@@ -110,8 +110,9 @@ def _add_codes(batches: Batches, settings: CosineLinks) -> Batches:
             units = Vectors(alike["embedding"]).units
             codes, factors = encode(rotate(units, settings.seed))
             chance = np.random.default_rng([settings.seed, hyperplanes])
+            place_values = 2 ** np.arange(hyperplanes)
             cells = [
-                (units @ chance.standard_normal((dims, hyperplanes)) > 0) @ 2 ** np.arange(hyperplanes)
+                (units @ chance.standard_normal((dims, hyperplanes)) > 0) @ place_values
                 for _ in range(settings.tables(hyperplanes))
             ]
             yield (
@@ -142,7 +143,8 @@ def _compare_tile(tile: pa.Table, settings: CosineLinks) -> pa.Table:
     blocks, nodes, copies, factors = (
         tile[name].to_numpy() for name in ("block", "node", "copies", "factor")
     )
-    codes, earlier = lists_as_rows(tile["code"]).view(np.uint8), lists_as_rows(tile["earlier_cells"])
+    codes = lists_as_rows(tile["code"]).view(np.uint8)
+    earlier = lists_as_rows(tile["earlier_cells"])
     vectors = Vectors(tile["embedding"])
     rotated = rotate(vectors.units, settings.seed)
     least = least_estimates(factors, rotated.shape[1], settings.threshold, settings.miss)

@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights by iterative proportional fitting, with built-ins only.
 
 Documents are totalled into cells, one per combination of source, language and topic. Raking then
-scales the cells' sampling probabilities to each marginal in turn, until the expected tokens meet all
+scales the cells' sampling probabilities to each marginal in turn, until the draw is set to meet all
 of them at once. Only the cells take part in the iteration; texts are never shuffled for it.
 """
 
@@ -96,7 +96,8 @@ def weigh_documents(
         F.greatest(tokens.cast("double"), F.lit(0.0)).alias("tokens"),
     )
     cells = materialize(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
-    raked = _rake(_with_targets(cells, marginals, keep_share), len(marginals), tolerance, max_sweeps)
+    start = _with_targets(cells, marginals, keep_share)
+    raked = _rake(start, len(marginals), tolerance, max_sweeps)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document.doc_id"), 11) / 2.0**53
     return rows.join(lookup_table(raked.select("cell", "probability")), "cell", "left").select(
         "document", "probability", (lot < F.col("probability")).alias("is_drawn")
@@ -104,7 +105,11 @@ def weigh_documents(
 
 
 def mix_documents(
-    documents: DataFrame, marginals: Sequence[Marginal], tokens: Column, keep_share: float, **options
+    documents: DataFrame,
+    marginals: Sequence[Marginal],
+    tokens: Column,
+    keep_share: float,
+    **options,
 ) -> DataFrame:
     """The rows that `weigh_documents` draws, with all their columns unchanged."""
     weighed = weigh_documents(documents, marginals, tokens, keep_share, **options)

@@ -137,7 +137,7 @@ def _steps(documents: Iterable[Piece], layout: Layout) -> Iterator[list[list[Con
 def _group_steps(
     windows: list[ContextWindow], layout: Layout
 ) -> tuple[list[list[ContextWindow]], list[list[ContextWindow]]]:
-    """The full and the short steps. A step takes neighbours in cost, so that no rank has to wait."""
+    """The full and the short steps. A step takes neighbours in cost, so no rank has to wait."""
     full, short = [], []
     for size in sorted(set(layout.tiers)):
         per_step = layout.ranks * (max(layout.tiers) // size)

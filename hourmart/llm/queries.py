@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of the unconditional kinds."""
+    """Where each document holds credentials, with counts and a digest of the strong kinds."""
 
     def listed(spans: Column) -> Column:
         described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -138,7 +138,7 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is kept."""
     groups = group_near_duplicates(read_table(spark, source, "documents"), MinHash(words=4))
-    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    return groups.drop("n_rows").withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -81,7 +81,10 @@ def label_sentences(sample: Sample) -> LabelledSentences:
         in_toxic.update(set(chain.from_iterable(map(_fragments, terms))))
     in_clean = Counter(chain.from_iterable(map(_fragments, clean_terms)))
     clean_weight = max(1, len(originals) / len(clean))
-    beyond_chance = math.log(len(in_toxic) + len(toxic_terms)) / math.log1p(len(clean) / len(originals))
+    # By chance, none of so many candidates would be in this many toxic texts and in no clean one.
+    candidates = len(in_toxic) + len(toxic_terms)
+    toxic_share = len(originals) / (len(originals) + len(clean))
+    beyond_chance = math.log(1 / candidates, toxic_share)
     odds = {each: count / (1 + clean_weight * in_clean[each]) for each, count in in_toxic.items()}
 
     @cache

@@ -15,7 +15,7 @@ WORDS_PER_CALL = 48
 SEPARATOR = "~"
 
 # A text on which a tokenizer shows whether white space and punctuation end its words.
-PROBE = " It's  42\tcafés,\r\n\u0130 \u0301x " + " ".join(f"ab{mark}cd" for mark in string.punctuation)
+PROBE = " It's  42\tcafés,\r\n\u0130 \u0301x " + " ".join(f"ab{c}cd" for c in string.punctuation)
 
 
 class TextEncoder:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hourmart.llm.labelled import Calibration, Sample, calibrate, draw_sample
+from hourmart.llm.labelled import Calibration, calibrate, draw_sample
 from hourmart.llm.sentences import LabelledSentences, label_sentences, split_terms, term_windows
 from hourmart.llm.string_kernel import KernelExpansion, NystromMap
 from hourmart.llm.tasks import text_function

@@ -14,7 +14,9 @@ from hourmart.storage.scratch import materialize
 MIN_REVISIT_BYTES = 100
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -86,7 +88,8 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID, so that a repeated task writes the same ids."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    digits = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, digits, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _as_records(captures: DataFrame, captured_at: datetime) -> DataFrame:

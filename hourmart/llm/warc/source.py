@@ -131,7 +131,8 @@ class WarcReader(DataSourceReader):
                     if record.block is not None or self._is_wanted(record.headers):
                         yield record
             except (records.WarcError, zlib.error) as fault:
-                raise records.WarcError(f"{piece.path} near byte {stream.tell()}: {fault}") from fault
+                place = f"{piece.path} near byte {stream.tell()}"
+                raise records.WarcError(f"{place}: {fault}") from fault
 
     def _is_wanted(self, headers: records.Headers) -> bool:
         return all(holds(condition, headers) for condition in self._filters)
