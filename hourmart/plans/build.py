@@ -123,7 +123,7 @@ def build(
     *,
     checks: Sequence[OwnCheck] = (),
     database: str | None = None,
-    is_trial: bool = False,
+    session_views: bool = True,
 ) -> list[Outcome]:
     """Build the star, and the snapshot if its sources are given; tell what became of each model.
 
@@ -132,8 +132,8 @@ def build(
     doesn't repeat the tables that it had published. The caller's own `checks` gate the build in the
     same way, each by its own severity.
 
-    Unless the build `is_trial`, every model is exposed to the session's SQL by its name. With a
-    `database`, each table also gets a lasting name in that catalog database.
+    With `session_views`, which a trial should go without, every model is exposed to the session's
+    SQL by its name. With a `database`, each table gets a lasting name in that catalog database.
     """
     check_month(snapshot_month)
     if severity not in SEVERITIES:
@@ -154,7 +154,7 @@ def build(
             if database:
                 table.expose(f"{database}.{model.name}")
             rows = table.read()
-        if not is_trial:
+        if session_views:
             publish_view(model.name, rows)
         if severity == "off":
             return Outcome(model, rows)
@@ -218,7 +218,7 @@ def build_with_quality_gates(spark: SparkSession, source: str) -> DataFrame:
     sources = read_build_sources(spark, source)
 
     def trial(severity: str) -> DataFrame:
-        outcomes = build(sources, Warehouse(spark), severity=severity, is_trial=True)
+        outcomes = build(sources, Warehouse(spark), severity=severity, session_views=False)
         return reduce(DataFrame.union, (_gate_row(spark, severity, each) for each in outcomes))
 
     gated, ungated = run_concurrently(spark, trial, ("error", "warn"))
@@ -234,7 +234,7 @@ def build_with_own_checks(
     """
     checks = read_own_checks(checks_file) if checks_file else HOUSE_RULES
     sources, warehouse = read_build_sources(spark, source), Warehouse(spark, target)
-    outcomes = build(sources, warehouse, severity="warn", checks=checks, is_trial=not target)
+    outcomes = build(sources, warehouse, severity="warn", checks=checks, session_views=bool(target))
     counts = {check: count for each in outcomes for check, count in each.own_failures.items()}
     return spark.createDataFrame(
         [(c.name, c.model, c.severity, counts.get(c), c.status(counts.get(c))) for c in checks],

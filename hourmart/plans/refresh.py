@@ -18,7 +18,7 @@ def star_to_update(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> St
     """The star of `sources`, which is built unless the warehouse holds it."""
     if not warehouse.table(FACT_TABLE).exists():
         # Session views would keep showing the star from before the update.
-        build(sources, warehouse, is_trial=True)
+        build(sources, warehouse, session_views=False)
     return StoredStar(warehouse, sources["src_timesheet_entries"])
 
 

@@ -144,7 +144,9 @@ class StoredStar:
 
     def _note_stale(self, entries: DataFrame) -> None:
         counted = filled(entries.where("is_approved"), "entry_date")
-        self._stale.append(counted.select(report_month()).distinct())
+        if months := partition_values(counted, report_month()):
+            one_row = self._warehouse.spark.range(1, numPartitions=1)
+            self._stale.append(one_row.select(F.explode(F.lit(months)).alias("report_month")))
 
     def _replace_if_changed(self, name: str, rows: DataFrame) -> None:
         table = self._warehouse.table(name)

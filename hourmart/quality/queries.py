@@ -29,7 +29,7 @@ def quality_report(
     if target:
         models = published_models(sources, warehouse)
     else:
-        outcomes = build(sources, warehouse, is_trial=True)
+        outcomes = build(sources, warehouse, session_views=False)
         models = {outcome.model.name: outcome.rows for outcome in outcomes}
     return suite.run_checks(models, suite.checks_of(models))
 

@@ -57,7 +57,7 @@ def slice_named_dimensions(
     """Fill in the names of clients and offices and slice the star, building it first if need be."""
     warehouse = Warehouse(spark, target)
     if not warehouse.table(FACT_TABLE).exists():
-        build(read_build_sources(spark, source, star_only=True), warehouse, is_trial=not target)
+        build(read_build_sources(spark, source, star_only=True), warehouse, session_views=False)
     fill_stub_dimensions(spark, source, warehouse.root)
     return as_doubles(slice_star(published_star(warehouse), *by))
 

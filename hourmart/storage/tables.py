@@ -141,7 +141,10 @@ class Table:
 
     def expose(self, view: str) -> None:
         """Show the rows under a lasting catalog name, which later publications keep current."""
-        self._publish(replace(self._successor(), view=view))
+        state = self._successor()
+        self._point(view, state)
+        if view != state.view:
+            self._publish(replace(state, view=view))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite the partitions that have more files than their size needs, and no others."""
@@ -261,10 +264,12 @@ class Table:
         self._manifests.create_text(_manifest_name(state.number), json.dumps(asdict(state)))
         self._last_seen = state
         if state.view:
-            schema = StructType.fromJson(state.schema)
-            point_view(self.spark, state.view, schema, self._data, state.folders)
+            self._point(state.view, state)
         logger.info("Published version %d of %s", state.number, self.path)
 
+    def _point(self, view: str, state: Manifest) -> None:
+        point_view(self.spark, view, StructType.fromJson(state.schema), self._data, state.folders)
+
 
 class Warehouse:
     """A folder of published tables. Without a `root` it is a new folder in scratch space."""

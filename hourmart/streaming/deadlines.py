@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.functions.dates import week_start
+from hourmart.operators.id_ranges import near_ids
+from hourmart.operators.joins import found_in
 from hourmart.operators.ordering import least_after
 from hourmart.reports.approvals import APPROVAL_DEADLINE_HOURS
-from hourmart.storage.tables import partition_values
+from hourmart.storage.tables import Warehouse, partition_values
 from hourmart.streaming.runner import Sink
 
 EVENTS_TABLE = "approval_events"
@@ -17,29 +19,31 @@ MATCHES_TABLE = "approval_deadlines"
 def track_deadlines(log: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep, for every submission, its first approval within the deadline if there is one.
 
-    Events and matches are stored by week. The deadline is a week, so an event can only affect the
-    submissions of its own week and the one before. Both steps can be repeated without effect.
+    A batch looks up its own entries' events in the neighbouring weeks, and appends their matches.
+    More events can only bring an approval forward, so a submission's earliest match is the one
+    that holds, and both steps can be repeated without effect.
     """
     events_table = sink.warehouse.table(EVENTS_TABLE)
     matches_table = sink.warehouse.table(MATCHES_TABLE)
 
     def store(batch: DataFrame, run_id: str) -> None:
-        def weeks(*offsets: int) -> list[str | None]:
-            shifted = F.array(*(F.date_add("week_start", 7 * offset) for offset in offsets))
-            return partition_values(batch, F.explode(shifted))
+        events_table.append(batch, run_id, "week_start")
+        events_table.merge_loads(lambda events: events.distinct().orderBy("week_start", "entry_id"))
 
-        own, affected, needed = weeks(0), weeks(-1, 0), weeks(-1, 0, 1)
-        if events_table.exists():
-            batch = events_table.read_partitions(own).union(batch).distinct()
-        events_table.replace_partitions(batch, "week_start", own, run_id)
-
-        matches = match_approvals(events_table.read_partitions(needed))
-        matches = matches.where(F.col("week_start").isin(affected))
-        matches_table.replace_partitions(matches, "week_start", affected, run_id)
+        around = F.explode(F.array(*(F.date_add("week_start", days) for days in (-7, 0, 7))))
+        nearby = events_table.read_partitions(partition_values(batch, around))
+        events = found_in(nearby.where(near_ids(batch)), batch, "entry_id").distinct()
+        matches_table.append(match_approvals(events), run_id, "week_start")
+        matches_table.merge_loads(_earliest)
 
     return sink.start("approval_deadlines", approval_events(log), store, DataFrame.distinct)
 
 
+def tracked_deadlines(warehouse: Warehouse) -> DataFrame:
+    """One row per submission received so far."""
+    return _earliest(warehouse.read(MATCHES_TABLE)).drop("week_start")
+
+
 def approval_events(log: DataFrame) -> DataFrame:
     """The changes that submit an entry, approve it, or both."""
     return log.select(
@@ -77,3 +81,11 @@ def match_approvals(events: DataFrame) -> DataFrame:
         f"{in_time} AS in_time",
         "week_start",
     )
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("change_id", "entry_id", "submitted_at").agg(
+        F.min("first_approved_at").alias("first_approved_at"),
+        F.max("in_time").alias("in_time"),
+        F.min("week_start").alias("week_start"),
+    )

@@ -75,7 +75,7 @@ def stream_submission_sessions(
     """Group arriving entries into the sittings in which people keyed them in."""
     sink = Sink(Warehouse(spark, target), interval)
     sessions.track_sessions(_entries(spark, source), sink).awaitTermination()
-    return as_doubles(sink.warehouse.read(sessions.SESSIONS_TABLE).drop("end_month"))
+    return as_doubles(sink.warehouse.read(sessions.SESSIONS_TABLE).drop("end_week"))
 
 
 def stream_late_submissions(
@@ -95,7 +95,7 @@ def stream_approval_deadline(
     sink = Sink(Warehouse(spark, target), interval)
     log = stream_source(spark, source, "entry_changes")
     deadlines.track_deadlines(log, sink).awaitTermination()
-    return sink.warehouse.read(deadlines.MATCHES_TABLE).drop("week_start")
+    return deadlines.tracked_deadlines(sink.warehouse)
 
 
 def _entries(spark: SparkSession, source: str) -> DataFrame:

@@ -22,7 +22,7 @@ _PAUSE = f"INTERVAL {PAUSE_MINUTES} MINUTES"
 
 
 def track_sessions(entries: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep every employee's sessions current. They are stored by the month in which they end."""
+    """Keep every employee's sessions current. They are stored by the week in which they end."""
     table = sink.warehouse.table(SESSIONS_TABLE)
     submitted = filled(entries, "employee_id", "created_at").select(
         "entry_id", "employee_id", "created_at", "entry_date", "hours"
@@ -34,13 +34,13 @@ def track_sessions(entries: DataFrame, sink: Sink) -> StreamingQuery:
                 add_pieces(pieces, run_id)
 
     def add_pieces(pieces: DataFrame, run_id: str) -> None:
-        months = set(partition_values(pieces, "end_month"))
-        if months and table.exists():
-            # No session that ends before this month is within a pause of any piece.
-            recent = table.read().where(F.col("end_month") >= F.add_months(F.lit(min(months)), -1))
-            months.update(partition_values(_within_reach(recent, pieces), "end_month"))
-            pieces = pieces.unionByName(table.read_partitions(months))
-        table.replace_partitions(unite_sessions(pieces), "end_month", months, run_id)
+        weeks = set(partition_values(pieces, "end_week"))
+        if weeks and table.exists():
+            # No session that ends before this week is within a pause of any piece.
+            recent = table.read().where(F.col("end_week") >= F.date_sub(F.lit(min(weeks)), 7))
+            weeks.update(partition_values(_within_reach(recent, pieces), "end_week"))
+            pieces = pieces.unionByName(table.read_partitions(weeks))
+        table.replace_partitions(unite_sessions(pieces), "end_week", weeks, run_id)
 
     return sink.start_distinct("submission_sessions", submitted, store)
 
@@ -58,7 +58,7 @@ def session_pieces(entries: DataFrame) -> DataFrame:
         *entry_totals("total_hours"),
         F.min("entry_date").alias("oldest_work_date"),
     )
-    return _with_end_month(pieces.drop("day", "slot"))
+    return _with_end_week(pieces.drop("day", "slot"))
 
 
 def unite_sessions(pieces: DataFrame) -> DataFrame:
@@ -77,19 +77,19 @@ def unite_sessions(pieces: DataFrame) -> DataFrame:
             F.min("oldest_work_date").alias("oldest_work_date"),
         )
     )
-    return _with_end_month(sessions.drop("session"))
+    return _with_end_week(sessions.drop("session"))
 
 
 def _within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The sessions that new pieces might join, going by each employee's span in each month."""
+    """The sessions that new pieces might join, going by each employee's span in each week."""
     spans = (
-        pieces.groupBy("employee_id", "end_month")
+        pieces.groupBy("employee_id", "end_week")
         .agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
-        .drop("end_month")
+        .drop("end_week")
     )
     touches = f"session_end >= earliest - {_PAUSE} AND session_start <= latest + {_PAUSE}"
     return join_summary(sessions, spans, ["employee_id"], "left_semi", where=touches)
 
 
-def _with_end_month(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("end_month", F.trunc(F.col("session_end").cast("date"), "month"))
+def _with_end_week(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("end_week", F.trunc(F.col("session_end").cast("date"), "week"))
