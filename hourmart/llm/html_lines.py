@@ -147,6 +147,9 @@ class _LineReader(HTMLParser):
         if tag in HEADINGS and outer.tag == "header" and self._open["article"]:
             # An article's own header holds its title.
             is_muted = self._stack[-2].is_muted
+        elif "main" in (tag, attrs.get("role")):
+            # Some pages wrap everything in a form, or forget to close their header.
+            is_muted = any(self._open[name] for name in NOT_PROSE)
         self._stack.append(_Open(tag, is_muted, container, article))
         self._open[tag] += 1
 

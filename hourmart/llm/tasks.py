@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
@@ -23,20 +24,19 @@ SLICE_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_SHIPPING = Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every executor, present or future, once per application."""
     context = spark.sparkContext
-    came_as_archive = not PACKAGE.is_dir()
-    if came_as_archive or any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(PACKAGE.parent))
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.create(PACKAGE_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
+    with _SHIPPING:
+        is_shipped = any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles)
+        # A package that is no folder came as an archive, which Spark has sent out already.
+        if PACKAGE.is_dir() and not is_shipped:
+            folder = Folder(spark, scratch_path(spark, "code"))
+            folder.create(PACKAGE_ARCHIVE, _zipped_package())
+            context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -98,3 +98,11 @@ def lists_as_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix whose rows are `lists`, which are equally long."""
     values = pc.list_flatten(lists).to_numpy()
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(PACKAGE.parent))
+    return content.getvalue()

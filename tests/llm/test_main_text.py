@@ -47,6 +47,10 @@ def test_furniture_goes_however_long_it_is():
     assert main_text(page) == f"Title\n{FIRST}\none\ntwo"
 
 
+def test_main_content_survives_a_wrapper_that_looks_like_furniture():
+    assert main_text(f"<form><header>{OTHER}<main><p>{FIRST}</main>{OTHER}</form>") == FIRST
+
+
 def test_references_and_white_space():
     page = "<article><p> a\n\t&amp;amp; <b>b</b>c&#x1F600;<br>d<br> <br>&lt;e&gt;</p><p> </p>"
     assert main_text(page) == "a &amp; bc😀 d\n<e>"
