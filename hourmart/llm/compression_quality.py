@@ -1,6 +1,9 @@
 """Text quality by compression: good text compresses better with a dictionary made of good text."""
 
+import math
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,10 @@ from hourmart.llm.tasks import text_function
 from hourmart.llm.words import as_bytes
 
 CALIBRATION_FOLDS = 3
-# The dictionary trainer wants many small samples, so texts are handed to it in parts of this size.
-TRAINING_PART_BYTES = 2048
-# What zstandard adds to a text that it cannot compress.
+# Texts are compressed in parts of at most this size. Further into a frame, the text's own past
+# would serve as its dictionary, and a long text would be judged by its beginning alone.
+PART_BYTES = 1024
+# What zstandard adds to a part that it cannot compress.
 FRAME_BYTES = 9
 
 
@@ -34,7 +38,7 @@ class Dictionaries:
         to expect: a text that mostly repeats itself leaves little for either dictionary to save.
         """
         good, bad = self._sizes(self.good, texts), self._sizes(self.bad, texts)
-        original = np.array([len(text) + FRAME_BYTES for text in texts])
+        original = np.array([len(text) + FRAME_BYTES * len(_parts(text)) for text in texts])
         saving = (bad - good) / original
         root = np.sign(saving) * np.sqrt(np.abs(saving))
         return np.column_stack([root, np.minimum(good, bad) / original])
@@ -42,7 +46,8 @@ class Dictionaries:
     def _sizes(self, content: bytes, texts: list[bytes]) -> np.ndarray:
         dictionary = zstandard.ZstdCompressionDict(content)
         compressor = zstandard.ZstdCompressor(self.level, dictionary, write_dict_id=False)
-        return np.array([len(compressor.compress(text)) for text in texts], float)
+        sizes = [sum(len(compressor.compress(part)) for part in _parts(text)) for text in texts]
+        return np.array(sizes, float)
 
 
 @dataclass(frozen=True)
@@ -90,16 +95,23 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _build_dictionaries(sample: Sample, size: int, level: int) -> Dictionaries:
-    good, bad = (
-        "\n".join(sample.subset(sample.labels == label).texts).encode() for label in (True, False)
-    )
-    return Dictionaries(_dictionary(good, size, level), _dictionary(bad, size, level), level)
+    """Only lines that one text has to itself are used: boilerplate says nothing about quality."""
+    lines = [dict.fromkeys(text.split("\n")) for text in sample.texts]
+    holders, own = Counter(chain(*lines)), {True: [], False: []}
+    for text, label in zip(lines, sample.labels):
+        own[label] += [line for line in text if holders[line] == 1]
+    good, bad = (_dictionary("\n".join(each).encode(), size, level) for each in own.values())
+    return Dictionaries(good, bad, level)
 
 
 def _dictionary(content: bytes, size: int, level: int) -> bytes:
     """The most useful `size` bytes of `content`. What already fits is its own dictionary."""
-    if len(content) <= max(size, 16 * TRAINING_PART_BYTES):
+    if len(content) <= max(size, 16 * PART_BYTES):
         return content[-size:]
-    starts = range(0, len(content), TRAINING_PART_BYTES)
-    parts = [content[start : start + TRAINING_PART_BYTES] for start in starts]
-    return zstandard.train_dictionary(size, parts, k=200, d=6, level=level).as_bytes()
+    return zstandard.train_dictionary(size, _parts(content), k=200, d=6, level=level).as_bytes()
+
+
+def _parts(text: bytes) -> list[bytes]:
+    """The whole text in parts of equal size. An empty text is one part."""
+    count = max(math.ceil(len(text) / PART_BYTES), 1)
+    return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]

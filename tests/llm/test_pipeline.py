@@ -53,7 +53,7 @@ def test_empty_tables_give_no_rows(spark, empty_source, job):
     assert job(spark, empty_source).collect() == []
 
 
-@pytest.mark.parametrize("job", filter(defining_sql, cli.JOBS), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*filter(defining_sql, cli.JOBS)], ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
     source = str(data_dir / "sf0.001")
     assert_matches_sql(job(spark, source), defining_sql(job), source)

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import re
 import zlib
 
 import pytest
@@ -69,8 +70,8 @@ def test_split_files_and_pushed_filters(spark, tmp_path, level):
     condition = "record_type != 'request' AND record_id LIKE '<urn:n:1%'"
     chosen = read_warc(spark, str(tmp_path), *columns, where=condition)
     assert_same_rows(chosen, [row for row in rows if row[0] != "request" and row[1][7] == "1"])
-    above_scan, _, scan = physical_plan(chosen).partition("BatchScan")
-    assert "request" in scan and "request" not in above_scan
+    # Spark is left nothing of the condition to evaluate.
+    assert not re.search(r"Filter .*record_(type|id)", physical_plan(chosen))
 
     archive = read_warc(spark, str(tmp_path), *columns, maxPartitionBytes=10_000)
     assert archive.where("record_type = 'request'").count() == 30
