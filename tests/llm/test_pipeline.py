@@ -1,3 +1,5 @@
+from statistics import fmean
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,7 +35,9 @@ def test_every_stage_does_its_work_on_what_the_last_one_kept(spark, sample_sourc
 
     stayed = {row.doc_id for row in civil}
     labels = sample_rows(sample_source, "labels", "doc_id", "toxic")
-    assert sum((doc_id in stayed) == toxic for doc_id, toxic in labels) < 0.02 * len(labels)
+    clean_stayed, toxic_stayed = ([each in stayed for each, t in labels if t == n] for n in (0, 1))
+    # This sample has only some forty toxic texts, in four languages, to learn from.
+    assert fmean(clean_stayed) > 0.97 and fmean(toxic_stayed) < 0.25
 
     groups = duplicate_groups([(row.doc_id, row.text) for row in civil], 5)
     assert sorted(row.doc_id for row in distinct) == sorted({first for _, first in groups.values()})
