@@ -56,5 +56,7 @@ def defining_sql(query: Query) -> str | None:
     It lies in the `sql` folder of the query's package and reads the sources by their names.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None
