@@ -9,12 +9,14 @@ BROADCAST_ROWS_SETTING = "spark.hourmart.llm.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, weight: str = "1") -> DataFrame:
     """Store narrow `rows` and count them; mark them for broadcasting if they are few enough.
 
     Left to itself, Spark would shuffle the texts before it learns how small the other side is.
-    Beyond the limit the join is an ordinary shuffled one, with the same result.
+    Beyond the limit the join is an ordinary shuffled one, with the same result. A row that holds
+    a list counts as many times as the SQL expression `weight` says.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    (size,) = stored.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    return F.broadcast(stored) if size <= limit else stored

@@ -24,7 +24,14 @@ from xxhash import xxh3_128_digest
 from hourmart.llm.components import LINKS, merge_labels, smallest_reachable
 from hourmart.llm.lookups import lookup_table
 from hourmart.llm.shingles import band_keys, circulant_signatures, shingle_sets, similar_pairs
-from hourmart.llm.tasks import Batches, map_batches, map_groups, rows_as_lists, text_batches
+from hourmart.llm.tasks import (
+    Batches,
+    map_batches,
+    map_groups,
+    rows_as_lists,
+    text_batches,
+    text_function,
+)
 from hourmart.llm.tiles import block_of, deal_to_tiles
 from hourmart.operators.joins import filled, join_summary
 from hourmart.storage.scratch import materialize
@@ -76,11 +83,12 @@ def group_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -
     copy_links = copies.where("doc_id != node").selectExpr("node", "doc_id AS neighbour")
 
     members = _neighbourhoods(originals, settings)
-    sets = _full_sets(texts, members, settings)
-    components = smallest_reachable(copy_links.union(_link_within_blocks(members, sets, settings)))
+    candidates = _candidate_texts(texts, members)
+    links = materialize(copy_links.union(_link_within_blocks(candidates, settings)))
+    components = smallest_reachable(links)
     crowded = _still_apart(_labelled(members.where("blocks > 1"), components))
     if not crowded.isEmpty():
-        further = _link_across_blocks(crowded, sets, settings)
+        further = materialize(_link_across_blocks(crowded, candidates.drop("places"), settings))
         components = smallest_reachable(further.union(components))
 
     by_id = sketches.groupBy(F.col("doc_id").alias("node")).agg(
@@ -143,31 +151,27 @@ def _neighbourhoods(originals: DataFrame, settings: MinHash) -> DataFrame:
     return materialize(join_summary(members, sizes, ["pivot"]))
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, settings: MinHash) -> DataFrame:
-    """Shingle the candidates again, which is cheaper than storing the set of every document."""
+def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's `text` and `places`. A text is about half as large as its set of shingles."""
+    places = members.groupBy("node").agg(F.expr("collect_list(struct(pivot, blocks)) AS places"))
+    wanted = lookup_table(places, weight="size(places)")
+    return materialize(texts.withColumnRenamed("doc_id", "node").join(wanted, "node").distinct())
 
-    def shingle(batches: Batches) -> Batches:
-        for batch in text_batches(batches):
-            sets = shingle_sets(batch["text"], settings.words)
-            yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
 
-    wanted = lookup_table(members.selectExpr("node AS doc_id").distinct())
-    candidates = texts.join(wanted, "doc_id", "left_semi").distinct()
-    sets = map_batches(candidates, shingle, "node long, shingles array<long>")
-    return materialize(sets.where("size(shingles) > 0"))
-
-
-def _link_within_blocks(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    deals = members.withColumn("deal", F.explode(F.expr("sequence(1, least(blocks, 2))")))
-    dealt = deals.withColumn("block", block_of(F.col("blocks"), "pivot", "deal", "node"))
-    return _verify(dealt.join(sets, "node"), ["pivot", "deal", "block"], settings)
+def _link_within_blocks(candidates: DataFrame, settings: MinHash) -> DataFrame:
+    dealt = (
+        candidates.select("node", "text", F.inline("places"))
+        .withColumn("deal", F.explode(F.expr("sequence(1, least(blocks, 2))")))
+        .withColumn("block", block_of(F.col("blocks"), "pivot", "deal", "node"))
+    )
+    return _verify(dealt, ["pivot", "deal", "block"], settings)
 
 
-def _link_across_blocks(crowded: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+def _link_across_blocks(crowded: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Links between the components of `crowded` neighbourhoods, found exhaustively."""
     nodes = crowded.select("node", "component").distinct()
-    able = _able_to_link(sets.join(nodes, "node"), settings)
-    members = _still_apart(crowded.join(able, "node", "left_semi"))
+    texts = materialize(texts.join(lookup_table(nodes), "node"))
+    members = _still_apart(crowded.join(_able_to_link(texts, settings), "node", "left_semi"))
     layouts = (
         members.groupBy("pivot", "component")
         .agg(F.sum("load").alias("load"))
@@ -182,18 +186,19 @@ def _link_across_blocks(crowded: DataFrame, sets: DataFrame, settings: MinHash)
     )
     in_core, core, fringe = F.expr("component = core"), F.col("core_blocks"), F.col("fringe_blocks")
     tiles = deal_to_tiles(
-        join_summary(members, materialize(layouts), ["pivot"]).join(sets, "node"),
+        join_summary(members, materialize(layouts), ["pivot"]).join(texts, ["node", "component"]),
         block=F.when(in_core, fringe + block_of(core, "node")).otherwise(block_of(fringe, "node")),
         partners=F.when(in_core, fringe).otherwise(fringe + core),
     )
     return _verify(tiles.withColumn("node", F.col("component")), ["pivot", "tile"], settings)
 
 
-def _able_to_link(sets: DataFrame, settings: MinHash) -> DataFrame:
+def _able_to_link(texts: DataFrame, settings: MinHash) -> DataFrame:
     """The nodes of which enough shingles occur in other components for a link to be possible."""
-    held = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    shingle = partial(shingle_sets, width=settings.words)
+    shingles = text_function(texts.sparkSession, shingle, "array<long>")("text")
+    sets = materialize(texts.select("node", "component", shingles.alias("shingles")))
+    held = sets.selectExpr("*", "size(shingles) AS size", "explode(shingles) AS shingle")
     widespread = held.groupBy("shingle").agg(_is_mixed()).where("is_mixed")
     return (
         join_summary(held, widespread, ["shingle"], "left_semi")
@@ -214,13 +219,13 @@ def _verify(members: DataFrame, keys: list[str], settings: MinHash) -> DataFrame
     threshold = Fraction(settings.threshold).limit_denominator(10**6)
 
     def span(group: pa.Table) -> pa.Table:
-        nodes, sets = group["node"].to_numpy(), group["shingles"].combine_chunks()
-        distinct, places = np.unique(nodes, return_inverse=True)
+        sets = shingle_sets(group["text"].combine_chunks(), settings.words)
+        distinct, places = np.unique(group["node"].to_numpy(), return_inverse=True)
         left, right = similar_pairs(sets, threshold)
         heads = distinct[merge_labels(np.arange(len(distinct)), places[left], places[right])]
-        return pa.table({"node": distinct[distinct != heads], "neighbour": heads[distinct != heads]})
+        return pa.table({"node": distinct, "neighbour": heads}).filter(distinct != heads)
 
-    return map_groups(members.select(*keys, "node", "shingles"), keys, span, LINKS)
+    return map_groups(members.select(*keys, "node", "text"), keys, span, LINKS)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def similar_pairs(sets: pa.ListArray, threshold: Fraction) -> tuple[np.ndarray,
         incidence = np.zeros((len(sets), min(width, shared - first)), np.float32)
         incidence[owners[chunk], columns[chunk] - first] = 1
         common += (incidence @ incidence.T).astype(np.int64)
-    union = sizes[:, None] + sizes - common
+    union = np.maximum(sizes[:, None] + sizes - common, 1)
     return np.nonzero(np.triu(threshold.denominator * common >= threshold.numerator * union, 1))
 
 
