@@ -5,6 +5,8 @@ months are replaced last, together. An update that stops anywhere is thus comple
 and rows that were applied before make nothing stale.
 """
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ class StoredStar:
         self._fact, self._applied, self._stale = map(
             warehouse.table, (FACT_TABLE, APPLIED_TABLE, STALE_TABLE)
         )
+        self._noting = Lock()
 
     def update(
         self,
@@ -47,14 +50,15 @@ class StoredStar:
         if self._applied.exists() and self._fact.last_run_id() != UPDATED:
             applied = self._applied.read()
             self._note_stale(applied.unionByName(self._originals_of(applied)))
-        if entry_changes is not None:
-            self._take_entry_changes(entry_changes)
-        if employee_versions is not None:
-            self._take_versions(employee_versions)
-        rekeyed = set()
-        if project_changes is not None:
-            self._take_projects(project_changes)
-            rekeyed = self._months_with_outdated_keys()
+        feeds = {
+            self._take_entry_changes: entry_changes,
+            self._take_projects: project_changes,
+            self._take_versions: employee_versions,
+        }
+        # A feed may see another's rows from before or after: each notes the months that it changes.
+        given = [take for take, rows in feeds.items() if rows is not None]
+        run_concurrently(self._warehouse.spark, lambda take: take(feeds[take]), given)
+        rekeyed = set() if project_changes is None else self._months_with_outdated_keys()
         return self._replace_months(rekeyed)
 
     def _take_entry_changes(self, log: DataFrame) -> None:
@@ -146,7 +150,8 @@ class StoredStar:
         counted = filled(entries.where("is_approved"), "entry_date")
         if months := partition_values(counted, report_month()):
             one_row = self._warehouse.spark.range(1, numPartitions=1)
-            self._stale.append(one_row.select(F.explode(F.lit(months)).alias("report_month")))
+            with self._noting:
+                self._stale.append(one_row.select(F.explode(F.lit(months)).alias("report_month")))
 
     def _replace_if_changed(self, name: str, rows: DataFrame) -> None:
         table = self._warehouse.table(name)

@@ -241,16 +241,17 @@ class Table:
 
     def _current(self) -> Manifest:
         """Manifests are numbered without gaps, so the last is found without listing them."""
-        last, step = self._last_seen.number, 1
+        state = self._last_seen
+        last, step = state.number, 1
         while self._manifests.has(_manifest_name(last + step)):
             last, step = last + step, step * 2
         while step := step // 2:
             if self._manifests.has(_manifest_name(last + step)):
                 last += step
-        if last != self._last_seen.number:
+        if last != state.number:
             stored = json.loads(self._manifests.read_text(_manifest_name(last)))
-            self._last_seen = Manifest(**stored)
-        return self._last_seen
+            state = self._last_seen = Manifest(**stored)
+        return state
 
     def _published(self) -> Manifest:
         current = self._current()
