@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -36,7 +37,7 @@ from hourmart.llm.tiles import block_of, deal_to_tiles
 from hourmart.operators.joins import filled, join_summary
 from hourmart.storage.scratch import materialize
 
-SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
+SKETCHES = "doc_id long, n_bytes long, n_shingles long, fingerprint binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class MinHash:
     """Documents link if their sets of `words`-word shingles are at least `threshold` alike.
 
     There are as many bands as it takes to miss a pair at the threshold with probability `miss`.
-    A block holds about `block_documents`, or fewer if they have over `block_shingles` together.
+    A block holds about `block_documents`, or fewer if their texts exceed `block_bytes` together.
     """
 
     words: int = 5
@@ -52,10 +53,10 @@ class MinHash:
     rows_per_band: int = 5
     miss: float = 1e-6
     block_documents: int = 512
-    block_shingles: int = 1 << 20
+    block_bytes: int = 6 << 20
 
     def __post_init__(self) -> None:
-        sizes = self.words, self.rows_per_band, self.block_documents, self.block_shingles
+        sizes = self.words, self.rows_per_band, self.block_documents, self.block_bytes
         if min(sizes) < 1 or not (0 < self.threshold <= 1 and 0 < self.miss < 1):
             raise ValueError("Sizes must be positive, and the threshold and miss be probabilities")
 
@@ -77,7 +78,7 @@ def group_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -
     originals = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint", "n_shingles", "buckets")
-        .agg(F.min("doc_id").alias("node"))
+        .agg(F.min("doc_id").alias("node"), F.max("n_bytes").alias("n_bytes"))
     )
     copies = join_summary(sketches, originals.select("fingerprint", "node"), ["fingerprint"])
     copy_links = copies.where("doc_id != node").selectExpr("node", "doc_id AS neighbour")
@@ -110,9 +111,12 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
     )
     rows = documents.select(F.struct("*").alias("row"))
     is_surplus = F.col("row.doc_id") == F.col("surplus_id")
-    repeated = rows.join(surplus.where("is_repeated"), is_surplus, "left_semi")
-    once = repeated.groupBy("row.doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
-    return rows.join(surplus, is_surplus, "left_anti").union(once.select("row")).select("row.*")
+    kept, repeated = rows.join(surplus, is_surplus, "left_anti"), surplus.where("is_repeated")
+    if not repeated.isEmpty():
+        by_id = rows.join(repeated, is_surplus, "left_semi").groupBy("row.doc_id")
+        once = by_id.agg(F.max_by("row", F.struct("row.text")).alias("row"))
+        kept = kept.union(once.select("row"))
+    return kept.select("row.*")
 
 
 def _sketch(batches: Batches, settings: MinHash) -> Batches:
@@ -124,6 +128,7 @@ def _sketch(batches: Batches, settings: MinHash) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                 "n_shingles": sets.value_lengths().cast(pa.int64()),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "buckets": rows_as_lists(band_keys(signatures, settings.rows_per_band)),
@@ -136,8 +141,8 @@ def _neighbourhoods(originals: DataFrame, settings: MinHash) -> DataFrame:
 
     `load` is the share of a block that the node takes, and `blocks` what its neighbourhood needs.
     """
-    by_shingles = F.least(F.col("n_shingles") / settings.block_shingles, F.lit(1.0))
-    load = F.greatest(by_shingles, F.lit(1 / settings.block_documents)).alias("load")
+    by_size = F.least(F.col("n_bytes") / settings.block_bytes, F.lit(1.0))
+    load = F.greatest(by_size, F.lit(1 / settings.block_documents)).alias("load")
     entries = originals.select("node", F.explode("buckets").alias("bucket"))
     pivots = (
         entries.groupBy("bucket")
