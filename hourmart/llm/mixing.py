@@ -10,15 +10,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.llm.lookups import lookup_table
+from hourmart.operators.joins import join_summary
 from hourmart.storage.scratch import materialize
 
 LOG = logging.getLogger(__name__)
 
-SWEEPS_PER_PLAN = 3
 OTHER_TOPIC = "general"
 
 # Patterns that mark a text's topic. Pass the output of a topic model instead where there is one.
@@ -152,17 +152,23 @@ def _weight(marginal: Marginal) -> Column:
 
 
 def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Sweep over the marginals until the probabilities settle, storing them as it goes."""
+    """Sweep over the marginals until the probabilities settle, storing them after each sweep.
+
+    Totals are aggregated and joined back, so that a language's cells need not meet in one task.
+    """
     drawn = F.col("tokens") * F.col("probability")
     moved = F.col("tokens") * F.abs(F.col("probability") - F.col("before"))
-    for _ in range(0, max_sweeps, SWEEPS_PER_PLAN):
-        for _ in range(SWEEPS_PER_PLAN):
-            cells = cells.withColumn("before", F.col("probability"))
-            for axis in reversed(range(axes)):
-                achieved = F.sum(drawn).over(Window.partitionBy(F.col("cell")[axis]))
-                factor = F.coalesce(F.try_divide(F.col("targets")[axis], achieved), F.lit(1.0))
-                scaled = F.least(F.col("probability") * factor, F.lit(1.0))
-                cells = cells.withColumn("probability", scaled)
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", F.col("probability"))
+        for axis in reversed(range(axes)):
+            cells = cells.withColumn("value", F.col("cell")[axis])
+            achieved = cells.groupBy("value").agg(F.sum(drawn).alias("achieved"))
+            factor = F.coalesce(F.try_divide(F.col("targets")[axis], "achieved"), F.lit(1.0))
+            cells = (
+                join_summary(cells, achieved, ["value"], match_nulls=True)
+                .withColumn("probability", F.least(F.col("probability") * factor, F.lit(1.0)))
+                .drop("value", "achieved")
+            )
         cells = materialize(cells)
         if not cells.agg(F.sum(moved) > tolerance * F.sum(drawn)).first()[0]:
             return cells
