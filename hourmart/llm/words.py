@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 Value = TypeVar("Value")
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 48
 
 
