@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from hourmart.registry import QUERIES
 from hourmart.session import build_session
 from hourmart.storage.tables import Warehouse
 from tests import messy_firm, small_firm
@@ -59,6 +60,14 @@ def small_source(tmp_path_factory):
     return write
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a query by name over a source that holds only the given rows."""
+    return lambda name, **tables: QUERIES[name](
+        spark, write_source(tmp_path_factory.mktemp("rows"), **tables)
+    )
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""

@@ -2,25 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from hourmart.registry import QUERIES
-from tests.helpers import assert_same_rows, records, write_source
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, **tables: QUERIES[name](spark, write_source(tmp_path, **tables))
-
-
-def approved(columns: str, *rows: tuple) -> list[dict]:
-    """Approved, billable entries of one person on one project and day, unless stated otherwise."""
-    usual = {"project_id": 1, "employee_id": 1, "entry_date": "2024-05-01"}
-    flags = {"is_approved": True, "is_billable": True}
-    return [
-        {"entry_id": number, **usual, **flags, **row}
-        for number, row in enumerate(records(columns, *rows))
-    ]
+from tests.helpers import approved, assert_same_rows, records
 
 
 def test_budget_by_duration_counts_whole_months(run):
