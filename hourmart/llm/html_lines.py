@@ -46,6 +46,11 @@ DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Python refuses numbers of thousands of digits. Eight are enough to lie beyond all characters.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Container:
@@ -78,9 +83,12 @@ class _Open:
 
 
 def read_lines(html: str) -> list[Line]:
-    """The lines of a whole page, however broken its markup is."""
+    """The lines of a whole page, however broken its markup is.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines
 
@@ -126,11 +134,20 @@ class _LineReader(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._tags += 1
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """End a comment where a browser does, which older versions of the parser don't."""
+        if comment := COMMENT.match(self.rawdata, i):
+            self.handle_comment(comment[0])
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, like a browser. The inherited method can raise."""
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # The inherited method would show unfinished markup as text, scanning it anew at every "<".
+        if MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         for element in self._stack:

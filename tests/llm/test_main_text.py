@@ -56,6 +56,25 @@ def test_references_and_white_space():
     assert main_text(page) == "a &amp; bc😀 d\n<e>"
 
 
+@pytest.mark.parametrize("unfinished", ['<a href="x', "<a ", "<a x='>' ", "<!-- >", "</a", "<?"])
+def test_markup_that_never_ends_is_no_text_and_is_read_once(unfinished):
+    # These broken pages are made up for the test. Scanned anew at every tag, they take hours.
+    assert main_text(f"<p>{FIRST}{unfinished * 200_000}") == FIRST
+
+
+def test_text_may_end_like_the_start_of_markup():
+    assert [main_text(f"<p>a {end}") for end in ("<", "<3", "&amp")] == ["a <", "a <3", "a &"]
+
+
+def test_comments_end_where_a_browser_ends_them():
+    assert main_text("<p>a<!-->b<!--->c<!-- x --!>d<!-- -- > x -->e") == "abcde"
+
+
+def test_references_of_any_length():
+    page = f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};"
+    assert main_text(page) == "A \ufffd \ufffd"
+
+
 def test_smoothing_and_clustering():
     assert gaussian_smooth(np.full(3, 2.0), 5) == pytest.approx([2, 2, 2])
     smoothed = gaussian_smooth(np.array([0, 0, 0, 9, 9, 0, 9, 9, 0, 0, 0.0]), 1)
