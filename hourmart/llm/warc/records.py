@@ -1,10 +1,12 @@
 """Reading and writing WARC records, plain or as one gzip member each."""
 
+import gzip
 import io
 import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -14,12 +16,17 @@ CHUNK_BYTES = 1 << 14
 # Content is inflated in steps of this size, so that reading the headers inflates little more.
 HEADER_STEP_BYTES = 1 << 10
 MAX_LINE_BYTES = 1 << 24
+# Some servers answer crawlers with a few megabytes that inflate to more than a task can hold.
+MAX_INFLATED_BYTES = 128 << 20
 
 # A gzip header with one extra field, "ML": the member's length, by which a reader can skip it.
 MEMBER_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00ML\x08\x00"
 MEMBER_LENGTH = struct.Struct("<Q")
 MEMBER_END = struct.Struct("<II")
 ANY_CONTAINER = zlib.MAX_WBITS | 32
+GZIP_MAGIC = MEMBER_START[:2]
+# The first byte of a zlib wrapper, for each of its eight window sizes.
+ZLIB_STARTS = bytes(range(0x08, 0x80, 0x10))
 
 CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
 HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -91,22 +98,26 @@ def scan_gzip(
             raise WarcError("A record is cut short")
 
 
-def split_block(headers: Headers, block: bytes) -> tuple[str | None, bytes]:
+def split_block(
+    headers: Headers, block: bytes, max_inflated: int = MAX_INFLATED_BYTES
+) -> tuple[str | None, bytes]:
     """The HTTP head of a block, if it has one, and the payload.
 
     Chunking and gzip or deflate compression are undone and struck from the head. A payload whose
-    coding is broken comes as it was stored.
+    coding is broken, or that would inflate beyond `max_inflated` bytes, comes whole in that coding,
+    which its head then still names.
     """
     is_http = headers.get("content-type", "").startswith("application/http")
     head_end = is_http and HTTP_HEAD_END.search(block)
     if not head_end:
         return None, block
     head, payload = block[: head_end.end()], block[head_end.end() :]
-    for coding, undo in (HTTP_CHUNKED, _unchunk), (HTTP_COMPRESSED, _inflate):
+    inflate = partial(_inflate, limit=max_inflated)
+    for coding, undo in (HTTP_CHUNKED, _unchunk), (HTTP_COMPRESSED, inflate):
         if coding.search(head):
             try:
                 head, payload = HTTP_LENGTH.sub(b"", coding.sub(b"", head)), undo(payload)
-            except (ValueError, zlib.error):
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
                 break
     return head.decode(errors="replace"), payload
 
@@ -168,5 +179,14 @@ def _unchunk(payload: bytes) -> bytes:
     return b"".join(chunks)
 
 
-def _inflate(payload: bytes) -> bytes:
-    return zlib.decompress(payload, ANY_CONTAINER)
+def _inflate(payload: bytes, limit: int) -> bytes:
+    """All gzip members of a payload, or its deflate stream, which may lack the zlib wrapper."""
+    if payload.startswith(GZIP_MAGIC):
+        content, is_whole = gzip.GzipFile(fileobj=io.BytesIO(payload)).read(limit + 1), True
+    else:
+        is_wrapped = int.from_bytes(payload[:2], "big") % 31 == 0 and payload[:1] in ZLIB_STARTS
+        inflater = zlib.decompressobj(zlib.MAX_WBITS if is_wrapped else -zlib.MAX_WBITS)
+        content, is_whole = inflater.decompress(payload, limit + 1), inflater.eof
+    if not is_whole or len(content) > limit:
+        raise WarcError("A payload is cut short or inflates too far")
+    return content

@@ -55,8 +55,9 @@ def read_warc(
 
     Spark doesn't tell a Python source which columns a query uses, so leave out `payload` and
     `http_head` here to have no block decoded. What `where` says about header columns is pushed into
-    the scan. The option `maxPartitionBytes` sizes the partitions. Missing fields are null, and a
-    damaged archive fails the job with its name.
+    the scan. The option `maxPartitionBytes` sizes the partitions, and a payload stays in its HTTP
+    compression if it would exceed `maxInflatedBytes`. Missing fields are null, and a damaged
+    archive fails the job with its name.
     """
     _register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns or COLUMNS)
@@ -99,6 +100,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         self._schema, self._path = schema, options["path"]
         self._partition_bytes = int(options.get("maxPartitionBytes", 32 << 20))
+        self._max_inflated = int(options.get("maxInflatedBytes", records.MAX_INFLATED_BYTES))
         self._shows_content = not {"http_head", "payload"}.isdisjoint(schema.names)
         self._filters: list[Filter] = []
 
@@ -113,7 +115,7 @@ class WarcReader(DataSourceReader):
         schema, rows, size = to_arrow_schema(self._schema), [], 0
         for piece in partition.value:
             for record in self._scan(piece):
-                rows.append(_as_row(record) | {"file": piece.path})
+                rows.append(_as_row(record, self._max_inflated) | {"file": piece.path})
                 size += len(rows[-1].get("payload", b""))
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -198,12 +200,13 @@ class WarcWriter(DataSourceArrowWriter):
         return records.gzip_member(record, self._level) if self._level else record
 
 
-def _as_row(record: records.Record) -> dict:
+def _as_row(record: records.Record, max_inflated: int) -> dict:
     row = {name: header_value(record.headers, name) for name in HEADER_COLUMNS}
     row["headers"] = [pair for pair in record.headers.items() if pair[0] not in _SHOWN_FIELDS]
     row["offset"] = record.offset
     if record.block is not None:
-        row["http_head"], row["payload"] = records.split_block(record.headers, record.block)
+        parts = records.split_block(record.headers, record.block, max_inflated)
+        row["http_head"], row["payload"] = parts
     return row
 
 

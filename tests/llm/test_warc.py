@@ -119,6 +119,24 @@ def test_http_codings_are_undone():
     assert records.split_block(headers, head + b"not so") == (head.decode(), b"not so")
 
 
+@pytest.mark.parametrize(
+    "coding, body",
+    [
+        (b"gzip", gzip.compress(bytes(1000))),
+        (b"gzip", gzip.compress(bytes(500)) * 2),
+        (b"deflate", zlib.compress(bytes(1000))),
+        (b"deflate", zlib.compress(bytes(1000))[2:-4]),
+    ],
+    ids=["gzip", "two members", "wrapped deflate", "bare deflate"],
+)
+def test_a_payload_is_inflated_whole_or_not_at_all(coding, body):
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: %s\r\n\r\n" % coding
+    headers = {"content-type": HTTP}
+    assert records.split_block(headers, head + body, 1000)[1] == bytes(1000)
+    assert records.split_block(headers, head + body, 999) == (head.decode(), body)
+    assert records.split_block(headers, head + body[:-2]) == (head.decode(), body[:-2])
+
+
 def test_filters_on_missing_fields_are_unknown():
     uri = ("target_uri",)
     assert holds(pushed.Not(pushed.EqualTo(uri, "x")), {}) is None
