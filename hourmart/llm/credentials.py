@@ -23,7 +23,8 @@ IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "bo
 class Rule:
     """A kind of part: the leftmost, non-overlapping matches of a Java `pattern`, none empty.
 
-    A match counts only if it also matches `confirm`. Texts without any of the `hints` are skipped.
+    A match counts only if it also matches `confirm`. Texts that can't match are skipped: those
+    without any of the `hints`, and if a match `is_long`, those without a `LONG_WORD`.
     """
 
     kind: str
@@ -32,8 +33,12 @@ class Rule:
     is_weak: bool = False
     confirm: str = ""
     hints: Sequence[str] = ("",)
+    is_long: bool = False
 
 
+# 24 characters without a space. The search strides from space to space and never starts over.
+LONG_WORD = r"(?s)\A(?:.{0,23}\x20)*+.{24}"
+
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 
 RULES = (
@@ -44,8 +49,8 @@ RULES = (
         confirm=r"""^[^:=]*[:=]\x20*+["']?+.{6}""",
         hints=(":", "="),
     ),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", SECRET, r"[0-9a-f]{24,}"),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", hints=("AKIA",)),
+    Rule("hex", SECRET, r"[0-9a-f]{24,}", is_long=True),
     Rule(
         "linked_account",
         IDENTIFIER,
@@ -73,6 +78,7 @@ RULES = (
         r"[A-Za-z0-9+/]{32,}={0,2}",
         is_weak=True,
         confirm=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d)",
+        is_long=True,
     ),
     Rule(
         "linked_endpoint",
@@ -144,8 +150,14 @@ def _is_hinted(rule: Rule) -> Column:
 def _is_suspect(rules: Sequence[Rule]) -> Column:
     """Whether the text can have a span: weak identifiers and endpoints never link to each other."""
     anchors = [rule for rule in rules if rule.role == SECRET or not rule.is_weak]
-    matches = [_is_hinted(rule) & F.col("text").rlike(rule.pattern) for rule in anchors]
-    return F.coalesce(reduce(or_, matches, F.lit(False)), F.lit(False))
+    short = _matches_any([rule for rule in anchors if not rule.is_long])
+    long = _matches_any([rule for rule in anchors if rule.is_long])
+    return F.coalesce(short | (F.col("text").rlike(LONG_WORD) & long), F.lit(False))
+
+
+def _matches_any(rules: Sequence[Rule]) -> Column:
+    matches = [_is_hinted(rule) & F.col("text").rlike(rule.pattern) for rule in rules]
+    return reduce(or_, matches, F.lit(False))
 
 
 def _spans_by_text(texts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:

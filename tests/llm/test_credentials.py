@@ -82,3 +82,11 @@ def test_redaction_masks_only_the_spans(spark, doc_id):
     documents = spark.createDataFrame(rows, f"{DOCUMENTS}, text_key string, row int")
     expected = [(doc_id, text, "clash", 7) for text in masked.values()] * 2
     assert_same_rows(redact_secrets(documents, mask="#"), expected)
+
+
+def test_the_shortest_hex_secret_is_found_wherever_it_starts(spark):
+    leads = [*("x " * n for n in range(26)), *("x" * n for n in range(26)), "😀 \n" * 500_000]
+    rows = [(n, f"{lead}{'a1' * 12}{' z' * (n % 2)}") for n, lead in enumerate(leads)]
+    found = find_secrets(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    spans = {row.doc_id: [(span.start, span.end) for span in row.spans] for row in found}
+    assert spans == {n: [(len(lead), len(lead) + 24)] for n, lead in enumerate(leads)}
