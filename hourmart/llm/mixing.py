@@ -8,7 +8,9 @@ of them at once. Only the cells take part in the iteration; texts are never shuf
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,27 @@ LOG = logging.getLogger(__name__)
 
 OTHER_TOPIC = "general"
 
-# Patterns that mark a text's topic. Pass the output of a topic model instead where there is one.
-TOPIC_PATTERNS = {
-    "legal": r"[Ll]icense|[Cc]opyright|rights reserved",
-    "technical": r"(?:password|token|api_key) ?[:=]|https?://",
-    "contact": r"@[\w-]+\.\w|\(\d{3}\) \d{3}-\d{4}",
+
+@dataclass(frozen=True)
+class Topic:
+    """A Java `pattern` that marks a topic. Every match holds one of the plain `hints`.
+
+    Looking for a hint is many times quicker, so only texts with one are searched for the pattern.
+    """
+
+    pattern: str
+    hints: Sequence[str] = ("",)
+
+    def hits(self, text: Column | str) -> Column:
+        is_hinted = reduce(or_, [F.contains(text, F.lit(hint)) for hint in self.hints])
+        return F.when(is_hinted, F.regexp_count(text, F.lit(self.pattern))).otherwise(0)
+
+
+# Pass the output of a topic model to `Marginal` instead where there is one.
+TOPICS = {
+    "legal": Topic(r"[Ll]icense|[Cc]opyright|rights reserved", ("cense", "ght")),
+    "technical": Topic(r"(?:password|token|api_key) ?[:=]|https?://", (":", "=")),
+    "contact": Topic(r"@[\w-]+\.\w|\(\d{3}\) \d{3}-\d{4}", ("@", ") ")),
 }
 
 
@@ -50,11 +68,9 @@ class Marginal:
         return (F.col(self.value) if isinstance(self.value, str) else self.value).cast("string")
 
 
-def topic_of(text: Column | str = "text", patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
+def topic_of(text: Column | str = "text", topics: Mapping[str, Topic] = TOPICS) -> Column:
     """The topic whose pattern a text matches most often, the earlier on a tie, or `OTHER_TOPIC`."""
-    hits = {OTHER_TOPIC: F.lit(0)} | {
-        topic: F.regexp_count(text, F.lit(pattern)) for topic, pattern in patterns.items()
-    }
+    hits = {OTHER_TOPIC: F.lit(0)} | {name: topic.hits(text) for name, topic in topics.items()}
     bids = [
         F.struct(count.alias("hits"), F.lit(-place).alias("place"), F.lit(topic).alias("topic"))
         for place, (topic, count) in enumerate(hits.items())

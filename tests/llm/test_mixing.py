@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourmart.llm import queries
-from hourmart.llm.mixing import Marginal, mix_documents, topic_of, weigh_documents
+from hourmart.llm.mixing import TOPICS, Marginal, Topic, mix_documents, topic_of, weigh_documents
 from tests.llm.corpus import physical_plan
 
 
@@ -68,5 +68,17 @@ def test_scarce_null_and_unlisted_values(spark):
 def test_the_most_matched_topic_wins(spark):
     topics = {"b a b": "second", "b a": "first", "c": "general", None: "general"}
     texts = spark.createDataFrame([(text,) for text in topics], "text string")
-    found = texts.select("text", topic_of("text", {"first": "a", "second": "b"}))
+    found = texts.select("text", topic_of("text", {"first": Topic("a"), "second": Topic("b")}))
     assert dict(found.collect()) == topics
+
+
+def test_hints_hide_no_match(spark):
+    # The address and the number are made up for the test.
+    marks = {
+        "legal": ["License", "copyright", "rights reserved"],
+        "technical": ["token=", "password :", "http://"],
+        "contact": ["@example.org", "(555) 555-0100"],
+    }
+    rows = [(text, topic) for topic in TOPICS for text in marks[topic]]
+    texts = spark.createDataFrame(rows, ["text", "topic"])
+    assert texts.select("text", topic_of("text")).collect() == rows
