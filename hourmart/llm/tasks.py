@@ -20,7 +20,7 @@ PACKAGE = Path(__file__).resolve().parents[1]
 PACKAGE_ARCHIVE = "hourmart-tasks.zip"
 
 # Text is worked on in slices of about this size, whatever the size of Spark's batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,7 +44,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     bytes_before = np.cumsum(sizes, dtype=np.int64) - sizes
     cuts = np.flatnonzero(np.diff(bytes_before // SLICE_BYTES)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    for ends in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(*ends)
+        _release_memory()
 
 
 def text_batches(batches: Batches) -> Batches:
@@ -81,7 +83,10 @@ def map_groups(
     ship_package(rows.sparkSession)
 
     def by_group(group: pa.Table) -> pa.Table:
-        return compute(group)
+        result = compute(group)
+        if group.get_total_buffer_size() > SLICE_BYTES:
+            _release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(by_group, schema)
 
@@ -100,6 +105,12 @@ def lists_as_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Spark reuses its workers, and each would keep what it once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _zipped_package() -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
