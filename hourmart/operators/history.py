@@ -15,9 +15,6 @@ from hourmart.storage.scratch import materialize
 
 ASSIGNMENT = ("department", "role", "team_code")
 
-# Blocks of 1, 2, 4, ... days, up to a size that spans the whole calendar.
-_LEVELS = "explode(sequence(0, 22)) AS level"
-
 _IN_PERIOD = "period_start <= entry_date AND entry_date < period_end"
 
 
@@ -80,26 +77,42 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
     """Add `columns` of the one version that governs each entry's day, or nulls without one.
 
     Among overlapping versions the latest governs. Overlaps are resolved on the history's side, so
-    entries are neither repeated nor regrouped. Each version claims a few aligned blocks of days
+    entries are neither repeated nor regrouped. Each version claims a few aligned blocks of periods
     that make up its validity, and each period looks up the blocks around it. So versions are never
     paired with periods, and even one employee's work is spread over all tasks.
     """
     covering = _covering_versions(versions)
-    timeline = Window.partitionBy("employee_id").orderBy("period_start")
+    employee = Window.partitionBy("employee_id")
+    timeline = employee.orderBy("period_start")
     periods = (
         covering.selectExpr("employee_id", "explode(array(first_day, end_day)) AS period_start")
         .distinct()
-        .withColumn("period_end", F.lead("period_start").over(timeline))
+        .select(
+            "*",
+            F.lead("period_start").over(timeline).alias("period_end"),
+            (F.row_number().over(timeline) - 1).alias("period"),
+            (F.count("*").over(employee) - 1).alias("periods"),
+        )
     )
+    # Spark takes exploded rows for as few as those they came from, and would broadcast millions.
+    periods = materialize(periods).hint("merge")
+    for edge in "first", "end":
+        numbers = periods.selectExpr(
+            "employee_id", f"period_start AS {edge}_day", f"period AS {edge}_period"
+        )
+        covering = join_summary(covering, numbers, ["employee_id", f"{edge}_day"])
+
     block = ["employee_id", "level", "block"]
-    first = "-shiftright(-unix_date(first_day), level)"
-    last = "shiftright(unix_date(end_day), level) - 1"
-    claims = covering.selectExpr("*", _LEVELS).selectExpr(
+    first = "-shiftright(-first_period, level)"
+    last = "shiftright(end_period, level) - 1"
+    claims = covering.select("*", _levels("end_period - first_period")).selectExpr(
         "*", f"explode(if({first} <= {last}, array({first}, {last}), NULL)) AS block"
     )
     winners = latest_per(claims, block, *{*columns, "valid_from", "employee_version_id"})
-    around = periods.selectExpr("*", _LEVELS).selectExpr(
-        "*", "shiftright(unix_date(period_start), level) AS block"
+    around = (
+        filled(periods, "period_end")
+        .select("*", _levels("periods"))
+        .selectExpr("*", "shiftright(period, level) AS block")
     )
     candidates = join_summary(around, winners, block)
     governed = latest_per(candidates, ["employee_id", "period_start", "period_end"], *columns)
@@ -161,6 +174,11 @@ def _covering_versions(versions: DataFrame) -> DataFrame:
     return with_valid_days(versions).where("employee_id IS NOT NULL AND first_day < end_day")
 
 
+def _levels(periods: str) -> Column:
+    """A row for each `level` of blocks of 1, 2, 4, ... periods that fit into this many."""
+    return F.expr(f"explode(sequence(0, length(bin({periods})) - 1)) AS level")
+
+
 def _attach_period(entries: DataFrame, periods: DataFrame, join: Join) -> DataFrame:
     joined = join(entries, periods, ["employee_id"], "left", where=_IN_PERIOD)
     return joined.drop("period_start", "period_end")
