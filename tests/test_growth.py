@@ -1,11 +1,15 @@
 """What keeps the memory and the shuffles of a job in bounds as its tables grow."""
 
 import re
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hourmart.operators import history
 from hourmart.registry import QUERIES
+from tests.helpers import assert_same_rows, frame
 from tests.test_plans import plan_of
 
 
@@ -33,8 +37,36 @@ def join_kinds(plans: list[str], keys: str) -> set[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["classify_billable_flag"],
+    ["classify_billable_flag", "fact_with_unknown_members"],
 )
 def test_blocks_of_the_history_are_not_broadcast(spark, messy_source, written_plans, name):
     QUERIES[name](spark, messy_source)
     assert join_kinds(written_plans, "summary_level") == {"SortMergeJoin"}
+
+
+def test_latest_of_randomly_overlapping_versions_governs_each_day(spark):
+    random, days = Random(5), [str(date(2024, 1, 1) + timedelta(n)) for n in range(40)]
+    spans = [(who, *random.sample(days, 2)) for who in range(25) for _ in range(who)]
+    versions = [
+        dict(employee_version_id=number, employee_id=who, valid_from=start, valid_to=end)
+        for number, (who, start, end) in enumerate(spans)
+    ]
+    worked = [dict(employee_id=who, entry_date=day) for who in range(25) for day in days]
+
+    def governing(employee_id: int, entry_date: str) -> int | None:
+        valid = [
+            (start, number)
+            for number, (who, start, end) in enumerate(spans)
+            if who == employee_id and start <= entry_date < end
+        ]
+        return max(valid)[1] if valid else None
+
+    governed = history.attach_governing_version(
+        frame(spark, "src_timesheet_entries", worked),
+        frame(spark, "src_employees", versions),
+        "employee_version_id",
+    )
+    assert_same_rows(
+        governed.selectExpr("employee_id", "string(entry_date)", "employee_version_id"),
+        [(*entry.values(), governing(**entry)) for entry in worked],
+    )
