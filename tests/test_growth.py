@@ -37,7 +37,7 @@ def join_kinds(plans: list[str], keys: str) -> set[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["classify_billable_flag", "fact_with_unknown_members"],
+    ["classify_billable_flag", "fact_with_unknown_members", "predict_unapproved_entries"],
 )
 def test_blocks_of_the_history_are_not_broadcast(spark, messy_source, written_plans, name):
     QUERIES[name](spark, messy_source)
