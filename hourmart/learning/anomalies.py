@@ -52,9 +52,18 @@ def unusual_weeks(weeks: DataFrame, threshold: float) -> DataFrame:
     `expected_hours`, and the score is that distance in standard deviations.
     """
     week = ["employee_id", "week_start", "team_code"]
-    observed = materialize(weeks).unpivot(week, list(HOUR_KINDS), "kind", "hours")
-    compared = join_summary(
-        observed, _habits(observed), ["employee_id", "team_code", "kind"], match_nulls=True
+    person = ["employee_id", "team_code"]
+    weeks = materialize(weeks)
+    habits = _habits(weeks.unpivot(week, list(HOUR_KINDS), "kind", "hours"))
+    by_person = habits.groupBy(*person).agg(
+        F.collect_list(F.struct(*habits.drop(*person).columns)).alias("habits")
+    )
+    hours = F.coalesce(*(F.when(F.col("kind") == name, F.col(name)) for name in HOUR_KINDS))
+    # Stored weeks compress so well that, without the hint, Spark would broadcast millions of them.
+    compared = (
+        join_summary(weeks.hint("merge"), by_person, person, match_nulls=True)
+        .select(*week, *HOUR_KINDS, F.inline("habits"))
+        .withColumn("hours", hours)
     )
     expected, variance = _expectation()
     flagged = (

@@ -70,3 +70,9 @@ def test_latest_of_randomly_overlapping_versions_governs_each_day(spark):
         governed.selectExpr("employee_id", "string(entry_date)", "employee_version_id"),
         [(*entry.values(), governing(**entry)) for entry in worked],
     )
+
+
+def test_weeks_meet_their_habits_once_and_without_a_broadcast(spark, messy_source, written_plans):
+    QUERIES["unusual_timesheet_weeks"](spark, messy_source)
+    assert join_kinds(written_plans, "summary_employee_id.*summary_team") == {"SortMergeJoin"}
+    assert not join_kinds(written_plans, "summary_employee_id.*summary_kind")
