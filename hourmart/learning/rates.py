@@ -46,6 +46,9 @@ def predict_rates(entries: DataFrame, rate_table: DataFrame) -> DataFrame:
         rates = rate_table.where(F.col("level") == level).selectExpr(
             *shared, f"rate AS rate_{level}"
         )
+        if {"project_id", "employee_id"} & set(shared):
+            # These levels grow with the firm, and look small enough to broadcast only on disk.
+            rates = rates.hint("merge")
         engagements = join_summary(engagements, rates, shared, "left", match_nulls=level == 0)
     closest = F.coalesce(
         *(f"rate_{level}" for level in range(len(keyed_levels))), F.lit(firm_wide or 0.0)

@@ -76,3 +76,8 @@ def test_weeks_meet_their_habits_once_and_without_a_broadcast(spark, messy_sourc
     QUERIES["unusual_timesheet_weeks"](spark, messy_source)
     assert join_kinds(written_plans, "summary_employee_id.*summary_team") == {"SortMergeJoin"}
     assert not join_kinds(written_plans, "summary_employee_id.*summary_kind")
+
+
+def test_rates_of_projects_and_people_are_not_broadcast(spark, messy_source):
+    plan = plan_of(QUERIES["impute_hourly_rates"](spark, messy_source))
+    assert join_kinds([plan], "summary_(?:project|employee)_id.*LeftOuter") == {"SortMergeJoin"}
