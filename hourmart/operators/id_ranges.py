@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 ABOUT_RANGES = 64
 _BLOCK_BITS = range(0, 64, 4)
 
+# A sieve has a 64-bit word for this many ids. At its largest size, more ids only make it coarser.
+IDS_PER_WORD = 5
+MOST_WORDS = 1 << 20
+
 
 def near_ids(wanted: DataFrame) -> Column:
     """A few ranges of `entry_id` that hold all of the `wanted` ids, as a filter for a scan.
@@ -18,3 +22,21 @@ def near_ids(wanted: DataFrame) -> Column:
     spans = wanted.groupBy(F.shiftright("entry_id", bits)).agg(F.min("entry_id"), F.max("entry_id"))
     ranges = [f"entry_id BETWEEN {low} AND {high}" for _, low, high in spans.dropna().collect()]
     return F.expr(" OR ".join(ranges) or "false")
+
+
+def sift_by_id(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `entry_id` may be among the `wanted` ones, and those whose id surely isn't.
+
+    The sieve is a Bloom filter of bounded size, so the rows are split where they are read. Only the
+    first part, which holds a few other rows too, needs a shuffle for an exact answer.
+    """
+    words = min(wanted.count() // IDS_PER_WORD + 1, MOST_WORDS)
+    digest = "xxhash64(bigint(entry_id))"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {words})")
+    places = (f"int(shiftright({digest}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    is_caught = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
+    caught, passed = marked.where(is_caught), marked.where(~is_caught)
+    return caught.select(*rows.columns), passed.select(*rows.columns)

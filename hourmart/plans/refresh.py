@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions.measures import as_doubles
+from hourmart.operators.id_ranges import sift_by_id
 from hourmart.plans.build import FACT_TABLE, build, read_build_sources
 from hourmart.plans.star_updates import StoredStar
 from hourmart.sources.readers import read_source, read_sources
+from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Warehouse
 
 
@@ -25,7 +27,10 @@ def star_to_update(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> St
 def distinct_star_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The star's sources, with rows that were delivered again counted once."""
     sources = read_build_sources(spark, source, star_only=True)
-    return {name: rows.distinct() for name, rows in sources.items()}
+    return {
+        name: _without_copies(rows) if name == "src_timesheet_entries" else rows.distinct()
+        for name, rows in sources.items()
+    }
 
 
 def refresh_changed_months(
@@ -52,3 +57,13 @@ def nightly_star_update(spark: SparkSession, source: str, target: str | None = N
     warehouse, sources = Warehouse(spark, target), distinct_star_sources(spark, source)
     star_to_update(sources, warehouse).update(*feeds, sources["src_employees"])
     return as_doubles(warehouse.read(FACT_TABLE))
+
+
+def _without_copies(entries: DataFrame) -> DataFrame:
+    """The distinct entries, in a form that can be read many times without being shuffled.
+
+    Those whose id may be repeated are made distinct once and stored. The rest stay where they are.
+    """
+    repeated = entries.groupBy("entry_id").count().where("count > 1").select("entry_id")
+    suspects, singles = sift_by_id(entries, materialize(repeated))
+    return singles.union(materialize(suspects.distinct()))

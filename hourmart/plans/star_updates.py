@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import in_months, report_month
 from hourmart.operators import changes, dimensions, staging, star
-from hourmart.operators.id_ranges import near_ids
+from hourmart.operators.id_ranges import near_ids, sift_by_id
 from hourmart.operators.joins import absent_from, filled, found_in, salted_join
 from hourmart.plans.build import FACT_TABLE
 from hourmart.quality.checks import check_grain
@@ -134,12 +134,14 @@ class StoredStar:
             return entries
         applied = self._applied.read()
         changed = changes.latest_states(applied).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-        unchanged = absent_from(entries, applied, "entry_id", salted_join)
+        suspects, others = sift_by_id(entries, applied)
+        unchanged = others.unionByName(absent_from(suspects, applied, "entry_id", salted_join))
         return unchanged.unionByName(staging.stage_approved_entries(changed.where(wanted)))
 
     def _originals_of(self, changed: DataFrame) -> DataFrame:
-        nearby = self._src_entries.where(near_ids(changed))
-        return changes.tracked_entries(found_in(nearby, changed, "entry_id", salted_join))
+        suspects, _ = sift_by_id(self._src_entries.where(near_ids(changed)), changed)
+        originals = materialize(found_in(suspects, changed, "entry_id", salted_join))
+        return changes.tracked_entries(originals)
 
     def _stale_months(self) -> set[str]:
         if not self._stale.exists():

@@ -7,8 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hourmart.operators import history
+from hourmart.operators import history, id_ranges
+from hourmart.plans import refresh
 from hourmart.registry import QUERIES
+from hourmart.sources.readers import read_source
 from tests.helpers import assert_same_rows, frame
 from tests.test_plans import plan_of
 
@@ -81,3 +83,19 @@ def test_weeks_meet_their_habits_once_and_without_a_broadcast(spark, messy_sourc
 def test_rates_of_projects_and_people_are_not_broadcast(spark, messy_source):
     plan = plan_of(QUERIES["impute_hourly_rates"](spark, messy_source))
     assert join_kinds([plan], "summary_(?:project|employee)_id.*LeftOuter") == {"SortMergeJoin"}
+
+
+def test_reading_the_distinct_entries_of_a_star_does_not_shuffle_them(spark, messy_source):
+    entries = refresh.distinct_star_sources(spark, messy_source)["src_timesheet_entries"]
+    assert not re.search(r"hashpartitioning\(.*entry_id", plan_of(entries))
+    assert_same_rows(entries, read_source(spark, messy_source, "src_timesheet_entries").distinct())
+
+
+@pytest.mark.parametrize("words, most_caught", [(1000, 1500), (1, 20_000)], ids=["fine", "full"])
+def test_sieve_catches_every_wanted_id_and_loses_no_row(spark, monkeypatch, words, most_caught):
+    monkeypatch.setattr(id_ranges, "MOST_WORDS", words)
+    rows = spark.range(-10_000, 10_000).selectExpr("nullif(id, 0) AS entry_id")
+    wanted = rows.where("coalesce(entry_id, 0) % 20 = 0")
+    caught, passed = (part.collect() for part in id_ranges.sift_by_id(rows, wanted))
+    assert set(wanted.collect()) <= set(caught) and len(caught) <= most_caught
+    assert_same_rows(caught + passed, rows)
