@@ -4,6 +4,7 @@ Use `join_summary` once the rows are aggregated or de-duplicated, and `salted_jo
 they come from a source.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,10 @@ KEY_SLOTS = 1 << 16
 # A hot slot gets this many lanes for each average shuffle partition that its rows would fill.
 LANES_PER_PARTITION = 4
 
+# About this many entries meet in a task that drops their copies, at up to 200 bytes each.
+ENTRIES_PER_TASK = 250_000
+ENTRY_SLOTS = 1 << 10
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the scan."""
@@ -25,8 +30,22 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Each entry once. Copies collapse before the shuffle, which carries only the columns used."""
-    return entries.dropDuplicates(["entry_id"])
+    """Each entry once, in tasks of bounded size. The shuffle carries only the columns used.
+
+    Spark sizes tasks by compressed bytes, which lets millions of entries into one hash table. So
+    the ids are counted at once, by slot of their hash, and the count sets the number of tasks.
+    Where copies crowd a slot, they collapse before the shuffle.
+    """
+    spark = entries.sparkSession
+    slot = F.expr(f"pmod(xxhash64(entry_id), {ENTRY_SLOTS})")
+    census = dict(entries.groupBy(slot).count().collect())
+    total = sum(census.values())
+    tasks = max(math.ceil(total / ENTRIES_PER_TASK), spark.sparkContext.defaultParallelism)
+    room = total / ENTRY_SLOTS + total / max(tasks, shuffle_partitions(spark))
+    is_crowded = slot.isin([number for number, count in census.items() if count > room])
+    collapsed = entries.where(is_crowded).dropDuplicates(["entry_id"])
+    dealt = entries.where(~is_crowded).union(collapsed).repartition(tasks, "entry_id")
+    return dealt.dropDuplicates(["entry_id"])
 
 
 def join_summary(

@@ -38,7 +38,8 @@ def double_submissions(entries: DataFrame) -> DataFrame:
         .agg(F.expr("min(entry_id) < max(entry_id) AS is_shared"))
         .where("is_shared")
     )
-    suspects = materialize(distinct_entries(salted_join(hashed, shared_hashes, ["content_hash"])))
+    sharing = materialize(salted_join(hashed, shared_hashes, ["content_hash"]))
+    suspects = materialize(distinct_entries(sharing))
     groups = suspects.groupBy(*ENTRY_CONTENT).agg(
         F.min("entry_id").alias("original_entry_id"), F.count("*").alias("group_size")
     )

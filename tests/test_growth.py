@@ -6,12 +6,14 @@ from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from hourmart.operators import history, id_ranges
+from hourmart.operators import history, id_ranges, joins
 from hourmart.plans import refresh
 from hourmart.registry import QUERIES
 from hourmart.sources.readers import read_source
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import approved, assert_same_rows, frame
+from tests.small_firm import change
 from tests.test_plans import plan_of
 
 
@@ -99,3 +101,29 @@ def test_sieve_catches_every_wanted_id_and_loses_no_row(spark, monkeypatch, word
     caught, passed = (part.collect() for part in id_ranges.sift_by_id(rows, wanted))
     assert set(wanted.collect()) <= set(caught) and len(caught) <= most_caught
     assert_same_rows(caught + passed, rows)
+
+
+def test_no_task_gets_more_entries_to_tell_apart_as_they_grow(spark):
+    entries = spark.range(3_300_000).selectExpr("id % 3000000 AS entry_id")
+    tasks = dict(joins.distinct_entries(entries).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 3_000_000 and max(tasks.values()) < 260_000
+
+
+def test_a_crowd_of_copies_collapses_before_the_entries_are_dealt_out(spark):
+    entries = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS entry_id")
+    distinct = joins.distinct_entries(entries)
+    assert "HashAggregate" in plan_of(distinct).partition("REPARTITION_BY_NUM")[2]
+    assert distinct.count() == 60_001
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["segment_work_patterns"],
+)
+def test_number_of_entries_sets_the_number_of_tasks(run, written_plans, monkeypatch, name):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 10)
+    entries = approved("employee_id hours", *((n % 7, n % 9) for n in range(700)))
+    rows = run(name, src_timesheet_entries=entries, entry_changes=[change(1, "delete", 1)])
+    tasks = max(70, rows.sparkSession.sparkContext.defaultParallelism)
+    plans = "".join([*written_plans, plan_of(rows)])
+    assert re.search(rf"hashpartitioning\(entry_id#\d+L, {tasks}\)", plans)
