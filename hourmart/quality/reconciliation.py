@@ -10,7 +10,7 @@ from hourmart.functions import dates
 from hourmart.functions.measures import or_zero, sum_hours, sum_revenue, totals
 from hourmart.operators import changes, history, snapshot
 from hourmart.operators.dimensions import describe_months
-from hourmart.operators.joins import distinct_entries, join_summary, salted_join
+from hourmart.operators.joins import distinct_entries, filled, join_summary, salted_join
 from hourmart.operators.star import Star
 
 
@@ -141,10 +141,12 @@ def change_adjustments(entries: DataFrame, log: DataFrame) -> DataFrame:
     """Project-months whose approved hours or revenue the change log restates."""
     values = ("project_id", "entry_date", "hours", "is_billable", "hourly_rate_usd")
     latest = changes.latest_entry_changes(log)
+    # Joined to `latest`, the entries could be shuffled again to match its far larger tasks.
+    changed = distinct_entries(filled(log, "change_id")).select("entry_id", "change_id")
     originals = (
         distinct_entries(entries)
-        .join(latest.select("entry_id", "last_change_id"), "entry_id", "left")
-        .selectExpr(*values, "true AS was", "last_change_id IS NULL AS remains")
+        .join(changed, "entry_id", "left")
+        .selectExpr(*values, "true AS was", "change_id IS NULL AS remains")
     )
     replacements = latest.where("is_approved AND NOT is_deleted").selectExpr(
         *values, "false AS was", "true AS remains"

@@ -127,3 +127,12 @@ def test_number_of_entries_sets_the_number_of_tasks(run, written_plans, monkeypa
     tasks = max(70, rows.sparkSession.sparkContext.defaultParallelism)
     plans = "".join([*written_plans, plan_of(rows)])
     assert re.search(rf"hashpartitioning\(entry_id#\d+L, {tasks}\)", plans)
+
+
+def test_entries_meet_the_change_log_in_the_tasks_they_were_dealt_to(run, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 997)
+    entries, log = approved("hours", (1,), (2,)), [change(1, "delete", 1)]
+    plan = plan_of(run("change_feed_adjustments", src_timesheet_entries=entries, entry_changes=log))
+    below_join = plan.partition("SortMergeJoin")[2]
+    assert "REPARTITION_BY_NUM" in re.search("Exchange .*", below_join)[0]
