@@ -118,7 +118,7 @@ def test_a_crowd_of_copies_collapses_before_the_entries_are_dealt_out(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["segment_work_patterns", "merge_entry_changes", "stream_land_entries"],
+    ["segment_work_patterns", "merge_entry_changes", "stream_land_entries", "rolling_overtime"],
 )
 def test_number_of_entries_sets_the_number_of_tasks(run, written_plans, monkeypatch, name):
     monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 10)
