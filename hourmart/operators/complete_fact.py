@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import report_month
 from hourmart.functions.measures import entry_totals
 from hourmart.operators.history import attach_governing_version
-from hourmart.operators.joins import distinct_entries, filled, join_projects
+from hourmart.operators.joins import distinct_entries, filled, in_shares, join_projects
 
 # An entry that lacks one of these has no place in any fact.
 PLACING_COLUMNS = ("project_id", "employee_id", "entry_date")
@@ -37,7 +37,8 @@ def complete_fact(entries: DataFrame, versions: DataFrame, projects: DataFrame)
         .groupBy("project_id", "employee_id", "employee_version_id", report_month())
         .agg(F.count("*").alias("entries"), *entry_totals(*_MEASURES))
     )
-    return join_projects(monthly, projects, "client_id", "office_id", how="left").selectExpr(
+    keyed = join_projects(monthly, in_shares(projects), "client_id", "office_id", how="left")
+    return keyed.selectExpr(
         "project_id AS project_key",
         "employee_id",
         "employee_version_id AS employee_key",

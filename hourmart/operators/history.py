@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmart.operators.joins import Join, filled, join_summary
+from hourmart.operators.joins import Join, filled, in_shares, join_summary
 from hourmart.operators.staging import OPEN_ENDED
 from hourmart.storage.scratch import materialize
 
@@ -116,8 +116,7 @@ def attach_governing_version(entries: DataFrame, versions: DataFrame, *columns:
     )
     candidates = join_summary(around, winners, block)
     governed = latest_per(candidates, ["employee_id", "period_start", "period_end"], *columns)
-    # Stored periods have a known size, which spares the entries a shuffle when they are few.
-    return _attach_period(entries, materialize(governed), join_summary)
+    return _attach_period(entries, in_shares(governed), join_summary)
 
 
 def spells(versions: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -48,6 +48,15 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     return dealt.dropDuplicates(["entry_id"])
 
 
+def in_shares(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup that grows with the firm, so that each task of a join holds only its share.
+
+    Spark would broadcast it by its compressed size, though it takes many times that in memory.
+    The rows that look it up pass through the tasks unsorted.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

@@ -48,6 +48,12 @@ def test_blocks_of_the_history_are_not_broadcast(spark, messy_source, written_pl
     assert join_kinds(written_plans, "summary_level") == {"SortMergeJoin"}
 
 
+def test_complete_fact_broadcasts_neither_periods_nor_projects(spark, messy_source, written_plans):
+    QUERIES["fact_with_unknown_members"](spark, messy_source)
+    assert join_kinds(written_plans, "summary_.*LeftOuter") == {"ShuffledHashJoin"}
+    assert "Broadcast" not in "".join(written_plans)
+
+
 def test_latest_of_randomly_overlapping_versions_governs_each_day(spark):
     random, days = Random(5), [str(date(2024, 1, 1) + timedelta(n)) for n in range(40)]
     spans = [(who, *random.sample(days, 2)) for who in range(25) for _ in range(who)]
