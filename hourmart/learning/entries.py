@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.dates import wall_clock
 from hourmart.learning.scorecard import Scorecard
 from hourmart.operators.history import attach_governing_version
-from hourmart.operators.joins import distinct_entries, join_projects
+from hourmart.operators.joins import distinct_entries, in_shares, join_projects
 
 # One entry in this many is held out of training, to measure a model by.
 HOLD_OUT_EVERY = 5
@@ -35,13 +35,15 @@ UNAPPROVED_MODEL = Scorecard(
         "is_late": "datediff(date(created_at), entry_date) > 30",
     },
     groups={"employee": "employee_id", "manager": "project_manager_id", "role": "xxhash64(role)"},
+    small_groups=("role",),
 )
 
 
 def describe_entries(src_entries: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
     """Each entry once, with its client, its project's manager and the role held that day."""
     with_role = attach_governing_version(distinct_entries(src_entries), versions, "role")
-    return join_projects(with_role, projects, "client_id", "project_manager_id", how="left")
+    of_project = ("client_id", "project_manager_id")
+    return join_projects(with_role, in_shares(projects), *of_project, how="left")
 
 
 def split_by_id(entries: DataFrame, target: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A logistic model that is stored as a table and applied with joins and arithmetic."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmart.functions.measures import or_zero
-from hourmart.operators.joins import join_summary
+from hourmart.operators.joins import in_shares, join_summary
 from hourmart.storage.scratch import materialize
 
 INTERCEPT = "intercept"
@@ -27,11 +27,14 @@ class Scorecard:
     0. `groups` are SQL expressions that give an id, such as the employee, whose past rate of the
     outcome is telling. A fitted model is a table of (`feature`, `member`, `weight`): a row's
     log-odds are the intercept, plus each signal times its weight, plus its members' weights.
+
+    Only the groups named in `small_groups`, which don't grow with the firm, may be broadcast.
     """
 
     outcome: str
     signals: Mapping[str, str]
     groups: Mapping[str, str] = field(default_factory=dict)
+    small_groups: Collection[str] = ()
 
     def features(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The `kept` columns, the outcome and the features: what `fit` and `score` take."""
@@ -47,19 +50,22 @@ class Scorecard:
         spark = training.sparkSession
         examples = training.withColumn("label", F.col(self.outcome).cast("int"))
         if not self.groups:
-            return _weight_table(spark, self._regress(examples))
+            return _weight_table(spark, self._regress(examples.withColumn("count", F.lit(1))))
 
-        overall = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+        # Equal examples pass through the joins below as one row.
+        examples = materialize(examples.groupBy("label", *self.signals, *self.groups).count())
+        hits, rows = or_zero(F.expr("sum(label * count)")), or_zero(F.sum("count"))
+        overall = examples.select((hits + 1) / (rows + 2)).first()[0]
         records = materialize(
-            examples.unpivot("label", list(self.groups), "feature", "member")
+            examples.unpivot(["label", "count"], list(self.groups), "feature", "member")
             .where("member IS NOT NULL")
             .groupBy("feature", "member")
-            .agg(F.sum("label").alias("hits"), F.count("*").alias("rows"))
+            .agg(hits.alias("hits"), rows.alias("rows"))
         )
         # An example is left out of its own members' records, as a row to be scored would be.
         lift_of_others = _lift(F.col("hits") - F.col("label"), F.col("rows") - 1, overall)
         for group in self.groups:
-            examples = _join_members(examples, records, group)
+            examples = self._join_members(examples, records, group)
             examples = examples.withColumn(group, or_zero(lift_of_others)).drop("hits", "rows")
         weights = self._regress(examples)
 
@@ -74,12 +80,19 @@ class Scorecard:
         terms = [F.col(signal) * weights[signal] for signal in self.signals]
         scored = rows
         for group in self.groups:
-            scored = _join_members(scored, model.withColumnRenamed("weight", f"of_{group}"), group)
+            by_member = model.withColumnRenamed("weight", f"of_{group}")
+            scored = self._join_members(scored, by_member, group)
             terms.append(or_zero(f"of_{group}"))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
         kept = rows.drop(*self.signals, *self.groups).columns
         return scored.select(*kept, probability.alias(name))
 
+    def _join_members(self, rows: DataFrame, by_member: DataFrame, group: str) -> DataFrame:
+        members = by_member.where(F.col("feature") == group).drop("feature")
+        if group not in self.small_groups:
+            members = in_shares(members)
+        return join_summary(rows, members.withColumnRenamed("member", group), [group], "left")
+
     def _regress(self, examples: DataFrame) -> dict[str, float]:
         """Weights from a regression on examples counted by their features to one decimal.
 
@@ -90,8 +103,8 @@ class Scorecard:
         # One neutral example of each outcome keeps the fit defined when an outcome never occurs.
         outcomes = examples.sparkSession.range(2, numPartitions=1)
         neutral = outcomes.selectExpr("int(id)", *["0D"] * len(names), "1L")
-        counted = examples.groupBy("label", *coarse).count().union(neutral)
-        points = materialize(counted.hint("rebalance"))
+        counted = examples.groupBy("label", *coarse).agg(F.sum("count").alias("count"))
+        points = materialize(counted.union(neutral).hint("rebalance"))
 
         regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
         fitted = regression.fit(points.withColumn("features", array_to_vector(F.array(*names))))
@@ -103,11 +116,6 @@ def _lift(hits: Column, rows: Column, overall: float) -> Column:
     return F.log((hits / overall + PRIOR_ROWS) / ((rows - hits) / (1 - overall) + PRIOR_ROWS))
 
 
-def _join_members(rows: DataFrame, by_member: DataFrame, group: str) -> DataFrame:
-    members = by_member.where(F.col("feature") == group).drop("feature")
-    return join_summary(rows, members.withColumnRenamed("member", group), [group], "left")
-
-
 def _weight_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
     no_member = F.lit(None).cast("bigint")
     rows = [F.struct(F.lit(name), no_member, F.lit(weight)) for name, weight in weights.items()]

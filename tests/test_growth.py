@@ -54,6 +54,13 @@ def test_complete_fact_broadcasts_neither_periods_nor_projects(spark, messy_sour
     assert "Broadcast" not in "".join(written_plans)
 
 
+@pytest.mark.parametrize("name", ["classify_billable_flag", "predict_unapproved_entries"])
+def test_scorecards_broadcast_neither_people_nor_projects(spark, messy_source, written_plans, name):
+    scoring = plan_of(QUERIES[name](spark, messy_source))
+    growing = "summary_(?:employee|manager|project).*LeftOuter"
+    assert join_kinds([*written_plans, scoring], growing) == {"ShuffledHashJoin"}
+
+
 def test_latest_of_randomly_overlapping_versions_governs_each_day(spark):
     random, days = Random(5), [str(date(2024, 1, 1) + timedelta(n)) for n in range(40)]
     spans = [(who, *random.sample(days, 2)) for who in range(25) for _ in range(who)]
