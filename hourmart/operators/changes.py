@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.dates import wall_clock
 from hourmart.operators import dimensions, staging
-from hourmart.operators.joins import distinct_entries
+from hourmart.operators.joins import deal_out, distinct_entries
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
@@ -18,6 +18,16 @@ def tracked_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def dealt_changes(changes: DataFrame) -> DataFrame:
+    """The change log by entry, in tasks of bounded size. Superseded changes may be left out."""
+
+    def last_only(crowd: DataFrame) -> DataFrame:
+        last = [F.max_by(name, "change_id").alias(name) for name in crowd.drop("entry_id").columns]
+        return crowd.groupBy("entry_id").agg(*last).select(*crowd.columns)
+
+    return deal_out(changes, "entry_id", last_only)
+
+
 def latest_entry_changes(changes: DataFrame) -> DataFrame:
     """Each changed entry as its last change leaves it, with `last_change_id` and `is_deleted`."""
     # One aggregate per column keeps this a hash aggregate; rows that tie are copies.

@@ -7,7 +7,7 @@ they come from a source.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmart.session import shuffle_partitions
@@ -23,29 +23,38 @@ LANES_PER_PARTITION = 4
 ENTRIES_PER_TASK = 250_000
 ENTRY_SLOTS = 1 << 10
 
+MOST_BROADCAST_KEYS = 100_000
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Each entry once, in tasks of bounded size. The shuffle carries only the columns used.
+def deal_out(rows: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows in tasks of bounded size, each of which has all rows of its values of `key`.
 
-    Spark sizes tasks by compressed bytes, which lets millions of entries into one hash table. So
-    the ids are counted at once, by slot of their hash, and the count sets the number of tasks.
-    Where copies crowd a slot, they collapse before the shuffle.
+    Spark sizes tasks by compressed bytes, which lets millions of rows into one hash table. So the
+    keys are counted at once, by slot of their hash, and the count sets the number of tasks. Where
+    rows crowd a slot, `collapse` turns them into a few of the same shape before the shuffle.
     """
-    spark = entries.sparkSession
-    slot = F.expr(f"pmod(xxhash64(entry_id), {ENTRY_SLOTS})")
-    census = dict(entries.groupBy(slot).count().collect())
+    spark = rows.sparkSession
+    slot = F.expr(f"pmod(xxhash64({key}), {ENTRY_SLOTS})")
+    census = dict(rows.groupBy(slot).count().collect())
     total = sum(census.values())
-    tasks = max(math.ceil(total / ENTRIES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = _tasks_for(spark, total)
     room = total / ENTRY_SLOTS + total / max(tasks, shuffle_partitions(spark))
     is_crowded = slot.isin([number for number, count in census.items() if count > room])
-    collapsed = entries.where(is_crowded).dropDuplicates(["entry_id"])
-    dealt = entries.where(~is_crowded).union(collapsed).repartition(tasks, "entry_id")
-    return dealt.dropDuplicates(["entry_id"])
+    return rows.where(~is_crowded).union(collapse(rows.where(is_crowded))).repartition(tasks, key)
+
+
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Each entry once, in tasks of bounded size. The shuffle carries only the columns used."""
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["entry_id"])
+
+    return once(deal_out(entries, "entry_id", once))
 
 
 def in_shares(lookup: DataFrame) -> DataFrame:
@@ -116,6 +125,19 @@ def salted_join(
     ).drop("lane")
 
 
+def counted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a scan without hot keys to a list of `keys`, of which a task holds a bounded share.
+
+    The list is counted at once. A short one is broadcast, which spares the rows a shuffle. The
+    length of any other sets the number of tasks.
+    """
+    listed = lookup.count()
+    if listed <= MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    dealt = lookup.repartition(_tasks_for(rows.sparkSession, listed), *keys)
+    return rows.join(in_shares(dealt), list(keys), how)
+
+
 def join_projects(
     rows: DataFrame,
     projects: DataFrame,
@@ -139,6 +161,10 @@ def absent_from(
     return join(rows, other.select(key).distinct(), [key], "left_anti")
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(math.ceil(rows / ENTRIES_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def _without_unmatchable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Drop at the scan the rows with null keys that the join would drop after the shuffle."""
     return filled(rows, *keys) if how in ("inner", "left_semi") else rows

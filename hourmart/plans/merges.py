@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourmart.functions.dates import report_month, timestamp_text
 from hourmart.functions.measures import as_doubles
 from hourmart.operators import changes, dimensions, staging
-from hourmart.operators.joins import found_in
+from hourmart.operators.joins import counted_join, found_in, in_shares
 from hourmart.sources.readers import read_sources
 from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Table, Warehouse, partition_values
@@ -30,14 +30,17 @@ def merge_into_entries(table: Table, entry_changes: DataFrame) -> None:
     A deleted entry stays behind as a marker, so that an older change can't revive it later.
     """
     positions = table.read().select("entry_id", "last_change_id", "report_month")
-    newer = changes.newer_changes(entry_changes, found_in(positions, entry_changes, "entry_id"))
+    log = changes.dealt_changes(entry_changes)
+    touched = found_in(positions, log, "entry_id", counted_join)
+    newer = changes.newer_changes(log, in_shares(touched))
     fresh = materialize(newer.select("*", report_month()))
 
     left = fresh.where("previous IS NOT NULL").select("previous.report_month")
     months = partition_values(left.union(fresh.select("report_month")), "report_month")
     if not months:
         return
-    untouched = table.read_partitions(months).join(fresh, "entry_id", "left_anti")
+    stored = table.read_partitions(months)
+    untouched = counted_join(stored, fresh.select("entry_id"), ["entry_id"], "left_anti")
     table.replace_partitions(untouched.unionByName(fresh.drop("previous")), "report_month", months)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hourmart.operators import history, id_ranges, joins
 from hourmart.plans import refresh
-from hourmart.registry import QUERIES
+from hourmart.registry import QUERIES, defining_sql
 from hourmart.sources.readers import read_source
-from tests.helpers import approved, assert_same_rows, frame
+from tests.helpers import approved, assert_matches_sql, assert_same_rows, frame, write_source
 from tests.small_firm import change
 from tests.test_plans import plan_of
 
@@ -39,6 +39,11 @@ def join_kinds(plans: list[str], keys: str) -> set[str]:
     return set(re.findall(rf"(\w+Join) \[.*{keys}", "\n".join(plans)))
 
 
+def shuffle_widths(plan: str, key: str) -> list[int]:
+    """The number of tasks of each shuffle whose first column is `key`."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}#[^)]* (\d+)\)", plan)]
+
+
 @pytest.mark.parametrize(
     "name",
     ["classify_billable_flag", "fact_with_unknown_members", "predict_unapproved_entries"],
@@ -149,3 +154,17 @@ def test_entries_meet_the_change_log_in_the_tasks_they_were_dealt_to(run, settin
     plan = plan_of(run("change_feed_adjustments", src_timesheet_entries=entries, entry_changes=log))
     below_join = plan.partition("SortMergeJoin")[2]
     assert "REPARTITION_BY_NUM" in re.search("Exchange .*", below_join)[0]
+
+
+def test_a_long_log_is_merged_in_tasks_sized_by_rows(spark, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 10)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 10)
+    entries = approved("hours", *((n % 9,) for n in range(700)))
+    log = [change(n, "update" if n % 4 else "delete", n * 7 % 900, hours=n) for n in range(200)]
+    crowd = [change(1000 + n % 300, "update", 7, hours=n % 300) for n in range(600)]
+    source = write_source(tmp_path, src_timesheet_entries=entries, entry_changes=log + crowd)
+    query = QUERIES["merge_entry_changes"]
+    assert_matches_sql(query(spark, source), defining_sql(query), source)
+    assert join_kinds(written_plans, "entry_id") == {"ShuffledHashJoin"}
+    tasks = max(20, spark.sparkContext.defaultParallelism)
+    assert shuffle_widths(written_plans[-1], "entry_id") == [tasks, tasks]
