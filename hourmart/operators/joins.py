@@ -31,16 +31,23 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def deal_out(rows: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def deal_out(
+    rows: DataFrame,
+    key: str,
+    collapse: Callable[[DataFrame], DataFrame],
+    sized_for: DataFrame | None = None,
+) -> DataFrame:
     """The rows in tasks of bounded size, each of which has all rows of its values of `key`.
 
     Spark sizes tasks by compressed bytes, which lets millions of rows into one hash table. So the
     keys are counted at once, by slot of their hash, and the count sets the number of tasks. Where
     rows crowd a slot, `collapse` turns them into a few of the same shape before the shuffle.
+
+    With `sized_for`, the keys of those rows are counted instead.
     """
     spark = rows.sparkSession
     slot = F.expr(f"pmod(xxhash64({key}), {ENTRY_SLOTS})")
-    census = dict(rows.groupBy(slot).count().collect())
+    census = dict((rows if sized_for is None else sized_for).groupBy(slot).count().collect())
     total = sum(census.values())
     tasks = _tasks_for(spark, total)
     room = total / ENTRY_SLOTS + total / max(tasks, shuffle_partitions(spark))
@@ -48,13 +55,13 @@ def deal_out(rows: DataFrame, key: str, collapse: Callable[[DataFrame], DataFram
     return rows.where(~is_crowded).union(collapse(rows.where(is_crowded))).repartition(tasks, key)
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
+def distinct_entries(entries: DataFrame, sized_for: DataFrame | None = None) -> DataFrame:
     """Each entry once, in tasks of bounded size. The shuffle carries only the columns used."""
 
     def once(rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["entry_id"])
 
-    return once(deal_out(entries, "entry_id", once))
+    return once(deal_out(entries, "entry_id", once, sized_for))
 
 
 def in_shares(lookup: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream whose batches update published tables."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hourmart.operators.id_ranges import near_ids
-from hourmart.operators.joins import distinct_entries
+from hourmart.operators.joins import distinct_entries, in_shares
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import Table, Warehouse, empty_frame
 
 Store = Callable[[DataFrame, str], None]
 
+# One task sorts about this many rows, however well they compress, and writes them to one file.
+ROWS_PER_FILE = 500_000
+
 
 def append_by_id(table: Table, rows: DataFrame, run_id: str) -> None:
     """Append a batch's rows once, in order of `entry_id`, so that lookups can skip most files."""
 
     def in_order(entries: DataFrame) -> DataFrame:
-        return entries.orderBy("entry_id")
+        files = max(math.ceil(entries.count() / ROWS_PER_FILE), 1)
+        return entries.repartitionByRange(files, "entry_id").sortWithinPartitions("entry_id")
 
     if table.last_run_id() != run_id:
         table.append(in_order(rows), run_id)
@@ -77,7 +82,9 @@ class Sink:
             if not seen.exists():
                 return distinct_entries(batch)
             earlier = seen.read().where(near_ids(batch))
-            return distinct_entries(batch).join(earlier, "entry_id", "left_anti")
+            # The earlier ids come to the batch's tasks, and may far outnumber its entries.
+            distinct = distinct_entries(batch, sized_for=earlier.union(batch.select("entry_id")))
+            return distinct.join(in_shares(earlier), "entry_id", "left_anti")
 
         def store_and_remember(batch: DataFrame, run_id: str) -> None:
             # The ids go last, so a batch that stopped half-way finds the same entries again.

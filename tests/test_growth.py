@@ -12,7 +12,15 @@ from hourmart.operators import history, id_ranges, joins
 from hourmart.plans import refresh
 from hourmart.registry import QUERIES, defining_sql
 from hourmart.sources.readers import read_source
-from tests.helpers import approved, assert_matches_sql, assert_same_rows, frame, write_source
+from hourmart.streaming import runner
+from tests.helpers import (
+    add_file,
+    approved,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    write_source,
+)
 from tests.small_firm import change
 from tests.test_plans import plan_of
 
@@ -168,3 +176,30 @@ def test_a_long_log_is_merged_in_tasks_sized_by_rows(spark, tmp_path, written_pl
     assert join_kinds(written_plans, "entry_id") == {"ShuffledHashJoin"}
     tasks = max(20, spark.sparkContext.defaultParallelism)
     assert shuffle_widths(written_plans[-1], "entry_id") == [tasks, tasks]
+
+
+def test_a_batch_is_sorted_into_files_of_bounded_size(spark, warehouse):
+    table = warehouse.table("landed")
+    runner.append_by_id(table, spark.range(6_000_000).selectExpr("-id AS entry_id"), "load")
+    span = F.min("entry_id"), F.max("entry_id"), F.count("*")
+    files = table.read().groupBy(F.input_file_name()).agg(*span).collect()
+    firsts, lasts, sizes = zip(*sorted(file[1:] for file in files))
+    assert sum(sizes) == 6_000_000 and max(sizes) < 700_000
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_earlier_ids_count_towards_the_tasks_of_a_batch(
+    spark, tmp_path, warehouse, written_plans, monkeypatch
+):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 10)
+    monkeypatch.setattr(runner, "near_ids", lambda batch: F.lit(True))
+    entries = approved("hours", *((n % 9,) for n in range(395)))
+    source = write_source(tmp_path / "source", src_timesheet_entries=entries[:390])
+    QUERIES["stream_land_entries"](spark, source, warehouse.root)
+    written_plans.clear()
+    add_file(source, "src_timesheet_entries", entries[385:])
+    landed = QUERIES["stream_land_entries"](spark, source, warehouse.root)
+    assert_same_rows(landed.select("entry_id"), [(n,) for n in range(395)])
+    assert join_kinds(written_plans, "entry_id") == {"ShuffledHashJoin"}
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert set(shuffle_widths("".join(written_plans), "entry_id")) == {tasks}
