@@ -13,7 +13,7 @@ from hourmart.functions import dates
 from hourmart.functions.measures import entry_totals, or_zero, ratio, totals
 from hourmart.functions.sketches import distinct_sketch
 from hourmart.operators import history
-from hourmart.operators.joins import distinct_entries, filled, join_projects
+from hourmart.operators.joins import deal_out, distinct_entries, filled, join_projects
 
 HOURS_PER_WORKDAY = 8
 STINT_BREAK_DAYS = 14
@@ -158,16 +158,24 @@ def missing_weeks(
 
 
 def rolling_overtime(entries: DataFrame, limit: int = WEEKLY_HOURS_LIMIT) -> DataFrame:
-    """Working days that end seven days in which the person booked more than `limit` hours."""
+    """Working days that end seven days in which the person booked more than `limit` hours.
+
+    People are dealt to tasks of bounded size, which total both their days and their weeks. The
+    days of someone who would overfill a task are totalled beforehand.
+    """
     day = ["employee_id", "entry_date"]
     week = Window.partitionBy("employee_id").orderBy(F.unix_date("entry_date")).rangeBetween(-6, 0)
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*day).agg(*entry_totals("total_hours")).toDF(*day, "hours")
+
+    dated = filled(entries, *day)
+    booked = distinct_entries(dated).select(*day, "hours")
     return (
-        distinct_entries(filled(entries, *day))
-        .groupBy(*day)
-        .agg(*entry_totals("total_hours"))
+        daily(deal_out(booked, "employee_id", daily, sized_for=dated))
         .select(
             *day,
-            F.sum("total_hours").over(week).alias("week_hours"),
+            F.sum("hours").over(week).alias("week_hours"),
             F.count("*").over(week).alias("days_worked"),
         )
         .where(F.col("week_hours") > limit)

@@ -203,3 +203,22 @@ def test_earlier_ids_count_towards_the_tasks_of_a_batch(
     assert join_kinds(written_plans, "entry_id") == {"ShuffledHashJoin"}
     tasks = max(40, spark.sparkContext.defaultParallelism)
     assert set(shuffle_widths("".join(written_plans), "entry_id")) == {tasks}
+
+
+def test_overtime_totals_days_and_weeks_in_tasks_sized_by_rows(run, monkeypatch):
+    monkeypatch.setattr(joins, "ENTRIES_PER_TASK", 50)
+    entries = approved("employee_id hours", *((n // 2, 31) for n in range(1000)))
+    overtime = run("rolling_overtime", src_timesheet_entries=entries)
+    tasks = max(20, overtime.sparkSession.sparkContext.defaultParallelism)
+    assert shuffle_widths(plan_of(overtime), "employee_id")[0] == tasks
+    assert_same_rows(overtime.select("employee_id", "week_hours"), [(n, 62) for n in range(500)])
+
+
+def test_days_of_a_very_busy_person_are_totalled_before_they_meet(spark, tmp_path):
+    work = [(max(n % 9, 5), f"2024-05-{n % 20 + 1:02}", n % 700 / 100 or None) for n in range(2000)]
+    entries = approved("employee_id entry_date hours", *work)
+    source = write_source(tmp_path, src_timesheet_entries=entries + entries[::3])
+    overtime = QUERIES["rolling_overtime"](spark, source)
+    below_dealing = plan_of(overtime).partition("REPARTITION_BY_NUM")[2]
+    assert "HashAggregate(keys=[employee_id" in below_dealing
+    assert_matches_sql(overtime, defining_sql(QUERIES["rolling_overtime"]), source)
