@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -336,10 +337,10 @@ def _deal_to_files(rows: DataFrame, partition_by: str | None, files: dict[str, i
     """Spread the rows of each partition value over at most its number of `files`."""
     if not partition_by:
         return rows.repartition(sum(files.values()))
-    by_value = ", ".join(f"'{value}', {count}" for value, count in files.items())
+    spans = zip(files, accumulate(files.values(), initial=0), files.values())
+    by_value = ", ".join(f"'{value}', array({first}, {count})" for value, first, count in spans)
     own_files = f"map({by_value})[coalesce(string({partition_by}), '{NULL_PARTITION}')]"
     # The task's id keeps the copies of one row from filling one file.
-    file = F.expr(f"pmod(xxhash64(*, spark_partition_id()), {own_files})")
+    file = F.expr(f"int({own_files}[0] + pmod(xxhash64(*, spark_partition_id()), {own_files}[1]))")
     dealt = rows.select(F.struct("*").alias("row"), file.alias("file"))
-    dealt = dealt.repartitionByRange(sum(files.values()), f"row.{partition_by}", "file")
-    return dealt.select("row.*")
+    return dealt.repartitionById(sum(files.values()), "file").select("row.*")
