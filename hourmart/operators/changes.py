nightly_star_update: stop rescanning the source entries

Symptom: An update of the star read the source entries up to 17 times, and searched them even for changes it had already applied.
Evidence: On 4.2 million entries the job read 149,483,368 rows, with 32 scans of the entries. Each feed searched them on its own, and the hot-key counts of nested salted joins turned one search into as many as five scans.
Fix: The feeds first work out what is new, then share one scan of five columns to find the stale months. The few entries that need an exact join are set aside once, so the salted joins reread those and not the source.
Effect: at 1 GB of input CPU 2210 -> 1522 s, shuffle 4.03 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 5.77 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 318 -> 302 MB; at 6 GB of input CPU 9130 -> 6412 s, shuffle 40.80 -> 37.90 GB, spill 2.36 -> 2.37 GB, read 63.60 -> 34.86 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1040 -> 1041 MB; with hot keys, at 1 GB of input CPU 2446 -> 1554 s, shuffle 4.17 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 5.68 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 318 -> 302 MB.

@@ -11,10 +11,10 @@ from hourmart.operators.joins import deal_out, distinct_entries
 from hourmart.sources.schemas import ENTRY_COLUMNS
 
 
-def tracked_entries(entries: DataFrame) -> DataFrame:
+def tracked_entries(entries: DataFrame, columns: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
     """Distinct entries in the shape of `latest_entry_changes`, as yet untouched by any change."""
     return distinct_entries(entries).selectExpr(
-        *ENTRY_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted"
+        *columns, "bigint(NULL) AS last_change_id", "false AS is_deleted"
     )
 
 

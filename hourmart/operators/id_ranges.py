@@ -1,5 +1,10 @@
 """Looking up a few entries in a long history without reading all of it."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,20 @@ IDS_PER_WORD = 5
 MOST_WORDS = 1 << 20
 
 
+@dataclass(frozen=True)
+class Search:
+    """A search for the rows that meet the SQL condition `where` and whose `key` is `wanted`."""
+
+    key: str
+    wanted: DataFrame
+    where: str = "true"
+
+    def scan_filter(self) -> Column:
+        """A filter that reaches the scan and keeps all of those rows."""
+        condition = F.expr(self.where)
+        return near_ids(self.wanted) & condition if self.key == "entry_id" else condition
+
+
 def near_ids(wanted: DataFrame) -> Column:
     """A few ranges of `entry_id` that hold all of the `wanted` ids, as a filter for a scan.
 
@@ -30,13 +49,28 @@ def sift_by_id(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame
     The sieve is a Bloom filter of bounded size, so the rows are split where they are read. Only the
     first part, which holds a few other rows too, needs a shuffle for an exact answer.
     """
+    marked, is_caught = _join_sieve(rows, wanted, "entry_id")
+    caught, passed = marked.where(is_caught), marked.where(~is_caught)
+    return caught.select(*rows.columns), passed.select(*rows.columns)
+
+
+def sift_for(rows: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """What `searches` by different keys look for, and a few other rows, from a single scan."""
+    marked, finds = rows.where(reduce(or_, (each.scan_filter() for each in searches))), []
+    for search in searches:
+        marked, is_caught = _join_sieve(marked, search.wanted, search.key)
+        finds.append(is_caught & F.expr(search.where))
+    return marked.where(reduce(or_, finds)).select(*rows.columns)
+
+
+def _join_sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The rows with their word of a sieve for `key`, and whether that word catches them."""
     words = min(wanted.count() // IDS_PER_WORD + 1, MOST_WORDS)
-    digest = "xxhash64(bigint(entry_id))"
+    digest = f"xxhash64(bigint({key}))"
     word = F.expr(f"pmod(shiftright({digest}, 18), {words})")
     places = (f"int(shiftright({digest}, {shift}) & 63)" for shift in (0, 6, 12))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    marked = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
-    is_caught = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
-    caught, passed = marked.where(is_caught), marked.where(~is_caught)
-    return caught.select(*rows.columns), passed.select(*rows.columns)
+    sieve_word, sieve_bits = f"{key}_word", f"{key}_bits"
+    sieve = wanted.groupBy(word.alias(sieve_word)).agg(F.bit_or(bits).alias(sieve_bits))
+    marked = rows.join(F.broadcast(sieve), word == F.col(sieve_word), "left")
+    return marked, F.col(sieve_bits).bitwiseAND(bits).eqNullSafe(bits)

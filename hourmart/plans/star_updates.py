@@ -1,23 +1,25 @@
 """Keeping a published star consistent as entry changes, project changes and versions arrive.
 
-Each feed first notes the fact months that it makes stale, and then stores its own rows. The stale
-months are replaced last, together. An update that stops anywhere is thus completed by the next,
-and rows that were applied before make nothing stale.
+The fact months that a feed makes stale are noted before its rows are stored. To find them, all
+feeds share one scan of the source entries. The stale months are replaced last, together. An update
+that stops anywhere is thus completed by the next, and rows that were applied before make nothing
+stale.
 """
 
-from threading import Lock
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmart.functions.dates import in_months, report_month
 from hourmart.operators import changes, dimensions, staging, star
-from hourmart.operators.id_ranges import near_ids, sift_by_id
+from hourmart.operators.id_ranges import Search, near_ids, sift_by_id, sift_for
 from hourmart.operators.joins import absent_from, filled, found_in, salted_join
 from hourmart.plans.build import FACT_TABLE
 from hourmart.quality.checks import check_grain
 from hourmart.session import run_concurrently
-from hourmart.sources.schemas import ENTRY_COLUMNS
 from hourmart.storage.scratch import materialize
 from hourmart.storage.tables import Warehouse, partition_values
 
@@ -29,6 +31,22 @@ UPDATED = "updated"
 
 VALIDITY = ("employee_key", "employee_id", "valid_from", "valid_to")
 
+# The columns that tell where in the fact an entry counts, and all that its totals need.
+PLACING = ("entry_id", "project_id", "employee_id", "entry_date", "is_approved")
+TOTALLED = (*PLACING, "hours", "is_billable", "hourly_rate_usd")
+
+
+@dataclass(frozen=True)
+class _Arrival:
+    """What a feed brings, worked out but not yet stored.
+
+    It touches the entries in `work`, and those that its `search` finds.
+    """
+
+    store: Callable[[], None]
+    search: Search | None = None
+    work: Sequence[DataFrame] = ()
+
 
 class StoredStar:
     """The star published in `warehouse`, with the `src_entries` that it was built from."""
@@ -38,7 +56,6 @@ class StoredStar:
         self._fact, self._applied, self._stale = map(
             warehouse.table, (FACT_TABLE, APPLIED_TABLE, STALE_TABLE)
         )
-        self._noting = Lock()
 
     def update(
         self,
@@ -49,47 +66,72 @@ class StoredStar:
         """Apply any rows of the feeds, in any order, and list the fact months it replaced."""
         if self._applied.exists() and self._fact.last_run_id() != UPDATED:
             applied = self._applied.read()
-            self._note_stale(applied.unionByName(self._originals_of(applied)))
+            self._note_stale(applied, *self._find_work(Search("entry_id", applied)))
         feeds = {
             self._take_entry_changes: entry_changes,
             self._take_projects: project_changes,
             self._take_versions: employee_versions,
         }
-        # A feed may see another's rows from before or after: each notes the months that it changes.
         given = [take for take, rows in feeds.items() if rows is not None]
-        run_concurrently(self._warehouse.spark, lambda take: take(feeds[take]), given)
+        arrivals = run_concurrently(self._warehouse.spark, lambda take: take(feeds[take]), given)
+        # A feed sees the others' rows from before: each notes the months that it changes.
+        if searches := [each.search for each in arrivals if each.search]:
+            brought = [entries for each in arrivals for entries in each.work]
+            self._note_stale(*brought, *self._find_work(*searches))
+        run_concurrently(self._warehouse.spark, lambda each: each.store(), arrivals)
         rekeyed = set() if project_changes is None else self._months_with_outdated_keys()
         return self._replace_months(rekeyed)
 
-    def _take_entry_changes(self, log: DataFrame) -> None:
-        originals = self._originals_of(log)
-        earlier = found_in(self._applied.read_or_empty(originals), log, "entry_id")
-        known = changes.latest_states(originals.unionByName(earlier))
+    def _take_entry_changes(self, log: DataFrame) -> _Arrival:
+        applied = self._applied.read_or_empty(changes.latest_entry_changes(log))
+        known = changes.latest_states(found_in(applied, log, "entry_id"))
         fresh = materialize(changes.newer_changes(log, known))
-        if not fresh.isEmpty():
-            self._note_stale(fresh.drop("previous").union(fresh.select("previous.*")))
+        if fresh.isEmpty():
+            return _Arrival(store=lambda: None)
+
+        def store() -> None:
             self._applied.append(fresh.drop("previous"))
             self._applied.merge_loads(changes.latest_states)
 
-    def _take_versions(self, versions: DataFrame) -> None:
+        # Only an entry's first change supersedes its row in the source.
+        search = Search("entry_id", fresh.where("previous.entry_id IS NULL"))
+        return _Arrival(store, search, work=(fresh, fresh.select("previous.*")))
+
+    def _take_versions(self, versions: DataFrame) -> _Arrival:
         stored = self._warehouse.read("dim_employee")
         merged = materialize(changes.merge_versions(stored, versions))
         moved = materialize(changes.differences(stored, merged, VALIDITY))
+        search = None
         if earliest := moved.agg(F.expr("string(date(min(valid_from)))")).first()[0]:
-            entries = self._entries(F.expr(f"entry_date >= DATE '{earliest}'"))
-            self._note_stale(star.attach_employee_version(entries, moved))
-        self._replace_if_changed("dim_employee", merged)
+            search = Search("employee_id", moved, f"entry_date >= DATE '{earliest}'")
+        return _Arrival(lambda: self._replace_if_changed("dim_employee", merged), search)
 
-    def _take_projects(self, feed: DataFrame) -> None:
+    def _take_projects(self, feed: DataFrame) -> _Arrival:
         projects = materialize(changes.upsert_projects(self._warehouse.read("dim_project"), feed))
         booked = self._fact.read().selectExpr("project_key AS project_id")
         late = materialize(absent_from(feed.select("project_id"), booked, "project_id"))
-        if not late.isEmpty():
-            entries = found_in(self._entries(F.lit(True)), late, "project_id", salted_join)
-            days = entries.select("employee_id", "entry_date", "is_approved").distinct()
-            employees = self._warehouse.read("dim_employee")
-            self._note_stale(star.attach_employee_version(materialize(days), employees))
-
+        search = None if late.isEmpty() else Search("project_id", late)
+        return _Arrival(lambda: self._store_projects(projects), search)
+
+    def _find_work(self, *searches: Search) -> Iterator[DataFrame]:
+        """The originals of changed entries, and the work of moved versions and late projects."""
+        wanted = {each.key: each.wanted for each in searches}
+        # A salted join reads its rows twice, so the few that matter are set aside first.
+        suspects = materialize(sift_for(self._src_entries.select(*PLACING), searches))
+        if "entry_id" in wanted:
+            originals = found_in(suspects, wanted["entry_id"], "entry_id", salted_join)
+            yield changes.tracked_entries(materialize(originals), PLACING)
+        if wanted.keys() == {"entry_id"}:
+            return
+        entries = self._with_changes(staging.stage_approved_entries(suspects), F.lit(True))
+        if "employee_id" in wanted:
+            yield star.attach_employee_version(entries, wanted["employee_id"])
+        if "project_id" in wanted:
+            booked = found_in(entries, wanted["project_id"], "project_id", salted_join)
+            days = materialize(booked.select("employee_id", "entry_date", "is_approved").distinct())
+            yield star.attach_employee_version(days, self._warehouse.read("dim_employee"))
+
+    def _store_projects(self, projects: DataFrame) -> None:
         # Dimensions only gain members, so the keys of the old and the new fact always resolve.
         def add_members(member: str) -> None:
             stored = self._warehouse.read(f"dim_{member}")
@@ -132,28 +174,29 @@ class StoredStar:
         entries = staging.stage_approved_entries(self._src_entries.where(wanted))
         if not self._applied.exists():
             return entries
-        applied = self._applied.read()
-        changed = changes.latest_states(applied).where("NOT is_deleted").select(*ENTRY_COLUMNS)
-        suspects, others = sift_by_id(entries, applied)
-        unchanged = others.unionByName(absent_from(suspects, applied, "entry_id", salted_join))
-        return unchanged.unionByName(staging.stage_approved_entries(changed.where(wanted)))
+        suspects, others = sift_by_id(entries.select(*TOTALLED), self._applied.read())
+        return others.unionByName(self._with_changes(materialize(suspects), wanted))
 
-    def _originals_of(self, changed: DataFrame) -> DataFrame:
-        suspects, _ = sift_by_id(self._src_entries.where(near_ids(changed)), changed)
-        originals = materialize(found_in(suspects, changed, "entry_id", salted_join))
-        return changes.tracked_entries(originals)
+    def _with_changes(self, entries: DataFrame, wanted: Column) -> DataFrame:
+        """The `entries` that no change has touched, and the `wanted` approved work that one has."""
+        if not self._applied.exists():
+            return entries
+        applied = self._applied.read()
+        latest = changes.latest_states(applied).where("NOT is_deleted")
+        changed = staging.stage_approved_entries(latest.where(wanted)).select(*entries.columns)
+        return materialize(absent_from(entries, applied, "entry_id", salted_join).union(changed))
 
     def _stale_months(self) -> set[str]:
         if not self._stale.exists():
             return set()
         return set(partition_values(self._stale.read(), "report_month"))
 
-    def _note_stale(self, entries: DataFrame) -> None:
-        counted = filled(entries.where("is_approved"), "entry_date")
+    def _note_stale(self, *work: DataFrame) -> None:
+        days = (entries.where("is_approved").select("entry_date") for entries in work)
+        counted = filled(reduce(DataFrame.union, days), "entry_date")
         if months := partition_values(counted, report_month()):
             one_row = self._warehouse.spark.range(1, numPartitions=1)
-            with self._noting:
-                self._stale.append(one_row.select(F.explode(F.lit(months)).alias("report_month")))
+            self._stale.append(one_row.select(F.explode(F.lit(months)).alias("report_month")))
 
     def _replace_if_changed(self, name: str, rows: DataFrame) -> None:
         table = self._warehouse.table(name)

@@ -129,6 +129,18 @@ def test_sieve_catches_every_wanted_id_and_loses_no_row(spark, monkeypatch, word
     assert_same_rows(caught + passed, rows)
 
 
+def test_one_scan_serves_searches_by_several_keys(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS entry_id", "id % 1000 AS employee_id")
+    searches = [
+        id_ranges.Search("entry_id", spark.range(100, 200).toDF("entry_id")),
+        id_ranges.Search("employee_id", spark.range(7, 9).toDF("employee_id"), "employee_id < 8"),
+    ]
+    found = id_ranges.sift_for(rows, searches)
+    assert plan_of(found).count("Range (0, 20000") == 1
+    sought = rows.where("entry_id BETWEEN 100 AND 199 OR employee_id = 7")
+    assert sought.exceptAll(found).isEmpty() and found.count() < 200
+
+
 def test_no_task_gets_more_entries_to_tell_apart_as_they_grow(spark):
     entries = spark.range(3_300_000).selectExpr("id % 3000000 AS entry_id")
     tasks = dict(joins.distinct_entries(entries).groupBy(F.spark_partition_id()).count().collect())

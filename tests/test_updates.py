@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.measures import as_doubles
 from hourmart.plans import capture, ingest, marts, merges, refresh
-from hourmart.plans.build import build_all_models
+from hourmart.plans.build import build_all_models, read_build_sources
 from hourmart.quality.queries import quality_report
 from hourmart.registry import defining_sql
 from hourmart.sources.entry_files import read_entry_files
 from hourmart.sources.readers import read_source
 from hourmart.storage.tables import Table
 from tests import messy_firm, small_firm
-from tests.helpers import add_file, assert_matches_sql, assert_same_rows, frame, records
+from tests.helpers import add_file, approved, assert_matches_sql, assert_same_rows, frame, records
 from tests.small_firm import change
 
 MESSY = messy_firm.tables()
@@ -230,6 +230,78 @@ def test_three_feeds_in_shuffled_parts_equal_one_rebuild(spark, messy_source, wa
     assert_matches_sql(fact, defining_sql(refresh.nightly_star_update), messy_source)
 
 
+def three_feeds(spark, log=(), projects=(), versions=()) -> list:
+    tables = {"entry_changes": log, "project_changes": projects, "src_employees": versions}
+    return [frame(spark, table, rows) for table, rows in tables.items()]
+
+
+def test_feeds_share_a_scan_of_the_entries_and_a_repeated_log_needs_none(
+    spark, small_source, warehouse
+):
+    scans = spark.sparkContext.accumulator(0)
+
+    def scanned(rows):
+        scans.add(1)
+        return rows
+
+    sources = read_build_sources(spark, small_source(), star_only=True)
+    entries = sources["src_timesheet_entries"]
+    counted = spark.createDataFrame(entries.coalesce(1).rdd.mapPartitions(scanned), entries.schema)
+    stored = refresh.star_to_update({**sources, "src_timesheet_entries": counted}, warehouse)
+
+    def scans_for(*feeds) -> int:
+        before = scans.value
+        stored.update(*feeds)
+        return scans.value - before
+
+    feeds = three_feeds(
+        spark,
+        [change(1, "update", 5, hours=1)],
+        records("change_id project_id", (1, 99)),
+        records("employee_version_id employee_id valid_from", (91, 9, "2024-01-01")),
+    )
+    # One finds the stale months, and three replace them.
+    assert 0 < scans_for(*feeds) <= 4
+    assert scans_for(feeds[0]) == 0
+
+
+def test_feeds_replace_only_their_months_among_null_keys_and_copies(spark, small_source, warehouse):
+    entries = approved(
+        "entry_id project_id employee_id entry_date hours",
+        *[(1, 1, 1, "2024-01-05", 1)] * 2,  # changed
+        *[(2, 99, 1, "2024-02-05", 2)] * 2,  # of a late project
+        (3, 1, 9, "2024-03-05", 3),  # of a late version
+        (4, 99, 9, "2024-04-05", 4),  # of both, but deleted by then
+        (5, None, 1, "2024-05-05", 5),
+        (6, 99, None, "2024-05-05", 6),
+        (7, 99, 9, None, 7),
+        (None, 1, 1, "2024-05-05", 8),
+        (None, 1, 1, "2024-01-05", 9),
+    )
+    sources = read_build_sources(spark, small_source(src_timesheet_entries=entries), star_only=True)
+    stored = refresh.star_to_update(sources, warehouse)
+    earlier = [change(1, "update", 1, entry_date="2024-06-05"), change(2, "delete", 4)]
+    months = stored.update(*three_feeds(spark, earlier))
+    assert months == ["2024-01-01", "2024-04-01", "2024-06-01"]
+
+    later = [change(3, "update", 1, entry_date="2024-07-05", hours=10), change(4, "delete", None)]
+    projects = records("change_id project_id", (1, 99), (2, None))
+    versions = records(
+        "employee_version_id employee_id valid_from",
+        (91, 9, "2024-01-01"),
+        (92, None, "2024-01-01"),
+        (93, 1, None),
+    )
+    months = stored.update(*three_feeds(spark, later * 2, projects * 2, versions * 2))
+    assert months == ["2024-02-01", "2024-03-01", "2024-06-01", "2024-07-01"]
+    assert stored.update(*three_feeds(spark)) == []
+    fact = warehouse.read("fct_timesheet_monthly")
+    assert_same_rows(
+        fact.selectExpr("month(report_month)", "project_key", "employee_key", "total_hours"),
+        [(1, 1, 11, 9), (2, 99, 11, 4), (3, 1, 91, 3), (5, 1, 11, 8), (7, 1, 11, 10)],
+    )
+
+
 def test_copies_become_versions_that_keep_their_ids(spark, warehouse):
     roles = {1: ["a", "a"], 2: ["a", None], 5: ["b", "a"], 6: ["a", "a"]}
     copies = [
