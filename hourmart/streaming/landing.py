stream_land_entries: make fewer passes over each batch

Symptom: Each batch was counted four times to size its files, and every batch after the first was read from its files four times.
Evidence: One batch of 4.2 million entries took 31 stages and read 41,560,380 cached rows. Three of the counts raced to fill the cache, so 384 MB of shuffle were read for 338 MB written.
Fix: One count by destination fills the cache and sizes all four tables. A later batch briefly keeps its id column to find its id ranges and size its tasks, so its files are read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 577 s, shuffle 3.53 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 30.59 -> 20.57 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3178 -> 2935 s, shuffle 21.56 -> 21.56 GB, spill 0.00 -> 0.00 GB, read 221.78 -> 127.49 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 564 -> 657 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 30.63 -> 20.55 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -26,12 +26,16 @@ def land_entries(entries: DataFrame, sink: Sink) -> StreamingQuery:
         .otherwise("staged")
     )
 
-    def store(batch: DataFrame, run_id: str) -> None:
+    def store(batch: DataFrame, run_id: str) -> int:
+        # This also fills the batch's cache, which the three appends would otherwise race to do.
+        counts = dict(batch.groupBy(destination).count().collect())
+
         def append(name: str) -> None:
             table = sink.warehouse.table(LANDING_TABLES[name])
-            append_by_id(table, batch.where(destination == name), run_id)
+            append_by_id(table, batch.where(destination == name), run_id, counts.get(name, 0))
 
         run_concurrently(batch.sparkSession, append, LANDING_TABLES)
+        return sum(counts.values())
 
     return sink.start_distinct("land_entries", entries, store)
 

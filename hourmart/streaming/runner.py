@@ -12,21 +12,25 @@ from hourmart.operators.joins import distinct_entries, in_shares
 from hourmart.storage.scratch import cached
 from hourmart.storage.tables import Table, Warehouse, empty_frame
 
-Store = Callable[[DataFrame, str], None]
+Store = Callable[[DataFrame, str], int | None]
 
 # One task sorts about this many rows, however well they compress, and writes them to one file.
 ROWS_PER_FILE = 500_000
 
 
-def append_by_id(table: Table, rows: DataFrame, run_id: str) -> None:
-    """Append a batch's rows once, in order of `entry_id`, so that lookups can skip most files."""
+def append_by_id(table: Table, rows: DataFrame, run_id: str, row_count: int | None = None) -> None:
+    """Append a batch's rows once, in order of `entry_id`, so that lookups can skip most files.
 
-    def in_order(entries: DataFrame) -> DataFrame:
-        files = max(math.ceil(entries.count() / ROWS_PER_FILE), 1)
+    The rows are counted to size the files, unless their `row_count` is given.
+    """
+
+    def in_order(entries: DataFrame, count: int | None = None) -> DataFrame:
+        count = entries.count() if count is None else count
+        files = max(math.ceil(count / ROWS_PER_FILE), 1)
         return entries.repartitionByRange(files, "entry_id").sortWithinPartitions("entry_id")
 
     if table.last_run_id() != run_id:
-        table.append(in_order(rows), run_id)
+        table.append(in_order(rows, row_count), run_id)
     table.merge_loads(in_order)
 
 
@@ -75,21 +79,25 @@ class Sink:
 
         Copies collapse before the shuffle, and the ids seen so far are a table, of which a batch
         reads only the ranges that it touches. No state grows on the executors.
+
+        A `store` that counts its batch may return the count, which spares the ids another pass.
         """
         seen = self.warehouse.table(f"{name}_seen_ids")
 
         def unseen(batch: DataFrame) -> DataFrame:
             if not seen.exists():
                 return distinct_entries(batch)
-            earlier = seen.read().where(near_ids(batch))
-            # The earlier ids come to the batch's tasks, and may far outnumber its entries.
-            distinct = distinct_entries(batch, sized_for=earlier.union(batch.select("entry_id")))
+            # Each pass over a batch reads its files with all columns, and these need only the ids.
+            with cached(batch.select("entry_id")) as ids:
+                earlier = seen.read().where(near_ids(ids))
+                # The earlier ids come to the batch's tasks, and may far outnumber its entries.
+                distinct = distinct_entries(batch, sized_for=earlier.union(ids))
             return distinct.join(in_shares(earlier), "entry_id", "left_anti")
 
         def store_and_remember(batch: DataFrame, run_id: str) -> None:
             # The ids go last, so a batch that stopped half-way finds the same entries again.
             if seen.last_run_id() != run_id:
-                store(batch, run_id)
-                append_by_id(seen, batch.select("entry_id"), run_id)
+                row_count = store(batch, run_id)
+                append_by_id(seen, batch.select("entry_id"), run_id, row_count)
 
         return self.start(name, entries, store_and_remember, unseen)

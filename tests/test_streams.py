@@ -14,7 +14,7 @@ from hourmart.reports.queries import slice_work
 from hourmart.sources.readers import stream_source
 from hourmart.storage import tables as storage
 from hourmart.storage.files import Folder
-from hourmart.streaming import landing, queries
+from hourmart.streaming import landing, queries, runner
 from hourmart.streaming.ledger import Ledger
 from hourmart.streaming.runner import Sink, append_by_id
 from tests import messy_firm, small_firm
@@ -146,6 +146,42 @@ def test_running_stream_picks_up_files_batch_by_batch(spark, small_source, wareh
     assert not running.lastProgress.stateOperators
 
 
+@pytest.mark.parametrize("copies, passes", [(0, 2), (100, 3)], ids=["even", "hot id"])
+def test_a_later_batch_is_read_no_more_often_than_the_first(
+    spark, small_source, warehouse, copies, passes
+):
+    source = small_source(entries=[])
+    for first in 0, 50:
+        ids = [*range(first, first + 100), *[first] * copies]
+        add_file(source, ENTRIES, map(entry, ids))
+        running = landing.land_entries(stream_source(spark, source, ENTRIES), Sink(warehouse))
+        running.awaitTermination()
+        assert sum(batch.numInputRows for batch in running.recentProgress) == passes * len(ids)
+    assert landing.landed_entries(warehouse).count() == 150
+
+
+def test_one_count_of_a_batch_sizes_the_files_of_all_its_tables(deliver, spark, warehouse):
+    rows = [entry(n, is_approved=n < 25) for n in range(40)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "ROWS_PER_FILE", 10)
+        frame_class, recounts = type(spark.range(0)), []
+        count_rows = frame_class.count
+        patch.setattr(frame_class, "count", lambda part: recounts.append(part) or count_rows(part))
+        deliver(queries.stream_land_entries, *rows, *rows)
+    tables = [*landing.LANDING_TABLES.values(), "land_entries_seen_ids"]
+    assert [len(warehouse.read(name).inputFiles()) for name in tables] == [3, 2, 1, 4]
+    assert not recounts
+
+
+def test_null_keys_copies_and_empty_batches_are_landed(deliver):
+    stream = queries.stream_land_entries
+    assert deliver(stream).isEmpty()
+    rows = [entry(1), entry(2, is_approved=None), entry(3, entry_date=None), entry(None)]
+    landed = [(1, "staged"), (2, "pending"), (3, "quarantine"), (None, "staged")]
+    for batch in rows * 2, rows[:3], []:
+        assert_same_rows(deliver(stream, *batch).select("entry_id", "destination"), landed)
+
+
 def test_reports_read_the_fact_that_was_published_last(spark, small_source, warehouse):
     def reported_hours() -> float:
         return slice_work(spark, source, by=(), star=warehouse.root).first().total_hours
